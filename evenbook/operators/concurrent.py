@@ -1,0 +1,22 @@
+"""Independent Spark actions submitted side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run the actions at once and return their results in order.
+
+    Small writes then fill the executors that a large one leaves idle. The caller's job group and
+    tags carry over, and a failure is raised only after all actions have ended.
+    """
+    actions = list(actions)
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -1,0 +1,49 @@
+"""Working space in the cluster's shared folder, and lineage cuts that survive executor loss."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach.
+
+    Only a single-machine session may leave it unset, and then gets a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="evenbook-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/evenbook-{purpose}-{uuid.uuid4().hex}"
+
+
+def hadoop_path(spark: SparkSession, folder: str):
+    """The Hadoop file system and path objects of a folder, on whatever storage it lies."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once and go on from its files, which are removed when Spark exits.
+
+    Parquet is used instead of ``checkpoint()`` because later readers keep column pruning,
+    filter pushdown and true size estimates. The result belongs to ``spark``, if that is given.
+    """
+    spark = spark or frame.sparkSession
+    folder = new_folder(spark, "step")
+    frame.write.parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
