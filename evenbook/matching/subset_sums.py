@@ -1,0 +1,174 @@
+"""Sets of one card's left entries that add up to sets of its right entries.
+
+Finding every such set is the subset-sum problem, which has no efficient exact solution. The
+search therefore goes from the most to the least convincing kind of set, and every entry takes
+part in each until it is cleared:
+
+``equal``
+    one entry against one of the same amount, oldest first.
+``split``
+    one left entry against consecutive right entries of its date.
+``nearby``
+    any combination within a window of entries that are close in date, smallest sets first. The
+    search is exhaustive for a card whose remaining entries fit into one window.
+``balance``
+    all that remains of a card, however much, if its two sides have the same total.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from evenbook.functions.money import to_cents
+from evenbook.matching.tolerant import consecutive_runs
+from evenbook.operators.ordered import with_position, zip_sides
+from evenbook.operators.skew import with_group_totals
+from evenbook.operators.tasks import apply_to_bundles, runs_in_tasks
+from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, complete_entries, in_ledger
+from evenbook.sources.scratch import materialize
+
+_ENTRIES_PER_STRETCH = 1_000
+_HAS_LEFT, _HAS_RIGHT, _HAS_BOTH = 1, 2, 3
+
+
+def balancing_sets(pools: DataFrame, window: int = 24) -> DataFrame:
+    """One row per cleared entry, with the ``set_id`` (a left id in its set) and the ``method``.
+
+    Every set has one card, entries on both sides and equal totals; no entry is in two sets. The
+    work per window doubles with every two entries added to ``window``.
+    """
+    searches = {
+        "equal": _equal_amounts,
+        "split": _splits,
+        "nearby": partial(_nearby, window=window),
+        "balance": _whole_balances,
+    }
+    waiting, cleared = materialize(complete_entries(pools)), []
+    for method, search in searches.items():
+        judged = materialize(waiting.join(search(waiting), ["ledger", "id"], "left"))
+        cleared.append(judged.dropna(subset="set_id").withColumn("method", F.lit(method)))
+        waiting = judged.where("set_id IS NULL").drop("set_id")
+    return reduce(DataFrame.union, cleared).select("set_id", "method", "ledger", "id", *EXACT_KEY)
+
+
+def _equal_amounts(waiting: DataFrame) -> DataFrame:
+    ids = {"first": {"set_id": "id"}, "second": {"right_id": "id"}}
+    pairs = zip_sides(waiting, ["card", "amount"], ["business_date", "id"], in_ledger(LEFT), **ids)
+    members = f"stack(2, '{LEFT}', set_id, '{RIGHT}', right_id) AS (ledger, id)"
+    return pairs.dropna().selectExpr("set_id", members)
+
+
+def _splits(waiting: DataFrame) -> DataFrame:
+    """Line up left entries with runs of their amount; of overlapping runs, the first left id wins."""
+    runs = consecutive_runs(waiting).dropna().withColumn("id", F.get("right_ids", 0))
+    both = waiting.where(in_ledger(LEFT)).unionByName(materialize(runs), allowMissingColumns=True)
+    ids = {"first": {"set_id": "id"}, "second": {"right_ids": "right_ids"}}
+    offers = zip_sides(both, EXACT_KEY, ["id"], F.col("right_ids").isNull(), **ids).dropna()
+    members = offers.selectExpr(
+        "set_id",
+        f"""inline(array_prepend(transform(right_ids, id -> named_struct('ledger', '{RIGHT}', 'id', id)),
+                                 named_struct('ledger', '{LEFT}', 'id', set_id)))""",
+    )
+    # An entry lies in a handful of runs at most, and a run has a handful of entries.
+    wins = F.col("set_id") == F.min("set_id").over(Window.partitionBy("ledger", "id"))
+    return (
+        members.withColumn("wins", wins)
+        .withColumn("wins", F.every("wins").over(Window.partitionBy("set_id")))
+        .where("wins")
+        .drop("wins")
+    )
+
+
+def _nearby(waiting: DataFrame, window: int) -> DataFrame:
+    signed = F.when(in_ledger(LEFT), to_cents("amount")).otherwise(-to_cents("amount"))
+    # Hashing mixes the two sides of a busy day, which would otherwise fill separate windows.
+    mixed = waiting.withColumn("mix", F.xxhash64("ledger", "id"))
+    stretches = with_position(mixed, ["card"], ["business_date", "mix"]).select(
+        F.xxhash64("card", F.ceil(F.col("position") / _ENTRIES_PER_STRETCH)).alias("stretch"),
+        "card",
+        "position",
+        "ledger",
+        "id",
+        F.when(in_ledger(LEFT), _HAS_LEFT).otherwise(_HAS_RIGHT).alias("side"),
+        signed.alias("cents"),
+    )
+    search = partial(_search_stretches, window)
+    schema = "ledger string, id long, set_id long"
+    return apply_to_bundles(materialize(stretches), ["stretch"], search, schema)
+
+
+def _whole_balances(waiting: DataFrame) -> DataFrame:
+    left, right = (F.when(in_ledger(ledger), F.col("amount")) for ledger in (LEFT, RIGHT))
+    totals = {
+        "left_total": F.sum(left),
+        "right_total": F.sum(right),
+        "set_id": F.min(F.when(in_ledger(LEFT), F.col("id"))),
+    }
+    balanced = with_group_totals(waiting, ["card"], totals).where("left_total = right_total")
+    return balanced.select("ledger", "id", "set_id")
+
+
+@runs_in_tasks
+def _search_stretches(window: int, stretches: pa.Table) -> pa.Table:
+    table = stretches.sort_by([(name, "ascending") for name in ("card", "position")])
+    card, stretch, ids, sides, cents = (
+        table[name].to_numpy() for name in ("card", "stretch", "id", "side", "cents")
+    )
+    starts = 1 + np.flatnonzero((card[1:] != card[:-1]) | (stretch[1:] != stretch[:-1]))
+    set_ids, cleared = np.zeros_like(ids), np.zeros(len(ids), bool)
+    for rows in np.split(np.arange(len(ids)), starts):
+        for found in _slide(rows, cents, sides, window):
+            set_ids[found], cleared[found] = ids[found][sides[found] == _HAS_LEFT].min(), True
+    return table.select(["ledger", "id"]).append_column("set_id", [set_ids]).filter(cleared)
+
+
+def _slide(rows: np.ndarray, cents: np.ndarray, sides: np.ndarray, window: int) -> Iterator[np.ndarray]:
+    """Disjoint balancing sets from overlapping windows, which close up over what is cleared."""
+    start = 0
+    while True:
+        seen = rows[start : start + window]
+        found = seen[smallest_balancing_set(cents[seen], sides[seen])]
+        if len(found):
+            yield found
+            rows = np.setdiff1d(rows, found, assume_unique=True)
+            start = min(start, max(0, len(rows) - window))
+        elif start + window >= len(rows):
+            return
+        else:
+            start += window // 2
+
+
+def smallest_balancing_set(cents: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """A mask of the fewest entries, of both sides (1 and 2), whose signed cents sum to zero.
+
+    The two halves' subset sums are met in the middle. The mask is all false if there is no set.
+    """
+    best, half = 0, len(cents) // 2
+    if np.bitwise_or.reduce(sides) == _HAS_BOTH:
+        sums, covered = _subsets(cents[:half], sides[:half])
+        other_sums, other_covered = _subsets(cents[half:], sides[half:])
+        others = np.flatnonzero(np.isin(other_sums, -sums))
+        others = others[np.lexsort((np.bitwise_count(others), other_sums[others]))]
+        candidates = [np.array([], np.int64)]
+        for cover in range(_HAS_BOTH + 1):
+            completing = others[(other_covered[others] | cover) == _HAS_BOTH]
+            if len(completing):
+                own = np.flatnonzero(covered == cover)
+                place = np.searchsorted(other_sums[completing], -sums[own])
+                partner = completing[place.clip(max=len(completing) - 1)]
+                candidates.append((own | partner << half)[sums[own] + other_sums[partner] == 0])
+        if len(found := np.concatenate(candidates)):
+            best = found[np.bitwise_count(found).argmin()]
+    return (best >> np.arange(len(cents)) & 1).astype(bool)
+
+
+def _subsets(cents: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum and the sides of every subset, at the index whose bits name its members."""
+    sums, covered = np.zeros(1, np.int64), np.zeros(1, np.int64)
+    for amount, own_side in zip(cents, sides, strict=True):
+        sums, covered = np.append(sums, sums + amount), np.append(covered, covered | own_side)
+    return sums, covered
