@@ -1,0 +1,41 @@
+"""Pairs worth comparing, found by sorting instead of by comparing all with all."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from evenbook.operators.ordered import with_neighbours
+from evenbook.sources.ledgers import LEFT, RIGHT, in_ledger
+from evenbook.sources.scratch import materialize
+
+
+def sorted_neighbours(
+    ledger_entries: DataFrame, orderings: Sequence[tuple[str, str]], depth: int = 3
+) -> DataFrame:
+    """Distinct ``left_id`` and ``right_id`` of the entries that sort next to each other.
+
+    Each ordering is the SQL of a block and of a number to sort the block by. Every left entry is
+    paired with its ``depth`` nearest right entries on either side in every ordering (Hernandez
+    and Stolfo, "The merge/purge problem for large databases", 1995).
+    """
+    places = ", ".join(
+        f"IF(({block}) IS NULL, NULL, xxhash64({number}, {block})), double({value})"
+        for number, (block, value) in enumerate(orderings)
+    )
+    placed = ledger_entries.selectExpr(
+        "ledger",
+        "id",
+        f"IF(ledger = '{RIGHT}', id, NULL) AS right_id",
+        f"stack({len(orderings)}, {places}) AS (block, value)",
+    ).dropna(subset=["block", "value"])
+    near = with_neighbours(
+        placed,
+        ["block"],
+        ["value", "id", "ledger"],
+        before={"lower": "right_id"},
+        after={"higher": "right_id"},
+        depth=depth,
+    )
+    found = F.explode(F.concat("lower", "higher")).alias("right_id")
+    return materialize(near.where(in_ledger(LEFT)).select(F.col("id").alias("left_id"), found).distinct())
