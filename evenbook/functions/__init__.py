@@ -1 +1 @@
-"""Column expressions for card numbers, money and names. All of them stay inside the JVM."""
+"""Column expressions for card numbers, money, times and names. All of them stay inside the JVM."""

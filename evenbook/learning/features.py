@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.functions import cards
+from evenbook.functions.times import MICROS_PER_HOUR, epoch_micros
 from evenbook.sources.ledgers import CANONICAL, entries
 
 DETAILS = ("recorded_at", "description")
@@ -14,7 +15,7 @@ DETAILS = ("recorded_at", "description")
 _ACCENTED, _PLAIN = "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ", "AAAAAEEEEIIIIOOOOOUUUUNC"
 _GAP = "abs(right.amount - left.amount)"
 _RATIO = "try_divide(double(right.amount), double(left.amount))"
-_HOURS = "timestampdiff(MINUTE, left.recorded_at, right.recorded_at) / 60"
+_HOURS = f"(right.moment - left.moment) / {MICROS_PER_HOUR}"
 
 # SQL over the structs ``left`` and ``right``.
 CARD_AGREEMENT = {
@@ -71,9 +72,9 @@ def described_entries(ledgers: DataFrame) -> DataFrame:
     }
     return (
         with_card_forms(entries(ledgers, *CANONICAL[1:], *DETAILS))
-        .withColumn("plain", plain)
+        .withColumns({"plain": plain, "moment": epoch_micros("recorded_at")})
         .withColumns({name: F.nullif(F.trim(part), F.lit("")) for name, part in parts.items()})
-        .drop("plain", "description")
+        .drop("plain", *DETAILS)
     )
 
 

@@ -14,14 +14,13 @@ from evenbook.reconcile.passes import EXACT_PASS
 from evenbook.sources.reviews import with_entries
 from evenbook.sources.scratch import materialize
 
-_RECORDED = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)"
 # A break changes the card or the amount but rarely both, and leaves the time and the place.
 _ORDERINGS = (
-    ("ends", _RECORDED),
+    ("ends", "moment"),
     ("ends", "abs(amount)"),
-    ("abs(amount)", _RECORDED),
-    ("concat(ends, soundex(merchant), soundex(town))", _RECORDED),
-    ("concat(amount, soundex(merchant), soundex(town))", _RECORDED),
+    ("abs(amount)", "moment"),
+    ("concat(ends, soundex(merchant), soundex(town))", "moment"),
+    ("concat(amount, soundex(merchant), soundex(town))", "moment"),
 )
 
 

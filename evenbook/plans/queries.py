@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenbook.functions.times import epoch_micros
 from evenbook.operators import relational
 from evenbook.operators.skew import spread_join
 from evenbook.period import FIRST_DATE, LAST_DATE
@@ -159,8 +160,8 @@ def json_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.scratch(spark, file_format="json")
     texts = ["description", "channel"]
     database.append("ledger", read_ledgers(spark, data_dir, [LEFT], [*texts, "recorded_at"]))
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)")
-    return database.read("ledger").select(*CANONICAL, *texts, micros.alias("recorded_micros"))
+    micros = epoch_micros("recorded_at").alias("recorded_micros")
+    return database.read("ledger").select(*CANONICAL, *texts, micros)
 
 
 def _column_pairs(first: LedgerSpec, second: LedgerSpec, names: Sequence[str]) -> list[tuple]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.functions import cards
+from evenbook.functions.times import MICROS_PER_HOUR, epoch_micros
 from evenbook.operators.skew import spread_join
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, in_ledger, side
@@ -31,10 +32,12 @@ def start_overdue_watch(
     Time is cut into slots as long as the wait. Only the first and last right row of a key in a
     slot can matter to a left entry, so nothing else is stored and no pairs are made.
     """
-    wait = wait_hours * 3600 * 10**6
-    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', recorded_at)"
-    watched = ledgers.where(cards.is_present("card") & F.col("amount").isNotNull()).selectExpr(
-        "ledger", "id", *EXACT_KEY, f"{micros} AS moment", f"{micros} DIV {wait} AS slot"
+    wait = wait_hours * MICROS_PER_HOUR
+    slot = f"(moment - pmod(moment, {wait})) DIV {wait}"
+    watched = (
+        ledgers.where(cards.is_present("card") & F.col("amount").isNotNull())
+        .select("ledger", "id", *EXACT_KEY, epoch_micros("recorded_at").alias("moment"))
+        .withColumn("slot", F.expr(slot))
     )
 
     def watch(batch: DataFrame, run_id: str) -> None:
@@ -47,7 +50,7 @@ def start_overdue_watch(
         waiting = side(batch, LEFT, *EXACT_KEY, "moment", F.lit(False).alias("overdue"))
         if database.exists(UNCONFIRMED_TABLE):
             waiting = waiting.unionByName(database.read(UNCONFIRMED_TABLE))
-        slots = f"explode(sequence(moment DIV {wait} - 1, moment DIV {wait} + 1)) AS slot"
+        slots = f"explode(sequence({slot} - 1, {slot} + 1)) AS slot"
         _store(
             database,
             spread_join(waiting.selectExpr("*", slots), sightings, _SLOT, "left")
