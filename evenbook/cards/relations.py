@@ -7,8 +7,8 @@ from evenbook.functions import cards
 from evenbook.functions.money import total
 from evenbook.operators.graph import connected_components, follow_chains
 from evenbook.operators.skew import with_group_totals
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import BOTH_SIDES, entries, in_ledger
-from evenbook.sources.scratch import materialize
 
 
 def families(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column and table names that are taken literally, whatever characters they hold."""
+"""Names and texts that SQL takes literally, whatever characters they hold."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """The text as a Spark SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str | Column) -> Column:
     """The column of exactly this name (a dot is no field access); expressions pass through."""
     return F.col(quote(name)) if isinstance(name, str) else name

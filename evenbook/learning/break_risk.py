@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.learning.models import fit_probability, with_probability
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import CANONICAL, EXACT_KEY, entries
-from evenbook.sources.scratch import materialize
 
 DETAILS = ("recorded_at", "channel")
 
@@ -23,7 +23,7 @@ _PRIOR_BREAKS, _PRIOR_CLEAN = 2, 4
 def with_outcome(left: DataFrame, right: DataFrame) -> DataFrame:
     """The left entries with ``broke``: true if no right row has their card, date and amount."""
     booked = right.select(*EXACT_KEY, F.lit(False).alias("broke")).distinct()
-    found = spread_join(entries(left, *CANONICAL[1:], *DETAILS), booked, EXACT_KEY, "left")
+    found = look_up(entries(left, *CANONICAL[1:], *DETAILS), booked, EXACT_KEY, "left")
     return materialize(found.fillna(True, "broke"))
 
 
@@ -44,14 +44,14 @@ class BreakRisk:
             )
         )
         # An entry must not see its own outcome in its card's record, or it would trust it too much.
-        others = spread_join(history, records, ["card"], "left").withColumns(
+        others = look_up(history, records, ["card"], "left").withColumns(
             {"breaks": F.expr("breaks - int(broke)"), "clean": F.expr("clean - int(NOT broke)")}
         )
         return cls(fit_probability(_with_features(others).withColumn("label", broke)), records)
 
     def score(self, arrivals: DataFrame) -> DataFrame:
         """The entries with their ``risk`` of breaking."""
-        known = _with_features(spread_join(arrivals, self.card_records, ["card"], "left"))
+        known = _with_features(look_up(arrivals, self.card_records, ["card"], "left"))
         return with_probability(self.regression, known, "risk").select(*arrivals.columns, "risk")
 
 

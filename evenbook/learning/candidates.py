@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.operators.ordered import with_neighbours
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import LEFT, RIGHT, in_ledger
-from evenbook.sources.scratch import materialize
 
 
 def sorted_neighbours(

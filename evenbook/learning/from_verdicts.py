@@ -11,8 +11,8 @@ from evenbook.learning.features import PAIR_FEATURES, feature_vector
 from evenbook.learning.models import fit_category, fit_probability, with_probability
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import EXACT_PASS
+from evenbook.session.scratch import materialize
 from evenbook.sources.reviews import with_entries
-from evenbook.sources.scratch import materialize
 
 # A break changes the card or the amount but rarely both, and leaves the time and the place.
 _ORDERINGS = (

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from evenbook.learning.candidates import sorted_neighbours
 from evenbook.learning.features import AMOUNT_AGREEMENT, CARD_AGREEMENT, with_card_forms
 from evenbook.operators.skew import with_group_totals
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import BOTH_SIDES, in_ledger
 from evenbook.sources.reviews import with_entries
-from evenbook.sources.scratch import materialize
 
 _LAG = "datediff(right.business_date, left.business_date)"
 # A pair takes a field's first level that holds. Agreeing on a common value says less.

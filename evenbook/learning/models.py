@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbook.sources.scratch import materialize
+from evenbook.session.scratch import materialize
 
 
 def fit_probability(examples: DataFrame) -> PipelineModel:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from evenbook.learning import break_risk, features, from_verdicts, linkage
 from evenbook.learning.models import with_probability
 from evenbook.period import LAST_DATE
+from evenbook.session.scratch import materialize, new_folder
 from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, read_ledgers, read_pools, read_table
 from evenbook.sources.reviews import REVIEWS_TABLE
-from evenbook.sources.scratch import materialize, new_folder
 
 AFTER_THE_WEEK = LAST_DATE + timedelta(1)
 WEEKEND = LAST_DATE - timedelta(1)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbook.operators.ordered import with_position
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
 from evenbook.operators.tasks import runs_in_tasks
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, complete_entries, in_ledger, side
-from evenbook.sources.scratch import materialize
 
 _CHARGE = ["card", "amount"]
 _FLOWS = "array<struct<left_day: int, right_day: int, pairs: bigint>>"
@@ -72,7 +72,7 @@ def assigned_pairs(pools: DataFrame, plan: DataFrame) -> DataFrame:
         .agg(F.sum("pairs").alias("quota"))
         .withColumn("dealt", F.sum("quota").over(earlier_days) - F.col("quota"))
     )
-    eligible = materialize(spread_join(_dated_entries(pools), materialize(quotas), day_of_side))
+    eligible = materialize(look_up(_dated_entries(pools), materialize(quotas), day_of_side))
     chosen = with_position(eligible, day_of_side, ["id"]).where("position <= quota")
     turn = (F.col("dealt") + F.col("position")).alias("turn")
     right_date = F.date_from_unix_date("day").alias("business_date")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.operators.skew import spread_join, with_group_totals
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import (
     BOTH_SIDES,
     EXACT_KEY,
@@ -18,7 +19,6 @@ from evenbook.sources.ledgers import (
     in_ledger,
     side,
 )
-from evenbook.sources.scratch import materialize
 
 _DAY_AND_AMOUNT = ["business_date", "amount"]
 

@@ -18,10 +18,10 @@ from evenbook.functions import cards
 from evenbook.functions.money import to_cents
 from evenbook.operators.graph import connected_components
 from evenbook.operators.ordered import with_position, zip_sides
-from evenbook.operators.skew import spread_join, with_group_totals
+from evenbook.operators.skew import look_up, with_group_totals
 from evenbook.operators.tasks import apply_to_bundles, runs_in_tasks
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import LEFT, RIGHT, complete_entries, in_ledger
-from evenbook.sources.scratch import materialize
 
 Tier = tuple[int, str]
 
@@ -68,9 +68,9 @@ def _contests(rest: DataFrame) -> DataFrame:
     bridges = placed.dropna(subset="reissued").select(
         F.col("node").alias("own"), F.xxhash64("reissued", "cents").alias("node")
     )
-    used = spread_join(bridges, placed.where("is_left"), ["node"], "semi")
+    used = look_up(bridges, placed.where("is_left"), ["node"], "semi")
     components = connected_components(materialize(used.distinct()))
-    grouped = spread_join(placed, components, ["node"], "left").select(
+    grouped = look_up(placed, components, ["node"], "left").select(
         *rest.columns, F.coalesce("component", "node").alias("contest")
     )
     sizes = {"contest_entries": F.count("*"), "left_entries": F.count_if("is_left")}
@@ -91,14 +91,14 @@ def _in_portions(waiting: DataFrame, tiers: Sequence[Tier], portion: int) -> Ite
         while True:
             queued = waiting.where("NOT is_left").withColumn("card", F.col(key)).dropna(subset="card")
             seeking = waiting.where("is_left").withColumn("own_day", F.col("day"))
-            hopeful = spread_join(seeking.withColumn("day", looks_at), queued, _QUEUE, "semi")
+            hopeful = look_up(seeking.withColumn("day", looks_at), queued, _QUEUE, "semi")
             hopeful = materialize(hopeful.withColumn("day", F.col("own_day")).distinct())
             if hopeful.isEmpty():
                 break
             turn = with_position(hopeful, ["card", "cents"], ["id"])
             turn = materialize(turn.where(F.col("position") <= portion).select(*waiting.columns))
             demand = turn.withColumn("day", looks_at).groupBy(*_QUEUE).count()
-            offered = with_position(materialize(spread_join(queued, demand, _QUEUE)), _QUEUE, ["id"])
+            offered = with_position(materialize(look_up(queued, demand, _QUEUE)), _QUEUE, ["id"])
             both = turn.union(offered.where("position <= count").select(*waiting.columns))
             one_tier = partial(_take_turns, [(days, "card")])
             accepted = apply_to_bundles(materialize(both), ["card", "cents"], one_tier, _PAIRS)

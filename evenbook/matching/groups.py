@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.operators.graph import connected_components
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, complete_entries, in_ledger
-from evenbook.sources.scratch import materialize
 
 # Entries meet under a left entry's own card, or under its guarantor; never across the two.
 _MEETING_POINTS = f"""inline(array_distinct(IF(ledger = '{LEFT}',
@@ -32,7 +32,7 @@ def tangled_groups(ledgers: DataFrame, max_days: int = 2) -> DataFrame:
         "ledger", "id", "amount", "unix_date(business_date) AS day", _MEETING_POINTS
     ).where(cards.is_present("card"))
     members = materialize(
-        spread_join(visits, materialize(_clusters(visits, max_days)), [*_POINT, "day"])
+        look_up(visits, materialize(_clusters(visits, max_days)), [*_POINT, "day"])
         .groupBy("ledger", "id", "amount")
         .agg(F.min("cluster").alias("node"), F.collect_set("cluster").alias("up_to_four_clusters"))
     )

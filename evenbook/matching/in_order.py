@@ -3,19 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbook.functions import cards
 from evenbook.functions.money import AMOUNT
 from evenbook.operators.ordered import with_neighbours, with_running_total, zip_sides
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
 from evenbook.reconcile.books import Books
-from evenbook.sources.ledgers import (
-    BOTH_SIDES,
-    EXACT_KEY,
-    LEFT,
-    complete_entries,
-    in_ledger,
-)
-from evenbook.sources.scratch import materialize
+from evenbook.session.scratch import materialize
+from evenbook.sources.ledgers import BOTH_SIDES, EXACT_KEY, LEFT, complete_entries, in_ledger
 
 NETTED_TABLE = "netted_reversals"
 
@@ -40,7 +33,7 @@ def one_to_one(ledgers: DataFrame) -> DataFrame:
 
 def by_family(open_rows: DataFrame, families: DataFrame) -> DataFrame:
     """Pairs of equal amount whose cards belong to one family, oldest first."""
-    related = spread_join(complete_entries(open_rows), families.select("card", "family"), ["card"])
+    related = look_up(complete_entries(open_rows), families.select("card", "family"), ["card"])
     lined_up = zip_sides(
         materialize(related.drop("card")),
         ["family", "amount"],
@@ -73,9 +66,10 @@ def net_pools(books: Books, run_id: str) -> DataFrame:
     """Book the stored pools' :func:`reversals`, take their rows out, and return them."""
     if books.begin(run_id):
         pools = books.pools(BOTH_SIDES)
-        netted = books.database.append_batch(NETTED_TABLE, run_id, reversals(pools))
+        netted = materialize(reversals(pools))
         gone = netted.select("ledger", F.explode(F.array("charge_id", "reversal_id")).alias("id"))
-        books.close(run_id, spread_join(pools, gone, ["ledger", "id"], "anti"), BOTH_SIDES)
+        rest = look_up(pools, gone, ["ledger", "id"], "anti")
+        books.close(run_id, rest, BOTH_SIDES, others={NETTED_TABLE: netted})
     return books.database.read_batch(NETTED_TABLE, run_id)
 
 

@@ -10,9 +10,9 @@ from evenbook.matching.groups import tangled_groups
 from evenbook.matching.subset_sums import balancing_sets
 from evenbook.reconcile import cascade
 from evenbook.reconcile.books import Books
+from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import BOTH_SIDES, THIRD, in_ledger, read_ledgers, read_pools
-from evenbook.sources.scratch import materialize
 
 
 def match_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def match_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges and reversals that cancel inside one pool, after removing them from a copy."""
-    books = Books(Database.scratch(spark)).load_pools(read_pools(spark, data_dir))
+    books = Books(Database.scratch(spark), read_pools(spark, data_dir))
     return in_order.net_pools(books, "netting")
 
 

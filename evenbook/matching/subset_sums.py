@@ -28,8 +28,8 @@ from evenbook.matching.tolerant import consecutive_runs
 from evenbook.operators.ordered import with_position, zip_sides
 from evenbook.operators.skew import with_group_totals
 from evenbook.operators.tasks import apply_to_bundles, runs_in_tasks
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, complete_entries, in_ledger
-from evenbook.sources.scratch import materialize
 
 _ENTRIES_PER_STRETCH = 1_000
 _HAS_LEFT, _HAS_RIGHT, _HAS_BOTH = 1, 2, 3

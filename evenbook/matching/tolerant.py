@@ -11,8 +11,8 @@ from evenbook.operators.ordered import with_neighbours
 from evenbook.operators.skew import spread_join
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import EXACT_PASS
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, complete_entries, in_ledger, side
-from evenbook.sources.scratch import materialize
 
 MAX_ROUNDING = Decimal("1.00")
 MAX_FEE_RATE = Decimal("0.03")

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
 from evenbook.operators.tasks import runs_in_tasks
-from evenbook.sources.scratch import materialize
+from evenbook.session.scratch import materialize
 
 _ARROW_BATCHES_PER_PIECE = 200
 
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _inherit(coarse: DataFrame, fine: DataFrame) -> DataFrame:
     """Carry the components of a contracted graph down to the nodes that it was made from."""
-    merged = spread_join(fine, coarse.toDF("component", "merged"), ["component"], "left")
+    merged = look_up(fine, coarse.toDF("component", "merged"), ["component"], "left")
     return materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
 
 
@@ -86,7 +86,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         onward = known.selectExpr("node AS end", "struct(end, hops, smallest, in_cycle) AS next")
         circled = "next.in_cycle IS NULL AND next.smallest = smallest"
         walks = materialize(
-            spread_join(walking, onward, ["end"], "left").selectExpr(
+            look_up(walking, onward, ["end"], "left").selectExpr(
                 "node",
                 f"IF({circled}, smallest, coalesce(next.end, end)) AS end",
                 "hops + coalesce(next.hops, 0) AS hops",

@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from evenbook.operators.skew import find_hot_keys
-from evenbook.sources.scratch import materialize
+from evenbook.operators.hot_keys import find_hot_keys
+from evenbook.session.scratch import materialize
 
 _SLICE = "_slice"
 

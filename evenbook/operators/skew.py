@@ -1,106 +1,30 @@
 """Joins and group totals that split hot keys over many tasks.
 
-A small sample tells which keys are hot. It only chooses the route that a key's rows take: every
-route handles all of its rows exactly, so no result depends on the sample.
+Spark's own skew handling leaves windows, full joins and joins to an aggregate alone, and misses
+keys that are small going in but large coming out. All that is broadcast here has one row per hot
+key, and :mod:`evenbook.operators.hot_keys` bounds their number.
 
-A key is hot if it would fill half a shuffle partition on its own. So there are at most twice as
-many hot keys as shuffle partitions, whatever the size of the data, and that is the bound on
-everything that is collected or broadcast here.
+An input is read once more for the sample, so materialize an expensive one first.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from evenbook.functions.names import column
-from evenbook.sources.scratch import materialize
+from evenbook.functions.names import column, quote
+from evenbook.operators.hot_keys import (
+    HotKeys,
+    Limits,
+    count_sides,
+    find_hot_join_keys,
+    find_hot_keys,
+    is_complete,
+)
+from evenbook.session.scratch import materialize
 
-Key = Sequence[str | Column]
-
-MIN_HOT_ROWS_SETTING = "spark.evenbook.minHotRows"
-_DEFAULT_MIN_HOT_ROWS = 10_000
-_SAMPLED_ROWS_OF_SMALLEST_HOT_KEY = 100
-_BLOCKS_OF_SMALLEST_HOT_KEY = 10
-
-
-@dataclass(frozen=True)
-class _Limits:
-    """What the session's settings make of "too large for one task"."""
-
-    min_hot_rows: int
-    partitions: int
-
-    @classmethod
-    def of(cls, spark: SparkSession) -> "_Limits":
-        return cls(
-            int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))),
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
-
-    @property
-    def fraction(self) -> float:
-        return min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / self.min_hot_rows)
-
-    @property
-    def max_hot_keys(self) -> int:
-        return 2 * self.partitions
-
-    @property
-    def block_rows(self) -> int:
-        return max(1, self.min_hot_rows // _BLOCKS_OF_SMALLEST_HOT_KEY)
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of a key's hot values. False if there are none."""
-
-    hashes: tuple[int, ...] = ()
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def cover(self, key: Key) -> Column:
-        """True for the rows whose key is hot."""
-        return F.xxhash64(*key).isin(list(self.hashes)) if self else F.lit(False)
-
-
-def is_complete(key: Key) -> Column:
-    """True where no part of the key is null."""
-    return reduce(operator.and_, [column(part).isNotNull() for part in key])
-
-
-def find_hot_keys(frame: DataFrame, *keys: Key, identity: Key = ()) -> list[HotKeys]:
-    """The hot values of each key, from one sampled job. Keys with a null part are not counted.
-
-    ``identity`` names columns that tell a key's rows apart. The sample is then drawn by their
-    hash, which Spark can apply before an earlier ``distinct`` instead of after it.
-    """
-    limits = _Limits.of(frame.sparkSession)
-    if identity:
-        sample = frame.where(F.xxhash64(*identity) / 2.0**64 + 0.5 <= limits.fraction)
-    else:
-        sample = frame.sample(limits.fraction, seed=0)
-    hashes = [F.when(is_complete(key), F.xxhash64(*key)) for key in keys]
-    every_row = F.lit(0).cast("long")
-    largest = (
-        sample.select(F.posexplode(F.array(*hashes, every_row)).alias("key_no", "hash"))
-        .dropna()
-        .groupBy("key_no", "hash")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= limits.min_hot_rows * limits.fraction)
-        .orderBy(F.desc("rows"))
-        .take(len(keys) * limits.max_hot_keys + 1)
-    )
-    hot = [found for found in largest if found.rows * limits.max_hot_keys >= largest[0].rows]
-    return [
-        HotKeys(tuple(sorted(found.hash for found in hot if found.key_no == key_no)))
-        for key_no in range(len(keys))
-    ]
+GRID_CELL = ("_left_block", "_right_block")
 
 
 def with_group_totals(
@@ -121,7 +45,7 @@ def with_group_totals(
     ordinary = is_complete(group) & ~hot.cover(group)
     window = Window.partitionBy(*group, "_salt")
     totalled = (
-        frame.withColumn("_salt", F.when(~ordinary, _row_salt(frame)))
+        frame.withColumn("_salt", F.when(~ordinary, F.expr(_row_salt(frame))))
         .withColumns({name: F.when(ordinary, total.over(window)) for name, total in totals.items()})
         .drop("_salt")
     )
@@ -139,24 +63,43 @@ def with_group_totals(
     )
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner, left, semi or anti.
+
+    The rows of a hot key are dealt out over many lanes, and its table row is copied to each.
+    Rows with a null in the key find nothing, and are dealt out as well. For semi and anti the
+    table may repeat keys.
+    """
+    on = list(on)
+    if how in ("semi", "anti"):
+        table = table.select(*on).distinct()
+    (hot,) = find_hot_keys(rows, [F.struct(*on)])
+    if not hot:
+        return rows.join(table, on, how)
+    # Hashes depend on the type, so both sides hash the key as the rows have it.
+    key = F.struct(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    lanes = F.when(hot.cover([key]), Limits.of(rows.sparkSession).max_blocks).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.expr(_row_salt(rows)), lanes).cast("int"))
+    copied = table.dropna(subset=on).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``left.join(right, on, how)`` with hot keys split, on either side or on both.
 
-    ``how`` is inner, left, right, full, semi or anti. Spark's own skew handling leaves full joins
-    and joins to an aggregate alone, and misses keys that are small going in but large coming out.
-    The inputs are read twice, so materialize the expensive ones first.
+    ``how`` is inner, left, right, full, semi or anti.
     """
     on = list(on)
     if how in ("semi", "anti"):
-        right = right.select(*on).distinct()
-    keys = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    hot = _hot_join_keys(keys, on)
+        return look_up(left, right, on, how)
+    keys = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    hot = find_hot_join_keys(keys, on)
     if not hot:
         return left.join(right, on, how)
 
-    sizes = materialize(_count_sides(keys.where(hot.cover(on)), *on))
+    sizes = materialize(count_sides(keys.where(hot.cover(on)), *on))
     left_rows, right_rows = F.col("_left_rows"), F.col("_right_rows")
     pairable = is_complete(on) & (left_rows > 0) & (right_rows > 0)
     sizes = sizes.select(
@@ -167,82 +110,52 @@ def spread_join(
         F.when(pairable, right_rows).alias("_right_partners"),
     )
     same_key = [F.col(name).eqNullSafe(F.col("_hot")[name]) for name in on]
+    cell = [*on, *GRID_CELL]
 
     def in_cells(frame: DataFrame, own: str, other: str) -> DataFrame:
         sized = frame.join(F.broadcast(sizes), same_key, "left")
-        placed = place_in_grid(sized, own, F.col(f"_{own}_rows"), F.col(f"_{other}_partners"))
+        placed = place_in_grid(sized, own, f"_{own}_rows", f"_{other}_partners")
         has_partner = F.col(f"_{other}_partners").isNotNull().alias(f"_{own}_pairs")
-        return placed.select(*map(column, frame.columns), *GRID_CELL, has_partner)
+        placed = placed.select(*map(column, frame.columns), *GRID_CELL, has_partner)
+        # A fixed number keeps Spark from merging partitions that only grow in the join.
+        return placed.repartition(Limits.of(frame.sparkSession).partitions, *cell)
 
-    joined = in_cells(left, "left", "right").join(
-        in_cells(right, "right", "left"), [*on, *GRID_CELL], how
-    )
-    if how in ("left", "right", "full"):
+    joined = in_cells(left, "left", "right").join(in_cells(right, "right", "left"), cell, how)
+    if how != "inner":
         # A row that has partners can still be alone in a cell whose other block came out empty.
         lone = F.col("_left_pairs").isNull() | F.col("_right_pairs").isNull()
         joined = joined.where(~(lone & F.coalesce("_left_pairs", "_right_pairs")))
     return joined.drop(*GRID_CELL, "_left_pairs", "_right_pairs")
 
 
-GRID_CELL = ("_left_block", "_right_block")
-
-
-def place_in_grid(frame: DataFrame, own: str, own_rows: Column, other_rows: Column) -> DataFrame:
+def place_in_grid(frame: DataFrame, own: str, own_rows: str, other_rows: str) -> DataFrame:
     """Add the :data:`GRID_CELL` columns that split a key's pairs over many tasks.
 
-    Each side of a key is cut into blocks by its number of rows. A row of side ``own`` (left or
-    right) goes to one block of that side and is copied to every block of the other, so each pair
-    meets in exactly one cell. Small keys, and null row counts, get one cell and no copies.
+    Each side of a key is cut into blocks by its number of rows, which the two named columns hold.
+    A row of side ``own`` (left or right) goes to one block of that side and is copied to every
+    block of the other, so each pair meets in exactly one cell. Small keys, and null row counts,
+    get one cell and no copies. Spark cannot foresee the copies, so the result is never broadcast.
     """
-    limits = _Limits.of(frame.sparkSession)
+    limits = Limits.of(frame.sparkSession)
 
-    def blocks(rows: Column) -> Column:
-        wanted = F.greatest(F.ceil(rows / limits.block_rows), F.lit(1))
-        return F.least(wanted, F.lit(4 * limits.partitions)).cast("int")
+    def blocks(rows: str) -> str:
+        return f"int(least(greatest(ceil({rows} / {limits.block_rows}), 1), {limits.max_blocks}))"
 
     own_block, other_block = GRID_CELL if own == "left" else reversed(GRID_CELL)
-    return frame.select(
-        "*", F.pmod(_row_salt(frame), blocks(own_rows)).cast("int").alias(own_block)
-    ).select("*", F.explode(F.sequence(F.lit(0), blocks(other_rows) - 1)).alias(other_block))
-
-
-def _hot_join_keys(keys: DataFrame, on: Sequence[str]) -> HotKeys:
-    """The keys that are hot by the work they cause: their rows plus the pairs those make."""
-    limits = _Limits.of(keys.sparkSession)
-    sample = keys.sample(limits.fraction, seed=0)
-    left_rows = F.col("_left_rows") / limits.fraction
-    right_rows = F.col("_right_rows") / limits.fraction
-    # The null hash stands for the whole input, against which the keys are measured.
-    pairs = F.when(F.col("hash").isNotNull(), left_rows * right_rows).otherwise(0)
-    largest = (
-        _count_sides(
-            sample.withColumn("hash", F.explode(F.array(F.xxhash64(*on), F.lit(None)))), "hash"
-        )
-        .where(F.greatest(left_rows, right_rows) > limits.block_rows)
-        .select("hash", (left_rows + right_rows + pairs).alias("work"))
-        .orderBy(F.col("hash").isNotNull(), F.desc("work"))
-        .take(limits.max_hot_keys + 1)
-    )
-    if not largest:
-        return HotKeys()
-    threshold = max(limits.min_hot_rows, largest[0].work / limits.max_hot_keys)
-    return HotKeys(tuple(sorted(found.hash for found in largest[1:] if found.work >= threshold)))
-
-
-def _count_sides(keys: DataFrame, *group: str) -> DataFrame:
-    is_left = F.col("_is_left")
-    return keys.groupBy(*group).agg(
-        F.count_if(is_left).alias("_left_rows"), F.count_if(~is_left).alias("_right_rows")
+    return (
+        frame.selectExpr("*", f"int(pmod({_row_salt(frame)}, {blocks(own_rows)})) AS {own_block}")
+        .selectExpr("*", f"explode(sequence(0, {blocks(other_rows)} - 1)) AS {other_block}")
+        .hint("merge")
     )
 
 
-def _row_salt(frame: DataFrame) -> Column:
-    """A well-spread number per row that is the same when a lost task runs again.
+def _row_salt(frame: DataFrame) -> str:
+    """SQL for a well-spread number per row that is the same when a lost task runs again.
 
     The partition number tells exact copies of a row apart, as far as they lie in different tasks.
     """
-    values = [column(field.name) for field in frame.schema if _is_hashable(field.dataType)]
-    return F.xxhash64(F.spark_partition_id(), *values)
+    values = [quote(field.name) for field in frame.schema if _is_hashable(field.dataType)]
+    return f"xxhash64(spark_partition_id(), {', '.join(values)})"
 
 
 def _is_hashable(kind: DataType) -> bool:

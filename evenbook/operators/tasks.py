@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenbook.session.settings import shuffle_partitions
+
 Helper = TypeVar("Helper", bound=Callable)
 
 _ROWS_PER_BUNDLE = 100_000
@@ -28,7 +30,7 @@ def apply_to_bundles(
 
     The caller bounds the size of a group. ``stored`` is counted first, so materialize it.
     """
-    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(stored.sparkSession)
     bundles = max(4 * partitions, math.ceil(stored.count() / _ROWS_PER_BUNDLE))
     return (
         stored.withColumn("_bundle", F.pmod(F.xxhash64(*group), F.lit(bundles)))

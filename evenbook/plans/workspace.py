@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from evenbook.functions.names import quote
 from evenbook.operators.relational import apply_filters, count_rows
 from evenbook.plans.job import Input, Method, Output
+from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database, trace_of
-from evenbook.sources.scratch import materialize
 
 
 class Workspace:

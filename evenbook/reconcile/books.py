@@ -1,18 +1,27 @@
-"""The tables that reconciliation runs share, and the order of writes that makes a run restartable."""
+"""The tables that reconciliation runs share, and the order of writes that lets a run restart."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from evenbook.operators.concurrent import run_together
+from evenbook.functions.names import literal
 from evenbook.reconcile.passes import LEDGER_PAIRS
+from evenbook.session.concurrent import run_together
 from evenbook.sources.database import Database, trace_of
-from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, CANONICAL_TYPES, in_ledger, stack
+from evenbook.sources.ledgers import (
+    BOTH_SIDES,
+    CANONICAL,
+    CANONICAL_SCHEMA,
+    CANONICAL_TYPES,
+    in_ledger,
+    stack,
+)
 
 RUN_LOG = "finished_runs"
 
+PairsByLedgers = Mapping[tuple[str, ...], DataFrame]
+
 
 def match_table(ledgers: Sequence[str]) -> str:
     """The table of the pairs between two ledgers."""
@@ -27,29 +36,34 @@ def pool_table(ledger: str) -> str:
 class Books:
     """The match, trace and pool tables of one database. One run writes to them at a time.
 
-    A run calls :meth:`begin`, :meth:`record` and :meth:`close`. Recording can be repeated, since
-    each run owns one partition of every table, and it leaves the pools alone. Closing writes the
-    new pools aside, logs the run, and only then publishes them. The log entry is the commit: a
-    run that stopped before it starts over, and one that stopped after it is completed by the next
-    :meth:`begin`.
+    A run calls :meth:`begin` and then :meth:`close`. Closing appends the run's pairs, writes the
+    new pools aside, logs the run, and only then publishes the pools. The log entry is the commit.
+    A run that stopped before it starts over, which doubles nothing because each run owns one
+    partition of every table. One that stopped after it is completed by the next :meth:`begin`.
+
+    ``inherited`` holds the open rows of an earlier system, stacked. They stand in for a ledger's
+    pool until the first run has written one.
     """
 
-    def __init__(self, database: Database):
+    def __init__(self, database: Database, inherited: DataFrame | None = None):
         self.database = database
+        self._inherited = inherited
 
     def pools(self, ledgers: Sequence[str] = BOTH_SIDES) -> DataFrame:
-        """The open rows of these ledgers, stacked. A pool that was never written is empty."""
+        """The open rows of these ledgers, stacked."""
         return stack({ledger: self._pool(ledger) for ledger in ledgers})
 
-    def load_pools(self, rows: DataFrame, ledgers: Sequence[str] = BOTH_SIDES) -> "Books":
-        """Start the pools from the open rows of an earlier system. Only the first call counts."""
-        if self.begin("opening_pools"):
-            self.close("opening_pools", self.pools(ledgers).unionByName(rows), ledgers)
+    def adopt_pools(self, ledgers: Sequence[str] = BOTH_SIDES) -> "Books":
+        """Store the inherited rows as the pools. Only the first call counts."""
+        if self.begin("adoption"):
+            self.close("adoption", self.pools(ledgers), ledgers)
         return self
 
     def pairs(self) -> DataFrame:
         """Every booked pair with its run and pass; the id of a ledger not involved is null."""
         traces = [self.database.read(table) for table in self._traces()]
+        if not traces:
+            raise ValueError(f"No run has booked pairs in database {self.database.name}")
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), traces)
 
     def begin(self, run_id: str) -> bool:
@@ -63,7 +77,7 @@ class Books:
             successors = {entry.opening: entry.closing for entry in log if entry.pool == pool}
             unpublished = successors.get(self.database.folder(pool))
             if unpublished:
-                self.database.publish(pool, unpublished)
+                self.database.publish(pool, unpublished, CANONICAL_SCHEMA)
         finished = {entry.run_id for entry in log}
         if run_id in finished:
             return False
@@ -76,51 +90,56 @@ class Books:
     def record(
         self,
         run_id: str,
-        pairs: Mapping[tuple[str, ...], DataFrame],
+        pairs: PairsByLedgers | None = None,
         others: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Append a run's pairs to the match and trace tables, and its ``others`` to theirs."""
-        writes = [partial(self._record_pairs, run_id, *item) for item in pairs.items()]
+        writes = [partial(self._record_pairs, run_id, *item) for item in (pairs or {}).items()]
         for table, rows in (others or {}).items():
             writes.append(partial(self.database.append_batch, table, run_id, rows))
         run_together(self.database.spark, writes)
 
-    def close(self, run_id: str, open_rows: DataFrame, ledgers: Sequence[str]) -> None:
-        """Finish a run: these ledgers' pools become their part of ``open_rows``, all or none."""
+    def close(
+        self,
+        run_id: str,
+        open_rows: DataFrame,
+        ledgers: Sequence[str],
+        pairs: PairsByLedgers | None = None,
+        others: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """:meth:`record` a run, and make these ledgers' pools their part of ``open_rows``."""
         database = self.database
         pools = {
             pool_table(ledger): open_rows.where(in_ledger(ledger)).select(*CANONICAL)
             for ledger in ledgers
         }
-        staging = [partial(database.stage, *item) for item in pools.items()]
-        staged = dict(zip(pools, run_together(database.spark, staging), strict=True))
+        recording = partial(self.record, run_id, pairs, others)
+        staging = [partial(database.stage, pool, rows) for pool, rows in pools.items()]
+        _, *folders = run_together(database.spark, [recording, *staging])
+        staged = dict(zip(pools, folders, strict=True))
         self._commit(run_id, staged)
         for pool, folder in staged.items():
-            database.publish(pool, folder)
+            database.publish(pool, folder, CANONICAL_SCHEMA)
 
     def _record_pairs(self, run_id: str, ledgers: Sequence[str], pairs: DataFrame) -> None:
         table = match_table(ledgers)
         columns = ["business_date", *[f"{ledger}_id" for ledger in ledgers]]
         traced = pairs.select(*columns, "pass_no", "stage")
-        stored = self.database.append_batch(trace_of(table), run_id, traced)
+        self.database.append_batch(trace_of(table), run_id, traced)
+        stored = self.database.read_batch(trace_of(table), run_id)
         self.database.append_batch(table, run_id, stored.select(*columns))
 
     def _commit(self, run_id: str, staged: Mapping[str, str]) -> None:
-        moves = [
-            F.struct(
-                F.lit(pool).alias("pool"),
-                F.lit(self.database.folder(pool)).alias("opening"),
-                F.lit(folder).alias("closing"),
-            )
+        """Log the folder that each pool moves from and to, in a single file."""
+        moves = ", ".join(
+            f"({literal(pool)}, {literal(self.database.folder(pool))}, {literal(folder)})"
             for pool, folder in staged.items()
-        ]
-        one_file = self.database.spark.range(1, numPartitions=1)
-        entry = one_file.select(
-            F.lit(run_id).alias("run_id"),
-            F.current_timestamp().alias("finished_at"),
-            F.inline(F.array(*moves)),
         )
-        self.database.append(RUN_LOG, entry)
+        entry = self.database.spark.sql(
+            f"""SELECT {literal(run_id)} AS run_id, current_timestamp() AS finished_at, *
+                FROM VALUES {moves} AS moves(pool, opening, closing)"""
+        )
+        self.database.append(RUN_LOG, entry.coalesce(1))
 
     def _log(self) -> list[Row]:
         """At most three short rows per run, however large the runs were."""
@@ -133,5 +152,7 @@ class Books:
     def _pool(self, ledger: str) -> DataFrame:
         if self.database.exists(pool_table(ledger)):
             return self.database.read(pool_table(ledger))
+        if self._inherited is not None:
+            return self._inherited.where(in_ledger(ledger)).select(*CANONICAL)
         columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in CANONICAL_TYPES.items()]
         return self.database.spark.range(1).selectExpr(*columns).limit(0)

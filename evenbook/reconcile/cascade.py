@@ -1,150 +1,181 @@
 """Runs passes over a stacked frame.
 
 A pass does not join. It counts the unpaired rows of each side under every key and *marks* the
-rows whose key has both. The row count never grows, the plan stays a straight line, and audits and
-reports can read the marks without a single pair being made. :func:`pairs` expands the marks of
-all passes with one join when the pairs are wanted.
+rows whose key has both. The row count never grows, and audits and reports can read the marks
+without a single pair being made. :func:`pairs` expands the marks when the pairs are wanted.
 
-A marked frame has these columns besides its input's:
+A marked frame has these columns besides its input's, all null if no pass paired the row:
 
 ``pass_no``
-    the pass that paired the row, null if none did.
-``link``
-    the card and date (null if ignored) under which it paired.
+    the pass that paired it.
 ``peers``, ``partners``
-    how many rows of its own and of the other ledger paired under that link and amount.
+    how many rows of its own and of the other ledger paired under the same key.
+``destination``
+    the id and date of its key's destination row, if there is only one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbook.operators.skew import (
-    GRID_CELL,
-    HotKeys,
-    find_hot_keys,
-    place_in_grid,
-    with_group_totals,
-)
-from evenbook.reconcile.passes import STANDARD_PASSES, Pass, enabled, stage_of
-from evenbook.sources.ledgers import in_ledger
-from evenbook.sources.scratch import materialize
+from evenbook.functions.names import literal
+from evenbook.operators.skew import GRID_CELL, find_hot_keys, place_in_grid, with_group_totals
+from evenbook.reconcile.passes import STANDARD_PASSES, Pass, by_pass, enabled
+from evenbook.session.scratch import materialize
 
-MARKS = ("pass_no", "link", "peers", "partners")
+MARKS = ("pass_no", "peers", "partners", "destination")
 _MARK_TYPE = (
-    "struct<pass_no: int, link: struct<card: string, business_date: date>, "
-    "peers: bigint, partners: bigint>"
+    "struct<pass_no: int, peers: bigint, partners: bigint, "
+    "destination: struct<id: bigint, business_date: date>>"
 )
+# What a pass needs to know about the rows that share a key.
+_KEY_TOTALS = {
+    "_origins": "count_if(_is_origin)",
+    "_destinations": "count_if(NOT _is_origin)",
+    "_destination_id": "max(IF(_is_origin, NULL, id))",
+    "_destination_date": "max(IF(_is_origin, NULL, business_date))",
+}
+
+_WithKeyTotals = Callable[[DataFrame, Pass], DataFrame]
 
 
 def run_cascade(
     rows: DataFrame, passes: Sequence[Pass] = STANDARD_PASSES, carried: DataFrame | None = None
 ) -> DataFrame:
-    """Mark every row with the first pass that pairs it. The result is cheap to read repeatedly.
-
-    The opening pass clears most rows, so only its leftovers go on. The ``carried`` rows of
-    earlier runs join them at that point.
-    """
-    opening = materialize(mark(rows, passes[:1]))
-    waiting = unpaired(opening) if carried is None else unpaired(opening).unionByName(carried)
-    return paired(opening).unionByName(materialize(mark(waiting, passes[1:])))
+    """The result of :func:`mark`, computed once so that it is cheap to read repeatedly."""
+    return materialize(mark(rows, passes, carried))
 
 
-def mark(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    """Run the enabled passes in order, as one lazy plan.
+def mark(rows: DataFrame, passes: Sequence[Pass], carried: DataFrame | None = None) -> DataFrame:
+    """Mark every row with the first pass that pairs it. ``carried`` rows sit out the first pass.
 
     Every pass needs equal amounts, so a single shuffle by amount serves them all. Only rows with
-    a hot amount are shuffled for each pass, by its whole key.
+    a hot amount are shuffled for each pass, by its whole key, and if even that key is hot they
+    stay spread out while its totals are brought to them.
     """
-    passes = enabled(passes)
+    rows = rows.withColumn("_sits_out", F.lit(False))
+    if carried is not None:
+        rows = rows.unionByName(carried.withColumn("_sits_out", F.lit(True)))
     # Rows without an amount never pair; their id stands in for it to spread them out.
     rows = rows.selectExpr(
         "*",
         "coalesce(CAST(amount * 100 AS bigint), id) AS _cents",
         f"CAST(NULL AS {_MARK_TYPE}) AS _mark",
     )
-    hot_amounts, *hot_keys = find_hot_keys(
-        rows, ["_cents"], *[["_cents", F.expr(rule.link_sql)] for rule in passes]
-    )
-    common = hot_amounts.cover(["_cents"])
+    keys = {rule: ["_cents", F.expr(rule.card_sql), *rule.dated] for rule in enabled(passes)}
+    hot_amounts, *hot_by_pass = find_hot_keys(rows, ["_cents"], *keys.values())
+    hot_keys = dict(zip(keys, hot_by_pass, strict=True))
+
+    def across_partitions(keyed: DataFrame, rule: Pass) -> DataFrame:
+        totals = {name: F.expr(total) for name, total in _KEY_TOTALS.items()}
+        return with_group_totals(keyed, _key_of(rule), totals, hot_keys[rule])
 
-    marked = rows.where(~common).repartition("_cents")
-    for rule in passes:
-        marked = _run_pass(marked, rule, None)
+    crowded = hot_amounts.cover(["_cents"])
+    marked = _run_passes(rows.where(~crowded).repartition("_cents"), passes, _within_partitions)
     if hot_amounts:
-        crowded = rows.where(common)
-        for rule, hot in zip(passes, hot_keys, strict=True):
-            crowded = _run_pass(crowded, rule, hot)
-        marked = marked.unionByName(crowded)
-    return marked.selectExpr("* EXCEPT (_cents, _mark)", "_mark.*")
+        marked = marked.unionByName(_run_passes(rows.where(crowded), passes, across_partitions))
+    return marked.selectExpr("* EXCEPT (_sits_out, _cents, _mark)", "_mark.*")
 
 
-def _run_pass(rows: DataFrame, rule: Pass, hot: HotKeys | None) -> DataFrame:
-    """Mark the rows that one pass pairs. Without ``hot``, equal amounts lie together already."""
+def _run_passes(rows: DataFrame, passes: Sequence[Pass], with_totals: _WithKeyTotals) -> DataFrame:
+    """Run the enabled passes. The first clears most rows, so only its leftovers go on.
+
+    The two parts read the same shuffle output, so splitting them shuffles nothing again.
+    """
+    for rule in enabled(passes[:1]):
+        rows = _run_pass(rows, rule, "NOT _sits_out", with_totals)
+    if not enabled(passes[1:]):
+        return rows
+    waiting = rows.where("_mark IS NULL")
+    for rule in enabled(passes[1:]):
+        waiting = _run_pass(waiting, rule, "_mark IS NULL", with_totals)
+    return waiting.unionByName(rows.where("_mark IS NOT NULL"))
+
+
+def _run_pass(rows: DataFrame, rule: Pass, takes: str, with_totals: _WithKeyTotals) -> DataFrame:
+    """Mark the rows that one pass pairs among those for which the SQL of ``takes`` holds."""
     keyed = rows.selectExpr(
         "*",
-        f"IF(_mark IS NULL, {rule.link_sql}, NULL) AS _link",
+        f"IF({takes}, {rule.card_sql}, NULL) AS _card",
         f"ledger = '{rule.origin}' AS _is_origin",
     )
-    sizes = {"_origins": "count_if(_is_origin)", "_destinations": "count_if(NOT _is_origin)"}
-    if hot is None:
-        counted = keyed.selectExpr(
-            "*", *[f"{size} OVER (PARTITION BY _cents, _link) {name}" for name, size in sizes.items()]
-        )
-    else:
-        totals = {name: F.expr(size) for name, size in sizes.items()}
-        counted = with_group_totals(keyed, ["_cents", "_link"], totals, hot)
-    return counted.selectExpr(
-        "* EXCEPT (_mark, _link, _is_origin, _origins, _destinations)",
-        f"""IF(_link IS NOT NULL AND _origins > 0 AND _destinations > 0,
+    return with_totals(keyed, rule).selectExpr(
+        f"* EXCEPT (_mark, _card, _is_origin, {', '.join(_KEY_TOTALS)})",
+        f"""IF(_card IS NOT NULL AND _origins > 0 AND _destinations > 0,
                struct({rule.number} AS pass_no,
-                      _link AS link,
                       IF(_is_origin, _origins, _destinations) AS peers,
-                      IF(_is_origin, _destinations, _origins) AS partners),
+                      IF(_is_origin, _destinations, _origins) AS partners,
+                      IF(_destinations = 1,
+                         struct(_destination_id AS id, _destination_date AS business_date),
+                         NULL) AS destination),
                _mark) AS _mark""",
     )
 
 
+def _key_of(rule: Pass) -> list[str]:
+    return ["_cents", "_card", *rule.dated]
+
+
+def _within_partitions(keyed: DataFrame, rule: Pass) -> DataFrame:
+    """Add the key's totals to rows that are partitioned by amount, which takes no shuffle."""
+    window = f"OVER (PARTITION BY {', '.join(_key_of(rule))})"
+    return keyed.selectExpr("*", *[f"{sql} {window} {name}" for name, sql in _KEY_TOTALS.items()])
+
+
 def paired(marked: DataFrame) -> DataFrame:
     """The rows that a pass paired, with their marks."""
-    return marked.where(F.col("pass_no").isNotNull())
+    return marked.where("pass_no IS NOT NULL")
 
 
 def unpaired(marked: DataFrame) -> DataFrame:
     """The rows that no pass paired, as they came in."""
-    return marked.where(F.col("pass_no").isNull()).drop(*MARKS)
+    return marked.where("pass_no IS NULL").drop(*MARKS)
 
 
 def pairs(marked: DataFrame, passes: Sequence[Pass]) -> DataFrame:
     """One row per pair that these passes, all between the same two ledgers, have marked.
 
     The columns are ``pass_no``, ``stage``, ``business_date`` (the destination's), the linking
-    ``card``, ``amount``, and ``<ledger>_id`` and ``<ledger>_date`` for both ledgers. Equal keys
-    pair many to many. The marks hold each key's size, so large keys are split over many tasks.
+    ``card``, ``amount``, and ``<ledger>_id`` and ``<ledger>_date`` for both ledgers.
+
+    Nearly all origin rows have their one destination in their mark and need no join. Keys with
+    several destinations pair many to many; the marks hold their sizes, so that large ones are
+    split over many tasks.
     """
-    ((first, second),) = {rule.ledgers for rule in passes}
-    on = ["amount", "pass_no", "link", *GRID_CELL]
-    made_here = marked.where(F.col("pass_no").isin([rule.number for rule in passes]))
-
-    def in_cells(ledger: str, grid_side: str) -> DataFrame:
-        own = made_here.where(in_ledger(ledger)).select("id", "business_date", "amount", *MARKS)
-        return place_in_grid(own, grid_side, F.col("peers"), F.col("partners")).select(
-            *on, F.col("id").alias(f"{ledger}_id"), F.col("business_date").alias(f"{ledger}_date")
-        )
+    (ledgers,) = {rule.ledgers for rule in passes}
+    members = marked.where(F.col("pass_no").isin([rule.number for rule in passes])).selectExpr(
+        "ledger",
+        "id",
+        "business_date",
+        "amount",
+        *MARKS,
+        f"{by_pass(passes, lambda rule: rule.link_sql)} AS link",
+        f"ledger = {by_pass(passes, lambda rule: literal(rule.origin))} AS is_origin",
+    )
 
-    to_first = F.col("pass_no").isin([rule.number for rule in passes if rule.destination == first])
-    pair_date = F.when(to_first, F.col(f"{first}_date")).otherwise(F.col(f"{second}_date"))
+    def in_cells(rows: DataFrame, grid_side: str) -> DataFrame:
+        return place_in_grid(rows.drop("destination"), grid_side, "peers", "partners")
+
+    cell = ["amount", "pass_no", "link", *GRID_CELL]
+    origins = in_cells(members.where("is_origin AND partners > 1"), "left")
+    destinations = in_cells(members.where("NOT is_origin AND peers > 1"), "right")
+    destinations = destinations.selectExpr(*cell, "struct(id, business_date) AS destination")
+    by_ledger = [
+        f"IF(ledger = '{ledger}', {source}, destination.{source}) AS {ledger}_{part}"
+        for part, source in (("id", "id"), ("date", "business_date"))
+        for ledger in ledgers
+    ]
     return (
-        in_cells(first, "left")
-        .join(in_cells(second, "right"), on)
-        .select(
+        members.where("is_origin AND partners = 1")
+        .unionByName(origins.join(destinations, cell).drop(*GRID_CELL))
+        .selectExpr(
             "pass_no",
-            stage_of(passes).alias("stage"),
-            pair_date.alias("business_date"),
+            f"{by_pass(passes, lambda rule: literal(rule.stage))} AS stage",
+            "destination.business_date",
             "link.card",
             "amount",
-            *[f"{ledger}_{part}" for part in ("id", "date") for ledger in (first, second)],
+            *by_ledger,
         )
     )
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from evenbook.reconcile import cascade, outcomes
 from evenbook.reconcile.books import Books, pool_table
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass, ledgers_of
+from evenbook.session.scratch import temporary_steps
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import (
     BOTH_SIDES,
@@ -22,11 +24,9 @@ from evenbook.sources.ledgers import (
     in_ledger,
     stack,
 )
-from evenbook.sources.scratch import materialize
 
 DROPPED_TABLE = "dropped_rows"
-AUDIT_TABLE = "pass_audit"
-BALANCE_TABLE = "pool_balance"
+TALLY_TABLE = "run_tally"
 
 logger = logging.getLogger(__name__)
 
@@ -36,12 +36,14 @@ class DailyJob:
     """Reconciles a database's ledgers one process date at a time.
 
     A run appends its pairs to the match and trace tables and replaces the pools. It also appends
-    the rows that left without a pair, the counts of every pass and the pools' roll-forward, so
-    that every row can be accounted for. A stopped run can simply be started again.
+    the rows that left without a pair and a tally of all rows, so that every one can be accounted
+    for. A stopped run can simply be started again.
 
     Attributes:
         database: holds the ledgers and receives all outputs.
         ledgers: each ledger's table and column names.
+        opening_pools: the tables of open rows that an earlier system left. The first run reads
+            them in place of its own pools, and they are never changed.
         passes: the rules in order. The open pools join after the first.
         keep_other_dates: a pass against the third ledger normally leaves only the process date in
             the right pool, and the other rows expire. Set this to keep them open.
@@ -49,27 +51,39 @@ class DailyJob:
 
     database: Database
     ledgers: Mapping[str, LedgerSpec] = field(default_factory=STANDARD_LEDGERS.copy)
+    opening_pools: Mapping[str, LedgerSpec] = field(default_factory=dict)
     passes: Sequence[Pass] = STANDARD_PASSES
     keep_other_dates: bool = False
 
-    @property
+    @cached_property
     def books(self) -> Books:
         """The job's match, trace and pool tables."""
-        return Books(self.database)
+        return Books(self.database, self._read(self.opening_pools) if self.opening_pools else None)
 
     def run(self, process_date: date) -> bool:
         """Reconcile one date. Returns False, and changes nothing, if it is finished already."""
-        outcome = self.book_pairs(process_date)
-        if outcome is None:
+        run_id = process_date.isoformat()
+        arrivals = self.arrivals(process_date)
+        if not self.books.begin(run_id):
             logger.info("%s is finished already", process_date)
             return False
-        still_open = outcome.where(F.col("fate") == outcomes.OPEN)
-        self.books.close(process_date.isoformat(), still_open, ledgers_of(self.passes))
+        with temporary_steps(self.database.spark):
+            outcome = self.outcome(process_date, arrivals)
+            rest = cascade.unpaired(outcome)
+            stays = F.col("fate") == outcomes.OPEN
+            accounts = {
+                DROPPED_TABLE: rest.where(~stays).select("ledger", *CANONICAL, "fate"),
+                TALLY_TABLE: outcomes.tally(outcome),
+            }
+            pairs = cascade.pairs_by_ledgers(outcome, self.passes)
+            self.books.close(run_id, rest.where(stays), ledgers_of(self.passes), pairs, accounts)
         logger.info("%s is finished", process_date)
         return True
 
     def run_range(self, first: date, last: date) -> list[date]:
         """Reconcile the unfinished dates from ``first`` to ``last`` in order, and return them."""
+        if last < first:
+            raise ValueError(f"The last date {last} lies before the first, {first}")
         done = []
         for offset in range((last - first).days + 1):
             process_date = first + timedelta(offset)
@@ -79,39 +93,37 @@ class DailyJob:
                     self.database.discard_superseded(pool_table(ledger))
         return done
 
-    def book_pairs(self, process_date: date) -> DataFrame | None:
-        """The first half of :meth:`run`: everything but the closing pools.
-
-        Returns every row taken with its marks and fate, or None if the date is finished.
-        """
-        run_id = process_date.isoformat()
-        due = F.col("business_date") == process_date
-        arrivals = self._ledger_rows().where(due)
-        if not self.books.begin(run_id):
-            return None
+    def arrivals(self, process_date: date) -> DataFrame:
+        """The date's ledger rows, stacked. A missing column fails here, before any write."""
+        needed = {ledger: self.ledgers[ledger] for ledger in ledgers_of(self.passes)}
+        return self._read(needed).where(F.col("business_date") == process_date)
 
+    def outcome(self, process_date: date, arrivals: DataFrame) -> DataFrame:
+        """Every arrived and pooled row with its marks and its fate. This changes no table."""
         marked = cascade.run_cascade(
             arrivals.withColumn("carried", F.lit(False)),
             self.passes,
             self.books.pools(BOTH_SIDES).withColumn("carried", F.lit(True)),
         )
+        due = F.col("business_date").eqNullSafe(process_date)
         expiring = THIRD in ledgers_of(self.passes) and not self.keep_other_dates
         fate = outcomes.fate(in_ledger(RIGHT) & ~due if expiring else None)
-        outcome = marked.withColumns({"due": due, "fate": fate})
-
-        tally = materialize(outcomes.tally(outcome))
-        dropped = outcome.where(F.col("fate").isin(outcomes.UNKEYED, outcomes.EXPIRED))
-        accounts = {
-            DROPPED_TABLE: dropped.select("ledger", *CANONICAL, "fate"),
-            AUDIT_TABLE: outcomes.pass_audit(tally, self.passes),
-            BALANCE_TABLE: outcomes.pool_balance(tally),
-        }
-        self.books.record(run_id, cascade.pairs_by_ledgers(marked, self.passes), accounts)
-        return outcome
-
-    def _ledger_rows(self) -> DataFrame:
-        """The ledgers that the passes need. A missing column fails here, before any write."""
-        specs = {ledger: self.ledgers[ledger] for ledger in ledgers_of(self.passes)}
+        return marked.withColumns({"due": due, "fate": fate})
+
+    def audit(self, process_date: date) -> DataFrame:
+        """The rows that went into and out of each pass in a finished run."""
+        tally = self.database.read_batch(TALLY_TABLE, process_date.isoformat())
+        return outcomes.pass_audit(tally, self.passes)
+
+    def dropped(self, process_date: date) -> DataFrame:
+        """The rows that a finished run neither paired nor kept, each with its ``fate``."""
+        return self.database.read_batch(DROPPED_TABLE, process_date.isoformat())
+
+    def roll_forward(self) -> DataFrame:
+        """Both pools from opening to closing balance, for every run so far."""
+        return outcomes.pool_balances(self.database.read(TALLY_TABLE))
+
+    def _read(self, specs: Mapping[str, LedgerSpec]) -> DataFrame:
         return stack(
             {ledger: spec.load(self.database.read(spec.table)) for ledger, spec in specs.items()}
         )

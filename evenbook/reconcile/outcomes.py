@@ -9,6 +9,7 @@ from evenbook.functions import cards
 from evenbook.functions.money import TOTAL
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import RIGHT_THIRD, Pass
+from evenbook.sources.database import BATCH_COLUMN
 from evenbook.sources.ledgers import BOTH_SIDES, THIRD, in_ledger
 
 MATCHED, OPEN, UNKEYED, EXPIRED = "matched", "open", "unkeyed", "expired"
@@ -25,6 +26,11 @@ def fate(expires: Column | None = None) -> Column:
     return (known if expires is None else known.when(expires, EXPIRED)).otherwise(OPEN)
 
 
+def still_open(marked: DataFrame) -> DataFrame:
+    """The unpaired rows that a later run could pair, as they came in."""
+    return cascade.unpaired(marked.where(fate() == OPEN))
+
+
 def entry_status(marked_entries: DataFrame) -> DataFrame:
     """Each entry's status, the pass that paired it and its number of partners."""
     return marked_entries.select(
@@ -59,7 +65,7 @@ def split(marked: DataFrame, rule: Pass) -> DataFrame:
 
 
 def tally(outcome: DataFrame) -> DataFrame:
-    """Sum up a day's rows by all that :func:`pass_audit` and :func:`pool_balance` ask about.
+    """Sum up a day's rows by all that :func:`pass_audit` and :func:`pool_balances` ask about.
 
     ``outcome`` is marked and has ``fate``, ``carried`` (came from a pool) and ``due`` (dated on
     the process date). The tally has a few hundred rows at most, and at least one per side.
@@ -123,8 +129,8 @@ def _seen_by_pass(rule: Pass, earlier: Sequence[Pass]) -> str:
         pass_no <=> {rule.number} AS paired)"""
 
 
-def pool_balance(day_tally: DataFrame) -> DataFrame:
-    """Roll each side's pool forward: opening + loaded - cleared - expired = closing."""
+def pool_balances(tallies: DataFrame) -> DataFrame:
+    """Roll each pool forward run by run: opening + loaded - cleared - expired = closing."""
     movements = {
         "opening": "carried",
         "loaded": "NOT carried",
@@ -137,4 +143,5 @@ def pool_balance(day_tally: DataFrame) -> DataFrame:
         for unit, measure, kind in (("rows", "row_count", "bigint"), ("amount", "amount", TOTAL))
         for name, which in movements.items()
     ]
-    return day_tally.where(F.col("ledger").isin(*BOTH_SIDES)).groupBy("ledger").agg(*sums)
+    run_date = F.to_date(BATCH_COLUMN).alias("run_date")
+    return tallies.where(F.col("ledger").isin(*BOTH_SIDES)).groupBy(run_date, "ledger").agg(*sums)

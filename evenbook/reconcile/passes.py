@@ -1,11 +1,8 @@
 """The matching rules, and the order in which they are tried."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from evenbook.sources.ledgers import LEFT, RIGHT, THIRD
 
 LEFT_RIGHT = (LEFT, RIGHT)
@@ -50,22 +47,27 @@ class Pass:
         return tuple(sorted((self.origin, self.destination)))
 
     @property
-    def link_sql(self) -> str:
-        """SQL for the card and date under which a row of a stacked frame takes part.
+    def dated(self) -> list[str]:
+        """The date column if the pass compares it, else nothing."""
+        return ["business_date"] if self.same_date else []
 
-        Rows of the two ledgers pair if their links and amounts are equal. The link is null for a
-        row that the pass bypasses.
-        """
-        key = (
+    @property
+    def card_sql(self) -> str:
+        """SQL for the card under which a row of a stacked frame takes part; null if it does not."""
+        card = (
             f"CASE ledger WHEN '{self.origin}' THEN {self.key} "
             f"WHEN '{self.destination}' THEN card END"
         )
-        needs = ["card IS NOT NULL", "amount IS NOT NULL"]
-        needs.append(f"{key} IS NOT NULL" if self.blank_pairs else f"{key} <> ''")
-        if self.same_date:
-            needs.append("business_date IS NOT NULL")
+        needs = [f"{name} IS NOT NULL" for name in ("card", "amount", *self.dated)]
+        if not self.blank_pairs:
+            needs.append(f"{card} <> ''")
+        return f"IF({' AND '.join(needs)}, {card}, NULL)"
+
+    @property
+    def link_sql(self) -> str:
+        """SQL for that card with the date, if it counts. Equal links and amounts make a pair."""
         date = "business_date" if self.same_date else "CAST(NULL AS date)"
-        return f"IF({' AND '.join(needs)}, struct({key} AS card, {date} AS business_date), NULL)"
+        return f"struct({self.card_sql} AS card, {date} AS business_date)"
 
     def without_date(self) -> "Pass":
         """The bare comparison of cards, which passes that differ only in name and date share."""
@@ -100,7 +102,9 @@ def with_enable_flags(passes: Sequence[Pass], flags: Mapping[int, str]) -> tuple
 
 
 def enabled(passes: Sequence[Pass]) -> list[Pass]:
-    """The passes that are on."""
+    """The passes that are on. Raises ``ValueError`` if two share a number."""
+    if len({rule.number for rule in passes}) < len(passes):
+        raise ValueError("Every pass needs a number of its own")
     return [rule for rule in passes if rule.enabled]
 
 
@@ -112,7 +116,7 @@ def ledgers_of(passes: Sequence[Pass]) -> list[str]:
     return ledgers
 
 
-def stage_of(passes: Sequence[Pass]) -> Column:
-    """The stage name for a row's ``pass_no``."""
-    names = [F.lit(value) for rule in passes for value in (rule.number, rule.stage)]
-    return F.create_map(*names)[F.col("pass_no")]
+def by_pass(passes: Sequence[Pass], sql_for: Callable[[Pass], str]) -> str:
+    """SQL that picks each row's expression by its ``pass_no``."""
+    cases = " ".join(f"WHEN {rule.number} THEN {sql_for(rule)}" for rule in passes)
+    return f"CASE pass_no {cases} END"

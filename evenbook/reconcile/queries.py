@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from evenbook.period import FIRST_DATE, LAST_DATE
 from evenbook.reconcile import cascade, outcomes, runs
 from evenbook.reconcile.books import Books, match_table
-from evenbook.reconcile.daily import AUDIT_TABLE, BALANCE_TABLE, DROPPED_TABLE, DailyJob
+from evenbook.reconcile.daily import DailyJob
 from evenbook.reconcile.passes import (
     EXACT_PASS,
     LEDGER_PAIRS,
@@ -23,6 +23,7 @@ from evenbook.reconcile.passes import (
 )
 from evenbook.reconcile.restate import restate
 from evenbook.reconcile.verdicts import reconcile_with_verdicts
+from evenbook.session.scratch import materialize
 from evenbook.sources.database import BATCH_COLUMN, Database, trace_of
 from evenbook.sources.feed import FEED_TABLE
 from evenbook.sources.ledgers import (
@@ -30,6 +31,7 @@ from evenbook.sources.ledgers import (
     BOTH_SIDES,
     RIGHT,
     STANDARD_LEDGERS,
+    STANDARD_POOLS,
     in_ledger,
     read_ledgers,
     read_pools,
@@ -37,7 +39,6 @@ from evenbook.sources.ledgers import (
     stack,
 )
 from evenbook.sources.reviews import REVIEWS_TABLE
-from evenbook.sources.scratch import materialize
 from evenbook.upkeep.corrections import corrected_entries, read_corrections
 
 PAIR_COLUMNS = ("pass_no", "business_date", "left_id", "right_id", "third_id")
@@ -46,35 +47,37 @@ WITHOUT_GUARANTORS = {1: "true", 2: "true", 3: "false", 4: "false", 5: "true", 6
 
 def reconcile_day(spark: SparkSession, data_dir: str, day: date = FIRST_DATE) -> DataFrame:
     """Every pair that the daily job books for one date, with its pass."""
-    job = DailyJob(_opened_database(spark, data_dir))
+    job = _daily_job(spark, data_dir)
     job.run(day)
     return job.books.pairs().select(*PAIR_COLUMNS)
 
 
 def reconcile_day_pools(spark: SparkSession, data_dir: str, day: date = FIRST_DATE) -> DataFrame:
     """Every row that the daily job leaves unpaired: open in a closing pool, expired or unkeyed."""
-    job = DailyJob(_opened_database(spark, data_dir))
+    job = _daily_job(spark, data_dir)
     job.run(day)
     still_open = job.books.pools(ALL_LEDGERS).withColumn("fate", F.lit(outcomes.OPEN))
-    return still_open.unionByName(job.database.read_batch(DROPPED_TABLE, day.isoformat()))
+    return still_open.unionByName(job.dropped(day))
 
 
 def reconcile_day_audit(spark: SparkSession, data_dir: str, day: date = FIRST_DATE) -> DataFrame:
     """The rows into and out of each pass of the daily job, which show that none was lost."""
-    job = DailyJob(_opened_database(spark, data_dir))
+    job = _daily_job(spark, data_dir)
     job.run(day)
-    return job.database.read_batch(AUDIT_TABLE, day.isoformat())
+    return job.audit(day)
 
 
 def reconcile_day_restart(spark: SparkSession, data_dir: str, day: date = FIRST_DATE) -> DataFrame:
     """A recovery drill: stop the daily job before its pools, resume it, and submit it once more.
 
-    Returns how often each id then stands in the match, trace and pool tables.
+    Each attempt is a new job that knows only what is stored. Returns how often each id stands in
+    the match, trace and pool tables at the end.
     """
-    database = _opened_database(spark, data_dir)
-    DailyJob(database).book_pairs(day)
+    stopped = _daily_job(spark, data_dir)
+    database, outcome = stopped.database, stopped.outcome(day, stopped.arrivals(day))
+    stopped.books.record(day.isoformat(), cascade.pairs_by_ledgers(outcome, stopped.passes))
     for _ in ("resumed", "submitted again"):
-        DailyJob(Database(spark, database.name)).run(day)
+        DailyJob(Database(spark, database.name), opening_pools=STANDARD_POOLS).run(day)
 
     def ids_in(table: str, ledgers: Sequence[str]) -> DataFrame:
         ids = database.read(table).select(*[F.col(f"{name}_id").alias(name) for name in ledgers])
@@ -95,18 +98,18 @@ def reconcile_week(
     spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
 ) -> DataFrame:
     """The pairs of consecutive daily runs, each opening with the pools that the last one left."""
-    job = DailyJob(_opened_database(spark, data_dir))
+    job = _daily_job(spark, data_dir)
     job.run_range(first, last)
-    return _with_run_date(job.books.pairs()).select("run_date", *PAIR_COLUMNS)
+    return job.books.pairs().select(F.to_date(BATCH_COLUMN).alias("run_date"), *PAIR_COLUMNS)
 
 
 def reconcile_week_roll_forward(
     spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
 ) -> DataFrame:
     """Each pool from opening to closing balance, over daily runs in which nothing expires."""
-    job = DailyJob(_opened_database(spark, data_dir), keep_other_dates=True)
+    job = _daily_job(spark, data_dir, keep_other_dates=True)
     job.run_range(first, last)
-    return _with_run_date(job.database.read(BALANCE_TABLE)).drop("expired_rows", "expired_amount")
+    return job.roll_forward().drop("expired_rows", "expired_amount")
 
 
 def reconcile_all_dates(
@@ -151,7 +154,7 @@ def reconcile_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_late_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open right rows that late extract lines of the third ledger clear."""
-    books = Books(Database.scratch(spark)).load_pools(read_pools(spark, data_dir, [RIGHT]), [RIGHT])
+    books = Books(Database.scratch(spark), read_pools(spark, data_dir, [RIGHT]))
     runs.clear_late_feed(books, "late_feed", read_table(spark, data_dir, FEED_TABLE))
     return books.pairs().select("business_date", "right_id", "third_id")
 
@@ -166,7 +169,8 @@ def first_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 def reissued_card_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools split by the same-date pass on reissued cards into pairs and lone rows."""
     passes = numbered(2)
-    return outcomes.split(_swept(spark, data_dir, passes), *passes).drop("card")
+    books = Books(Database.scratch(spark), read_pools(spark, data_dir)).adopt_pools()
+    return outcomes.split(runs.sweep(books, "sweep", passes), *passes).drop("card")
 
 
 def guarantor_card_passes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,12 +190,11 @@ def date_free_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _opened_database(spark: SparkSession, data_dir: str) -> Database:
-    """A scratch database that knows the folder's ledgers and starts from its pools."""
-    tables = [spec.table for spec in STANDARD_LEDGERS.values()]
+def _daily_job(spark: SparkSession, data_dir: str, keep_other_dates: bool = False) -> DailyJob:
+    """The daily job in a scratch database that knows the folder's ledgers and pools."""
+    tables = [spec.table for spec in (*STANDARD_LEDGERS.values(), *STANDARD_POOLS.values())]
     database = Database.scratch(spark).attach(data_dir, tables)
-    Books(database).load_pools(read_pools(spark, data_dir))
-    return database
+    return DailyJob(database, opening_pools=STANDARD_POOLS, keep_other_dates=keep_other_dates)
 
 
 def _ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,9 +202,4 @@ def _ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _swept(spark: SparkSession, data_dir: str, passes: Sequence[Pass]) -> DataFrame:
-    books = Books(Database.scratch(spark)).load_pools(read_pools(spark, data_dir))
-    return runs.sweep(books, "sweep", passes)
-
-
-def _with_run_date(batches: DataFrame) -> DataFrame:
-    return batches.select(F.to_date(BATCH_COLUMN).alias("run_date"), "*").drop(BATCH_COLUMN)
+    return runs.sweep(Books(Database.scratch(spark), read_pools(spark, data_dir)), "sweep", passes)

@@ -13,6 +13,7 @@ from evenbook.functions import cards
 from evenbook.reconcile import cascade, outcomes
 from evenbook.reconcile.books import Books, pool_table
 from evenbook.reconcile.passes import EXACT_PASS, STANDARD_PASSES, THIRD_PASS, Pass, ledgers_of
+from evenbook.session.scratch import materialize
 from evenbook.sources import feed
 from evenbook.sources.database import trace_of
 from evenbook.sources.ledgers import (
@@ -24,7 +25,6 @@ from evenbook.sources.ledgers import (
     in_ledger,
     stack,
 )
-from evenbook.sources.scratch import materialize
 
 
 def catch_up(
@@ -45,15 +45,15 @@ def opening_pass(books: Books, run_id: str, ledgers: DataFrame) -> DataFrame | N
     if not books.begin(run_id):
         return None
     usable = ledgers.dropna(subset=["card", "business_date"])
-    marked = materialize(cascade.mark(usable, [EXACT_PASS]))
+    marked = cascade.run_cascade(usable, [EXACT_PASS])
     leftovers = cascade.unpaired(marked)
     stage = F.lit(EXACT_PASS.stage).alias("stage")
     traces = {
         trace_of(pool_table(ledger)): leftovers.where(in_ledger(ledger)).select(*CANONICAL, stage)
         for ledger in BOTH_SIDES
     }
-    books.record(run_id, cascade.pairs_by_ledgers(marked, [EXACT_PASS]), traces)
-    books.close(run_id, books.pools(BOTH_SIDES).unionByName(leftovers), BOTH_SIDES)
+    grown = books.pools(BOTH_SIDES).unionByName(leftovers)
+    books.close(run_id, grown, BOTH_SIDES, cascade.pairs_by_ledgers(marked, [EXACT_PASS]), traces)
     return marked
 
 
@@ -62,7 +62,7 @@ def sweep(books: Books, run_id: str, passes: Sequence[Pass]) -> DataFrame | None
     if not books.begin(run_id):
         return None
     ledgers = ledgers_of(passes)
-    marked = materialize(cascade.mark(books.pools(ledgers), passes))
+    marked = cascade.run_cascade(books.pools(ledgers), passes)
     return _settle(books, run_id, marked, passes, ledgers)
 
 
@@ -72,13 +72,13 @@ def clear_late_feed(books: Books, run_id: str, lines: DataFrame) -> DataFrame |
         return None
     late = materialize(feed.latest_lines(feed.parse_lines(lines)).where(cards.is_present("card")))
     rows = books.pools([RIGHT]).unionByName(stack({THIRD: late}), allowMissingColumns=True)
-    marked = materialize(cascade.mark(rows, [THIRD_PASS]))
+    marked = cascade.run_cascade(rows, [THIRD_PASS])
     return _settle(books, run_id, marked, [THIRD_PASS], THIRD_PASS.ledgers)
 
 
 def _settle(
     books: Books, run_id: str, marked: DataFrame, passes: Sequence[Pass], ledgers: Sequence[str]
 ) -> DataFrame:
-    books.record(run_id, cascade.pairs_by_ledgers(marked, passes))
-    books.close(run_id, marked.where(outcomes.fate() == outcomes.OPEN), ledgers)
+    pairs = cascade.pairs_by_ledgers(marked, passes)
+    books.close(run_id, outcomes.still_open(marked), ledgers, pairs)
     return marked

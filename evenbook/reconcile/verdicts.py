@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from evenbook.reconcile import cascade, outcomes
 from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import LEFT_RIGHT, LEFT_RIGHT_PASSES, Pass, enabled
+from evenbook.session.scratch import materialize, materialize_all
 from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, entries
 from evenbook.sources.reviews import final_verdicts, with_entries
-from evenbook.sources.scratch import materialize
 
 CONFIRMED_PASS, CONFIRMED_STAGE = 0, "CONFIRMED"
 _PAIR = ["left_id", "right_id"]
@@ -30,8 +30,8 @@ def reconcile_with_verdicts(
     """
     if not books.begin(run_id):
         return
-    taken = materialize(entries(ledgers, *CANONICAL[1:]))
-    verdicts = materialize(with_entries(materialize(final_verdicts(reviews)), taken))
+    taken, decided = materialize_all(entries(ledgers, *CANONICAL[1:]), final_verdicts(reviews))
+    verdicts = materialize(with_entries(decided, taken))
     confirmed = verdicts.where("is_match")
     rejected = verdicts.where("NOT is_match AND left.amount = right.amount")
 
@@ -44,9 +44,8 @@ def reconcile_with_verdicts(
         F.lit(CONFIRMED_PASS).alias("pass_no"),
         F.lit(CONFIRMED_STAGE).alias("stage"),
     )
-    books.record(run_id, {LEFT_RIGHT: booked.union(made.select(*booked.columns))})
-    still_open = marked.where(outcomes.fate() == outcomes.OPEN).drop(*cascade.MARKS)
-    books.close(run_id, books.pools(BOTH_SIDES).unionByName(still_open), BOTH_SIDES)
+    grown = books.pools(BOTH_SIDES).unionByName(outcomes.still_open(marked))
+    books.close(run_id, grown, BOTH_SIDES, {LEFT_RIGHT: booked.union(made[booked.columns])})
 
 
 def _mark_avoiding(waiting: DataFrame, rejected: DataFrame, passes: Sequence[Pass]) -> DataFrame:
@@ -56,9 +55,9 @@ def _mark_avoiding(waiting: DataFrame, rejected: DataFrame, passes: Sequence[Pas
     for rule in passes:
         stretch.append(rule)
         if rule.number in contested or rule is passes[-1]:
-            marked = materialize(cascade.mark(waiting, stretch))
+            marked = cascade.run_cascade(waiting, stretch)
             if rule.number in contested:
-                marked = _release(marked, rejected)
+                marked = _release(marked, rejected, rule)
             done.append(marked if rule is passes[-1] else cascade.paired(marked))
             waiting, stretch = cascade.unpaired(marked), []
     return reduce(DataFrame.unionByName, done)
@@ -70,7 +69,7 @@ def _contested_passes(rejected: DataFrame, passes: Sequence[Pass]) -> set[int]:
     agreeing = (
         rejected.selectExpr(*_PAIR, "inline(array(left, right))")
         .selectExpr(*_PAIR, f"inline(array({links}))")
-        .dropna(subset="link")
+        .where("link.card IS NOT NULL")
         .groupBy(*_PAIR, "pass_no", "link")
         .count()
         .where("count = 2")
@@ -78,12 +77,12 @@ def _contested_passes(rejected: DataFrame, passes: Sequence[Pass]) -> set[int]:
     return {found.pass_no for found in agreeing.select("pass_no").distinct().collect()}
 
 
-def _release(marked: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Take the marks off the entries whose partners have all been rejected."""
-    marks = cascade.paired(marked).select("ledger", "id", *cascade.MARKS)
-    barred = with_entries(rejected.select(*_PAIR), marks).where(
-        "left.pass_no = right.pass_no AND left.link = right.link"
+def _release(marked: DataFrame, rejected: DataFrame, rule: Pass) -> DataFrame:
+    """Take the marks off the entries whose partners in this pass have all been rejected."""
+    marks = marked.where(F.col("pass_no") == rule.number).selectExpr(
+        "ledger", "id", "partners", f"{rule.link_sql} AS link"
     )
+    barred = with_entries(rejected.select(*_PAIR), marks).where("left.link = right.link")
     released = materialize(
         barred.selectExpr("inline(array(left, right))")
         .groupBy("ledger", "id", "partners")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.functions.money import TOTAL, total
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import LEFT_RIGHT_PASSES, Pass
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, LEFT, RIGHT, entries, in_ledger
-from evenbook.sources.scratch import materialize
 
 
 def match_rates(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES) -> DataFrame:
@@ -40,7 +40,7 @@ def rule_patterns(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES
     days on which the right ledger has that key.
     """
     comparisons = list(dict.fromkeys(rule.without_date() for rule in passes))
-    keys = ", ".join(f"{rule.link_sql}.card" for rule in comparisons)
+    keys = ", ".join(rule.card_sql for rule in comparisons)
 
     def keyed(rows: DataFrame) -> DataFrame:
         listed = f"posexplode(array({keys})) AS (comparison, key)"
@@ -51,7 +51,7 @@ def rule_patterns(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES
     calendar = F.collect_set("business_date").alias("days")
     offers = materialize(keyed(ledgers.where(in_ledger(RIGHT))).groupBy(*on).agg(calendar))
     same_day = F.array_contains("days", F.col("business_date")).alias("same_day")
-    hits = spread_join(keyed(left), offers, on).select("id", "amount", "comparison", same_day)
+    hits = look_up(keyed(left), offers, on).select("id", "amount", "comparison", same_day)
 
     digits = []
     for rule in passes:

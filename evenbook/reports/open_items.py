@@ -11,7 +11,7 @@ from evenbook.functions import cards
 from evenbook.functions.money import TOTAL, total
 from evenbook.matching.tolerant import MAX_FEE_RATE, MAX_ROUNDING, amount_neighbours
 from evenbook.operators.ordered import with_running_total
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
 from evenbook.sources.ledgers import (
     BOTH_SIDES,
     EXACT_KEY,
@@ -63,7 +63,7 @@ def likely_causes(pools: DataFrame) -> DataFrame:
     offered = pools.where(in_ledger(RIGHT)).selectExpr(
         f"explode(array({', '.join(_SHARED.values())})) AS shared", "amount::decimal(24,4)"
     )
-    by_equality = spread_join(wanted, offered, ["shared", "amount"], "semi").select("id", "rank")
+    by_equality = look_up(wanted, offered, ["shared", "amount"], "semi").select("id", "rank")
 
     gap = F.abs("difference")
     near = F.when(gap <= MAX_ROUNDING, _rank("rounding"))

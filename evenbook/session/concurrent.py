@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     tags carry over, and a failure is raised only after all actions have ended.
     """
     actions = list(actions)
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    if len(actions) < 2:
+        return [action() for action in actions]
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=len(actions)) as threads:
+        running = [threads.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

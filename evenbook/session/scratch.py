@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenbook.session.concurrent import run_together
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_of_block: ContextVar[list[str]] = ContextVar("steps_of_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -46,4 +54,29 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     frame.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
+    _steps_of_block.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the files that :func:`materialize` writes inside this block as soon as it ends.
+
+    This keeps the scratch space of a stream or of a long range of dates level. No frame that was
+    materialized in the block may be used after it.
+    """
+    written: list[str] = []
+    token = _steps_of_block.set(written)
+    try:
+        yield
+    finally:
+        _steps_of_block.reset(token)
+        for folder in written:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)

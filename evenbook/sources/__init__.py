@@ -1 +1 @@
-"""Where rows come from and go to: ledgers, extract lines, catalog tables and scratch space."""
+"""Where rows come from and go to: ledgers, extract lines, reviews and catalog tables."""

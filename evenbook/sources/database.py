@@ -3,24 +3,26 @@
 import json
 import uuid
 from collections.abc import Iterable
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from evenbook.functions.names import column, quote
+from evenbook.functions.names import literal, quote
+from evenbook.session.concurrent import run_together
+from evenbook.session.scratch import hadoop_path, materialize, new_folder, temporary_steps
 from evenbook.sources.ledgers import table_path
-from evenbook.sources.scratch import hadoop_path, materialize, new_folder
 
 BATCH_COLUMN = "run_id"
 
-# Spark's JSON defaults cut timestamps to milliseconds; these patterns keep the microseconds.
-_STORAGE_CLAUSES = {
-    "parquet": "USING parquet",
-    "json": """USING json OPTIONS (
-        timestampNTZFormat "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        timestampFormat "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")""",
+# The options of each file format. Spark's JSON defaults would cut timestamps to milliseconds.
+FILE_FORMATS = {
+    "parquet": {},
+    "json": {
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    },
 }
 
 
@@ -29,8 +31,13 @@ def trace_of(table: str) -> str:
     return f"{table}_trace"
 
 
+def columns_of(frame: DataFrame) -> str:
+    """The column list with which to create a table for a frame's rows."""
+    return frame.schema.toNullable().toDDL()
+
+
 class Database:
-    """A database of Spark's catalog. Table names ignore case; missing tables are created on write.
+    """A database of Spark's catalog. Table names ignore case; a write creates a missing table.
 
     No write overwrites files. A replacement goes to a new folder, and one catalog update then
     points the table at it. So a table can be replaced by rows read from itself, and a stop at any
@@ -38,12 +45,12 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, name: str, file_format: str = "parquet"):
-        if file_format not in _STORAGE_CLAUSES:
-            raise ValueError(f"Unknown format {file_format!r}; use one of {list(_STORAGE_CLAUSES)}")
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"Unknown format {file_format!r}; use one of {list(FILE_FORMATS)}")
         self.spark = spark
         self.name = name
+        self.file_format = file_format
         self.location = spark.catalog.getDatabase(quote(name)).locationUri
-        self._storage = _STORAGE_CLAUSES[file_format]
         self._own_versions: dict[str, list[str]] = {}
 
     @classmethod
@@ -55,7 +62,7 @@ class Database:
         file_format: str = "parquet",
     ) -> "Database":
         """Open a database, creating it first if the catalog does not know it."""
-        place = f"LOCATION {_literal(location)}" if location else ""
+        place = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} {place}")
         return cls(spark, name, file_format)
 
@@ -67,12 +74,15 @@ class Database:
 
     def attach(self, data_dir: str, tables: Iterable[str]) -> "Database":
         """Make tables of a data folder readable by name, without copying them."""
-        for table in tables:
+
+        def register(table: str) -> None:
             file_system, path = hadoop_path(self.spark, table_path(data_dir, table))
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet "
-                f"LOCATION {_literal(file_system.makeQualified(path).toString())}"
+                f"LOCATION {literal(file_system.makeQualified(path).toString())}"
             )
+
+        run_together(self.spark, [partial(register, table) for table in tables])
         return self
 
     def qualified(self, table: str) -> str:
@@ -93,45 +103,46 @@ class Database:
         """The table's rows."""
         return self.spark.table(self.qualified(table))
 
-    def create_table(self, table: str, schema: StructType, *, batched: bool = False) -> None:
-        """Create an empty table unless it exists. A ``batched`` one has a partition per run."""
-        if self.exists(table):
-            return
-        columns, layout = schema.toNullable().toDDL(), ""
-        if batched:
-            columns += f", {BATCH_COLUMN} string"
-            layout = f"PARTITIONED BY ({BATCH_COLUMN})"
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) {self._storage} {layout}")
+    def create_table(self, table: str, columns: str) -> None:
+        """Create an empty table with a SQL column list, unless it exists."""
+        if not self.exists(table):
+            self._create(table, columns)
 
     def append(self, table: str, frame: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
-        self.create_table(table, frame.schema)
-        self._insert(self.qualified(table), frame)
+        self.create_table(table, columns_of(frame))
+        self._conform(table, frame).write.insertInto(self.qualified(table))
 
     def append_with_trace(self, table: str, frame: DataFrame, stage: str) -> None:
         """Add rows to a table and, with the ``stage``, to its trace. No rows write no files."""
-        rows = materialize(frame)
-        outputs = {table: rows, trace_of(table): rows.withColumn("stage", F.lit(stage))}
-        for name, output in outputs.items():
-            self.create_table(name, output.schema)
-            self._conform(self.qualified(name), output)
-        if not rows.isEmpty():
+        with temporary_steps(self.spark):
+            rows = materialize(frame)
+            outputs = {table: rows, trace_of(table): rows.withColumn("stage", F.lit(stage))}
+            writes = []
             for name, output in outputs.items():
-                self.append(name, output)
+                self.create_table(name, columns_of(output))
+                writer = self._conform(name, output).write
+                writes.append(partial(writer.insertInto, self.qualified(name)))
+            if not rows.isEmpty():
+                run_together(self.spark, writes)
 
-    def append_batch(self, table: str, run_id: str, frame: DataFrame) -> DataFrame:
-        """Add a run's rows to a table as one partition, and return them as stored.
+    def append_batch(self, table: str, run_id: str, frame: DataFrame) -> None:
+        """Add a run's rows to a table as one partition.
 
         Appending the same run again takes the place of the first attempt, so nothing doubles.
         """
-        self.create_table(table, frame.schema, batched=True)
-        name = self.qualified(table)
+        if self.exists(table):
+            self._check_batch(table, frame)
+            repeated = run_id in self.batches(table)
+        else:
+            columns = f"{columns_of(frame)}, {BATCH_COLUMN} string"
+            self._create(table, columns, f"PARTITIONED BY ({BATCH_COLUMN})")
+            repeated = False
         folder = self._new_version(table)
-        self._write_folder(folder, f"({frame.schema.toNullable().toDDL()}) {self._storage}", frame)
-        partition = f"PARTITION ({BATCH_COLUMN} = {_literal(run_id)})"
-        change = f"{partition} SET" if run_id in self.batches(table) else f"ADD {partition}"
-        self.spark.sql(f"ALTER TABLE {name} {change} LOCATION {_literal(folder)}")
-        return self.read_batch(table, run_id)
+        frame.write.save(folder, self.file_format, **FILE_FORMATS[self.file_format])
+        partition = f"PARTITION ({BATCH_COLUMN} = {literal(run_id)})"
+        change = f"{partition} SET" if repeated else f"ADD {partition}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change} LOCATION {literal(folder)}")
 
     def read_batch(self, table: str, run_id: str) -> DataFrame:
         """The rows that one run appended to a table."""
@@ -146,11 +157,11 @@ class Database:
 
     def replace(self, table: str, frame: DataFrame) -> DataFrame:
         """Make these the table's only rows, keeping its name and schema; return them as stored."""
-        self.publish(table, self.stage(table, frame))
+        self.publish(table, self.stage(table, frame), columns_of(frame))
         return self.read(table)
 
     def refresh(self, table: str, frame: DataFrame) -> DataFrame:
-        """:meth:`replace` for a table that is rewritten often: earlier reads of it become invalid."""
+        """:meth:`replace` for a table that is rewritten often: earlier reads become invalid."""
         stored = self.replace(table, frame)
         self.discard_superseded(table)
         return stored
@@ -161,21 +172,28 @@ class Database:
 
     def stage(self, table: str, frame: DataFrame) -> str:
         """First half of :meth:`replace`: write the rows to a new folder, and return it."""
-        self.create_table(table, frame.schema)
-        if self._describe(table).get("partition_columns"):
-            raise ValueError(f"Table {table} is partitioned and cannot be replaced in one step")
         folder = self._new_version(table)
-        self._write_folder(folder, f"LIKE {self.qualified(table)}", frame)
+        if self.exists(table):
+            self._write_like(table, folder, frame)
+        else:
+            frame.write.save(folder, self.file_format, **FILE_FORMATS[self.file_format])
         self._own_versions.setdefault(table.lower(), []).append(folder)
         return folder
 
-    def publish(self, table: str, folder: str) -> None:
-        """Second half of :meth:`replace`: point the table at a staged folder."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_literal(folder)}")
+    def publish(self, table: str, folder: str, columns: str) -> None:
+        """Second half of :meth:`replace`: point the table at a staged folder.
+
+        A table that does not exist yet is created there, with the SQL column list.
+        """
+        location = f"LOCATION {literal(folder)}"
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {location}")
+        else:
+            self._create(table, columns, location)
 
     def folder(self, table: str) -> str:
-        """The folder that the table points at."""
-        return self._describe(table)["location"]
+        """The folder that the table points at; empty if there is no such table."""
+        return self._describe(table)["location"] if self.exists(table) else ""
 
     def discard_superseded(self, table: str) -> None:
         """Remove the versions of a table that this object wrote before the one now published.
@@ -183,36 +201,44 @@ class Database:
         Long runs call this to keep their storage level. Versions that other runs wrote stay.
         """
         versions = self._own_versions.get(table.lower(), [])
-        if versions and self.folder(table).endswith(versions[-1].rpartition("/")[2]):
+        if len(versions) > 1 and self.folder(table).endswith(versions[-1].rpartition("/")[2]):
             while len(versions) > 1:
                 file_system, path = hadoop_path(self.spark, versions.pop(0))
                 file_system.delete(path, True)
 
+    def _create(self, table: str, columns: str, clauses: str = "") -> None:
+        options = FILE_FORMATS[self.file_format]
+        listed = ", ".join(f"{name} {literal(value)}" for name, value in options.items())
+        storage = f"USING {self.file_format}" + (f" OPTIONS ({listed})" if options else "")
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) {storage} {clauses}")
+
     def _new_version(self, table: str) -> str:
         return f"{self.location}/{table.lower()}.versions/{uuid.uuid4().hex}"
 
-    def _write_folder(self, folder: str, definition: str, frame: DataFrame) -> None:
-        """Write through a short-lived external table, so Spark applies the format and types."""
-        staging = self.qualified(f"staging_{uuid.uuid4().hex}")
-        self.spark.sql(f"CREATE TABLE {staging} {definition} LOCATION {_literal(folder)}")
+    def _write_like(self, table: str, folder: str, frame: DataFrame) -> None:
+        """Write through a short-lived external twin, so the table's format and types apply."""
+        if self._describe(table).get("partition_columns"):
+            raise ValueError(f"Table {table} is partitioned and cannot be replaced in one step")
+        original, twin = self.qualified(table), self.qualified(f"staging_{uuid.uuid4().hex}")
+        self.spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION {literal(folder)}")
         try:
-            self._insert(staging, frame)
+            self._conform(table, frame).write.insertInto(twin)
         finally:
-            self.spark.sql(f"DROP TABLE {staging}")
-
-    def _insert(self, qualified: str, frame: DataFrame) -> None:
-        self._conform(qualified, frame).write.insertInto(qualified)
+            self.spark.sql(f"DROP TABLE {twin}")
 
-    def _conform(self, qualified: str, frame: DataFrame) -> DataFrame:
-        stored = self.spark.table(qualified).columns
+    def _conform(self, table: str, frame: DataFrame) -> DataFrame:
+        stored = self.read(table).columns
         if sorted(map(str.lower, stored)) != sorted(map(str.lower, frame.columns)):
-            raise ValueError(f"Columns {frame.columns} do not fit the table's {stored}")
-        return frame.select(*map(column, stored))
+            raise ValueError(f"Columns {frame.columns} do not fit those of {table}: {stored}")
+        return frame.selectExpr(*map(quote, stored))
+
+    def _check_batch(self, table: str, frame: DataFrame) -> None:
+        """A partition is added as it was written, so it must be just like the others."""
+        stored = self._describe(table)["provider"], self.read(table).dtypes
+        offered = self.file_format, [*frame.dtypes, (BATCH_COLUMN, "string")]
+        if offered != stored:
+            raise ValueError(f"A batch of {offered} does not fit table {table}: {stored}")
 
     def _describe(self, table: str) -> dict:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
         return json.loads(described.collect()[0][0])
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,14 +6,15 @@ a ``ledger`` column. A *row* is a stored row, so copies each count. An *entry* i
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.functions.money import AMOUNT
-from evenbook.functions.names import column
+from evenbook.functions.names import column, literal, quote
+from evenbook.session.concurrent import run_together
 
 LEFT, RIGHT, THIRD = "left", "right", "third"
 BOTH_SIDES = (LEFT, RIGHT)
@@ -28,6 +29,7 @@ CANONICAL_TYPES = {
     "guarantor": "string",
 }
 CANONICAL = tuple(CANONICAL_TYPES)
+CANONICAL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CANONICAL_TYPES.items())
 EXACT_KEY = ("card", "business_date", "amount")
 
 
@@ -70,10 +72,10 @@ class LedgerSpec:
         """The stored rows under the canonical names and types, plus the ``extra`` columns."""
         self.check(stored)
         canonical = [
-            (column(source) if source else F.lit(None)).cast(CANONICAL_TYPES[name]).alias(name)
+            f"CAST({quote(source) if source else 'NULL'} AS {CANONICAL_TYPES[name]}) AS {name}"
             for name, source in self.columns.items()
         ]
-        return stored.select(*canonical, *extra)
+        return stored.selectExpr(*canonical, *map(quote, extra))
 
 
 # Table and column names under which the three booking systems deliver their ledgers and pools.
@@ -148,17 +150,17 @@ def read_pools(
 def _read_stacked(
     spark: SparkSession, data_dir: str, specs: Mapping[str, LedgerSpec], extra: Sequence[str]
 ) -> DataFrame:
-    return stack(
-        {
-            ledger: spec.load(read_table(spark, data_dir, spec.table), extra)
-            for ledger, spec in specs.items()
-        }
-    )
+    def load(spec: LedgerSpec) -> DataFrame:
+        return spec.load(read_table(spark, data_dir, spec.table), extra)
+
+    # Opening a table lists its files and runs a job to read its schema.
+    loaded = run_together(spark, [partial(load, spec) for spec in specs.values()])
+    return stack(dict(zip(specs, loaded, strict=True)))
 
 
 def stack(frames: Mapping[str, DataFrame], label: str = "ledger") -> DataFrame:
     """All rows of the frames, each with its frame's name in a leading ``label`` column."""
-    labelled = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
+    labelled = [rows.selectExpr(f"{literal(name)} {label}", "*") for name, rows in frames.items()]
     return reduce(DataFrame.unionByName, labelled)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
 from evenbook.sources.ledgers import BOTH_SIDES, side
 
 REVIEWS_TABLE = "pair_reviews"
@@ -19,5 +19,5 @@ def with_entries(id_pairs: DataFrame, ledger_entries: DataFrame) -> DataFrame:
     """Add the two entries of each pair as structs ``left`` and ``right``; unknown ids drop out."""
     for ledger in BOTH_SIDES:
         found = side(ledger_entries, ledger, F.struct(*ledger_entries.columns).alias(ledger))
-        id_pairs = spread_join(id_pairs, found, [f"{ledger}_id"])
+        id_pairs = look_up(id_pairs, found, [f"{ledger}_id"])
     return id_pairs

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from evenbook.functions import cards
 from evenbook.functions.money import TOTAL, total
 from evenbook.sources import feed
-from evenbook.sources.database import Database
+from evenbook.sources.database import Database, columns_of
 from evenbook.sources.ledgers import left_minus_right
 from evenbook.streaming.runtime import start
 from evenbook.upkeep import intake
@@ -47,7 +47,7 @@ def start_open_keys(database: Database, ledgers: DataFrame, every: str | None =
         .agg(F.sum(left_minus_right(F.lit(1))).alias("surplus"))
         .withColumn("open_amount", (F.col("surplus") * F.col("amount")).cast(TOTAL))
     )
-    database.create_table(OPEN_KEYS_TABLE, balances.schema)
+    database.create_table(OPEN_KEYS_TABLE, columns_of(balances))
 
     def merge(changed: DataFrame, _: str) -> None:
         untouched = database.read(OPEN_KEYS_TABLE).join(changed, key, "anti")

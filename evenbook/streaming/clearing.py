@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.functions import cards
-from evenbook.operators.skew import HotKeys, spread_join
+from evenbook.operators.hot_keys import HotKeys
+from evenbook.operators.skew import look_up
 from evenbook.reconcile.passes import KEY_COLUMNS
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, side
@@ -76,11 +77,11 @@ def start_pool_clearing(
             .groupBy("card", "amount")
             .agg(earliest)
         )
-        claims = spread_join(waiting, offers, ["card", "amount"]).select("left_id", "earliest.*")
+        claims = look_up(waiting, offers, ["card", "amount"]).select("left_id", "earliest.*")
         if database.exists(CLEARED_TABLE):
             claims = claims.unionByName(database.read(CLEARED_TABLE))
         winners = claims.groupBy("left_id").agg(earliest).select("left_id", "earliest.*")
         cleared = database.refresh(CLEARED_TABLE, winners).selectExpr("left_id AS id")
-        database.refresh(WAITING_TABLE, spread_join(pool, cleared, ["id"], "anti"))
+        database.refresh(WAITING_TABLE, look_up(pool, cleared, ["id"], "anti"))
 
     return start(database, CLEARED_TABLE, right, clear, every=every)

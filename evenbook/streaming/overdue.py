@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.functions import cards
 from evenbook.functions.times import MICROS_PER_HOUR, epoch_micros
-from evenbook.operators.skew import spread_join
+from evenbook.operators.skew import look_up
+from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, in_ledger, side
-from evenbook.sources.scratch import materialize
 from evenbook.streaming.runtime import start
 
 ALERTS_TABLE = "overdue_entries"
@@ -53,7 +53,7 @@ def start_overdue_watch(
         slots = f"explode(sequence({slot} - 1, {slot} + 1)) AS slot"
         _store(
             database,
-            spread_join(waiting.selectExpr("*", slots), sightings, _SLOT, "left")
+            look_up(waiting.selectExpr("*", slots), sightings, _SLOT, "left")
             .groupBy("left_id", *EXACT_KEY, "moment")
             .agg(
                 F.expr(f"bool_or(overdue) OR moment + {wait} < {now} AS overdue"),

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from evenbook.operators.skew import find_hot_keys
+from evenbook.operators.hot_keys import find_hot_keys
 from evenbook.sources.database import BATCH_COLUMN, Database
 from evenbook.sources.feed import FEED_TABLE
 from evenbook.sources.ledgers import (

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from evenbook.operators.concurrent import run_together
+from evenbook.session.concurrent import run_together
+from evenbook.session.scratch import new_folder
 from evenbook.sources.ledgers import read_table
-from evenbook.sources.scratch import new_folder
 
 
 def replay(

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.functions.names import quote
+from evenbook.session.scratch import materialize, temporary_steps
 from evenbook.sources.database import Database
 from evenbook.sources.feed import FEED_SCHEMA, FEED_TABLE
 from evenbook.sources.ledgers import CANONICAL_TYPES, STANDARD_LEDGERS, LedgerSpec, stack
-from evenbook.sources.scratch import materialize
 
 # Without watermarks the state grows with the data, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -59,7 +59,8 @@ def start(
     spark = database.spark
 
     def handle(batch: DataFrame, number: int) -> None:
-        apply_batch(materialize(batch, spark), f"{job}_{number}")
+        with temporary_steps(spark):
+            apply_batch(materialize(batch, spark), f"{job}_{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)

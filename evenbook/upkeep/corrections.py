@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenbook.session.scratch import materialize
 from evenbook.sources import feed
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import EXACT_KEY, RIGHT, STANDARD_LEDGERS, read_table
-from evenbook.sources.scratch import materialize
 
 UPSERT, DELETE = "U", "D"
 RIGHT_CORRECTIONS = replace(

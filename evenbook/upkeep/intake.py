@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.functions import cards
-from evenbook.operators.concurrent import run_together
+from evenbook.session.concurrent import run_together
+from evenbook.session.scratch import materialize
 from evenbook.sources import feed
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import EXACT_KEY, STANDARD_LEDGERS, LedgerSpec, in_ledger, stack
-from evenbook.sources.scratch import materialize
 
 FEED_LOADED = "feed_loaded"
 FEED_QUARANTINE = "feed_quarantine"

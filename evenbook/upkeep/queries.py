@@ -58,14 +58,14 @@ def repair_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to each pool entry: removed if paired already, else kept once."""
-    books = Books(Database.scratch(spark)).load_pools(read_pools(spark, data_dir))
+    books = Books(Database.scratch(spark), read_pools(spark, data_dir)).adopt_pools()
     booked = repair.straightened(read_table(spark, data_dir, repair.HISTORY_TABLE))
     return repair.clean_pools(books, "repair", booked)
 
 
 def replace_pool_in_place(spark: SparkSession, data_dir: str, day: date = FIRST_DATE) -> DataFrame:
     """The left pool and its archive after two archiving runs, of which the second moves nothing."""
-    books = Books(Database.scratch(spark)).load_pools(read_pools(spark, data_dir, [LEFT]), [LEFT])
+    books = Books(Database.scratch(spark), read_pools(spark, data_dir, [LEFT])).adopt_pools([LEFT])
     for run_id in ("archive", "archive_again"):
         repair.archive_aged(books, run_id, day, ledgers=[LEFT])
     tables = {"pool": books.pools([LEFT]), "archive": books.database.read(repair.ARCHIVE_TABLE)}

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import LEFT_RIGHT_PASSES
+from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database, trace_of
 from evenbook.sources.ledgers import BOTH_SIDES, RIGHT
-from evenbook.sources.scratch import materialize
 
 HISTORY_TABLE = "match_history"
 ARCHIVE_TABLE = "pool_archive"
@@ -81,5 +81,5 @@ def archive_aged(
         return
     pools = books.pools(ledgers)
     aged = F.col("business_date") < as_of - timedelta(max_age_days)
-    books.record(run_id, {}, {ARCHIVE_TABLE: pools.where(aged)})
-    books.close(run_id, pools.where(~aged | F.col("business_date").isNull()), ledgers)
+    recent = pools.where(~aged | F.col("business_date").isNull())
+    books.close(run_id, recent, ledgers, others={ARCHIVE_TABLE: pools.where(aged)})

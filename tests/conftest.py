@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from evenbook.operators.skew import MIN_HOT_ROWS_SETTING
+from evenbook.operators.hot_keys import MIN_HOT_ROWS_SETTING, SMALL_INPUT_SETTING
 from evenbook.sources.database import Database
 from tests import tables
 from tests.support import settings
@@ -43,6 +43,7 @@ def small_keys_are_hot(spark) -> Iterator[None]:
     """Send keys of a few rows down the routes meant for huge ones, in several partitions."""
     changes = {
         MIN_HOT_ROWS_SETTING: "20",
+        SMALL_INPUT_SETTING: "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, changes):
