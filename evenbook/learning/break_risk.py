@@ -11,7 +11,7 @@ from evenbook.functions import cards
 from evenbook.learning.models import fit_probability, with_probability
 from evenbook.operators.skew import look_up
 from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import CANONICAL, EXACT_KEY, entries
+from evenbook.sources.ledgers import CANONICAL, EXACT_KEY
 
 DETAILS = ("recorded_at", "channel")
 
@@ -23,8 +23,8 @@ _PRIOR_BREAKS, _PRIOR_CLEAN = 2, 4
 def with_outcome(left: DataFrame, right: DataFrame) -> DataFrame:
     """The left entries with ``broke``: true if no right row has their card, date and amount."""
     booked = right.select(*EXACT_KEY, F.lit(False).alias("broke")).distinct()
-    found = look_up(entries(left, *CANONICAL[1:], *DETAILS), booked, EXACT_KEY, "left")
-    return materialize(found.fillna(True, "broke"))
+    found = look_up(left.select(*CANONICAL, *DETAILS), booked, EXACT_KEY, "left")
+    return materialize(found.fillna(True, "broke").distinct())
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.functions.times import MICROS_PER_HOUR, epoch_micros
-from evenbook.sources.ledgers import CANONICAL, entries
 
 DETAILS = ("recorded_at", "description")
 
@@ -63,7 +62,7 @@ def with_card_forms(rows: DataFrame) -> DataFrame:
     )
 
 
-def described_entries(ledgers: DataFrame) -> DataFrame:
+def described(ledger_entries: DataFrame) -> DataFrame:
     """The entries with what :data:`PAIR_FEATURES` compare, worked out once per entry."""
     plain = F.translate(F.upper("description"), _ACCENTED, _PLAIN)
     parts = {
@@ -71,7 +70,7 @@ def described_entries(ledgers: DataFrame) -> DataFrame:
         "town": F.regexp_extract("plain", r"[,*]\s*(\p{L}*)", 1),
     }
     return (
-        with_card_forms(entries(ledgers, *CANONICAL[1:], *DETAILS))
+        with_card_forms(ledger_entries)
         .withColumns({"plain": plain, "moment": epoch_micros("recorded_at")})
         .withColumns({name: F.nullif(F.trim(part), F.lit("")) for name, part in parts.items()})
         .drop("plain", *DETAILS)

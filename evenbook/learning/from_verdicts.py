@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbook.learning.candidates import sorted_neighbours
-from evenbook.learning.features import PAIR_FEATURES, feature_vector
+from evenbook.learning.features import PAIR_FEATURES, described, feature_vector
 from evenbook.learning.models import fit_category, fit_probability, with_probability
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import EXACT_PASS
 from evenbook.session.scratch import materialize
-from evenbook.sources.reviews import with_entries
+from evenbook.sources.reviews import reviewed_rows, with_entries
 
 # A break changes the card or the amount but rarely both, and leaves the time and the place.
 _ORDERINGS = (
@@ -25,11 +25,11 @@ _ORDERINGS = (
 
 
 def compared_reviews(
-    reviews: DataFrame, described: DataFrame, cutoff: date
+    reviews: DataFrame, ledgers: DataFrame, cutoff: date
 ) -> tuple[DataFrame, DataFrame]:
     """The reviews of known entries with their ``features``: those before a date, and the rest."""
-    compared = with_entries(reviews, described).select(*reviews.columns, feature_vector(PAIR_FEATURES))
-    compared = materialize(compared)
+    pairs = with_entries(reviews, described(reviewed_rows(ledgers, reviews).distinct()))
+    compared = materialize(pairs.select(*reviews.columns, feature_vector(PAIR_FEATURES)))
     earlier = F.to_date("reviewed_at") < cutoff
     return compared.where(earlier), compared.where(~earlier)
 
@@ -45,11 +45,16 @@ def fit_reason_model(compared: DataFrame) -> PipelineModel:
     return fit_category(explained.dropna(), "predicted_reason")
 
 
-def suggestions(model: PipelineModel, described: DataFrame, places: int = 3) -> DataFrame:
-    """For every left entry without an exact partner, the likeliest such right entries by ``place``."""
-    still_open = materialize(cascade.unpaired(cascade.mark(described, [EXACT_PASS])))
-    candidates = with_entries(sorted_neighbours(still_open, _ORDERINGS, places), still_open)
-    compared = candidates.select("left_id", "right_id", feature_vector(PAIR_FEATURES))
+def candidates(ledgers: DataFrame) -> DataFrame:
+    """``left_id``, ``right_id`` and ``features`` of likely pairs that the exact pass leaves."""
+    marked = cascade.mark(ledgers, [EXACT_PASS], distinct=True)
+    still_open = materialize(described(cascade.unpaired(marked)))
+    pairs = with_entries(sorted_neighbours(still_open, _ORDERINGS), still_open)
+    return pairs.select("left_id", "right_id", feature_vector(PAIR_FEATURES))
+
+
+def suggestions(model: PipelineModel, compared: DataFrame, places: int = 3) -> DataFrame:
+    """Each left entry's likeliest :func:`candidates`, with their ``place`` and ``score``."""
     best_first = Window.partitionBy("left_id").orderBy(F.desc("score"), "right_id")
     return (
         with_probability(model, compared, "score")

@@ -1,6 +1,7 @@
 """The learned jobs as single calls over a data folder."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from evenbook.learning import break_risk, features, from_verdicts, linkage
 from evenbook.learning.models import with_probability
 from evenbook.period import LAST_DATE
-from evenbook.session.scratch import materialize, new_folder
+from evenbook.session.concurrent import run_together
+from evenbook.session.scratch import new_folder
 from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, read_ledgers, read_pools, read_table
 from evenbook.sources.reviews import REVIEWS_TABLE
 
@@ -24,7 +26,7 @@ def learn_pair_score(
 
     The model is saved in ``model_dir``, a new folder, for :func:`score_reviews` to use.
     """
-    earlier, later = _reviews(spark, data_dir, _described(spark, data_dir), cutoff)
+    earlier, later = _reviews(spark, data_dir, cutoff)
     model = from_verdicts.fit_pair_model(earlier)
     model.save(model_dir or new_folder(spark, "pair-model"))
     return with_probability(model, later, "score").select("review_id", "score")
@@ -34,7 +36,7 @@ def score_reviews(
     spark: SparkSession, data_dir: str, model_dir: str, cutoff: date = AFTER_THE_WEEK
 ) -> DataFrame:
     """The scores of :func:`learn_pair_score` from a saved model, without training."""
-    _, later = _reviews(spark, data_dir, _described(spark, data_dir), cutoff)
+    _, later = _reviews(spark, data_dir, cutoff)
     scored = with_probability(PipelineModel.load(model_dir), later, "score")
     return scored.select("review_id", "score")
 
@@ -43,16 +45,21 @@ def learn_break_reason(
     spark: SparkSession, data_dir: str, cutoff: date = AFTER_THE_WEEK
 ) -> DataFrame:
     """Why each pair confirmed from ``cutoff`` on differs, judged by the reasons given earlier."""
-    earlier, later = _reviews(spark, data_dir, _described(spark, data_dir), cutoff)
+    earlier, later = _reviews(spark, data_dir, cutoff)
     model = from_verdicts.fit_reason_model(earlier)
     return model.transform(later.where("is_match")).select("review_id", "predicted_reason")
 
 
 def suggest_matches(spark: SparkSession, data_dir: str, cutoff: date = AFTER_THE_WEEK) -> DataFrame:
     """Up to three likely right entries per unmatched left entry, by the verdicts before a date."""
-    described = _described(spark, data_dir)
-    earlier, _ = _reviews(spark, data_dir, described, cutoff)
-    return from_verdicts.suggestions(from_verdicts.fit_pair_model(earlier), described)
+
+    def train() -> PipelineModel:
+        earlier, _ = _reviews(spark, data_dir, cutoff)
+        return from_verdicts.fit_pair_model(earlier)
+
+    ledgers = read_ledgers(spark, data_dir, BOTH_SIDES, features.DETAILS)
+    model, candidates = run_together(spark, [train, partial(from_verdicts.candidates, ledgers)])
+    return from_verdicts.suggestions(model, candidates)
 
 
 def learn_break_risk(spark: SparkSession, data_dir: str, cutoff: date = WEEKEND) -> DataFrame:
@@ -69,13 +76,7 @@ def link_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link(read_pools(spark, data_dir))
 
 
-def _described(spark: SparkSession, data_dir: str) -> DataFrame:
+def _reviews(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
     ledgers = read_ledgers(spark, data_dir, BOTH_SIDES, features.DETAILS)
-    return materialize(features.described_entries(ledgers))
-
-
-def _reviews(
-    spark: SparkSession, data_dir: str, described: DataFrame, cutoff: date
-) -> tuple[DataFrame, DataFrame]:
     reviews = read_table(spark, data_dir, REVIEWS_TABLE)
-    return from_verdicts.compared_reviews(reviews, described, cutoff)
+    return from_verdicts.compared_reviews(reviews, ledgers, cutoff)

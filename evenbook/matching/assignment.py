@@ -16,7 +16,7 @@ from evenbook.operators.ordered import with_position
 from evenbook.operators.skew import look_up
 from evenbook.operators.tasks import runs_in_tasks
 from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, complete_entries, in_ledger, side
+from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, complete_rows, in_ledger, side
 
 _CHARGE = ["card", "amount"]
 _FLOWS = "array<struct<left_day: int, right_day: int, pairs: bigint>>"
@@ -30,7 +30,7 @@ def plan_flows(pools: DataFrame, max_days: int = 3) -> DataFrame:
     Returns each side's number of entries, ``pairs``, ``total_days`` and the ``flows``: how many
     pairs join each left day with each right day.
     """
-    daily = _dated_entries(pools).groupBy(*_CHARGE, "ledger", "day").count()
+    daily = _dated_rows(pools).distinct().groupBy(*_CHARGE, "ledger", "day").count()
     calendars = []
     for ledger in BOTH_SIDES:
         own = F.when(in_ledger(ledger), F.struct("day", "count"))
@@ -72,8 +72,8 @@ def assigned_pairs(pools: DataFrame, plan: DataFrame) -> DataFrame:
         .agg(F.sum("pairs").alias("quota"))
         .withColumn("dealt", F.sum("quota").over(earlier_days) - F.col("quota"))
     )
-    eligible = materialize(look_up(_dated_entries(pools), materialize(quotas), day_of_side))
-    chosen = with_position(eligible, day_of_side, ["id"]).where("position <= quota")
+    eligible = materialize(look_up(_dated_rows(pools), quotas, day_of_side))
+    chosen = with_position(eligible, day_of_side, ["id"], distinct=True).where("position <= quota")
     turn = (F.col("dealt") + F.col("position")).alias("turn")
     right_date = F.date_from_unix_date("day").alias("business_date")
     return (
@@ -83,9 +83,9 @@ def assigned_pairs(pools: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def _dated_entries(pools: DataFrame) -> DataFrame:
+def _dated_rows(pools: DataFrame) -> DataFrame:
     day = F.unix_date("business_date").alias("day")
-    return complete_entries(pools).select("ledger", "id", *_CHARGE, day)
+    return complete_rows(pools).select("ledger", "id", *_CHARGE, day)
 
 
 @runs_in_tasks

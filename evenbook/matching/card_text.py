@@ -1,7 +1,8 @@
 """Rules for equal dates and amounts whose cards are written differently.
 
-Each rule first links *distinct* card texts and only then looks up their entries. So the many
-entries of one card are never compared with each other, and no pair is made only to be discarded.
+Each rule first keeps the few entries that face a differently written card at all. It then links
+their *distinct* card texts, and only then looks up the entries of each link. So the many entries
+of one card are never compared with each other, and no pair is made only to be discarded.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,34 +11,32 @@ from pyspark.sql import functions as F
 from evenbook.functions import cards
 from evenbook.operators.skew import spread_join, with_group_totals
 from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import (
-    BOTH_SIDES,
-    EXACT_KEY,
-    LEFT,
-    RIGHT,
-    complete_entries,
-    in_ledger,
-    side,
-)
+from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, complete_rows, in_ledger, side
 
 _DAY_AND_AMOUNT = ["business_date", "amount"]
+_KEYING_ERRORS = [
+    *[("digit", position) for position in range(1, 17)],
+    *[("swap", position) for position in range(1, 16)],
+]
 
 
 def reformatted(pools: DataFrame) -> DataFrame:
     """Pairs whose cards differ as text but have the same normal form."""
-    texts = _card_texts(pools).withColumn("normal_card", cards.normal_form("card"))
-    links = _link(texts.where("normal_card <> ''"), ["normal_card"])
-    return _entry_pairs(pools, links).select("left_id", "right_id", "normal_card", *_DAY_AND_AMOUNT)
+    rows = complete_rows(pools).withColumn("normal_card", cards.normal_form("card"))
+    rivals = _rivals(rows.where("normal_card <> ''"), ["normal_card"])
+    pairs = _entry_pairs(rivals, _link(_texts(rivals), ["normal_card"]))
+    return pairs.select("left_id", "right_id", "normal_card", *_DAY_AND_AMOUNT)
 
 
 def unmasked(pools: DataFrame) -> DataFrame:
     """Masked right cards with the full left cards that fit, and how many cards those are."""
     fits = F.when(in_ledger(LEFT), cards.is_full("card")).otherwise(cards.is_masked("card"))
-    usable = pools.where(fits)
-    links = _link(_card_texts(usable).withColumn("mask", cards.masked("card")), ["mask"])
+    rows = complete_rows(pools.where(fits)).withColumn("mask", cards.masked("card"))
+    rivals = _rivals(rows, ["mask"])
     # Six hidden digits allow a million cards at most under one mask.
-    rivals = F.count("*").over(Window.partitionBy("mask", *_DAY_AND_AMOUNT))
-    return _entry_pairs(usable, links.withColumn("candidate_cards", rivals)).select(
+    fitting = F.count("*").over(Window.partitionBy("mask", *_DAY_AND_AMOUNT))
+    links = _link(_texts(rivals), ["mask"]).withColumn("candidate_cards", fitting)
+    return _entry_pairs(rivals, links).select(
         "right_id", "left_id", F.col("left_card").alias("full_card"), "candidate_cards"
     )
 
@@ -48,25 +47,12 @@ def mistyped(pools: DataFrame) -> DataFrame:
     For each of the 31 possible errors a card is reduced to what that error leaves unchanged. Two
     different cards with an equal remainder differ by exactly that error.
     """
-    usable = pools.where(cards.is_full("card"))
-    spread = {
-        "lowest": F.min(F.col("card").cast("long")),
-        "highest": F.max(F.col("card").cast("long")),
-        "has_left": F.bool_or(in_ledger(LEFT)),
-        "has_right": F.bool_or(in_ledger(RIGHT)),
-    }
-    texts = with_group_totals(_card_texts(usable), _DAY_AND_AMOUNT, spread)
-    rivals = texts.where("has_left AND has_right AND lowest < highest").drop(*spread)
-
-    errors = [("digit", place) for place in range(1, 17)] + [("swap", place) for place in range(1, 16)]
-    listed = ", ".join(f"'{kind}', {place}" for kind, place in errors)
-    variants = (
-        materialize(rivals)
-        .selectExpr("*", f"stack({len(errors)}, {listed}) AS (error_kind, error_position)")
-        .withColumn("remainder", _remainder().cast("long"))
-    )
+    rivals = _rivals(complete_rows(pools.where(cards.is_full("card"))), [])
+    listed = ", ".join(f"'{kind}', {position}" for kind, position in _KEYING_ERRORS)
+    errors = f"stack({len(_KEYING_ERRORS)}, {listed}) AS (error_kind, error_position)"
+    variants = _texts(rivals).selectExpr("*", errors).withColumn("remainder", _remainder())
     links = _link(variants, ["error_kind", "error_position", "remainder"])
-    return _entry_pairs(usable, links).select("left_id", "right_id", "error_kind", "error_position")
+    return _entry_pairs(rivals, links).select("left_id", "right_id", "error_kind", "error_position")
 
 
 def _remainder() -> Column:
@@ -74,11 +60,25 @@ def _remainder() -> Column:
     card, place = F.col("card"), F.col("error_position")
     here, following = F.substring(card, place, 1), F.substring(card, place + 1, 1)
     in_order = F.concat(F.least(here, following), F.greatest(here, following))
-    return F.overlay(card, F.when(F.col("error_kind") == "swap", in_order).otherwise("0"), place)
+    neutral = F.when(F.col("error_kind") == "swap", in_order).otherwise("0")
+    return F.overlay(card, neutral, place).try_cast("long")
+
+
+def _rivals(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The entries whose date, amount and ``on`` both ledgers have, under several card texts."""
+    variety = {
+        "lowest": F.min("card"),
+        "highest": F.max("card"),
+        "has_left": F.bool_or(in_ledger(LEFT)),
+        "has_right": F.bool_or(in_ledger(RIGHT)),
+    }
+    judged = with_group_totals(rows, [*_DAY_AND_AMOUNT, *on], variety)
+    mixed = judged.where("has_left AND has_right AND lowest < highest")
+    return materialize(mixed.drop(*variety).distinct())
 
 
-def _card_texts(rows: DataFrame) -> DataFrame:
-    return rows.select("ledger", *EXACT_KEY).dropna().distinct()
+def _texts(rivals: DataFrame) -> DataFrame:
+    return rivals.drop("id").distinct()
 
 
 def _link(texts: DataFrame, on: list[str]) -> DataFrame:
@@ -86,15 +86,15 @@ def _link(texts: DataFrame, on: list[str]) -> DataFrame:
     key = [*_DAY_AND_AMOUNT, *on]
     left, right = (
         texts.where(in_ledger(ledger)).select(*key, F.col("card").alias(f"{ledger}_card"))
-        for ledger in (LEFT, RIGHT)
+        for ledger in BOTH_SIDES
     )
     return spread_join(left, right, key).where("left_card <> right_card")
 
 
-def _entry_pairs(rows: DataFrame, links: DataFrame) -> DataFrame:
+def _entry_pairs(rivals: DataFrame, links: DataFrame) -> DataFrame:
     """Each link once per pair of entries that have its cards."""
     for ledger in BOTH_SIDES:
         card = f"{ledger}_card"
-        holders = side(complete_entries(rows), ledger, F.col("card").alias(card), *_DAY_AND_AMOUNT)
+        holders = side(rivals, ledger, F.col("card").alias(card), *_DAY_AND_AMOUNT)
         links = spread_join(materialize(links), holders, [card, *_DAY_AND_AMOUNT])
     return links

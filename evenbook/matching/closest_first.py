@@ -21,7 +21,7 @@ from evenbook.operators.ordered import with_position, zip_sides
 from evenbook.operators.skew import look_up, with_group_totals
 from evenbook.operators.tasks import apply_to_bundles, runs_in_tasks
 from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import LEFT, RIGHT, complete_entries, in_ledger
+from evenbook.sources.ledgers import LEFT, RIGHT, complete_rows, in_ledger
 
 Tier = tuple[int, str]
 
@@ -36,16 +36,18 @@ def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 1_0
     independent contests. Those of up to ``task_entries`` entries are decided in one go, and
     larger ones a portion at a time; the result is the same.
     """
-    usable = complete_entries(ledgers, "reissued").select(
+    has_second_card = in_ledger(RIGHT) & cards.is_present("reissued")
+    usable = complete_rows(ledgers, "reissued").select(
         in_ledger(LEFT).alias("is_left"),
         "id",
         "card",
-        F.when(in_ledger(RIGHT) & cards.is_present("reissued"), F.col("reissued")).alias("reissued"),
+        F.when(has_second_card, F.col("reissued")).alias("reissued"),
         to_cents("amount").alias("cents"),
         F.unix_date("business_date").alias("day"),
     )
     ids = {"first": {"left_id": "id"}, "second": {"right_id": "id", "reissued": "reissued"}}
-    lined_up = materialize(zip_sides(usable, _QUEUE, ["id"], F.col("is_left"), **ids))
+    lined_up = zip_sides(usable, _QUEUE, ["id"], F.col("is_left"), distinct=True, **ids)
+    lined_up = materialize(lined_up)
     exact = lined_up.select("left_id", "right_id", F.lit(0).alias("lag_days")).dropna()
     rest = lined_up.where("left_id IS NULL OR right_id IS NULL").selectExpr(
         "right_id IS NULL AS is_left", "coalesce(left_id, right_id) AS id", "reissued", *_QUEUE

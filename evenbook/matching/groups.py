@@ -7,7 +7,7 @@ from evenbook.functions import cards
 from evenbook.operators.graph import connected_components
 from evenbook.operators.skew import look_up
 from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, complete_entries, in_ledger
+from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, complete_rows, in_ledger
 
 # Entries meet under a left entry's own card, or under its guarantor; never across the two.
 _MEETING_POINTS = f"""inline(array_distinct(IF(ledger = '{LEFT}',
@@ -27,12 +27,12 @@ def tangled_groups(ledgers: DataFrame, max_days: int = 2) -> DataFrame:
     listed: entries that meet under one card form clusters along the calendar, and only the few
     entries that lie in several clusters need a graph search.
     """
-    usable = materialize(complete_entries(ledgers, "reissued", "guarantor"))
+    usable = complete_rows(ledgers, "reissued", "guarantor")
     visits = usable.selectExpr(
         "ledger", "id", "amount", "unix_date(business_date) AS day", _MEETING_POINTS
     ).where(cards.is_present("card"))
     members = materialize(
-        look_up(visits, materialize(_clusters(visits, max_days)), [*_POINT, "day"])
+        look_up(visits, _clusters(visits, max_days), [*_POINT, "day"])
         .groupBy("ledger", "id", "amount")
         .agg(F.min("cluster").alias("node"), F.collect_set("cluster").alias("up_to_four_clusters"))
     )

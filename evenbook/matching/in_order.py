@@ -8,7 +8,7 @@ from evenbook.operators.ordered import with_neighbours, with_running_total, zip_
 from evenbook.operators.skew import look_up
 from evenbook.reconcile.books import Books
 from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import BOTH_SIDES, EXACT_KEY, LEFT, complete_entries, in_ledger
+from evenbook.sources.ledgers import BOTH_SIDES, EXACT_KEY, LEFT, complete_rows, in_ledger
 
 NETTED_TABLE = "netted_reversals"
 
@@ -16,12 +16,13 @@ NETTED_TABLE = "netted_reversals"
 def one_to_one(ledgers: DataFrame) -> DataFrame:
     """Exact pairs in order of recording, and the surplus entries that a double posting leaves."""
     lined_up = zip_sides(
-        complete_entries(ledgers, "recorded_at"),
+        complete_rows(ledgers, "recorded_at"),
         EXACT_KEY,
         ["recorded_at", "id"],
         in_ledger(LEFT),
         first={"left_id": "id"},
         second={"right_id": "id"},
+        distinct=True,
     )
     outcome = (
         F.when(F.col("right_id").isNull(), "left_only")
@@ -33,7 +34,7 @@ def one_to_one(ledgers: DataFrame) -> DataFrame:
 
 def by_family(open_rows: DataFrame, families: DataFrame) -> DataFrame:
     """Pairs of equal amount whose cards belong to one family, oldest first."""
-    related = look_up(complete_entries(open_rows), families.select("card", "family"), ["card"])
+    related = look_up(complete_rows(open_rows), families.select("card", "family"), ["card"])
     lined_up = zip_sides(
         materialize(related.drop("card")),
         ["family", "amount"],
@@ -41,6 +42,7 @@ def by_family(open_rows: DataFrame, families: DataFrame) -> DataFrame:
         in_ledger(LEFT),
         first={"left_id": "id", "left_date": "business_date"},
         second={"right_id": "id", "right_date": "business_date"},
+        distinct=True,
     )
     lag_days = F.datediff("right_date", "left_date").alias("lag_days")
     return lined_up.dropna().select("left_id", "right_id", "family", "amount", lag_days)
@@ -48,7 +50,7 @@ def by_family(open_rows: DataFrame, families: DataFrame) -> DataFrame:
 
 def reversals(pools: DataFrame) -> DataFrame:
     """Charges paired with reversals of the same card and size in the same pool, oldest first."""
-    signed = complete_entries(pools.where("amount <> 0")).withColumn("size", F.abs("amount"))
+    signed = complete_rows(pools.where("amount <> 0")).withColumn("size", F.abs("amount"))
     lined_up = zip_sides(
         signed,
         ["ledger", "card", "size"],
@@ -56,6 +58,7 @@ def reversals(pools: DataFrame) -> DataFrame:
         F.col("amount") > 0,
         first={"charge_id": "id"},
         second={"reversal_id": "id"},
+        distinct=True,
     )
     return lined_up.dropna().select(
         "ledger", "charge_id", "reversal_id", "card", F.col("size").alias("amount")
@@ -81,11 +84,12 @@ def oldest_first(pools: DataFrame) -> DataFrame:
     end of the shorter side, that side's id is null.
     """
     laid_out = with_running_total(
-        complete_entries(pools.where("amount > 0")),
+        complete_rows(pools.where("amount > 0")),
         ["card", "ledger"],
         ["business_date", "id"],
         F.col("amount"),
         "end",
+        distinct=True,
     )
     own_ids = [F.when(in_ledger(ledger), F.col("id")).alias(ledger) for ledger in BOTH_SIDES]
     stretches = with_neighbours(

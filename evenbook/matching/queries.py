@@ -10,7 +10,7 @@ from evenbook.matching.groups import tangled_groups
 from evenbook.matching.subset_sums import balancing_sets
 from evenbook.reconcile import cascade
 from evenbook.reconcile.books import Books
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import materialize_all
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import BOTH_SIDES, THIRD, in_ledger, read_ledgers, read_pools
 
@@ -24,8 +24,8 @@ def match_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs among what all passes leave open, where the two cards belong to one family."""
     ledgers = read_ledgers(spark, data_dir)
     known = families(ledgers.where(~in_ledger(THIRD)).unionByName(read_pools(spark, data_dir)))
-    still_open = cascade.unpaired(cascade.run_cascade(ledgers)).where(~in_ledger(THIRD))
-    return in_order.by_family(still_open, materialize(known))
+    still_open = cascade.unpaired(cascade.mark(ledgers)).where(~in_ledger(THIRD))
+    return in_order.by_family(*materialize_all(still_open, known))
 
 
 def net_reversals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,16 @@ from evenbook.operators.ordered import with_neighbours
 from evenbook.operators.skew import spread_join
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import EXACT_PASS
-from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, complete_entries, in_ledger, side
+from evenbook.session.scratch import materialize, materialize_all
+from evenbook.sources.ledgers import (
+    EXACT_KEY,
+    LEFT,
+    RIGHT,
+    complete_entries,
+    complete_rows,
+    in_ledger,
+    side,
+)
 
 MAX_ROUNDING = Decimal("1.00")
 MAX_FEE_RATE = Decimal("0.03")
@@ -24,7 +32,8 @@ def within_days(ledgers: DataFrame, days_before: int = 1, days_after: int = 3) -
     The right entry is dated within the window around the left one. Each allowed lag is an
     equality, so entries outside the window never meet.
     """
-    rest = materialize(cascade.unpaired(cascade.mark(complete_entries(ledgers), [EXACT_PASS])))
+    marked = cascade.mark(complete_rows(ledgers), [EXACT_PASS], distinct=True)
+    rest = materialize(cascade.unpaired(marked))
     lags = [lag for lag in range(-days_before, days_after + 1) if lag]
     expected = _shifted(side(rest, LEFT, *EXACT_KEY), lags)
     found = spread_join(expected, side(rest, RIGHT, *EXACT_KEY), EXACT_KEY)
@@ -59,19 +68,22 @@ def amount_neighbours(rows: DataFrame, lags: Sequence[int]) -> DataFrame:
     Returns ``left_id``, ``amount``, ``lag_days``, ``right_id`` and ``difference``. Both sides are
     sorted together, so no entry is compared with more than two others per lag.
     """
-    usable = complete_entries(rows)
-    offers = (
+    usable = complete_rows(rows)
+    probes = _shifted(side(usable, LEFT, *EXACT_KEY), lags)
+    offers = materialize(
         usable.where(in_ledger(RIGHT))
         .groupBy(*EXACT_KEY)
-        .agg(F.struct(F.min("id").alias("id"), "amount").alias("offer"))
+        .agg(F.min("id").alias("id"))
     )
+    offers = offers.select(*EXACT_KEY, F.struct("id", "amount").alias("offer"))
     # An offer has no left id, and nulls sort first: it comes before the probes of equal amount.
     sorted_together = with_neighbours(
-        _shifted(side(usable, LEFT, *EXACT_KEY), lags).unionByName(offers, allowMissingColumns=True),
+        probes.unionByName(offers, allowMissingColumns=True),
         ["card", "business_date"],
         ["amount", "left_id"],
         before={"below": "offer"},
         after={"above": "offer"},
+        distinct=True,
     )
     return (
         sorted_together.dropna(subset="left_id")
@@ -87,24 +99,25 @@ def split_payments(pools: DataFrame, max_pieces: int = 4) -> DataFrame:
 
     Returns ``left_id``, ``right_ids`` (in order) and ``amount``. Only positive amounts take part.
     """
-    usable = complete_entries(pools)
-    runs = materialize(consecutive_runs(usable, max_pieces))
-    explained = spread_join(side(usable, LEFT, *EXACT_KEY), runs, EXACT_KEY)
-    return explained.select("left_id", "right_ids", "amount")
+    left, runs = materialize_all(
+        side(complete_entries(pools), LEFT, *EXACT_KEY), consecutive_runs(pools, max_pieces)
+    )
+    return spread_join(left, runs, EXACT_KEY).select("left_id", "right_ids", "amount")
 
 
-def consecutive_runs(usable: DataFrame, max_pieces: int = 4) -> DataFrame:
+def consecutive_runs(rows: DataFrame, max_pieces: int = 4) -> DataFrame:
     """Every two or more positive right entries of a card and date that follow each other by id.
 
     Returns the card, the date, the ``right_ids`` and their summed ``amount``.
     """
-    pieces = usable.where(in_ledger(RIGHT) & (F.col("amount") > 0))
+    pieces = complete_rows(rows).where(in_ledger(RIGHT) & (F.col("amount") > 0))
     followed = with_neighbours(
         pieces.withColumn("piece", F.struct("id", "amount")),
         ["card", "business_date"],
         ["id"],
         after={"next": "piece"},
         depth=max_pieces - 1,
+        distinct=True,
     )
     runs = "transform(next, (last, i) -> array_prepend(slice(next, 1, i + 1), piece))"
     return followed.withColumn("run", F.explode(F.expr(runs))).selectExpr(

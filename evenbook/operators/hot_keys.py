@@ -88,23 +88,16 @@ def is_small(frame: DataFrame) -> bool:
     return estimate < Limits.of(frame.sparkSession).small_input_bytes
 
 
-def find_hot_keys(frame: DataFrame, *keys: Key, identity: Key = ()) -> list[HotKeys]:
-    """The hot values of each key, from one sampled job. Keys with a null part are not counted.
-
-    ``identity`` names columns that tell a key's rows apart. The sample is then drawn by their
-    hash, which Spark can apply before an earlier ``distinct`` instead of after it.
-    """
+def find_hot_keys(frame: DataFrame, *keys: Key) -> list[HotKeys]:
+    """The hot values of each key, from one sampled job. Keys with a null part are not counted."""
     if is_small(frame):
         return [HotKeys() for _ in keys]
     limits = Limits.of(frame.sparkSession)
-    if identity:
-        sample = frame.where(F.xxhash64(*identity) / 2.0**64 + 0.5 <= limits.fraction)
-    else:
-        sample = frame.sample(limits.fraction, seed=0)
     hashes = [F.when(is_complete(key), F.xxhash64(*key)) for key in keys]
     every_row = F.lit(0).cast("long")
     largest = (
-        sample.select(F.posexplode(F.array(*hashes, every_row)).alias("key_no", "hash"))
+        frame.sample(limits.fraction, seed=0)
+        .select(F.posexplode(F.array(*hashes, every_row)).alias("key_no", "hash"))
         .dropna()
         .groupBy("key_no", "hash")
         .agg(F.count("*").alias("rows"))

@@ -5,10 +5,13 @@ partitioning, the window runs per slice, and what a slice needs from the others
 summary of one row per slice. That summary has at most as many rows as there are shuffle
 partitions and hot keys together, so it is broadcast.
 
-In every function, ``group`` has no nulls and ``order`` tells a group's rows apart.
+In every function, ``group`` has no nulls and ``order`` tells a group's rows apart. With
+``distinct`` the frame may hold copies of a row; they count once, at the cost of no extra shuffle.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,40 +22,58 @@ from evenbook.session.scratch import materialize
 _SLICE = "_slice"
 
 
+class _Routes(NamedTuple):
+    """The ordinary groups' rows, partitioned by group, and any hot ones' with their slice."""
+
+    ordinary: DataFrame
+    sliced: DataFrame | None
+
+
 def with_position(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position"
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], *, distinct: bool = False
 ) -> DataFrame:
-    """Number each group's rows from 1."""
-    return with_running_total(frame, group, order, F.lit(1), name)
+    """Add ``position``, which numbers each group's rows from 1."""
+    return with_running_total(frame, group, order, F.lit(1), "position", distinct=distinct)
 
 
 def with_running_total(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """Sum a non-null ``value`` over each group's rows, up to and including the current one."""
+    routes = _route(frame, group, order, distinct)
+    return reduce(DataFrame.unionByName, _running_totals(routes, group, order, value, name))
 
-    def summed(rows: DataFrame, *within: str) -> DataFrame:
-        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumn(name, F.sum(value).over(so_far))
 
-    ordinary, sliced = _slice_hot_groups(frame, group, order)
-    result = summed(ordinary, *group)
-    if sliced is None:
-        return result
+def zip_sides(
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    is_first: Column,
+    *,
+    first: Mapping[str, str],
+    second: Mapping[str, str],
+    distinct: bool = False,
+) -> DataFrame:
+    """Pair each group's n-th row of one side with its n-th row of the other.
 
-    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*group, _SLICE)
-        .agg(F.sum(value).alias("_total"))
-        .select(*group, _SLICE, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    shifted = (F.col(name) + F.col("_offset")).cast(result.schema[name].dataType)
-    return result.unionByName(
-        summed(sliced, *group, _SLICE)
-        .join(F.broadcast(offsets), [*group, _SLICE])
-        .withColumn(name, shifted)
-        .drop(_SLICE, "_offset")
-    )
+    ``is_first`` tells the sides apart. ``first`` and ``second`` map output columns to the
+    columns of that side's row; they are null where the side has run out.
+    """
+    routes = _route(frame.withColumn("_first", is_first), group, ["_first", *order], distinct)
+    placed = _running_totals(routes, [*group, "_first"], order, F.lit(1), "_position")
+    picked = [
+        F.max(F.when(F.col("_first") == wanted, F.col(source))).alias(name)
+        for wanted, columns in ((True, first), (False, second))
+        for name, source in columns.items()
+    ]
+    zipped = [rows.groupBy(*group, "_position").agg(*picked) for rows in placed]
+    return reduce(DataFrame.unionByName, zipped).drop("_position")
 
 
 def with_neighbours(
@@ -63,6 +84,7 @@ def with_neighbours(
     before: Mapping[str, str] | None = None,
     after: Mapping[str, str] | None = None,
     depth: int = 1,
+    distinct: bool = False,
 ) -> DataFrame:
     """Look up the nearest non-null values of a column among a group's earlier or later rows.
 
@@ -78,7 +100,7 @@ def with_neighbours(
             {name: _nearest(source, way, depth, window) for name, source, way in looks}
         )
 
-    ordinary, sliced = _slice_hot_groups(frame, group, order)
+    ordinary, sliced = _route(frame, group, order, distinct)
     result = looked_up(ordinary, *group)
     if sliced is None:
         return result
@@ -106,42 +128,44 @@ def with_neighbours(
     )
 
 
-def zip_sides(
-    frame: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    is_first: Column,
-    *,
-    first: Mapping[str, str],
-    second: Mapping[str, str],
-) -> DataFrame:
-    """Pair each group's n-th row of one side with its n-th row of the other.
-
-    ``is_first`` tells the sides apart. ``first`` and ``second`` map output columns to the
-    columns of that side's row; they are null where the side has run out.
-    """
-    placed = with_position(frame.withColumn("_first", is_first), [*group, "_first"], order)
-    picked = [
-        F.max(F.when(F.col("_first") == wanted, F.col(source))).alias(name)
-        for wanted, columns in ((True, first), (False, second))
-        for name, source in columns.items()
-    ]
-    return placed.groupBy(*group, "position").agg(*picked).drop("position")
-
-
 def _nearest(source: str, way: str, depth: int, window: WindowSpec) -> Column:
     steps = [F.expr(f"{way}({source}, {step}) IGNORE NULLS") for step in range(1, depth + 1)]
     return F.array_compact(F.array(*[step.over(window) for step in steps]))
 
 
-def _slice_hot_groups(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups (if any) with their slice number."""
-    (hot,) = find_hot_keys(frame, group, identity=order)
+def _running_totals(
+    routes: _Routes, group: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> list[DataFrame]:
+    """The rows of each route with their running total, still partitioned as they were."""
+
+    def summed(rows: DataFrame, *within: str) -> DataFrame:
+        window = Window.partitionBy(*within).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(name, F.sum(value).over(so_far))
+
+    ordinary = summed(routes.ordinary, *group)
+    if routes.sliced is None:
+        return [ordinary]
+
+    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        routes.sliced.groupBy(*group, _SLICE)
+        .agg(F.sum(value).alias("_total"))
+        .select(*group, _SLICE, F.zeroifnull(F.sum("_total").over(earlier)).alias("_offset"))
+    )
+    shifted = (F.col(name) + F.col("_offset")).cast(ordinary.schema[name].dataType)
+    hot = summed(routes.sliced, *group, _SLICE).join(F.broadcast(offsets), [*group, _SLICE])
+    return [ordinary, hot.withColumn(name, shifted).drop(_SLICE, "_offset")]
+
+
+def _route(frame: DataFrame, group: Sequence[str], order: Sequence[str], distinct: bool) -> _Routes:
+    (hot,) = find_hot_keys(frame, group)
+    ordinary = frame.where(~hot.cover(group)).repartition(*group)
+    crowded = frame.where(hot.cover(group))
+    if distinct:
+        ordinary, crowded = ordinary.distinct(), crowded.distinct()
     if not hot:
-        return frame, None
-    ranged = frame.where(hot.cover(group)).repartitionByRange(*group, *order)
+        return _Routes(ordinary, None)
     # Range bounds are sampled anew by every query, so the slices are stored to fix them.
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    return frame.where(~hot.cover(group)), sliced
+    ranged = crowded.repartitionByRange(*group, *order)
+    return _Routes(ordinary, materialize(ranged.withColumn(_SLICE, F.spark_partition_id())))

@@ -63,7 +63,13 @@ def with_group_totals(
     )
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner, left, semi or anti.
 
     The rows of a hot key are dealt out over many lanes, and its table row is copied to each.
@@ -73,7 +79,8 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     on = list(on)
     if how in ("semi", "anti"):
         table = table.select(*on).distinct()
-    (hot,) = find_hot_keys(rows, [F.struct(*on)])
+    if hot is None:
+        (hot,) = find_hot_keys(rows, [F.struct(*on)])
     if not hot:
         return rows.join(table, on, how)
     # Hashes depend on the type, so both sides hash the key as the rows have it.

@@ -34,6 +34,7 @@ from evenbook.sources.ledgers import (
 from evenbook.upkeep.repair import HISTORY_TABLE
 
 BUNDLED_JOBS = Path(__file__).parent / "jobs"
+_ALL_TABLES = (*STANDARD_LEDGERS.values(), *STANDARD_POOLS.values())
 
 PLAIN_PAYMENTS_OF_THE_WEEK = (
     f"business_date BETWEEN DATE '{FIRST_DATE}' AND DATE '{LAST_DATE}'",
@@ -74,11 +75,24 @@ def run_configured_job(
     return database.read(trace_of("found")).select("stage", "right_id", "left_id", "business_date")
 
 
+def reconcile_day_configured(
+    spark: SparkSession, data_dir: str, day: date = FIRST_DATE
+) -> DataFrame:
+    """The daily job's pairs, from the bundled job that spells its passes out in plain steps."""
+    database = Database.scratch(spark).attach(data_dir, [spec.table for spec in _ALL_TABLES])
+    run_folder(spark, BUNDLED_JOBS / "daily_passes", str(day), {"database": database.name})
+    first, last = (database.read(trace_of(f"pairs_{two}")) for two in ("left_right", "right_third"))
+    pass_no = F.substring_index("stage", "_", -1).cast("int").alias("pass_no")
+    return first.unionByName(last, allowMissingColumns=True).select(
+        pass_no, "business_date", "left_id", "right_id", "third_id"
+    )
+
+
 def merge_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ledgers and pools as one stored table in the canonical columns, with each row's source."""
     sources = [
         (read_table(spark, data_dir, spec.table), {"source": F.lit(spec.table), **spec.columns})
-        for spec in (*STANDARD_LEDGERS.values(), *STANDARD_POOLS.values())
+        for spec in _ALL_TABLES
     ]
     merged = relational.merge(["source", *CANONICAL], sources)
     return Database.scratch(spark).replace("merged", merged)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from evenbook.plans.config import Variables, load_job
 from evenbook.plans.job import Job, Join, Stage
 from evenbook.plans.workspace import Workspace
+from evenbook.session.scratch import temporary_steps
 from evenbook.sources.database import Database
 
 RowCounts = dict[str, dict[str, int]]
@@ -35,12 +36,13 @@ def run_job(spark: SparkSession, job: Job, file_format: str = "parquet") -> RowC
     counts: RowCounts = {}
     for stage in job.stages:
         counts[stage.name] = _run_stage(database, stage)
+        database.discard_superseded()
         logger.info("%s / %s: rows in memory %s", job.name, stage.name, counts[stage.name])
     return counts
 
 
 def _run_stage(database: Database, stage: Stage) -> dict[str, int]:
-    with Workspace(database, stage.name) as workspace:
+    with temporary_steps(database.spark), Workspace(database, stage.name) as workspace:
         for source in stage.inputs:
             workspace.load(source)
         for step in stage.steps:

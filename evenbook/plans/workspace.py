@@ -1,12 +1,14 @@
 """The tables that the steps of one stage know by name."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from evenbook.functions.names import quote
 from evenbook.operators.relational import apply_filters, count_rows
 from evenbook.plans.job import Input, Method, Output
+from evenbook.session.concurrent import run_together
 from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database, trace_of
 
@@ -72,22 +74,39 @@ class Workspace:
         """
         if len(outputs) > 1 or (costly and any(out.method is Method.MEMORY for out in outputs)):
             frame = materialize(frame)
+        writes = []
         for output in outputs:
             rows = apply_filters(frame, output.filters)
             if output.method is Method.MEMORY:
                 self.keep(output.table, rows)
-            elif output.table.lower() in self._in_memory:
-                raise ValueError(f"Stored table {output.table} would be hidden by one in memory")
-            elif output.method is Method.REPLACE:
-                self.database.replace(output.table, rows)
             else:
-                self._shield_views_from(output.table, trace_of(output.table))
-                self.database.append_with_trace(output.table, rows, self.stage)
+                writes.append((output, rows))
+        self._store(writes)
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each in-memory table."""
         return dict(count_rows(self._in_memory).collect()) if self._in_memory else {}
 
+    def _store(self, writes: Sequence[tuple[Output, DataFrame]]) -> None:
+        """Write a step's stored outputs: side by side, or in order if some share a table."""
+        actions, tables = [], []
+        for output, rows in writes:
+            table = output.table
+            if table.lower() in self._in_memory:
+                raise ValueError(f"Stored table {table} would be hidden by one in memory")
+            tables.append(table)
+            if output.method is Method.REPLACE:
+                actions.append(partial(self.database.overwrite, table, rows))
+            else:
+                tables.append(trace_of(table))
+                self._shield_views_from(table, trace_of(table))
+                actions.append(partial(self.database.append_with_trace, table, rows, self.stage))
+        if len({self.database.qualified(table).lower() for table in tables}) == len(tables):
+            run_together(self.database.spark, actions)
+        else:
+            for action in actions:
+                action()
+
     def _shield_views_from(self, *tables: str) -> None:
         growing = {self.database.qualified(table).lower() for table in tables}
         if self._ran_sql or growing & self._stored_reads:

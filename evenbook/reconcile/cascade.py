@@ -47,8 +47,16 @@ def run_cascade(
     return materialize(mark(rows, passes, carried))
 
 
-def mark(rows: DataFrame, passes: Sequence[Pass], carried: DataFrame | None = None) -> DataFrame:
-    """Mark every row with the first pass that pairs it. ``carried`` rows sit out the first pass.
+def mark(
+    rows: DataFrame,
+    passes: Sequence[Pass] = STANDARD_PASSES,
+    carried: DataFrame | None = None,
+    *,
+    distinct: bool = False,
+) -> DataFrame:
+    """Mark every row with the first pass that pairs it.
+
+    ``carried`` rows sit out the first pass. With ``distinct``, copies of a row count once.
 
     Every pass needs equal amounts, so a single shuffle by amount serves them all. Only rows with
     a hot amount are shuffled for each pass, by its whole key, and if even that key is hot they
@@ -71,10 +79,13 @@ def mark(rows: DataFrame, passes: Sequence[Pass], carried: DataFrame | None = No
         totals = {name: F.expr(total) for name, total in _KEY_TOTALS.items()}
         return with_group_totals(keyed, _key_of(rule), totals, hot_keys[rule])
 
-    crowded = hot_amounts.cover(["_cents"])
-    marked = _run_passes(rows.where(~crowded).repartition("_cents"), passes, _within_partitions)
+    ordinary = rows.where(~hot_amounts.cover(["_cents"])).repartition("_cents")
+    crowded = rows.where(hot_amounts.cover(["_cents"]))
+    if distinct:
+        ordinary, crowded = ordinary.distinct(), crowded.distinct()
+    marked = _run_passes(ordinary, passes, _within_partitions)
     if hot_amounts:
-        marked = marked.unionByName(_run_passes(rows.where(crowded), passes, across_partitions))
+        marked = marked.unionByName(_run_passes(crowded, passes, across_partitions))
     return marked.selectExpr("* EXCEPT (_sits_out, _cents, _mark)", "_mark.*")
 
 

@@ -89,8 +89,7 @@ class DailyJob:
             process_date = first + timedelta(offset)
             if self.run(process_date):
                 done.append(process_date)
-                for ledger in ledgers_of(self.passes):
-                    self.database.discard_superseded(pool_table(ledger))
+                self.database.discard_superseded(*map(pool_table, ledgers_of(self.passes)))
         return done
 
     def arrivals(self, process_date: date) -> DataFrame:

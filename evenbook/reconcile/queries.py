@@ -33,6 +33,7 @@ from evenbook.sources.ledgers import (
     STANDARD_LEDGERS,
     STANDARD_POOLS,
     in_ledger,
+    members,
     read_ledgers,
     read_pools,
     read_table,
@@ -79,12 +80,8 @@ def reconcile_day_restart(spark: SparkSession, data_dir: str, day: date = FIRST_
     for _ in ("resumed", "submitted again"):
         DailyJob(Database(spark, database.name), opening_pools=STANDARD_POOLS).run(day)
 
-    def ids_in(table: str, ledgers: Sequence[str]) -> DataFrame:
-        ids = database.read(table).select(*[F.col(f"{name}_id").alias(name) for name in ledgers])
-        return ids.unpivot([], list(ledgers), "ledger", "id")
-
-    matches = [ids_in(match_table(ledgers), ledgers) for ledgers in LEDGER_PAIRS]
-    traces = [ids_in(trace_of(match_table(ledgers)), ledgers) for ledgers in LEDGER_PAIRS]
+    matches = [members(database.read(match_table(two)), two) for two in LEDGER_PAIRS]
+    traces = [members(database.read(trace_of(match_table(two))), two) for two in LEDGER_PAIRS]
     places = {
         "pair_rows": DataFrame.union(*matches),
         "trace_rows": DataFrame.union(*traces),
@@ -130,13 +127,13 @@ def reconcile_selected_passes(
 
 def reconcile_entry_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a catch-up run does with each entry: matched (by which pass), open or unkeyed."""
-    return outcomes.entry_status(cascade.run_cascade(_ledger_entries(spark, data_dir)))
+    return outcomes.entry_status(cascade.mark(read_ledgers(spark, data_dir), distinct=True))
 
 
 def reconcile_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that late corrections to the right ledger add to and withdraw from the books."""
     books = Books(Database.scratch(spark))
-    before = _ledger_entries(spark, data_dir)
+    before = materialize(read_ledgers(spark, data_dir).distinct())
     runs.catch_up(books, "catch_up", before)
     right = before.where(in_ledger(RIGHT)).drop("ledger")
     right = corrected_entries(right, read_corrections(spark, data_dir)).drop("state")
@@ -197,9 +194,5 @@ def _daily_job(spark: SparkSession, data_dir: str, keep_other_dates: bool = Fals
     return DailyJob(database, opening_pools=STANDARD_POOLS, keep_other_dates=keep_other_dates)
 
 
-def _ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(read_ledgers(spark, data_dir).distinct())
-
-
 def _swept(spark: SparkSession, data_dir: str, passes: Sequence[Pass]) -> DataFrame:
     return runs.sweep(Books(Database.scratch(spark), read_pools(spark, data_dir)), "sweep", passes)

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenbook.reconcile import cascade, outcomes
+from evenbook.operators.skew import look_up
+from evenbook.reconcile import cascade
 from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import LEFT_RIGHT, LEFT_RIGHT_PASSES, Pass, enabled
 from evenbook.session.scratch import materialize, materialize_all
@@ -15,6 +16,7 @@ from evenbook.sources.reviews import final_verdicts, with_entries
 
 CONFIRMED_PASS, CONFIRMED_STAGE = 0, "CONFIRMED"
 _PAIR = ["left_id", "right_id"]
+_ENTRY = ["ledger", "id"]
 
 
 def reconcile_with_verdicts(
@@ -32,70 +34,65 @@ def reconcile_with_verdicts(
         return
     taken, decided = materialize_all(entries(ledgers, *CANONICAL[1:]), final_verdicts(reviews))
     verdicts = materialize(with_entries(decided, taken))
-    confirmed = verdicts.where("is_match")
-    rejected = verdicts.where("NOT is_match AND left.amount = right.amount")
+    confirmed, rejected = verdicts.where("is_match"), verdicts.where("NOT is_match")
+    settled = confirmed.selectExpr("inline(array(left, right))").select(*_ENTRY).distinct()
+    undecided, barred = materialize_all(
+        taken.dropna(subset="card").join(settled, _ENTRY, "anti"), _barred(rejected, passes)
+    )
 
-    undecided = taken.join(_members(confirmed).distinct(), ["ledger", "id"], "anti")
-    marked = _mark_avoiding(materialize(undecided), rejected, enabled(passes))
-    made = cascade.pairs(marked, passes).join(rejected, _PAIR, "anti")
+    paired, still_open = _run_avoiding(undecided, barred, enabled(passes))
+    made = cascade.pairs(paired, passes).join(barred, _PAIR, "anti")
     booked = confirmed.select(
         *_PAIR,
         "right.business_date",
         F.lit(CONFIRMED_PASS).alias("pass_no"),
         F.lit(CONFIRMED_STAGE).alias("stage"),
     )
-    grown = books.pools(BOTH_SIDES).unionByName(outcomes.still_open(marked))
+    grown = books.pools(BOTH_SIDES).unionByName(still_open)
     books.close(run_id, grown, BOTH_SIDES, {LEFT_RIGHT: booked.union(made[booked.columns])})
 
 
-def _mark_avoiding(waiting: DataFrame, rejected: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    """Run the passes, pausing after each that could make a rejected pair to release its entries."""
-    contested = _contested_passes(rejected, passes)
-    done, stretch = [], []
+def _barred(rejected: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    """Both entries of each rejected pair, once for every ``pass_no`` that could make it."""
+    links = ", ".join(f"struct({rule.number} AS pass_no, {rule.link_sql} link)" for rule in passes)
+    members = (
+        rejected.where("left.amount = right.amount")
+        .selectExpr(*_PAIR, "inline(array(left, right))")
+        .selectExpr(*_PAIR, *_ENTRY, f"inline(array({links}))")
+        .where("link.card IS NOT NULL")
+    )
+    return _whole_pairs(members, "pass_no", "link").drop("link")
+
+
+def _run_avoiding(
+    waiting: DataFrame, barred: DataFrame, passes: Sequence[Pass]
+) -> tuple[DataFrame, DataFrame]:
+    """The marked and the open entries, pausing after each pass that could make a rejected pair.
+
+    An entry whose partners in that pass were all rejected goes on to the next pass. It can keep
+    its mark too, since all pairs made from that mark are taken out at the end.
+    """
+    contested = {found.pass_no for found in barred.select("pass_no").distinct().collect()}
+    paired, stretch = [], []
     for rule in passes:
         stretch.append(rule)
         if rule.number in contested or rule is passes[-1]:
             marked = cascade.run_cascade(waiting, stretch)
-            if rule.number in contested:
-                marked = _release(marked, rejected, rule)
-            done.append(marked if rule is passes[-1] else cascade.paired(marked))
+            paired.append(cascade.paired(marked))
             waiting, stretch = cascade.unpaired(marked), []
-    return reduce(DataFrame.unionByName, done)
-
-
-def _contested_passes(rejected: DataFrame, passes: Sequence[Pass]) -> set[int]:
-    """The numbers of the passes under which the two entries of some rejected pair agree."""
-    links = ", ".join(f"struct({rule.number} AS pass_no, {rule.link_sql} link)" for rule in passes)
-    agreeing = (
-        rejected.selectExpr(*_PAIR, "inline(array(left, right))")
-        .selectExpr(*_PAIR, f"inline(array({links}))")
-        .where("link.card IS NOT NULL")
-        .groupBy(*_PAIR, "pass_no", "link")
-        .count()
-        .where("count = 2")
-    )
-    return {found.pass_no for found in agreeing.select("pass_no").distinct().collect()}
+            if rule.number in contested:
+                waiting = waiting.unionByName(materialize(_without_partners(marked, barred)))
+    return reduce(DataFrame.unionByName, paired), waiting
 
 
-def _release(marked: DataFrame, rejected: DataFrame, rule: Pass) -> DataFrame:
-    """Take the marks off the entries whose partners in this pass have all been rejected."""
-    marks = marked.where(F.col("pass_no") == rule.number).selectExpr(
-        "ledger", "id", "partners", f"{rule.link_sql} AS link"
-    )
-    barred = with_entries(rejected.select(*_PAIR), marks).where("left.link = right.link")
-    released = materialize(
-        barred.selectExpr("inline(array(left, right))")
-        .groupBy("ledger", "id", "partners")
-        .count()
-        .where("count = partners")
-        .select("ledger", "id", F.lit(True).alias("released"))
-    )
-    if released.isEmpty():
-        return marked
-    kept = {name: F.when(F.col("released").isNull(), F.col(name)) for name in cascade.MARKS}
-    unmarked = marked.join(released, ["ledger", "id"], "left").withColumns(kept)
-    return materialize(unmarked.drop("released"))
+def _without_partners(marked: DataFrame, barred: DataFrame) -> DataFrame:
+    """The entries that have as many rejected pairs under their mark as partners."""
+    refused = _whole_pairs(look_up(barred, cascade.paired(marked), [*_ENTRY, "pass_no"]))
+    counted = refused.groupBy(*marked.columns).count()
+    return counted.where("count = partners").drop("count", *cascade.MARKS)
 
 
-def _members(verdicts: DataFrame) -> DataFrame:
-    return verdicts.selectExpr("inline(array(left, right))").select("ledger", "id")
+def _whole_pairs(members: DataFrame, *agreeing: str) -> DataFrame:
+    """The members of the pairs whose two entries are both there and agree in these columns."""
+    present = F.count("*").over(Window.partitionBy(*_PAIR, *agreeing))
+    return members.withColumn("present", present).where("present = 2").drop("present")

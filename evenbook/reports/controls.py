@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from evenbook.functions import cards
 from evenbook.functions.money import TOTAL, total
 from evenbook.operators.ordered import with_neighbours
+from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import (
     ALL_LEDGERS,
     EXACT_KEY,
     complete_entries,
+    complete_rows,
     entries,
     in_ledger,
     left_minus_right,
@@ -63,9 +65,8 @@ def missing_ids(ledgers: DataFrame) -> DataFrame:
     Ids are packed into 64-bit words before the shuffle, and only the ends of unbroken runs within
     a word are sorted.
     """
-    words = ledgers.groupBy("ledger", F.expr("id & ~63 AS base")).agg(
-        F.expr("bit_or(shiftleft(1L, int(id & 63))) AS present")
-    )
+    present = F.expr("bit_or(shiftleft(1L, int(id & 63))) AS present")
+    words = materialize(ledgers.groupBy("ledger", F.expr("id & ~63 AS base")).agg(present))
 
     def ids_of(bits: str) -> str:
         return f"transform(filter(sequence(0, 63), i -> getbit({bits}, i) = 1), i -> base + i)"
@@ -86,12 +87,13 @@ def missing_ids(ledgers: DataFrame) -> DataFrame:
 
 def repeated_postings(ledgers: DataFrame, max_seconds: int = 300) -> DataFrame:
     """Entries recorded within ``max_seconds`` of the last with the same card, date and amount."""
-    postings = complete_entries(ledgers, "recorded_at")
+    postings = complete_rows(ledgers, "recorded_at")
     ordered = with_neighbours(
         postings.withColumn("posting", F.struct("id", "recorded_at")),
         ["ledger", *EXACT_KEY],
         ["recorded_at", "id"],
         before={"previous": "posting"},
+        distinct=True,
     )
     previous = F.get("previous", 0)
     deadline = previous["recorded_at"] + F.make_dt_interval(secs=F.lit(max_seconds))

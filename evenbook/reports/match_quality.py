@@ -9,13 +9,12 @@ from evenbook.functions.money import TOTAL, total
 from evenbook.operators.skew import look_up
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import LEFT_RIGHT_PASSES, Pass
-from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, LEFT, RIGHT, entries, in_ledger
+from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, LEFT, RIGHT, in_ledger
 
 
 def match_rates(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES) -> DataFrame:
     """How much of the left ledger pairs, by date and ``channel``, by date and in total."""
-    marked = cascade.run_cascade(entries(ledgers, *CANONICAL[1:], "channel"), passes)
+    marked = cascade.mark(ledgers.select("ledger", *CANONICAL, "channel"), passes, distinct=True)
     # A blank row makes the total appear even for an empty ledger. Having no id, it counts nowhere.
     blank = ledgers.sparkSession.range(1, numPartitions=1).select()
     rows = marked.where(in_ledger(LEFT)).unionByName(blank, allowMissingColumns=True)
@@ -46,10 +45,10 @@ def rule_patterns(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES
         listed = f"posexplode(array({keys})) AS (comparison, key)"
         return rows.selectExpr("id", "business_date", "amount", listed).dropna(subset="key")
 
-    left = materialize(entries(ledgers.where(in_ledger(LEFT)), *CANONICAL[1:]))
+    left = ledgers.where(in_ledger(LEFT))
     on = ["comparison", "key", "amount"]
     calendar = F.collect_set("business_date").alias("days")
-    offers = materialize(keyed(ledgers.where(in_ledger(RIGHT))).groupBy(*on).agg(calendar))
+    offers = keyed(ledgers.where(in_ledger(RIGHT))).groupBy(*on).agg(calendar)
     same_day = F.array_contains("days", F.col("business_date")).alias("same_day")
     hits = look_up(keyed(left), offers, on).select("id", "amount", "comparison", same_day)
 

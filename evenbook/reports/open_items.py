@@ -17,7 +17,7 @@ from evenbook.sources.ledgers import (
     EXACT_KEY,
     LEFT,
     RIGHT,
-    complete_entries,
+    complete_rows,
     entries,
     in_ledger,
     left_minus_right,
@@ -57,7 +57,7 @@ def likely_causes(pools: DataFrame) -> DataFrame:
         f"{CAUSES.index(cause)}, {_SHARED[shared]}, (amount * {factor})::decimal(24,4)"
         for cause, shared, factor in _EQUALITIES
     )
-    wanted = complete_entries(pools.where(in_ledger(LEFT))).selectExpr(
+    wanted = complete_rows(pools.where(in_ledger(LEFT))).selectExpr(
         "id", f"stack({len(_EQUALITIES)}, {probes}) AS (rank, shared, amount)"
     )
     offered = pools.where(in_ledger(RIGHT)).selectExpr(
@@ -136,11 +136,10 @@ def monetary_unit_sample(
     def points_up_to(position: Column) -> Column:
         return F.call_function("div", position + (interval - first_point), F.lit(interval))
 
-    valued = entries(pools.dropna(subset="amount"), "amount")
+    valued = pools.select("ledger", "id", "amount").dropna(subset="amount")
     end = F.col("running_amount").cast(TOTAL)
     hits = points_up_to(end) - points_up_to(end - F.abs("amount"))
-    return (
-        with_running_total(valued, ["ledger"], ["id"], F.abs("amount"), "running_amount")
-        .select("ledger", "id", "amount", end, hits.alias("hits"))
-        .where("hits > 0")
+    laid_out = with_running_total(
+        valued, ["ledger"], ["id"], F.abs("amount"), "running_amount", distinct=True
     )
+    return laid_out.select("ledger", "id", "amount", end, hits.alias("hits")).where("hits > 0")

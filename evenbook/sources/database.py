@@ -139,7 +139,7 @@ class Database:
             self._create(table, columns, f"PARTITIONED BY ({BATCH_COLUMN})")
             repeated = False
         folder = self._new_version(table)
-        frame.write.save(folder, self.file_format, **FILE_FORMATS[self.file_format])
+        self._write(folder, frame)
         partition = f"PARTITION ({BATCH_COLUMN} = {literal(run_id)})"
         change = f"{partition} SET" if repeated else f"ADD {partition}"
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change} LOCATION {literal(folder)}")
@@ -160,6 +160,21 @@ class Database:
         self.publish(table, self.stage(table, frame), columns_of(frame))
         return self.read(table)
 
+    def overwrite(self, table: str, frame: DataFrame) -> None:
+        """:meth:`replace` for a work table that may also change its columns.
+
+        A table with other columns is defined anew. Its old files stay, and so do earlier reads.
+        """
+        if not self.exists(table) or _same_names(self.read(table).columns, frame.columns):
+            self.replace(table, frame)
+            return
+        folder = self._new_version(table)
+        self._write(folder, frame)
+        # Dropping a managed table removes its folder, so it is pointed at an unused one first.
+        self.publish(table, self._new_version(table), columns_of(frame))
+        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self.publish(table, folder, columns_of(frame))
+
     def refresh(self, table: str, frame: DataFrame) -> DataFrame:
         """:meth:`replace` for a table that is rewritten often: earlier reads become invalid."""
         stored = self.replace(table, frame)
@@ -176,7 +191,7 @@ class Database:
         if self.exists(table):
             self._write_like(table, folder, frame)
         else:
-            frame.write.save(folder, self.file_format, **FILE_FORMATS[self.file_format])
+            self._write(folder, frame)
         self._own_versions.setdefault(table.lower(), []).append(folder)
         return folder
 
@@ -195,16 +210,18 @@ class Database:
         """The folder that the table points at; empty if there is no such table."""
         return self._describe(table)["location"] if self.exists(table) else ""
 
-    def discard_superseded(self, table: str) -> None:
-        """Remove the versions of a table that this object wrote before the one now published.
+    def discard_superseded(self, *tables: str) -> None:
+        """Remove the versions that this object wrote before the ones now published.
 
-        Long runs call this to keep their storage level. Versions that other runs wrote stay.
+        Long runs call this to keep their storage level, for the named tables or else for all.
+        Versions that other runs wrote stay.
         """
-        versions = self._own_versions.get(table.lower(), [])
-        if len(versions) > 1 and self.folder(table).endswith(versions[-1].rpartition("/")[2]):
-            while len(versions) > 1:
-                file_system, path = hadoop_path(self.spark, versions.pop(0))
-                file_system.delete(path, True)
+        for table in tables or self._own_versions:
+            versions = self._own_versions.get(table.lower(), [])
+            if len(versions) > 1 and self.folder(table).endswith(versions[-1].rpartition("/")[2]):
+                while len(versions) > 1:
+                    file_system, path = hadoop_path(self.spark, versions.pop(0))
+                    file_system.delete(path, True)
 
     def _create(self, table: str, columns: str, clauses: str = "") -> None:
         options = FILE_FORMATS[self.file_format]
@@ -215,6 +232,9 @@ class Database:
     def _new_version(self, table: str) -> str:
         return f"{self.location}/{table.lower()}.versions/{uuid.uuid4().hex}"
 
+    def _write(self, folder: str, frame: DataFrame) -> None:
+        frame.write.save(folder, self.file_format, **FILE_FORMATS[self.file_format])
+
     def _write_like(self, table: str, folder: str, frame: DataFrame) -> None:
         """Write through a short-lived external twin, so the table's format and types apply."""
         if self._describe(table).get("partition_columns"):
@@ -228,7 +248,7 @@ class Database:
 
     def _conform(self, table: str, frame: DataFrame) -> DataFrame:
         stored = self.read(table).columns
-        if sorted(map(str.lower, stored)) != sorted(map(str.lower, frame.columns)):
+        if not _same_names(stored, frame.columns):
             raise ValueError(f"Columns {frame.columns} do not fit those of {table}: {stored}")
         return frame.selectExpr(*map(quote, stored))
 
@@ -242,3 +262,7 @@ class Database:
     def _describe(self, table: str) -> dict:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
         return json.loads(described.collect()[0][0])
+
+
+def _same_names(columns: Iterable[str], others: Iterable[str]) -> bool:
+    return sorted(map(str.lower, columns)) == sorted(map(str.lower, others))

@@ -51,10 +51,11 @@ def parse_lines(lines: DataFrame, fields: LedgerSpec = STANDARD_LEDGERS[THIRD])
         .otherwise(OK)
     )
     good_values = [F.when(is_ok(), F.col(name)).alias(name) for name in values]
+    # No filter is pushed through a generator, where it would parse the line once per field it uses.
     return (
         lines.withColumn("_record", F.from_json(body, schema, _STRICT_JSON))
         .withColumns(values)
-        .withColumn("status", status)
+        .withColumn("status", F.explode(F.array(status)))
         .select(*lines.columns, "status", *good_values)
     )
 

@@ -53,6 +53,12 @@ class LedgerSpec:
         """Canonical name to stored name."""
         return {name: getattr(self, name) for name in CANONICAL}
 
+    @property
+    def stored_schema(self) -> str:
+        """The stored names with the canonical types, for readers that must be given a schema."""
+        used = {name: source for name, source in self.columns.items() if source}
+        return ", ".join(f"{quote(used[name])} {CANONICAL_TYPES[name]}" for name in used)
+
     def check(self, stored: DataFrame, *, types: bool = False) -> None:
         """Raise ``ValueError`` if a column is missing or, with ``types``, of another type."""
         found = {name.lower(): kind for name, kind in stored.dtypes}
@@ -179,6 +185,12 @@ def side(rows: DataFrame, ledger: str, *columns: str | Column) -> DataFrame:
     return rows.where(in_ledger(ledger)).select(F.col("id").alias(f"{ledger}_id"), *columns)
 
 
+def members(pairs: DataFrame, ledgers: Sequence[str] = BOTH_SIDES) -> DataFrame:
+    """``ledger`` and ``id`` of both members of each pair, from its ``<ledger>_id`` columns."""
+    ids = pairs.selectExpr(*[f"{ledger}_id AS {ledger}" for ledger in ledgers])
+    return ids.unpivot([], list(ledgers), "ledger", "id")
+
+
 def entries(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Each entry once, with its ledger, its id and the ``columns``.
 
@@ -187,7 +199,12 @@ def entries(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select("ledger", "id", *columns).distinct()
 
 
-def complete_entries(rows: DataFrame, *extra: str) -> DataFrame:
-    """The entries that have a card, a date and an amount, with those and the ``extra`` columns."""
+def complete_rows(rows: DataFrame, *extra: str) -> DataFrame:
+    """The rows that have a card, a date and an amount, with those and the ``extra`` columns."""
     complete = rows.where(cards.is_present("card")).dropna(subset=["business_date", "amount"])
-    return entries(complete, *EXACT_KEY, *extra)
+    return complete.select("ledger", "id", *EXACT_KEY, *extra)
+
+
+def complete_entries(rows: DataFrame, *extra: str) -> DataFrame:
+    """The :func:`complete_rows`, each once."""
+    return complete_rows(rows, *extra).distinct()

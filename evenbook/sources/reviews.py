@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenbook.operators.hot_keys import find_hot_keys
 from evenbook.operators.skew import look_up
-from evenbook.sources.ledgers import BOTH_SIDES, side
+from evenbook.sources.ledgers import BOTH_SIDES, members, side
 
 REVIEWS_TABLE = "pair_reviews"
 
@@ -17,7 +18,13 @@ def final_verdicts(reviews: DataFrame) -> DataFrame:
 
 def with_entries(id_pairs: DataFrame, ledger_entries: DataFrame) -> DataFrame:
     """Add the two entries of each pair as structs ``left`` and ``right``; unknown ids drop out."""
-    for ledger in BOTH_SIDES:
+    hot_ids = find_hot_keys(id_pairs, *[[f"{ledger}_id"] for ledger in BOTH_SIDES])
+    for ledger, hot in zip(BOTH_SIDES, hot_ids, strict=True):
         found = side(ledger_entries, ledger, F.struct(*ledger_entries.columns).alias(ledger))
-        id_pairs = look_up(id_pairs, found, [f"{ledger}_id"])
+        id_pairs = look_up(id_pairs, found, [f"{ledger}_id"], hot=hot)
     return id_pairs
+
+
+def reviewed_rows(ledgers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows of a stacked frame that some review names."""
+    return look_up(ledgers, members(reviews), ["ledger", "id"], "semi")

@@ -64,7 +64,7 @@ def start_pool_clearing(
     Each cleared entry names the earliest recorded right entry, even if that arrives last. The
     stored table is all the state there is: taking a minimum again changes nothing.
     """
-    waiting = pool.selectExpr("id AS left_id", "card", "amount").distinct()
+    waiting = pool.selectExpr("id AS left_id", "card", "amount")
     choice = F.struct("recorded_at", "right_id", F.array_position(F.lit(list(KEY_COLUMNS)), F.col("via")))
     earliest = F.min_by(F.struct("right_id", "via", "recorded_at"), choice).alias("earliest")
 

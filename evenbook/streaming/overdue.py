@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from evenbook.functions import cards
 from evenbook.functions.times import MICROS_PER_HOUR, epoch_micros
 from evenbook.operators.skew import look_up
-from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, in_ledger, side
 from evenbook.streaming.runtime import start
@@ -45,7 +44,7 @@ def start_overdue_watch(
         database.append_batch(SIGHTINGS_TABLE, run_id, _extremes(seen))
         oldest, now = batch.selectExpr("zeroifnull(min(slot))", "zeroifnull(max(moment))").first()
         in_reach = F.col("slot").between(oldest - 1, now // wait + 1)
-        sightings = materialize(_extremes(database.read(SIGHTINGS_TABLE).where(in_reach)))
+        sightings = _extremes(database.read(SIGHTINGS_TABLE).where(in_reach))
 
         waiting = side(batch, LEFT, *EXACT_KEY, "moment", F.lit(False).alias("overdue"))
         if database.exists(UNCONFIRMED_TABLE):

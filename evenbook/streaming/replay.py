@@ -1,20 +1,21 @@
 """Backfill: stored tables sent through a streaming job."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.session.concurrent import run_together
-from evenbook.session.scratch import new_folder
+from evenbook.session.scratch import hadoop_path, new_folder
 from evenbook.sources.ledgers import read_table
 
 
 def replay(
     spark: SparkSession,
     data_dir: str,
-    tables: Iterable[str],
+    tables: Sequence[str],
     start_job: Callable[[str], StreamingQuery],
     deliveries: int = 3,
 ) -> None:
@@ -23,15 +24,26 @@ def replay(
     ``start_job`` gets the landing folder. It is started after each delivery and works it off, so
     every batch but the first resumes from the job's checkpoint.
     """
-    landing = new_folder(spark, "landing")
-    parts = {
-        table: read_table(spark, data_dir, table).randomSplit([1.0] * deliveries, seed=0)
-        for table in tables
-    }
-    for delivery in range(deliveries):
+    waiting, landing = new_folder(spark, "deliveries"), new_folder(spark, "landing")
+
+    def pack(table: str) -> None:
+        rows = read_table(spark, data_dir, table)
+        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        # The empty file gives the job a first batch, and so its tables, even if no rows follow.
         writes = [
-            partial(part[delivery].write.parquet, f"{landing}/{table}", mode="append")
-            for table, part in parts.items()
+            partial(dealt.write.parquet, f"{waiting}/{table}", partitionBy="delivery"),
+            partial(rows.limit(0).write.parquet, f"{landing}/{table}"),
         ]
         run_together(spark, writes)
+
+    run_together(spark, [partial(pack, table) for table in tables])
+    for delivery in range(deliveries):
+        for table in tables:
+            _land(spark, f"{waiting}/{table}/delivery={delivery}", f"{landing}/{table}/{delivery}")
         start_job(landing).awaitTermination()
+
+
+def _land(spark: SparkSession, delivery: str, target: str) -> None:
+    file_system, source = hadoop_path(spark, delivery)
+    if file_system.exists(source) and not file_system.rename(source, hadoop_path(spark, target)[1]):
+        raise OSError(f"Cannot move {delivery} to {target}")

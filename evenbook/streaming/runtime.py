@@ -6,11 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from evenbook.functions.names import quote
 from evenbook.session.scratch import materialize, temporary_steps
 from evenbook.sources.database import Database
 from evenbook.sources.feed import FEED_SCHEMA, FEED_TABLE
-from evenbook.sources.ledgers import CANONICAL_TYPES, STANDARD_LEDGERS, LedgerSpec, stack
+from evenbook.sources.ledgers import STANDARD_LEDGERS, LedgerSpec, stack
 
 # Without watermarks the state grows with the data, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -27,19 +26,22 @@ def ledger_stream(
     ledgers: Iterable[str],
     specs: Mapping[str, LedgerSpec] = STANDARD_LEDGERS,
 ) -> DataFrame:
-    """The rows that land as Parquet files in ``<landing>/<table>``, stacked, with ``recorded_at``."""
+    """The rows landing as Parquet files under ``<landing>/<table>``, with ``recorded_at``."""
     streams = {}
     for ledger in ledgers:
         spec = specs[ledger]
-        fields = [f"{quote(source)} {CANONICAL_TYPES[name]}" for name, source in spec.columns.items() if source]
-        reader = spark.readStream.schema(", ".join([*fields, "recorded_at timestamp_ntz"]))
-        streams[ledger] = spec.load(reader.parquet(f"{landing}/{spec.table}"), ["recorded_at"])
+        schema = f"{spec.stored_schema}, recorded_at timestamp_ntz"
+        streams[ledger] = spec.load(_landed(spark, landing, spec.table, schema), ["recorded_at"])
     return stack(streams)
 
 
 def feed_stream(spark: SparkSession, landing: str) -> DataFrame:
     """The raw extract lines that land as Parquet files in the feed's folder."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(f"{landing}/{FEED_TABLE}")
+    return _landed(spark, landing, FEED_TABLE, FEED_SCHEMA)
+
+
+def _landed(spark: SparkSession, landing: str, table: str, schema: str) -> DataFrame:
+    return spark.readStream.schema(schema).parquet(f"{landing}/{table}", recursiveFileLookup=True)
 
 
 def start(

@@ -10,7 +10,7 @@ from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import LEFT_RIGHT_PASSES
 from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database, trace_of
-from evenbook.sources.ledgers import BOTH_SIDES, RIGHT
+from evenbook.sources.ledgers import BOTH_SIDES, RIGHT, members
 
 HISTORY_TABLE = "match_history"
 ARCHIVE_TABLE = "pool_archive"
@@ -50,12 +50,7 @@ def clean_pools(books: Books, run_id: str, booked: DataFrame) -> DataFrame | Non
     """
     if not books.begin(run_id):
         return None
-    paired_ids = (
-        booked.select(*[F.col(f"{ledger}_id").alias(ledger) for ledger in BOTH_SIDES])
-        .unpivot([], list(BOTH_SIDES), "ledger", "id")
-        .distinct()
-        .withColumn("already_paired", F.lit(True))
-    )
+    paired_ids = members(booked).distinct().withColumn("already_paired", F.lit(True))
     pools = books.pools(BOTH_SIDES)
     judged = materialize(
         pools.groupBy(*pools.columns)
