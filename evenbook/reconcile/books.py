@@ -33,6 +33,10 @@ def pool_table(ledger: str) -> str:
     return f"open_pool_{ledger}"
 
 
+class UnfinishedRun(ValueError):
+    """Another run has booked pairs without closing, so its paired rows are still in the pools."""
+
+
 class Books:
     """The match, trace and pool tables of one database. One run writes to them at a time.
 
@@ -69,8 +73,7 @@ class Books:
     def begin(self, run_id: str) -> bool:
         """Whether the run is still to do, after completing any run that stopped while closing.
 
-        Raises ``RuntimeError`` if another run has booked pairs without closing: its paired rows
-        are still in the pools and would pair twice.
+        Raises :class:`UnfinishedRun` if rows could pair a second time.
         """
         log = self._log()
         for pool in {entry.pool for entry in log}:
@@ -84,7 +87,7 @@ class Books:
         started = set().union(*map(self.database.batches, self._traces()))
         stopped = started - finished - {run_id}
         if stopped:
-            raise RuntimeError(f"Finish the stopped run {min(stopped)} before starting {run_id}")
+            raise UnfinishedRun(f"Finish the stopped run {min(stopped)} before starting {run_id}")
         return True
 
     def record(

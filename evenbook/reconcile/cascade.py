@@ -29,9 +29,10 @@ _MARK_TYPE = (
     "struct<pass_no: int, peers: bigint, partners: bigint, "
     "destination: struct<id: bigint, business_date: date>>"
 )
-# What a pass needs to know about the rows that share a key.
+# What a pass needs to know about the rows that share a key. Rows without a card are ruled out
+# here: as a filter, that would be pushed to the scan and keep Spark from reusing the shuffle.
 _KEY_TOTALS = {
-    "_origins": "count_if(_is_origin)",
+    "_origins": "count_if(_is_origin AND _card IS NOT NULL)",
     "_destinations": "count_if(NOT _is_origin)",
     "_destination_id": "max(IF(_is_origin, NULL, id))",
     "_destination_date": "max(IF(_is_origin, NULL, business_date))",
@@ -92,7 +93,7 @@ def mark(
 def _run_passes(rows: DataFrame, passes: Sequence[Pass], with_totals: _WithKeyTotals) -> DataFrame:
     """Run the enabled passes. The first clears most rows, so only its leftovers go on.
 
-    The two parts read the same shuffle output, so splitting them shuffles nothing again.
+    As long as all columns are kept, the two parts read the same shuffle output.
     """
     for rule in enabled(passes[:1]):
         rows = _run_pass(rows, rule, "NOT _sits_out", with_totals)
@@ -113,7 +114,7 @@ def _run_pass(rows: DataFrame, rule: Pass, takes: str, with_totals: _WithKeyTota
     )
     return with_totals(keyed, rule).selectExpr(
         f"* EXCEPT (_mark, _card, _is_origin, {', '.join(_KEY_TOTALS)})",
-        f"""IF(_card IS NOT NULL AND _origins > 0 AND _destinations > 0,
+        f"""IF(_origins > 0 AND _destinations > 0,
                struct({rule.number} AS pass_no,
                       IF(_is_origin, _origins, _destinations) AS peers,
                       IF(_is_origin, _destinations, _origins) AS partners,

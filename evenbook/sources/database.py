@@ -72,8 +72,12 @@ class Database:
         name = f"evenbook_{uuid.uuid4().hex}"
         return cls.create(spark, name, new_folder(spark, "tables"), file_format)
 
-    def attach(self, data_dir: str, tables: Iterable[str]) -> "Database":
-        """Make tables of a data folder readable by name, without copying them."""
+    def attach(self, data_dir: str, tables: Iterable[str] | None = None) -> "Database":
+        """Make some or all tables of a data folder readable by name, without copying them."""
+        if tables is None:
+            file_system, pattern = hadoop_path(self.spark, table_path(data_dir, "*"))
+            names = [found.getPath().getName() for found in file_system.globStatus(pattern)]
+            tables = [name.rpartition(".")[0] for name in names]
 
         def register(table: str) -> None:
             file_system, path = hadoop_path(self.spark, table_path(data_dir, table))

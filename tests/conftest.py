@@ -6,29 +6,32 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from evenbook.operators.hot_keys import MIN_HOT_ROWS_SETTING, SMALL_INPUT_SETTING
+from evenbook.session.settings import session_builder
 from evenbook.sources.database import Database
 from tests import tables
-from tests.support import settings
+from tests.support import SMALL_KEYS_ARE_HOT, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, so that any accidental zone shift shows."""
+    """A session in a zone with daylight saving, so that any accidental zone shift shows.
+
+    The inputs are tiny, so it is tuned for starting queries fast instead of running them fast.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
+        .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.default.parallelism", "4")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.codegen.wholeStage", "false")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
@@ -40,13 +43,7 @@ def database(spark) -> Database:
 
 @pytest.fixture
 def small_keys_are_hot(spark) -> Iterator[None]:
-    """Send keys of a few rows down the routes meant for huge ones, in several partitions."""
-    changes = {
-        MIN_HOT_ROWS_SETTING: "20",
-        SMALL_INPUT_SETTING: "0",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changes):
+    with settings(spark, SMALL_KEYS_ARE_HOT):
         yield
 
 
@@ -75,12 +72,3 @@ def tangled_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return tables.write_folder(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture(params=["sample", "tangled"])
-def data_dir(request) -> str:
-    """The sample tables, and then the tangled ones with their crowded keys treated as hot."""
-    if request.param == "sample":
-        return request.getfixturevalue("small_dir")
-    request.getfixturevalue("small_keys_are_hot")
-    return request.getfixturevalue("tangled_dir")

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,11 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from evenbook.operators.hot_keys import MIN_HOT_ROWS_SETTING, SMALL_INPUT_SETTING
 from evenbook.period import FIRST_DATE
-from evenbook.sources.ledgers import CANONICAL_TYPES, table_path
+from evenbook.sources.ledgers import CANONICAL_SCHEMA, table_path
 from tests.tables import SCHEMAS
 
-STACKED = "ledger string, " + ", ".join(f"{name} {kind}" for name, kind in CANONICAL_TYPES.items())
+STACKED = f"ledger string, {CANONICAL_SCHEMA}"
+# Sends keys of a few rows down the routes meant for huge ones, in several partitions.
+SMALL_KEYS_ARE_HOT = {
+    MIN_HOT_ROWS_SETTING: "20",
+    SMALL_INPUT_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed at some point."""
+
+
+def stop(*_, **__):
+    raise Stopped
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -51,14 +67,20 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    columns, rows = run_sql(data_dir, sql)
-    assert result.columns == columns
-    assert bag(result) == Counter(rows)
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that Spark ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = bag(result.selectExpr("spark_partition_id()"))
+    return max(sizes.values()) / sizes.total()
 
 
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+def files_under(folder: str) -> set[Path]:
+    return {path for path in Path(folder.removeprefix("file:")).rglob("*") if path.is_file()}
 
 
 @contextmanager

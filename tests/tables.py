@@ -80,11 +80,16 @@ _DELAYS = [
 _DESCRIPTIONS = [None, "", "Café Uno, Villa", "CAFE UNO*VILL", 'a "b" \\ \t\r\n  😀', "x" * 3000]
 
 
+def write_table(path: Path, table: str, rows: list[tuple]) -> None:
+    """Write rows as a Parquet file with the schema of one of the tables."""
+    records = [dict(zip(SCHEMAS[table], row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, pa.schema(SCHEMAS[table])), path)
+
+
 def write_folder(folder: Path, rows: Mapping[str, list[tuple]]) -> str:
     """Write all tables of a data folder; those without ``rows`` are empty."""
-    for table, columns in SCHEMAS.items():
-        records = [dict(zip(columns, row, strict=True)) for row in rows.get(table, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{table}.parquet")
+    for table in SCHEMAS:
+        write_table(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
 
 
