@@ -12,7 +12,7 @@ from evenbook.session.scratch import materialize
 
 def fit_probability(examples: DataFrame) -> PipelineModel:
     """A logistic regression for a boolean label. Without examples, the model has no stages."""
-    examples = materialize(examples.select("features", F.col("label").cast("double")))
+    examples = _training_set(examples.withColumn("label", F.col("label").cast("double")))
     if examples.isEmpty():
         return PipelineModel([])
     return Pipeline(stages=[LogisticRegression(regParam=0.001, tol=1e-4)]).fit(examples)
@@ -22,15 +22,22 @@ def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFr
     """Add the probability of a true label; one half if the model has seen no example."""
     if not model.stages:
         return rows.withColumn(name, F.lit(0.5))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    probability = vector_to_array("probability")[1].alias(name)
+    return model.transform(rows).select(*rows.columns, probability)
 
 
 def fit_category(examples: DataFrame, name: str) -> PipelineModel:
     """A decision tree that puts a text label it has seen into ``name``; null if it saw none."""
-    examples = materialize(examples.select("features", "label"))
+    examples = _training_set(examples)
     if examples.isEmpty():
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, NULL::string {name} FROM __THIS__")])
+        unknown = SQLTransformer(statement=f"SELECT *, NULL::string AS {name} FROM __THIS__")
+        return PipelineModel([unknown])
     indexer = StringIndexer(inputCol="label", outputCol="category").fit(examples)
     tree = DecisionTreeClassifier(labelCol="category", maxDepth=8, minInfoGain=0.02, seed=0)
     naming = IndexToString(inputCol="prediction", outputCol=name, labels=indexer.labels)
     return PipelineModel([tree.fit(indexer.transform(examples)), naming])
+
+
+def _training_set(examples: DataFrame) -> DataFrame:
+    """The examples in evenly sized files, since every step of the training runs a task on each."""
+    return materialize(examples.select("features", "label").hint("rebalance"))

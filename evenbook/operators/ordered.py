@@ -2,8 +2,8 @@
 
 Ordinary groups use a plain window. A hot group is cut into consecutive slices by range
 partitioning, the window runs per slice, and what a slice needs from the others comes from a
-summary of one row per slice. That summary has at most as many rows as there are shuffle
-partitions and hot keys together, so it is broadcast.
+summary of one row per slice. That summary has at most six rows for each shuffle partition,
+whatever the size of the data, so it is broadcast.
 
 In every function, ``group`` has no nulls and ``order`` tells a group's rows apart. With
 ``distinct`` the frame may hold copies of a row; they count once, at the cost of no extra shuffle.
@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from evenbook.operators.hot_keys import find_hot_keys
+from evenbook.operators.hot_keys import Limits, find_hot_keys
 from evenbook.session.scratch import materialize
 
 _SLICE = "_slice"
@@ -167,5 +167,5 @@ def _route(frame: DataFrame, group: Sequence[str], order: Sequence[str], distinc
     if not hot:
         return _Routes(ordinary, None)
     # Range bounds are sampled anew by every query, so the slices are stored to fix them.
-    ranged = crowded.repartitionByRange(*group, *order)
+    ranged = crowded.repartitionByRange(Limits.of(frame.sparkSession).max_blocks, *group, *order)
     return _Routes(ordinary, materialize(ranged.withColumn(_SLICE, F.spark_partition_id())))
