@@ -16,30 +16,24 @@ _GAP = "abs(right.amount - left.amount)"
 _RATIO = "try_divide(double(right.amount), double(left.amount))"
 _HOURS = f"(right.moment - left.moment) / {MICROS_PER_HOUR}"
 
-# SQL over the structs ``left`` and ``right``.
-CARD_AGREEMENT = {
+# SQL over the structs ``left`` and ``right``, which hold described entries.
+PAIR_FEATURES = {
     "same_card": "left.card = right.card AND left.card <> ''",
     "reformatted_card": "left.card <> right.card AND left.digits = right.digits",
     "masked_card": """left.card <> right.card AND left.ends = right.ends
-                      AND (contains(left.card, '*') OR contains(right.card, '*'))""",
-    "alternative_card": """left.card <> right.card AND (
-                               nullif(left.card, '') IN (right.reissued, right.guarantor)
-                            OR nullif(right.card, '') IN (left.reissued, left.guarantor))""",
+        AND (contains(left.card, '*') OR contains(right.card, '*'))""",
+    "alternative_card": """left.card <> right.card
+        AND (nullif(left.card, '') IN (right.reissued, right.guarantor)
+             OR nullif(right.card, '') IN (left.reissued, left.guarantor))""",
     "mistyped_card": "levenshtein(left.digits, right.digits, 2) > 0",
     "missing_card": "left.digits IS NULL OR right.digits IS NULL",
-}
-AMOUNT_AGREEMENT = {
     "same_amount": "left.amount = right.amount",
     "negated_amount": "left.amount = -right.amount AND left.amount <> 0",
     "shifted_amount": """left.amount <> 0
-                         AND (right.amount = 100 * left.amount OR left.amount = 100 * right.amount)""",
+        AND (right.amount = 100 * left.amount OR left.amount = 100 * right.amount)""",
     "rounded_amount": f"{_GAP} BETWEEN 0.01 AND 1",
     "amount_with_fee": f"{_GAP} > 1 AND {_RATIO} BETWEEN 1 AND 1.03",
     "missing_amount": "left.amount IS NULL OR right.amount IS NULL",
-}
-PAIR_FEATURES = {
-    **CARD_AGREEMENT,
-    **AMOUNT_AGREEMENT,
     "part_of_amount": f"{_GAP} > 1 AND {_RATIO} BETWEEN 0 AND 1",
     "relative_gap": f"least(coalesce(abs({_RATIO} - 1), 1), 1)",
     "even_amount": "left.amount % 10000 = 0 AND left.amount = right.amount",
@@ -48,31 +42,43 @@ PAIR_FEATURES = {
     "hours_later": f"ln(1 + greatest({_HOURS}, 0))",
     "hours_earlier": f"ln(1 - least({_HOURS}, 0))",
     # One system cuts descriptions short, so the shorter text need only start the longer.
-    "same_merchant": "startswith(left.merchant, right.merchant) OR startswith(right.merchant, left.merchant)",
+    "same_merchant": """startswith(left.merchant, right.merchant)
+        OR startswith(right.merchant, left.merchant)""",
     "same_town": "startswith(left.town, right.town) OR startswith(right.town, left.town)",
     "missing_merchant": "left.merchant IS NULL OR right.merchant IS NULL",
 }
 
 
-def with_card_forms(rows: DataFrame) -> DataFrame:
-    """Add the card's normal form as ``digits``, and as ``ends`` what a mask would leave of it."""
+def with_rough_forms(rows: DataFrame) -> DataFrame:
+    """Add what the usual damage leaves of a card and an amount.
+
+    ``digits`` is the card's normal form, ``ends`` what a mask shows of that, and ``magnitude`` the
+    amount without its sign and cents.
+    """
     digits = F.nullif(cards.normal_form("card"), F.lit(""))
-    return rows.withColumn("digits", digits).withColumn(
-        "ends", F.expr("concat(left(digits, 6), right(digits, 4))")
+    return rows.withColumn("digits", digits).selectExpr(
+        "*",
+        "concat(left(digits, 6), right(digits, 4)) AS ends",
+        "bigint(round(abs(amount))) AS magnitude",
     )
 
 
 def described(ledger_entries: DataFrame) -> DataFrame:
-    """The entries with what :data:`PAIR_FEATURES` compare, worked out once per entry."""
+    """The entries with all that the models compare, worked out once per entry.
+
+    Besides the rough forms these are ``moment``, ``merchant``, ``town``, and ``place``: how those
+    two sound, which survives being cut short.
+    """
     plain = F.translate(F.upper("description"), _ACCENTED, _PLAIN)
     parts = {
         "merchant": F.regexp_extract("plain", r"^[^,*]*", 0),
         "town": F.regexp_extract("plain", r"[,*]\s*(\p{L}*)", 1),
     }
     return (
-        with_card_forms(ledger_entries)
+        with_rough_forms(ledger_entries)
         .withColumns({"plain": plain, "moment": epoch_micros("recorded_at")})
         .withColumns({name: F.nullif(F.trim(part), F.lit("")) for name, part in parts.items()})
+        .withColumn("place", F.concat(F.soundex("merchant"), F.soundex("town")))
         .drop("plain", *DETAILS)
     )
 

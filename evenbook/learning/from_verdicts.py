@@ -1,37 +1,24 @@
 """What analysts' verdicts teach: whether two entries are one payment, and why they differ."""
 
-from datetime import date
-
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbook.learning.candidates import sorted_neighbours
 from evenbook.learning.features import PAIR_FEATURES, described, feature_vector
-from evenbook.learning.models import fit_category, fit_probability, with_probability
-from evenbook.reconcile import cascade
-from evenbook.reconcile.passes import EXACT_PASS
+from evenbook.learning.models import fit_category, fit_probability
 from evenbook.session.scratch import materialize
 from evenbook.sources.reviews import reviewed_rows, with_entries
 
-# A break changes the card or the amount but rarely both, and leaves the time and the place.
-_ORDERINGS = (
-    ("ends", "moment"),
-    ("ends", "abs(amount)"),
-    ("abs(amount)", "moment"),
-    ("concat(ends, soundex(merchant), soundex(town))", "moment"),
-    ("concat(amount, soundex(merchant), soundex(town))", "moment"),
-)
+
+def reviewed_pairs(reviews: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The reviews of known entries, with those described in the structs ``left`` and ``right``."""
+    return with_entries(reviews, described(reviewed_rows(ledgers, reviews).distinct()))
 
 
-def compared_reviews(
-    reviews: DataFrame, ledgers: DataFrame, cutoff: date
-) -> tuple[DataFrame, DataFrame]:
-    """The reviews of known entries with their ``features``: those before a date, and the rest."""
-    pairs = with_entries(reviews, described(reviewed_rows(ledgers, reviews).distinct()))
-    compared = materialize(pairs.select(*reviews.columns, feature_vector(PAIR_FEATURES)))
-    earlier = F.to_date("reviewed_at") < cutoff
-    return compared.where(earlier), compared.where(~earlier)
+def compared_reviews(reviews: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The reviews of known entries, with the ``features`` that the models read."""
+    pairs = reviewed_pairs(reviews, ledgers)
+    return materialize(pairs.select(*reviews.columns, feature_vector(PAIR_FEATURES)))
 
 
 def fit_pair_model(compared: DataFrame) -> PipelineModel:
@@ -43,21 +30,3 @@ def fit_reason_model(compared: DataFrame) -> PipelineModel:
     """Learn from the confirmed and explained reviews to fill in ``predicted_reason``."""
     explained = compared.where("is_match").select("features", F.col("reason").alias("label"))
     return fit_category(explained.dropna(), "predicted_reason")
-
-
-def candidates(ledgers: DataFrame) -> DataFrame:
-    """``left_id``, ``right_id`` and ``features`` of likely pairs that the exact pass leaves."""
-    marked = cascade.mark(ledgers, [EXACT_PASS], distinct=True)
-    still_open = materialize(described(cascade.unpaired(marked)))
-    pairs = with_entries(sorted_neighbours(still_open, _ORDERINGS), still_open)
-    return pairs.select("left_id", "right_id", feature_vector(PAIR_FEATURES))
-
-
-def suggestions(model: PipelineModel, compared: DataFrame, places: int = 3) -> DataFrame:
-    """Each left entry's likeliest :func:`candidates`, with their ``place`` and ``score``."""
-    best_first = Window.partitionBy("left_id").orderBy(F.desc("score"), "right_id")
-    return (
-        with_probability(model, compared, "score")
-        .select("left_id", F.row_number().over(best_first).alias("place"), "right_id", "score")
-        .where(F.col("place") <= places)
-    )

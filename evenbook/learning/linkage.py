@@ -1,49 +1,44 @@
 """Record linkage without labels (Fellegi and Sunter, "A theory for record linkage", 1969).
 
-Each pair is reduced to a *pattern*: its level of agreement on card, date and amount. How often a
-level occurs by chance is measured on unrelated pairs. How often it occurs among true pairs is
-then estimated by expectation-maximisation. Spark counts the patterns, of which there are fewer
-than 400 at any scale, and the estimation works on those counts alone.
+Each pair of a left and a right entry has a *pattern*: its level of agreement on card, amount and
+date. Spark counts the patterns of all pairs exactly, by multiplying the sizes of the groups that
+agree, so no pair is made and none is sampled. There are 75 patterns at any scale, and from their
+counts expectation-maximisation tells how much each level speaks for a true pair. The likeliest
+partners are then found by the exact search of :mod:`evenbook.learning.views`.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenbook.learning.candidates import sorted_neighbours
-from evenbook.learning.features import AMOUNT_AGREEMENT, CARD_AGREEMENT, with_card_forms
-from evenbook.operators.skew import with_group_totals
+from evenbook.learning.features import with_rough_forms
+from evenbook.learning.views import falling_rates, in_views, nearest_partners
 from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import BOTH_SIDES, in_ledger
-from evenbook.sources.reviews import with_entries
-
-_LAG = "datediff(right.business_date, left.business_date)"
-# A pair takes a field's first level that holds. Agreeing on a common value says less.
-LEVELS = {
-    "card": {
-        "same_common_card": "left.card = right.card AND left.card_uses > 100",
-        **CARD_AGREEMENT,
-        "other_card": "true",
-    },
-    "date": {
-        "same_date": f"{_LAG} = 0",
-        "next_day": f"{_LAG} = 1",
-        "within_a_week": f"abs({_LAG}) <= 7",
-        "within_a_month": f"abs({_LAG}) <= 31",
-        "other_date": "true",
-    },
-    "amount": {
-        "same_common_amount": "left.amount = right.amount AND left.amount_uses > 10",
-        **AMOUNT_AGREEMENT,
-        "other_amount": "true",
-    },
+from evenbook.sources.ledgers import BOTH_SIDES, EXACT_KEY, LEFT, RIGHT, entries, in_ledger
+
+# Agreeing on a common value, such as the settlement card or a round amount, says less.
+_VALUE_LEVELS = ("same", "similar", "same_common", "similar_common", "other")
+LEVELS = {"card": _VALUE_LEVELS, "amount": _VALUE_LEVELS, "date": ("same", "near", "other")}
+_NEAR_DAYS = 3
+_COMMON_SHARE, _COMMON_MIN_ENTRIES = 0.001, 20
+
+# A view compares a field exactly, roughly or not at all. Exact agreement implies the rough one.
+_FORMS = {"card": ("digits", "ends", None), "amount": ("amount", "magnitude", None)}
+_VIEWS = {
+    number: list(filter(None, forms)) for number, forms in enumerate(product(*_FORMS.values()))
 }
-_DAY = "unix_date(business_date)"
-_LIKELY = (("ends", _DAY), ("ends", "abs(amount)"), ("abs(amount)", _DAY))
-_UNRELATED = (("xxhash64(ledger, id) > 0", "xxhash64(id, ledger)"),)
-_ITERATIONS = 100
+_FORM_OF_VIEW = {"card": "view DIV 3", "amount": "view % 3"}
+# Row i marks the levels whose pairs are counted along with level i.
+_VALUE_COVERS = np.array(
+    [[1, 0, 0, 0, 0], [1, 1, 0, 0, 0], [0, 0, 1, 0, 0], [0, 0, 1, 1, 0], [1, 1, 1, 1, 1]]
+)
+_COVERS = (_VALUE_COVERS, _VALUE_COVERS, np.tri(3, dtype=int))
+
+_ITERATIONS = 200
 _PSEUDO_COUNT = 0.5
 
 
@@ -56,65 +51,104 @@ class Weights:
 
 
 def link(pools: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Link the entries that are each other's likeliest partner, so that none is used twice.
+    """Link each left entry to its likeliest right entry, unless that one has a likelier claim.
 
     Returns ``left_id``, ``right_id``, ``probability``, and each field's agreement and weight.
     """
-    described = with_card_forms(pools.distinct())
-    for field in ("card", "amount"):
-        described = with_group_totals(materialize(described), [field], {f"{field}_uses": F.count("*")})
-    described = materialize(described)
-    candidates = materialize(_patterns(described, _LIKELY))
-    sizes = described.agg(*[F.count_if(in_ledger(ledger)) for ledger in BOTH_SIDES]).first()
-    weights = estimate(_count(candidates), _count(_patterns(described, _UNRELATED)), *sizes)
+    placed = in_all_views(pools)
+    weights = estimate(count_patterns(placed))
 
+    apart = F.abs("lag")
+    date_level = F.when(apart == 0, 0).when(apart <= _NEAR_DAYS, 1).otherwise(2)
     evidence = {f"{name}_weight": F.get(F.lit(weights.by_field[name]), name) for name in LEVELS}
     names = {f"{name}_agreement": F.get(F.lit(list(LEVELS[name])), name) for name in LEVELS}
     probability = 1 / (1 + F.pow(2.0, -sum(evidence.values(), F.lit(weights.prior))))
-    scored = candidates.withColumns({"probability": probability, **names, **evidence}).drop(*LEVELS)
-    likely = scored.where(F.col("probability") >= min_probability)
-
-    preference = F.struct(-F.col("probability"), "left_id", "right_id")
-    for_left = likely.groupBy("left_id").agg(F.min_by(F.struct("*"), preference).alias("best"))
-    for_right = likely.groupBy("right_id").agg(F.min_by("left_id", preference).alias("left_id"))
-    return for_left.select("best.*").join(for_right, ["left_id", "right_id"], "semi")
+    links = (
+        nearest_partners(placed, "day", best=1)
+        .withColumn("date", date_level)
+        .select("left_id", "right_id", probability.alias("probability"), "lag", *LEVELS)
+        .where(F.col("probability") >= min_probability)
+    )
+    preference = F.struct(-F.col("probability"), apart, *LEVELS, "left_id", "right_id")
+    for claimant in ("left_id", "right_id"):
+        best = F.min_by(F.struct("*"), preference).alias("best")
+        links = links.groupBy(claimant).agg(best).select("best.*")
+    return links.withColumns(names | evidence).drop("lag", *LEVELS)
+
+
+def in_all_views(pools: DataFrame) -> DataFrame:
+    """The entries by view, with the ``card`` and ``amount`` level that meeting there proves."""
+    dated = entries(pools.dropna(subset="business_date"), *EXACT_KEY)
+    formed = materialize(with_rough_forms(dated).withColumn("day", F.unix_date("business_date")))
+    common = {f"common_{field}": _is_common(formed, forms[1]) for field, forms in _FORMS.items()}
+    levels = [
+        f"IF({form} = 2, 4, int({form}) + IF(common_{field}, 2, 0)) AS {field}"
+        for field, form in _FORM_OF_VIEW.items()
+    ]
+    placed = in_views(formed.withColumns(common), _VIEWS, "day", *common)
+    return placed.selectExpr("ledger", "id", "day", "block", *levels)
+
+
+def _is_common(formed: DataFrame, name: str) -> Column:
+    """True for the values with a large share of the entries; a thousand at most can have one."""
+    least = max(_COMMON_MIN_ENTRIES, _COMMON_SHARE * formed.count())
+    frequent = formed.groupBy(F.xxhash64(name)).count().where(F.col("count") >= least)
+    return F.xxhash64(name).isin([value for value, _ in frequent.collect()])
+
+
+def count_patterns(placed: DataFrame) -> np.ndarray:
+    """How many of all left-right pairs have each level of card, amount and date.
+
+    The windows run over a block's daily counts, so they hold one row per calendar day.
+    """
+    sides = [F.count_if(in_ledger(ledger)).alias(ledger) for ledger in BOTH_SIDES]
+    daily = placed.groupBy("card", "amount", "block", "day").agg(*sides)
+    block = Window.partitionBy("block").orderBy("day")
+    near = block.rangeBetween(-_NEAR_DAYS, _NEAR_DAYS)
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    partners = F.array(RIGHT, F.sum(RIGHT).over(near), F.sum(RIGHT).over(whole))
+    counted = (
+        daily.withColumn("partners", partners)
+        .selectExpr("card", "amount", LEFT, "posexplode(partners) AS (date, partners)")
+        .groupBy(*LEVELS)
+        .agg(F.sum(F.col(LEFT).cast("decimal(18,0)") * F.col("partners")))
+    )
+    # Python's integers keep the differences exact where the number of pairs outgrows 64 bits.
+    counts = np.zeros([len(levels) for levels in LEVELS.values()], dtype=object)
+    for *pattern, pairs in counted.collect():
+        counts[tuple(pattern)] = int(pairs)
+    for covers in _COVERS:
+        uncover = np.linalg.inv(covers).round().astype(int).astype(object)
+        counts = np.tensordot(counts, uncover, axes=(0, 1))
+    return counts.astype(float)
+
+
+def estimate(counts: np.ndarray) -> Weights:
+    """Split each pattern's pairs into true and chance ones, within which fields are independent."""
+
+    def shares(pairs: np.ndarray, unseen: list[np.ndarray]) -> list[np.ndarray]:
+        sums = [pairs.sum(axis=others) for others in ((1, 2), (0, 2), (0, 1))]
+        smoothed = [own + _PSEUDO_COUNT * base for own, base in zip(sums, unseen, strict=True)]
+        return [own / own.sum() for own in smoothed]
+
+    # To begin with, half of the pairs that roughly agree on a rare card and amount are true.
+    true_pairs = np.zeros_like(counts)
+    true_pairs[:2, :2] = counts[:2, :2] / 2
+    for _ in range(_ITERATIONS):
+        by_chance = shares(counts - true_pairs, [np.ones(size) for size in counts.shape])
+        if_true = shares(true_pairs, by_chance)
+        bits = list(map(_evidence, if_true, by_chance))
+        expected = true_pairs.sum() + _PSEUDO_COUNT
+        prior = np.log2(expected / (counts.sum() + 1 - expected))
+        true_pairs = counts / (1 + np.exp2(-prior - reduce(np.add.outer, bits)))
+    return Weights(float(prior), {name: own.tolist() for name, own in zip(LEVELS, bits)})
 
 
-def estimate(candidates: np.ndarray, unrelated: np.ndarray, lefts: int, rights: int) -> Weights:
-    """Fit the weights to pattern counts: rows of one level per field and the number of pairs.
+def _evidence(if_true: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
+    """The bits of each level. As the search needs, agreeing more closely never weighs less.
 
-    Pairs that are not among the candidates count as no match.
+    The levels come in twos, close and rough, and the last stands for no agreement.
     """
-
-    def level_shares(patterns: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
-        counts = [
-            np.bincount(patterns[:, place], pairs, len(levels)) + _PSEUDO_COUNT
-            for place, levels in enumerate(LEVELS.values())
-        ]
-        return [count / count.sum() for count in counts]
-
-    chance = level_shares(unrelated, unrelated[:, -1])
-    # To begin with, half of the pairs that agree somehow on every field are taken for matches.
-    agrees = candidates[:, :-1] < [len(levels) - 1 for levels in LEVELS.values()]
-    matches = 0.5 * candidates[:, -1] * agrees.all(axis=1)
-    for _ in range(_ITERATIONS):
-        expected = min(matches.sum(), lefts, rights) + _PSEUDO_COUNT
-        prior = np.log2(expected / (lefts * rights + 1 - expected))
-        bits = [np.log2(true / false) for true, false in zip(level_shares(candidates, matches), chance)]
-        total = prior + sum(field[candidates[:, place]] for place, field in enumerate(bits))
-        matches = candidates[:, -1] / (1 + np.exp2(-total))
-    return Weights(float(prior), {name: field.tolist() for name, field in zip(LEVELS, bits)})
-
-
-def _patterns(described: DataFrame, orderings: tuple[tuple[str, str], ...]) -> DataFrame:
-    levels = []
-    for field, conditions in LEVELS.items():
-        cases = " ".join(f"WHEN {sql} THEN {level}" for level, sql in enumerate(conditions.values()))
-        levels.append(f"CASE {cases} END AS {field}")
-    pairs = with_entries(sorted_neighbours(described, orderings), described)
-    return pairs.selectExpr("left_id", "right_id", *levels)
-
-
-def _count(patterns: DataFrame) -> np.ndarray:
-    counted = patterns.groupBy(*LEVELS).count().collect()
-    return np.array(counted, dtype=np.int64).reshape(-1, len(LEVELS) + 1)
+    twos = map(falling_rates, if_true[:-1].reshape(-1, 2), by_chance[:-1].reshape(-1, 2))
+    ratios = np.concatenate(list(twos))
+    return np.log2([*ratios, min(*ratios, if_true[-1] / by_chance[-1])])

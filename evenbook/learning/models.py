@@ -33,7 +33,9 @@ def fit_category(examples: DataFrame, name: str) -> PipelineModel:
         unknown = SQLTransformer(statement=f"SELECT *, NULL::string AS {name} FROM __THIS__")
         return PipelineModel([unknown])
     indexer = StringIndexer(inputCol="label", outputCol="category").fit(examples)
-    tree = DecisionTreeClassifier(labelCol="category", maxDepth=8, minInfoGain=0.02, seed=0)
+    tree = DecisionTreeClassifier(
+        labelCol="category", maxDepth=8, minInstancesPerNode=4, minInfoGain=0.02, seed=0
+    )
     naming = IndexToString(inputCol="prediction", outputCol=name, labels=indexer.labels)
     return PipelineModel([tree.fit(indexer.transform(examples)), naming])
 

@@ -4,11 +4,12 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbook.learning import break_risk, features, from_verdicts, linkage
 from evenbook.learning.models import with_probability
+from evenbook.learning.suggestions import MatchRates, unmatched_entries
 from evenbook.period import LAST_DATE
 from evenbook.session.concurrent import run_together
 from evenbook.session.scratch import new_folder
@@ -52,14 +53,14 @@ def learn_break_reason(
 
 def suggest_matches(spark: SparkSession, data_dir: str, cutoff: date = AFTER_THE_WEEK) -> DataFrame:
     """Up to three likely right entries per unmatched left entry, by the verdicts before a date."""
-
-    def train() -> PipelineModel:
-        earlier, _ = _reviews(spark, data_dir, cutoff)
-        return from_verdicts.fit_pair_model(earlier)
-
     ledgers = read_ledgers(spark, data_dir, BOTH_SIDES, features.DETAILS)
-    model, candidates = run_together(spark, [train, partial(from_verdicts.candidates, ledgers)])
-    return from_verdicts.suggestions(model, candidates)
+    earlier = read_table(spark, data_dir, REVIEWS_TABLE).where(_reviewed_before(cutoff))
+    steps = [
+        partial(MatchRates.fit, from_verdicts.reviewed_pairs(earlier, ledgers)),
+        partial(unmatched_entries, ledgers),
+    ]
+    rates, open_entries = run_together(spark, steps)
+    return rates.suggest(open_entries)
 
 
 def learn_break_risk(spark: SparkSession, data_dir: str, cutoff: date = WEEKEND) -> DataFrame:
@@ -78,5 +79,9 @@ def link_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reviews(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
     ledgers = read_ledgers(spark, data_dir, BOTH_SIDES, features.DETAILS)
-    reviews = read_table(spark, data_dir, REVIEWS_TABLE)
-    return from_verdicts.compared_reviews(reviews, ledgers, cutoff)
+    compared = from_verdicts.compared_reviews(read_table(spark, data_dir, REVIEWS_TABLE), ledgers)
+    return compared.where(_reviewed_before(cutoff)), compared.where(~_reviewed_before(cutoff))
+
+
+def _reviewed_before(cutoff: date) -> Column:
+    return F.to_date("reviewed_at") < cutoff

@@ -1,12 +1,17 @@
 """The models' accuracy on data they have not seen, and their conduct on odd or missing data."""
 
+import math
 import random
+from collections import Counter
 from datetime import date
+from itertools import product
 
+import numpy as np
 import pytest
 
-from evenbook.learning import linkage, queries
-from evenbook.sources.ledgers import LEFT, RIGHT, read_table
+from evenbook.learning import features, linkage, queries, suggestions
+from evenbook.learning.views import falling_rates
+from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, read_ledgers, read_pools, read_table
 from evenbook.sources.reviews import REVIEWS_TABLE
 from evenbook.sources.sql import statement
 from tests.support import bag, row, run_sql, stacked
@@ -29,6 +34,15 @@ def with_reviews(spark, data_dir, result):
     return result.join(read_table(spark, data_dir, REVIEWS_TABLE), "review_id").toPandas()
 
 
+def sides(ledger_entries) -> list[list]:
+    found = ledger_entries.collect()
+    return [[entry for entry in found if entry.ledger == ledger] for ledger in BOTH_SIDES]
+
+
+def agree(left, right, *names) -> bool:
+    return all(left[name] is not None and left[name] == right[name] for name in names)
+
+
 def open_entries(data_dir) -> set:
     return set(run_sql(data_dir, statement(OPEN_ENTRIES, "SELECT ledger, id FROM inexact"))[1])
 
@@ -78,6 +92,50 @@ def test_suggestions_hold_most_pairs_that_are_confirmed_later(spark, medium_dir)
     assert len(confirmed) >= 100 and len(confirmed & pairs) >= 0.75 * len(confirmed)
 
 
+def test_no_pair_outside_the_suggestions_scores_higher(spark, tangled_dir, either_route):
+    bands = suggestions.BANDS
+    rates = np.sort(np.random.default_rng(0).random((len(suggestions.VIEWS), 2, bands)))[..., ::-1]
+    ledgers = read_ledgers(spark, tangled_dir, BOTH_SIDES, features.DETAILS)
+    unmatched = suggestions.unmatched_entries(ledgers)
+
+    def score(left, right) -> float:
+        lag = right.moment - left.moment
+        band = min(int(math.log2(1 + abs(lag) / 60e6)), bands - 1)
+        views = [view for view, names in suggestions.VIEWS.items() if agree(left, right, *names)]
+        return max(rates[views, int(lag >= 0), band], default=0)
+
+    expected = Counter()
+    lefts, rights = sides(unmatched)
+    for left in lefts:
+        best = sorted(filter(None, (score(left, right) for right in rights)), reverse=True)[:3]
+        expected.update((left.id, place, own) for place, own in enumerate(best, 1))
+    suggested = suggestions.MatchRates(rates.ravel().tolist()).suggest(unmatched)
+    assert expected and bag(suggested, "left_id", "place", "score") == expected
+
+
+def test_rates_that_would_rise_are_pooled():
+    rates = falling_rates(np.array([9, 1, 9, 2, 0]), np.array([10, 10, 10, 20, 1]))
+    assert rates.tolist() == [0.9, 0.5, 0.5, 0.1, 0]
+
+
+def test_patterns_are_counted_as_if_every_pair_were_compared(spark, tangled_dir):
+    pools = read_pools(spark, tangled_dir)
+    lefts, rights = sides(features.with_rough_forms(pools.distinct()))
+    uses = Counter((name, entry[name]) for entry in lefts + rights for name in ("ends", "magnitude"))
+
+    def level(left, right, exact, rough) -> int:
+        if not agree(left, right, rough):
+            return 4
+        return (not agree(left, right, exact)) + 2 * (uses[rough, left[rough]] >= 20)
+
+    expected = np.zeros((5, 5, 3))
+    for left, right in product(lefts, rights):
+        days = abs((left.business_date - right.business_date).days)
+        card, amount = level(left, right, "digits", "ends"), level(left, right, "amount", "magnitude")
+        expected[card, amount, (days > 0) + (days > 3)] += 1
+    assert (linkage.count_patterns(linkage.in_all_views(pools)) == expected).all()
+
+
 def test_linkage_finds_planted_pairs_among_unrelated_entries(spark):
     # The cards are made up. The first 300 entries of both sides are the same payments.
     draw = random.Random(0)
