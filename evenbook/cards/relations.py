@@ -18,7 +18,8 @@ def families(rows: DataFrame) -> DataFrame:
     """
     others = F.explode(F.array("reissued", "guarantor")).alias("other")
     mentions = rows.select("card", others).distinct()
-    links = materialize(mentions.select(*[cards.to_number(end).alias(end) for end in mentions.columns]))
+    as_numbers = {end: cards.to_number(end) for end in mentions.columns}
+    links = materialize(mentions.withColumns(as_numbers))
     numbers = links.select(F.explode(F.array("card", "other")).alias("node")).dropna().distinct()
 
     sizes = {"family": F.min("node"), "family_size": F.count("*")}

@@ -47,12 +47,12 @@ def plan_flows(pools: DataFrame, max_days: int = 3) -> DataFrame:
     solve = F.udf(partial(best_flows, max_days=max_days), _FLOWS, useArrow=True)
     solved = charges.where(one_day_each).withColumn("flows", only_flow)
     solved = solved.union(charges.where(~one_day_each).withColumn("flows", solve(LEFT, RIGHT)))
+    days = "flow.pairs * abs(flow.left_day - flow.right_day)"
     return materialize(
         solved.selectExpr(
             f"* EXCEPT ({LEFT}, {RIGHT})",
             "reduce(flows, 0L, (sum, flow) -> sum + flow.pairs) AS pairs",
-            """reduce(flows, 0L, (sum, flow) -> sum + flow.pairs * abs(flow.left_day - flow.right_day))
-               AS total_days""",
+            f"reduce(flows, 0L, (sum, flow) -> sum + {days}) AS total_days",
         )
     )
 

@@ -29,7 +29,7 @@ _QUEUE = ["card", "cents", "day"]
 _PAIRS = "left_id long, right_id long, lag_days int"
 
 
-def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 1_000_000) -> DataFrame:
+def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 500_000) -> DataFrame:
     """``left_id``, ``right_id`` and ``lag_days`` of the accepted candidates.
 
     The first tier, which clears most entries, is a plain line-up. What remains falls into
@@ -56,7 +56,8 @@ def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 1_0
     tiers = [(days, key) for days in range(max_days + 1) for key in ("card", "reissued")][1:]
     contests = _contests(rest)
     fits = F.col("contest_entries") <= task_entries
-    decided = apply_to_bundles(contests.where(fits), ["contest"], partial(_take_turns, tiers), _PAIRS)
+    all_tiers = partial(_take_turns, tiers)
+    decided = apply_to_bundles(contests.where(fits), ["contest"], all_tiers, _PAIRS)
     portions = _in_portions(contests.where(~fits), tiers, task_entries)
     return reduce(DataFrame.union, portions, exact.union(decided))
 
@@ -81,37 +82,42 @@ def _contests(rest: DataFrame) -> DataFrame:
 
 
 def _in_portions(waiting: DataFrame, tiers: Sequence[Tier], portion: int) -> Iterator[DataFrame]:
-    """Decide contests of any size tier by tier, ``portion`` left entries per card at a time.
-
-    A portion cannot take more from a queue than it has entries looking at it, so a task gets only
-    that many of the queue's first ids.
-    """
+    """Decide contests of any size tier by tier, ``portion`` left entries per card at a time."""
     if waiting.isEmpty():
         return
-    for days, key in tiers:
-        looks_at = F.explode(F.array_distinct(F.array(F.col("day") - days, F.col("day") + days)))
-        while True:
-            queued = waiting.where("NOT is_left").withColumn("card", F.col(key)).dropna(subset="card")
-            seeking = waiting.where("is_left").withColumn("own_day", F.col("day"))
-            hopeful = look_up(seeking.withColumn("day", looks_at), queued, _QUEUE, "semi")
-            hopeful = materialize(hopeful.withColumn("day", F.col("own_day")).distinct())
-            if hopeful.isEmpty():
-                break
-            turn = with_position(hopeful, ["card", "cents"], ["id"])
-            turn = materialize(turn.where(F.col("position") <= portion).select(*waiting.columns))
-            demand = turn.withColumn("day", looks_at).groupBy(*_QUEUE).count()
-            offered = with_position(materialize(look_up(queued, demand, _QUEUE)), _QUEUE, ["id"])
-            both = turn.union(offered.where("position <= count").select(*waiting.columns))
-            one_tier = partial(_take_turns, [(days, "card")])
-            accepted = apply_to_bundles(materialize(both), ["card", "cents"], one_tier, _PAIRS)
-            accepted = materialize(accepted)
+    for tier in tiers:
+        while (accepted := _next_portion(waiting, tier, portion)) is not None:
             yield accepted
             used = accepted.selectExpr("stack(2, true, left_id, false, right_id) AS (is_left, id)")
             waiting = materialize(waiting.join(used, ["is_left", "id"], "anti"))
 
 
+def _next_portion(waiting: DataFrame, tier: Tier, portion: int) -> DataFrame | None:
+    """The pairs of each card's next left entries in a tier, or None if it has no candidate left.
+
+    A portion cannot take more from a queue than it has entries looking at it, so a task gets only
+    that many of the queue's first ids.
+    """
+    days, key = tier
+    looks_at = F.explode(F.array_distinct(F.array(F.col("day") - days, F.col("day") + days)))
+    queued = waiting.where("NOT is_left").withColumn("card", F.col(key)).dropna(subset="card")
+    seeking = waiting.where("is_left").withColumn("own_day", F.col("day"))
+    hopeful = look_up(seeking.withColumn("day", looks_at), queued, _QUEUE, "semi")
+    hopeful = materialize(hopeful.withColumn("day", F.col("own_day")))
+    if hopeful.isEmpty():
+        return None
+    turn = with_position(hopeful, ["card", "cents"], ["id"], distinct=True)
+    turn = materialize(turn.where(F.col("position") <= portion).select(*waiting.columns))
+    demand = turn.withColumn("day", looks_at).groupBy(*_QUEUE).count()
+    offered = with_position(materialize(look_up(queued, demand, _QUEUE)), _QUEUE, ["id"])
+    both = materialize(turn.union(offered.where("position <= count").select(*waiting.columns)))
+    one_tier = partial(_take_turns, [(days, "card")])
+    return materialize(apply_to_bundles(both, ["card", "cents"], one_tier, _PAIRS))
+
+
 @runs_in_tasks
 def _take_turns(tiers: Sequence[Tier], contests: pa.Table) -> pa.Table:
+    """Tier by tier, let each left entry in order of id take the smallest free right id."""
     entries = contests.sort_by("id").to_pylist()
     lefts = [entry for entry in entries if entry["is_left"]]
     rights = {entry["id"]: entry for entry in reversed(entries) if not entry["is_left"]}

@@ -77,7 +77,7 @@ def net_pools(books: Books, run_id: str) -> DataFrame:
 
 
 def oldest_first(pools: DataFrame) -> DataFrame:
-    """Settle each card's positive left amounts with its right ones, oldest first, in part if need be.
+    """Settle each card's positive left amounts with its right ones, oldest first, also in part.
 
     Each side's entries are laid end to end on the same line of money. Every stretch between two
     neighbouring ends is one settlement, between the next entry to end on either side. Beyond the

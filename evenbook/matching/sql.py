@@ -10,7 +10,8 @@ _SAME_DAY_AND_AMOUNT = "open_left l JOIN open_right r USING (business_date, amou
 
 
 def _sides(rows: str, how: str = "") -> str:
-    return f"(FROM {rows} WHERE ledger = 'left') l {how} JOIN (FROM {rows} WHERE ledger = 'right') r"
+    left, right = (f"(FROM {rows} WHERE ledger = '{ledger}')" for ledger in ("left", "right"))
+    return f"{left} l {how} JOIN {right} r"
 
 
 def _normal(card: str) -> str:
@@ -130,10 +131,12 @@ TANGLED_GROUPS = statement(
         WHERE abs(l.business_date - r.business_date) <= 2
           AND (l.card IN (r.card, r.reissued, r.guarantor) OR l.guarantor = r.card))""",
     """rivals AS MATERIALIZED (
-        SELECT DISTINCT a.left_id, b.left_id AS rival FROM links a JOIN links b USING (right_id))""",
+        SELECT DISTINCT a.left_id, b.left_id AS rival
+        FROM links a JOIN links b USING (right_id))""",
     """reached(left_id, smaller) AS (
         SELECT left_id, left_id FROM links
-        UNION SELECT rival, smaller FROM reached JOIN rivals USING (left_id) WHERE smaller < rival)""",
+        UNION SELECT rival, smaller FROM reached JOIN rivals USING (left_id)
+              WHERE smaller < rival)""",
     "firsts AS (SELECT left_id, min(smaller) AS first_left_id FROM reached GROUP BY ALL)",
     """SELECT first_left_id, min(right_id) AS first_right_id,
               count(DISTINCT left_id) AS left_entries, count(DISTINCT right_id) AS right_entries,

@@ -63,16 +63,14 @@ def _equal_amounts(waiting: DataFrame) -> DataFrame:
 
 
 def _splits(waiting: DataFrame) -> DataFrame:
-    """Line up left entries with runs of their amount; of overlapping runs, the first left id wins."""
+    """Line up left entries with runs of their amount; where runs overlap, the first id wins."""
     runs = consecutive_runs(waiting).dropna().withColumn("id", F.get("right_ids", 0))
     both = waiting.where(in_ledger(LEFT)).unionByName(materialize(runs), allowMissingColumns=True)
     ids = {"first": {"set_id": "id"}, "second": {"right_ids": "right_ids"}}
     offers = zip_sides(both, EXACT_KEY, ["id"], F.col("right_ids").isNull(), **ids).dropna()
-    members = offers.selectExpr(
-        "set_id",
-        f"""inline(array_prepend(transform(right_ids, id -> named_struct('ledger', '{RIGHT}', 'id', id)),
-                                 named_struct('ledger', '{LEFT}', 'id', set_id)))""",
-    )
+    whole = f"named_struct('ledger', '{LEFT}', 'id', set_id)"
+    pieces = f"transform(right_ids, id -> named_struct('ledger', '{RIGHT}', 'id', id))"
+    members = offers.selectExpr("set_id", f"inline(array_prepend({pieces}, {whole}))")
     # An entry lies in a handful of runs at most, and a run has a handful of entries.
     wins = F.col("set_id") == F.min("set_id").over(Window.partitionBy("ledger", "id"))
     return (
@@ -126,7 +124,9 @@ def _search_stretches(window: int, stretches: pa.Table) -> pa.Table:
     return table.select(["ledger", "id"]).append_column("set_id", [set_ids]).filter(cleared)
 
 
-def _slide(rows: np.ndarray, cents: np.ndarray, sides: np.ndarray, window: int) -> Iterator[np.ndarray]:
+def _slide(
+    rows: np.ndarray, cents: np.ndarray, sides: np.ndarray, window: int
+) -> Iterator[np.ndarray]:
     """Disjoint balancing sets from overlapping windows, which close up over what is cleared."""
     start = 0
     while True:

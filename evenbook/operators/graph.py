@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = (
             arcs.repartitionByRange("node", "other")
             .sortWithinPartitions("node", "other")
-            .select("*", *[F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in arcs.columns])
+            .selectExpr("*", *[f"xxhash64({end}, {step}) AS {end}_rank" for end in arcs.columns])
             .mapInArrow(partial(_label_pieces, _ARROW_BATCHES_PER_PIECE), "node long, label long")
         )
         # A node has one label per piece that it touches, so this window stays small.

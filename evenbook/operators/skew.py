@@ -36,31 +36,26 @@ def with_group_totals(
     """Put aggregates of each group on all its rows; null where the group has a null part.
 
     Ordinary groups use a window. Hot ones are summed up by a partial aggregation and broadcast,
-    while their rows stay spread out.
+    so their rows are not shuffled at all.
     """
+
+    def windowed(rows: DataFrame, *within: str) -> DataFrame:
+        window, complete = Window.partitionBy(*within), is_complete(group)
+        return rows.withColumns(
+            {name: F.when(complete, total.over(window)) for name, total in totals.items()}
+        )
+
     if hot is None:
         (hot,) = find_hot_keys(frame, group)
-    if hot:
-        frame = materialize(frame)
-    ordinary = is_complete(group) & ~hot.cover(group)
-    window = Window.partitionBy(*group, "_salt")
-    totalled = (
-        frame.withColumn("_salt", F.when(~ordinary, F.expr(_row_salt(frame))))
-        .withColumns({name: F.when(ordinary, total.over(window)) for name, total in totals.items()})
-        .drop("_salt")
-    )
     if not hot:
-        return totalled
-    hot_totals = (
-        frame.where(hot.cover(group))
-        .groupBy(*group)
-        .agg(F.struct(*[total.alias(name) for name, total in totals.items()]).alias("_hot"))
-    )
-    return (
-        totalled.join(F.broadcast(hot_totals), list(group), "left")
-        .withColumns({name: F.coalesce(name, F.col("_hot")[name]) for name in totals})
-        .select(*totalled.columns)
-    )
+        salted = frame.withColumn("_salt", F.when(~is_complete(group), F.expr(_row_salt(frame))))
+        return windowed(salted, *group, "_salt").drop("_salt")
+
+    stored, ordinary = materialize(frame), is_complete(group) & ~hot.cover(group)
+    named = [total.alias(name) for name, total in totals.items()]
+    hot_totals = stored.where(hot.cover(group)).groupBy(*group).agg(*named)
+    others = stored.where(~ordinary).join(F.broadcast(hot_totals), list(group), "left")
+    return windowed(stored.where(ordinary), *group).unionByName(others)
 
 
 def look_up(

@@ -103,8 +103,8 @@ def _merge(body: dict) -> Merge:
 
 def _inputs(entries: list[dict]) -> list[Input]:
     return [
-        Input(_required(entry, "destination"), entry.get("source"), entry.get("sql"), _filters(entry))
-        for entry in entries
+        Input(_required(item, "destination"), item.get("source"), item.get("sql"), _filters(item))
+        for item in entries
     ]
 
 
@@ -126,7 +126,7 @@ def _open(folder: Path, entry: dict, outer: Variables) -> tuple[dict, Variables]
 
 
 def _scope(declared: Variables, outer: Variables) -> Variables:
-    """The outer variables overlaid with new ones, whose values may use outer ones and each other."""
+    """The outer variables overlaid with new ones, which may use outer ones and each other."""
     own = _fill(dict(declared), outer)
     for _ in declared:
         own = _fill(own, {name: text for name, text in own.items() if "${" not in str(text)})

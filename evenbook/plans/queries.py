@@ -89,13 +89,13 @@ def reconcile_day_configured(
 
 
 def merge_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ledgers and pools as one stored table in the canonical columns, with each row's source."""
+    """All ledgers and pools as one stored table in the canonical columns, by ``source``."""
+    database = Database.scratch(spark).attach(data_dir, [spec.table for spec in _ALL_TABLES])
     sources = [
-        (read_table(spark, data_dir, spec.table), {"source": F.lit(spec.table), **spec.columns})
+        (database.read(spec.table), {"source": F.lit(spec.table), **spec.columns})
         for spec in _ALL_TABLES
     ]
-    merged = relational.merge(["source", *CANONICAL], sources)
-    return Database.scratch(spark).replace("merged", merged)
+    return database.replace("merged", relational.merge(["source", *CANONICAL], sources))
 
 
 def join_full_prefixed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ class Workspace:
             spark.catalog.setCurrentDatabase(current)
 
     def keep(self, name: str, frame: DataFrame) -> DataFrame:
-        """Make a frame readable by name. Raises ``ValueError`` if that would hide a stored table."""
+        """Make a frame readable by name. Raises ``ValueError`` if it would hide a table."""
         if self.database.exists(name):
             raise ValueError(f"In-memory table {name} would hide the stored table of that name")
         frame.createOrReplaceTempView(quote(name))

@@ -61,7 +61,7 @@ def mark(
 
     Every pass needs equal amounts, so a single shuffle by amount serves them all. Only rows with
     a hot amount are shuffled for each pass, by its whole key, and if even that key is hot they
-    stay spread out while its totals are brought to them.
+    stay where they are while its totals are brought to them.
     """
     rows = rows.withColumn("_sits_out", F.lit(False))
     if carried is not None:

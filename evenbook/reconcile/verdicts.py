@@ -11,12 +11,11 @@ from evenbook.reconcile import cascade
 from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import LEFT_RIGHT, LEFT_RIGHT_PASSES, Pass, enabled
 from evenbook.session.scratch import materialize, materialize_all
-from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, entries
+from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, ENTRY_KEY, entries
 from evenbook.sources.reviews import final_verdicts, with_entries
 
 CONFIRMED_PASS, CONFIRMED_STAGE = 0, "CONFIRMED"
 _PAIR = ["left_id", "right_id"]
-_ENTRY = ["ledger", "id"]
 
 
 def reconcile_with_verdicts(
@@ -35,10 +34,9 @@ def reconcile_with_verdicts(
     taken, decided = materialize_all(entries(ledgers, *CANONICAL[1:]), final_verdicts(reviews))
     verdicts = materialize(with_entries(decided, taken))
     confirmed, rejected = verdicts.where("is_match"), verdicts.where("NOT is_match")
-    settled = confirmed.selectExpr("inline(array(left, right))").select(*_ENTRY).distinct()
-    undecided, barred = materialize_all(
-        taken.dropna(subset="card").join(settled, _ENTRY, "anti"), _barred(rejected, passes)
-    )
+    settled = confirmed.selectExpr("inline(array(left, right))").select(*ENTRY_KEY).distinct()
+    undecided = taken.dropna(subset="card").join(settled, list(ENTRY_KEY), "anti")
+    undecided, barred = materialize_all(undecided, _barred(rejected, passes))
 
     paired, still_open = _run_avoiding(undecided, barred, enabled(passes))
     made = cascade.pairs(paired, passes).join(barred, _PAIR, "anti")
@@ -58,7 +56,7 @@ def _barred(rejected: DataFrame, passes: Sequence[Pass]) -> DataFrame:
     members = (
         rejected.where("left.amount = right.amount")
         .selectExpr(*_PAIR, "inline(array(left, right))")
-        .selectExpr(*_PAIR, *_ENTRY, f"inline(array({links}))")
+        .selectExpr(*_PAIR, *ENTRY_KEY, f"inline(array({links}))")
         .where("link.card IS NOT NULL")
     )
     return _whole_pairs(members, "pass_no", "link").drop("link")
@@ -87,7 +85,7 @@ def _run_avoiding(
 
 def _without_partners(marked: DataFrame, barred: DataFrame) -> DataFrame:
     """The entries that have as many rejected pairs under their mark as partners."""
-    refused = _whole_pairs(look_up(barred, cascade.paired(marked), [*_ENTRY, "pass_no"]))
+    refused = _whole_pairs(look_up(barred, cascade.paired(marked), [*ENTRY_KEY, "pass_no"]))
     counted = refused.groupBy(*marked.columns).count()
     return counted.where("count = partners").drop("count", *cascade.MARKS)
 

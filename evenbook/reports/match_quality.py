@@ -19,9 +19,10 @@ def match_rates(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES)
     blank = ledgers.sparkSession.range(1, numPartitions=1).select()
     rows = marked.where(in_ledger(LEFT)).unionByName(blank, allowMissingColumns=True)
     exact, still_open = F.col("pass_no") == passes[0].number, F.col("pass_no").isNull()
-    level = F.when(F.grouping("business_date") == 1, "total").when(F.grouping("channel") == 1, "date")
+    level = F.when(F.grouping("business_date") == 1, "total")
+    level = level.when(F.grouping("channel") == 1, "date").otherwise("channel")
     report = rows.rollup("business_date", "channel").agg(
-        level.otherwise("channel").alias("level"),
+        level.alias("level"),
         F.count("id").alias("entries"),
         F.count_if(exact).alias("exact_entries"),
         F.count_if(~exact).alias("later_entries"),
@@ -33,7 +34,7 @@ def match_rates(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES)
 
 
 def rule_patterns(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES) -> DataFrame:
-    """The left entries and their amount by ``pattern``: a 1 for each pass that could pair them alone.
+    """The left entries by ``pattern``, which has a 1 for each pass that could pair them alone.
 
     Passes that compare the same two columns share one lookup, which brings along the calendar
     days on which the right ledger has that key.
@@ -67,7 +68,7 @@ def rule_patterns(ledgers: DataFrame, passes: Sequence[Pass] = LEFT_RIGHT_PASSES
 
 
 def ambiguous_keys(ledgers: DataFrame) -> DataFrame:
-    """The cards and amounts that pair many to many, with the pairs made and the imbalance hidden."""
+    """The cards and amounts that pair many to many, with their pairs and the hidden imbalance."""
     left, right = F.col("left_rows"), F.col("right_rows")
     return (
         ledgers.dropna(subset=["card", "amount"])

@@ -60,7 +60,8 @@ RUNNING_DIFFERENCES = statement(
 
 ID_GAPS = statement(
     """steps AS (
-        SELECT ledger, id, lag(id) OVER (PARTITION BY ledger ORDER BY id) AS lower FROM ledger_rows)""",
+        SELECT ledger, id, lag(id) OVER (PARTITION BY ledger ORDER BY id) AS lower
+        FROM ledger_rows)""",
     """SELECT ledger, lower + 1 AS first_missing, id - 1 AS last_missing,
               id - lower - 1 AS missing_ids
        FROM steps WHERE id - lower > 1""",
@@ -102,7 +103,8 @@ MATCH_RATES = statement(
 
 RULE_PATTERNS = statement(
     f"""tried AS (
-        SELECT concat({", ".join(_rule_digit(*PASS_CONDITIONS[n]) for n in range(1, 9))}) AS pattern,
+        SELECT concat({", ".join(_rule_digit(*PASS_CONDITIONS[n]) for n in range(1, 9))})
+                   AS pattern,
                amount
         FROM ledger_entries WHERE ledger = 'left')""",
     f"SELECT pattern, count(*) AS entries, {total('amount')} AS amount FROM tried GROUP BY pattern",

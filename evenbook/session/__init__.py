@@ -1 +1 @@
-"""What the jobs need from the Spark session: settings, shared scratch space and parallel actions."""
+"""What the jobs need from the Spark session: settings, scratch space and parallel actions."""

@@ -18,6 +18,11 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("evenbook").config(map=BATCH_SETTINGS)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine that started the session."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -31,6 +31,7 @@ CANONICAL_TYPES = {
 CANONICAL = tuple(CANONICAL_TYPES)
 CANONICAL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CANONICAL_TYPES.items())
 EXACT_KEY = ("card", "business_date", "amount")
+ENTRY_KEY = ("ledger", "id")
 
 
 @dataclass(frozen=True)

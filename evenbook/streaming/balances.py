@@ -8,7 +8,7 @@ from evenbook.functions import cards
 from evenbook.functions.money import TOTAL, total
 from evenbook.sources import feed
 from evenbook.sources.database import Database, columns_of
-from evenbook.sources.ledgers import left_minus_right
+from evenbook.sources.ledgers import ENTRY_KEY, left_minus_right
 from evenbook.streaming.runtime import start
 from evenbook.upkeep import intake
 
@@ -20,10 +20,10 @@ def start_control_totals(
     database: Database, ledgers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each ledger's entries and amount per hour of recording; redelivered rows count once."""
-    hour = [F.to_date("recorded_at").alias("recorded_date"), F.hour("recorded_at").alias("recorded_hour")]
+    day = F.to_date("recorded_at").alias("recorded_date")
     totals = (
-        ledgers.dropDuplicates(["ledger", "id"])
-        .groupBy("ledger", *hour)
+        ledgers.dropDuplicates(ENTRY_KEY)
+        .groupBy("ledger", day, F.hour("recorded_at").alias("recorded_hour"))
         .agg(
             F.count("*").alias("entries"),
             F.count_if(~cards.is_present("card")).alias("unkeyed_entries"),
@@ -37,12 +37,14 @@ def start_control_totals(
     return start(database, TOTALS_TABLE, totals, store, mode="complete", every=every)
 
 
-def start_open_keys(database: Database, ledgers: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_open_keys(
+    database: Database, ledgers: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the cards and amounts whose numbers of left and right entries differ, by ``surplus``."""
     key = ["card", "amount"]
     balances = (
         ledgers.where(cards.is_present("card") & F.col("amount").isNotNull())
-        .dropDuplicates(["ledger", "id"])
+        .dropDuplicates(ENTRY_KEY)
         .groupBy(*key)
         .agg(F.sum(left_minus_right(F.lit(1))).alias("surplus"))
         .withColumn("open_amount", (F.col("surplus") * F.col("amount")).cast(TOTAL))
@@ -56,7 +58,9 @@ def start_open_keys(database: Database, ledgers: DataFrame, every: str | None =
     return start(database, OPEN_KEYS_TABLE, balances, merge, mode="update", every=every)
 
 
-def start_feed_ingest(database: Database, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_feed_ingest(
+    database: Database, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append good extract lines to the typed table and the others to the quarantine."""
 
     def load(batch: DataFrame, run_id: str) -> None:

@@ -59,13 +59,14 @@ def start_exact_match(
 def start_pool_clearing(
     database: Database, right: DataFrame, pool: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Clear a fixed left ``pool`` with arriving right rows of equal amount, under any of their cards.
+    """Clear a fixed left ``pool`` with right rows of equal amount, under any of their cards.
 
     Each cleared entry names the earliest recorded right entry, even if that arrives last. The
     stored table is all the state there is: taking a minimum again changes nothing.
     """
     waiting = pool.selectExpr("id AS left_id", "card", "amount")
-    choice = F.struct("recorded_at", "right_id", F.array_position(F.lit(list(KEY_COLUMNS)), F.col("via")))
+    own_card_first = F.array_position(F.lit(list(KEY_COLUMNS)), F.col("via"))
+    choice = F.struct("recorded_at", "right_id", own_card_first)
     earliest = F.min_by(F.struct("right_id", "via", "recorded_at"), choice).alias("earliest")
 
     def clear(batch: DataFrame, _: str) -> None:

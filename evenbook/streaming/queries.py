@@ -13,6 +13,7 @@ from evenbook.sources.ledgers import (
     ALL_LEDGERS,
     BOTH_SIDES,
     CANONICAL,
+    ENTRY_KEY,
     EXACT_KEY,
     LEFT,
     RIGHT,
@@ -22,7 +23,7 @@ from evenbook.sources.ledgers import (
 )
 from evenbook.streaming import balances, clearing, overdue
 from evenbook.streaming.replay import replay
-from evenbook.streaming.runtime import feed_stream, ledger_stream
+from evenbook.streaming.runtime import feed_stream, ledger_stream, thin_out_copies
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +77,10 @@ def _replayed(
     job: Callable[[Database, DataFrame], StreamingQuery],
 ) -> Database:
     database = Database.scratch(spark)
+    (hot_entries,) = find_hot_keys(read_ledgers(spark, data_dir, ledgers), ENTRY_KEY)
 
     def start_job(landing: str) -> StreamingQuery:
-        return job(database, ledger_stream(spark, landing, ledgers))
+        return job(database, thin_out_copies(ledger_stream(spark, landing, ledgers), hot_entries))
 
     replay(spark, data_dir, [STANDARD_LEDGERS[ledger].table for ledger in ledgers], start_job)
     return database

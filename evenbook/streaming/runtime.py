@@ -4,12 +4,15 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from evenbook.operators.hot_keys import HotKeys
 from evenbook.session.scratch import materialize, temporary_steps
+from evenbook.session.settings import is_single_machine
 from evenbook.sources.database import Database
 from evenbook.sources.feed import FEED_SCHEMA, FEED_TABLE
-from evenbook.sources.ledgers import STANDARD_LEDGERS, LedgerSpec, stack
+from evenbook.sources.ledgers import ENTRY_KEY, STANDARD_LEDGERS, LedgerSpec, stack
 
 # Without watermarks the state grows with the data, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -18,6 +21,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A backlog is worked off in batches of this size per table, so that a failure costs one at most.
+_MAX_BATCH_BYTES = 256 * 2**30
 
 
 def ledger_stream(
@@ -41,7 +46,20 @@ def feed_stream(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, landing: str, table: str, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(f"{landing}/{table}", recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    return reader.parquet(f"{landing}/{table}", recursiveFileLookup=True)
+
+
+def thin_out_copies(ledgers: DataFrame, hot_entries: HotKeys) -> DataFrame:
+    """Keep one copy per input partition of the entries that are known to come in floods.
+
+    Dropping repeats from a stream sends all copies of an entry to one task; this goes before it.
+    """
+    if not hot_entries:
+        return ledgers
+    flooding = hot_entries.cover(ENTRY_KEY)
+    copies = ledgers.where(flooding).withColumn("lane", F.spark_partition_id())
+    return ledgers.where(~flooding).union(copies.dropDuplicates([*ENTRY_KEY, "lane"]).drop("lane"))
 
 
 def start(
@@ -66,7 +84,11 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-    with _defaults(spark, _STATE_ON_DISK):
+    settings = dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        # Spark never merges the partitions of state, and each is a store of its own.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start(checkpointLocation=f"{database.location}/{job}.checkpoint")
 
 

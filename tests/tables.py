@@ -102,7 +102,8 @@ def tangled(seed: int, size: int = 240) -> dict[str, list[tuple]]:
     pick = draw.choice
     week = [FIRST_DATE + timedelta(day) for day in (0, 0, 0, 1, 1, 2, 3, 4, 6)]
     ledger_dates = [*week, *week, None, date(1900, 1, 1), date(2099, 12, 31)]
-    pool_dates = [FIRST_DATE - timedelta(age) for age in (-1, 0, 0, 0, 1, 1, 3, 4, 7, 8, 90, 91, 181)]
+    ages = (-1, 0, 0, 0, 1, 1, 3, 4, 7, 8, 90, 91, 181)
+    pool_dates = [FIRST_DATE - timedelta(age) for age in ages]
 
     def card() -> str | None:
         return pick(pick([[HOT_CARD], _LOOKALIKES, _OTHER_CARDS, _OTHER_CARDS, _BLANKS]))

@@ -26,7 +26,7 @@ def test_daily_runs_the_chosen_passes_and_shows_their_counts(daily, database, ca
 @pytest.mark.parametrize(
     ("listed", "message"),
     [
-        ({LEFT: asdict(STANDARD_POOLS[LEFT]) | {"table": "ledger_left"}}, "tarjeta (card) is missing"),
+        ({LEFT: asdict(STANDARD_POOLS[LEFT]) | {"table": "ledger_left"}}, "(card) is missing"),
         ({LEFT: {"table": "ledger_left"}}, "business_date"),
         ({"fourth": asdict(STANDARD_LEDGERS[LEFT])}, "the ledgers are called"),
     ],

@@ -124,7 +124,10 @@ def test_steps_share_memory_within_a_stage_and_tables_across_stages(
     database.append("arrived", ids(2, 3, 4))
     keyed = {"source": "POOL", "destination": "keyed", "filters": [{"expression": "id > 1"}]}
     aside = {"sql": "SELECT * FROM pool WHERE id IS NULL OR id = 1", "destination": "aside"}
-    split = [stored("work", "REPLACE", "keyed_id IS NULL"), stored("found", "APPEND", "keyed_id > 0")]
+    split = [
+        stored("work", "REPLACE", "keyed_id IS NULL"),
+        stored("found", "APPEND", "keyed_id IS NOT NULL"),
+    ]
     sources = [
         {"table": "ASIDE", "columns": {"id": "id"}},
         {"table": "work", "columns": {"id": "arrived_id"}},

@@ -35,7 +35,8 @@ BAD_LINES = {
         for text in ('""', '"2023-02-29"', '"2024-2-9"', '"2024-02-26 "', "20240226", "{}")
     ],
     "bad_amount": [
-        line(amount=text) for text in ('"12.50"', '""', "true", "[]", "9999999999999999.995", "1e400")
+        line(amount=text)
+        for text in ('"12.50"', '""', "true", "[]", "9999999999999999.995", "1e400")
     ],
 }
 GOOD_LINES = {

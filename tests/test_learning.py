@@ -121,7 +121,7 @@ def test_rates_that_would_rise_are_pooled():
 def test_patterns_are_counted_as_if_every_pair_were_compared(spark, tangled_dir):
     pools = read_pools(spark, tangled_dir)
     lefts, rights = sides(features.with_rough_forms(pools.distinct()))
-    uses = Counter((name, entry[name]) for entry in lefts + rights for name in ("ends", "magnitude"))
+    uses = Counter((name, one[name]) for one in lefts + rights for name in ("ends", "magnitude"))
 
     def level(left, right, exact, rough) -> int:
         if not agree(left, right, rough):
@@ -131,7 +131,8 @@ def test_patterns_are_counted_as_if_every_pair_were_compared(spark, tangled_dir)
     expected = np.zeros((5, 5, 3))
     for left, right in product(lefts, rights):
         days = abs((left.business_date - right.business_date).days)
-        card, amount = level(left, right, "digits", "ends"), level(left, right, "amount", "magnitude")
+        card = level(left, right, "digits", "ends")
+        amount = level(left, right, "amount", "magnitude")
         expected[card, amount, (days > 0) + (days > 3)] += 1
     assert (linkage.count_patterns(linkage.in_all_views(pools)) == expected).all()
 
@@ -141,7 +142,8 @@ def test_linkage_finds_planted_pairs_among_unrelated_entries(spark):
     draw = random.Random(0)
 
     def payment() -> tuple:
-        return str(draw.randrange(10**15, 10**16)), draw.randrange(500, 90_000), -draw.randrange(300)
+        card = str(draw.randrange(10**15, 10**16))
+        return card, draw.randrange(500, 90_000), -draw.randrange(300)
 
     rows = []
     for number in range(600):

@@ -170,6 +170,8 @@ def test_sets_balance_and_none_is_left_in_small_cards(spark, tangled_dir, either
         assert not any(map(balances, subsets))
 
 
-@pytest.mark.parametrize("query", [match_closest_first, match_optimal_assignment, match_subset_sums])
+@pytest.mark.parametrize(
+    "query", [match_closest_first, match_optimal_assignment, match_subset_sums]
+)
 def test_empty_tables_give_no_pairs(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

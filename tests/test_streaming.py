@@ -1,5 +1,6 @@
 """The streaming tables between batches, with late and redelivered rows and stops at bad moments."""
 
+from collections import Counter
 from datetime import datetime, time, timedelta
 from decimal import Decimal
 from functools import partial
@@ -8,14 +9,17 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from evenbook.operators.hot_keys import find_hot_keys
 from evenbook.period import FIRST_DATE
 from evenbook.sources.database import Database
 from evenbook.sources.feed import FEED_TABLE
-from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT
+from evenbook.sources.ledgers import BOTH_SIDES, ENTRY_KEY, LEFT, RIGHT, read_ledgers
 from evenbook.streaming import balances, clearing, overdue
+from evenbook.streaming.queries import stream_control_totals
 from evenbook.streaming.runtime import feed_stream, ledger_stream
-from tests.support import Stopped, bag, row, stacked
-from tests.tables import SCHEMAS, write_table
+from evenbook.streaming.sql import HOURLY_TOTALS
+from tests.support import Stopped, bag, row, run_sql, stacked
+from tests.tables import SCHEMAS, tangled, write_folder, write_table
 
 
 @pytest.fixture
@@ -33,7 +37,7 @@ def land(tmp_path):
 
 @pytest.fixture
 def work_off(spark, database, monkeypatch):
-    """Runs a job over what has landed; with ``stop_after``, first up to that write and no further."""
+    """Runs a job over what has landed; with ``stop_after``, it first dies after that write."""
 
     def run(job, stream, stop_after: str | None = None) -> None:
         if stop_after:
@@ -57,9 +61,10 @@ def deliver(spark, tmp_path, land, work_off):
 
     def run(job, ledgers=BOTH_SIDES, stop_after=None, **arrivals) -> None:
         midnight = datetime.combine(FIRST_DATE, time())
+        shared = FIRST_DATE, Decimal(5), "OLD", None
         for ledger in ledgers:
             rows = [
-                (number, card, FIRST_DATE, Decimal(5), "OLD", None, midnight + timedelta(hours=hour))
+                (number, card, *shared, midnight + timedelta(hours=hour))
                 for number, card, hour in arrivals.get(ledger, [])
             ]
             land(f"ledger_{ledger}", rows)
@@ -76,6 +81,14 @@ def test_hourly_totals_ignore_redelivered_rows(database, deliver):
     assert bag(totals) == {(9, 2, 1, 10): 1, (2, 1, 0, 5): 1}
 
 
+def test_a_flood_of_copies_counts_once(spark, tmp_path, small_keys_are_hot):
+    tables = tangled(seed=2)
+    tables["ledger_left"] += tables["ledger_left"][:1] * 500
+    flooded = write_folder(tmp_path, tables)
+    assert all(find_hot_keys(read_ledgers(spark, flooded), ENTRY_KEY))
+    assert bag(stream_control_totals(spark, flooded)) == Counter(run_sql(flooded, HOURLY_TOTALS)[1])
+
+
 def test_open_keys_appear_change_and_disappear(database, deliver):
     def surpluses() -> dict:
         return dict(database.read(balances.OPEN_KEYS_TABLE).select("card", "surplus").collect())
@@ -124,6 +137,7 @@ def test_an_alert_is_raised_when_its_wait_ends_and_withdrawn_by_a_late_row(datab
 
 def test_a_stop_while_loading_lines_doubles_none(spark, database, tmp_path, land, work_off):
     # The lines are made up.
-    land(FEED_TABLE, [(1, "a", '{"idconsecutivo": 1, "valorok": 2.5}'), (2, "a", ""), (3, "a", "{")])
+    bodies = ['{"idconsecutivo": 1, "valorok": 2.5}', "", "{"]
+    land(FEED_TABLE, [(number, "a", body) for number, body in enumerate(bodies)])
     work_off(balances.start_feed_ingest, feed_stream(spark, str(tmp_path)), "append_batch")
     assert bag(balances.load_report(database)) == {("a", 3, 1, 1, 1, Decimal("2.5")): 1}

@@ -65,7 +65,8 @@ def test_merging_a_feed_again_changes_nothing(spark, database, tangled_dir):
     database.append("ledger", read_ledgers(spark, tangled_dir, [THIRD]).select("id", *EXACT_KEY))
     lines = read_table(spark, tangled_dir, FEED_TABLE)
     merged = bag(corrections.upsert_lines(database, "ledger", lines).drop("state"))
-    assert set(bag(corrections.upsert_lines(database, "ledger", lines), "state")) == {("unchanged",)}
+    merged_again = corrections.upsert_lines(database, "ledger", lines)
+    assert set(bag(merged_again, "state")) == {("unchanged",)}
     assert bag(database.read("ledger")) == merged
 
 
