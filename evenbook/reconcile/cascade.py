@@ -14,14 +14,16 @@ A marked frame has these columns besides its input's, all null if no pass paired
     the id and date of its key's destination row, if there is only one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.functions.names import literal
-from evenbook.operators.skew import GRID_CELL, find_hot_keys, place_in_grid, with_group_totals
-from evenbook.reconcile.passes import STANDARD_PASSES, Pass, by_pass, enabled
+from evenbook.operators.hot_keys import HotKeys, find_hot_keys
+from evenbook.operators.skew import GRID_CELL, look_up, place_in_grid, with_group_totals
+from evenbook.reconcile.passes import KEY_COLUMNS, STANDARD_PASSES, Pass, by_pass, enabled
 from evenbook.session.scratch import materialize
 
 MARKS = ("pass_no", "peers", "partners", "destination")
@@ -29,11 +31,12 @@ _MARK_TYPE = (
     "struct<pass_no: int, peers: bigint, partners: bigint, "
     "destination: struct<id: bigint, business_date: date>>"
 )
+_SEEN_BY_PASSES = ("ledger", "business_date", "amount", *KEY_COLUMNS, "_sits_out")
 # What a pass needs to know about the rows that share a key. Rows without a card are ruled out
 # here: as a filter, that would be pushed to the scan and keep Spark from reusing the shuffle.
 _KEY_TOTALS = {
-    "_origins": "count_if(_is_origin AND _card IS NOT NULL)",
-    "_destinations": "count_if(NOT _is_origin)",
+    "_origins": "sum(IF(_is_origin AND _card IS NOT NULL, _weight, 0))",
+    "_destinations": "sum(IF(_is_origin, 0, _weight))",
     "_destination_id": "max(IF(_is_origin, NULL, id))",
     "_destination_date": "max(IF(_is_origin, NULL, business_date))",
 }
@@ -59,9 +62,8 @@ def mark(
 
     ``carried`` rows sit out the first pass. With ``distinct``, copies of a row count once.
 
-    Every pass needs equal amounts, so a single shuffle by amount serves them all. Only rows with
-    a hot amount are shuffled for each pass, by its whole key, and if even that key is hot they
-    stay where they are while its totals are brought to them.
+    Every pass needs equal amounts, so a single shuffle by amount serves them all. Only the rows
+    with a hot amount take a longer route.
     """
     rows = rows.withColumn("_sits_out", F.lit(False))
     if carried is not None:
@@ -70,24 +72,41 @@ def mark(
     rows = rows.selectExpr(
         "*",
         "coalesce(CAST(amount * 100 AS bigint), id) AS _cents",
+        "1L AS _weight",
         f"CAST(NULL AS {_MARK_TYPE}) AS _mark",
     )
-    keys = {rule: ["_cents", F.expr(rule.card_sql), *rule.dated] for rule in enabled(passes)}
-    hot_amounts, *hot_by_pass = find_hot_keys(rows, ["_cents"], *keys.values())
-    hot_keys = dict(zip(keys, hot_by_pass, strict=True))
-
-    def across_partitions(keyed: DataFrame, rule: Pass) -> DataFrame:
-        totals = {name: F.expr(total) for name, total in _KEY_TOTALS.items()}
-        return with_group_totals(keyed, _key_of(rule), totals, hot_keys[rule])
-
+    (hot_amounts,) = find_hot_keys(rows, ["_cents"])
     ordinary = rows.where(~hot_amounts.cover(["_cents"])).repartition("_cents")
     crowded = rows.where(hot_amounts.cover(["_cents"]))
     if distinct:
         ordinary, crowded = ordinary.distinct(), crowded.distinct()
     marked = _run_passes(ordinary, passes, _within_partitions)
     if hot_amounts:
-        marked = marked.unionByName(_run_passes(crowded, passes, across_partitions))
-    return marked.selectExpr("* EXCEPT (_sits_out, _cents, _mark)", "_mark.*")
+        marked = marked.unionByName(_mark_crowded(materialize(crowded), passes))
+    return marked.selectExpr("* EXCEPT (_sits_out, _cents, _weight, _mark)", "_mark.*")
+
+
+def _mark_crowded(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    """Mark rows with hot amounts, shuffling them for each pass by its whole key.
+
+    If even such a key is hot, the rows that no pass can tell apart go through the passes as one
+    weighted row, and all take its mark afterwards.
+    """
+    hot = _hot_keys(rows, passes)
+    if not any(hot.values()):
+        return _run_passes(rows, passes, partial(_across_partitions, hot))
+    merged = [F.max("id").alias("id"), F.count("*").alias("_weight")]
+    stand_ins = materialize(rows.groupBy(*_SEEN_BY_PASSES, "_cents", "_mark").agg(*merged))
+    with_totals = partial(_across_partitions, _hot_keys(stand_ins, passes))
+    alike = F.struct(*_SEEN_BY_PASSES).alias("_alike")
+    marks = _run_passes(stand_ins, passes, with_totals).select(alike, "_mark").dropna()
+    found = look_up(rows.drop("_mark").select("*", alike), materialize(marks), ["_alike"], "left")
+    return found.drop("_alike")
+
+
+def _hot_keys(rows: DataFrame, passes: Sequence[Pass]) -> dict[Pass, HotKeys]:
+    keys = {rule: ["_cents", F.expr(rule.card_sql), *rule.dated] for rule in enabled(passes)}
+    return dict(zip(keys, find_hot_keys(rows, *keys.values()), strict=True))
 
 
 def _run_passes(rows: DataFrame, passes: Sequence[Pass], with_totals: _WithKeyTotals) -> DataFrame:
@@ -135,6 +154,11 @@ def _within_partitions(keyed: DataFrame, rule: Pass) -> DataFrame:
     return keyed.selectExpr("*", *[f"{sql} {window} {name}" for name, sql in _KEY_TOTALS.items()])
 
 
+def _across_partitions(hot: Mapping[Pass, HotKeys], keyed: DataFrame, rule: Pass) -> DataFrame:
+    totals = {name: F.expr(sql) for name, sql in _KEY_TOTALS.items()}
+    return with_group_totals(keyed, _key_of(rule), totals, hot[rule])
+
+
 def paired(marked: DataFrame) -> DataFrame:
     """The rows that a pass paired, with their marks."""
     return marked.where("pass_no IS NOT NULL")

@@ -13,6 +13,7 @@ from evenbook.reconcile.passes import (
     STANDARD_PASSES,
     enabled,
     ledgers_of,
+    numbered,
     with_enable_flags,
 )
 from evenbook.sources.ledgers import LEFT, RIGHT, THIRD, read_ledgers
@@ -84,6 +85,15 @@ def test_a_hot_key_is_marked_and_paired_in_many_tasks(spark, small_keys_are_hot)
     assert largest_share(pairs) < 0.5
 
 
+def test_many_different_cards_under_one_guarantor_all_pair(spark, small_keys_are_hot):
+    backed = [row(RIGHT, number, f"card {number}", 5, guarantor="G") for number in range(60)]
+    rows = stacked(spark, *backed, backed[0], row(LEFT, 1, "G", 5), row(LEFT, 2, "card 2", 5))
+    passes = numbered(1, 3)
+    pairs = cascade.pairs(cascade.run_cascade(rows, passes), passes)
+    expected = {(3, 1, number): 1 for number in range(60) if number != 2}
+    assert bag(pairs, "pass_no", "left_id", "right_id") == expected | {(3, 1, 0): 2, (1, 2, 2): 1}
+
+
 def test_only_the_flag_true_enables_a_pass():
     passes = with_enable_flags(STANDARD_PASSES, {1: "true", 2: "TRUE", 3: "false", 5: "true"})
     assert [rule.number for rule in enabled(passes)] == [1, 5]
