@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("evenbook").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ValueError, OSError, AnalysisException) as fault:
+    except (ValueError, FileNotFoundError, AnalysisException) as fault:
         print(f"evenbook: {fault}", file=sys.stderr)
         return 1
     return 0

@@ -3,22 +3,13 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from evenbook.functions.names import literal
 from evenbook.reconcile.passes import LEDGER_PAIRS
+from evenbook.reconcile.run_log import RunLog
 from evenbook.session.concurrent import run_together
-from evenbook.sources.database import Database, trace_of
-from evenbook.sources.ledgers import (
-    BOTH_SIDES,
-    CANONICAL,
-    CANONICAL_SCHEMA,
-    CANONICAL_TYPES,
-    in_ledger,
-    stack,
-)
-
-RUN_LOG = "finished_runs"
+from evenbook.sources.database import Database, Staged, trace_of
+from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, CANONICAL_TYPES, in_ledger, stack
 
 PairsByLedgers = Mapping[tuple[str, ...], DataFrame]
 
@@ -33,17 +24,13 @@ def pool_table(ledger: str) -> str:
     return f"open_pool_{ledger}"
 
 
-class UnfinishedRun(ValueError):
-    """Another run has booked pairs without closing, so its paired rows are still in the pools."""
-
-
 class Books:
     """The match, trace and pool tables of one database. One run writes to them at a time.
 
-    A run calls :meth:`begin` and then :meth:`close`. Closing appends the run's pairs, writes the
-    new pools aside, logs the run, and only then publishes the pools. The log entry is the commit.
-    A run that stopped before it starts over, which doubles nothing because each run owns one
-    partition of every table. One that stopped after it is completed by the next :meth:`begin`.
+    A run calls :meth:`begin` and then :meth:`close`. Closing writes all outputs aside, logs the
+    run, and only then publishes them to their tables. The log entry is the commit: a run that
+    stopped before it has changed no table and starts over, and one that stopped after it is
+    completed by the next :meth:`begin`.
 
     ``inherited`` holds the open rows of an earlier system, stacked. They stand in for a ledger's
     pool until the first run has written one.
@@ -51,6 +38,7 @@ class Books:
 
     def __init__(self, database: Database, inherited: DataFrame | None = None):
         self.database = database
+        self.log = RunLog(database)
         self._inherited = inherited
 
     def pools(self, ledgers: Sequence[str] = BOTH_SIDES) -> DataFrame:
@@ -65,92 +53,59 @@ class Books:
 
     def pairs(self) -> DataFrame:
         """Every booked pair with its run and pass; the id of a ledger not involved is null."""
-        traces = [self.database.read(table) for table in self._traces()]
+        tables = [trace_of(match_table(ledgers)) for ledgers in LEDGER_PAIRS]
+        traces = [self.database.read(table) for table in tables if self.database.exists(table)]
         if not traces:
             raise ValueError(f"No run has booked pairs in database {self.database.name}")
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), traces)
 
     def begin(self, run_id: str) -> bool:
-        """Whether the run is still to do, after completing any run that stopped while closing.
+        """Whether the run is still to do, after bringing the tables up to date with the log."""
+        return run_id not in self.log.recover()
 
-        Raises :class:`UnfinishedRun` if rows could pair a second time.
-        """
-        log = self._log()
-        for pool in {entry.pool for entry in log}:
-            successors = {entry.opening: entry.closing for entry in log if entry.pool == pool}
-            unpublished = successors.get(self.database.folder(pool))
-            if unpublished:
-                self.database.publish(pool, unpublished, CANONICAL_SCHEMA)
-        finished = {entry.run_id for entry in log}
-        if run_id in finished:
-            return False
-        started = set().union(*map(self.database.batches, self._traces()))
-        stopped = started - finished - {run_id}
-        if stopped:
-            raise UnfinishedRun(f"Finish the stopped run {min(stopped)} before starting {run_id}")
-        return True
-
-    def record(
+    def close(
         self,
         run_id: str,
+        open_rows: DataFrame,
+        ledgers: Sequence[str],
         pairs: PairsByLedgers | None = None,
         others: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        """Append a run's pairs to the match and trace tables, and its ``others`` to theirs."""
-        writes = [partial(self._record_pairs, run_id, *item) for item in (pairs or {}).items()]
-        for table, rows in (others or {}).items():
-            writes.append(partial(self.database.append_batch, table, run_id, rows))
-        run_together(self.database.spark, writes)
+        """Finish a run with the outputs that :meth:`stage` describes, all or none."""
+        self.log.commit(run_id, self.stage(run_id, open_rows, ledgers, pairs, others))
+        self.log.publish()
 
-    def close(
+    def stage(
         self,
         run_id: str,
         open_rows: DataFrame,
         ledgers: Sequence[str],
         pairs: PairsByLedgers | None = None,
         others: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        """:meth:`record` a run, and make these ledgers' pools their part of ``open_rows``."""
-        database = self.database
-        pools = {
-            pool_table(ledger): open_rows.where(in_ledger(ledger)).select(*CANONICAL)
-            for ledger in ledgers
-        }
-        recording = partial(self.record, run_id, pairs, others)
-        staging = [partial(database.stage, pool, rows) for pool, rows in pools.items()]
-        _, *folders = run_together(database.spark, [recording, *staging])
-        staged = dict(zip(pools, folders, strict=True))
-        self._commit(run_id, staged)
-        for pool, folder in staged.items():
-            database.publish(pool, folder, CANONICAL_SCHEMA)
-
-    def _record_pairs(self, run_id: str, ledgers: Sequence[str], pairs: DataFrame) -> None:
-        table = match_table(ledgers)
-        columns = ["business_date", *[f"{ledger}_id" for ledger in ledgers]]
-        traced = pairs.select(*columns, "pass_no", "stage")
-        self.database.append_batch(trace_of(table), run_id, traced)
-        stored = self.database.read_batch(trace_of(table), run_id)
-        self.database.append_batch(table, run_id, stored.select(*columns))
-
-    def _commit(self, run_id: str, staged: Mapping[str, str]) -> None:
-        """Log the folder that each pool moves from and to, in a single file."""
-        moves = ", ".join(
-            f"({literal(pool)}, {literal(self.database.folder(pool))}, {literal(folder)})"
-            for pool, folder in staged.items()
-        )
-        entry = self.database.spark.sql(
-            f"""SELECT {literal(run_id)} AS run_id, current_timestamp() AS finished_at, *
-                FROM VALUES {moves} AS moves(pool, opening, closing)"""
-        )
-        self.database.append(RUN_LOG, entry.coalesce(1))
-
-    def _log(self) -> list[Row]:
-        """At most three short rows per run, however large the runs were."""
-        return self.database.read(RUN_LOG).collect() if self.database.exists(RUN_LOG) else []
-
-    def _traces(self) -> list[str]:
-        traces = [trace_of(match_table(ledgers)) for ledgers in LEDGER_PAIRS]
-        return [table for table in traces if self.database.exists(table)]
+    ) -> list[Staged]:
+        """Write a run's outputs aside, side by side.
+
+        The named ledgers' pools are to become their part of ``open_rows``. The ``pairs`` are to
+        be the run's partition of the match and trace tables, and the ``others`` of theirs.
+        """
+        stage = self.database.stage
+
+        def stage_rows(table: str, rows: DataFrame, batch: str | None = None) -> list[Staged]:
+            return [stage(table, rows, batch)]
+
+        def stage_pairs(between: Sequence[str], rows: DataFrame) -> list[Staged]:
+            table, ids = match_table(between), [f"{ledger}_id" for ledger in between]
+            traced = rows.select("business_date", *ids, "pass_no", "stage")
+            trace = stage(trace_of(table), traced, run_id)
+            written = self.database.read_staged(trace).drop("pass_no", "stage")
+            return [trace, stage(table, written, run_id)]
+
+        writes = [partial(stage_pairs, *item) for item in (pairs or {}).items()]
+        writes += [partial(stage_rows, *item, run_id) for item in (others or {}).items()]
+        for ledger in ledgers:
+            pool = open_rows.where(in_ledger(ledger)).select(*CANONICAL)
+            writes.append(partial(stage_rows, pool_table(ledger), pool))
+        return sum(run_together(self.database.spark, writes), [])
 
     def _pool(self, ledger: str) -> DataFrame:
         if self.database.exists(pool_table(ledger)):

@@ -6,14 +6,14 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.reconcile import cascade, outcomes
 from evenbook.reconcile.books import Books, pool_table
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass, ledgers_of
 from evenbook.session.scratch import temporary_steps
-from evenbook.sources.database import Database
+from evenbook.sources.database import Database, Staged
 from evenbook.sources.ledgers import (
     BOTH_SIDES,
     CANONICAL,
@@ -61,22 +61,11 @@ class DailyJob:
         return Books(self.database, self._read(self.opening_pools) if self.opening_pools else None)
 
     def run(self, process_date: date) -> bool:
-        """Reconcile one date. Returns False, and changes nothing, if it is finished already."""
-        run_id = process_date.isoformat()
-        arrivals = self.arrivals(process_date)
-        if not self.books.begin(run_id):
+        """Reconcile one date. Returns False, and books nothing new, if it is finished already."""
+        if not self.commit(process_date):
             logger.info("%s is finished already", process_date)
             return False
-        with temporary_steps(self.database.spark):
-            outcome = self.outcome(process_date, arrivals)
-            rest = cascade.unpaired(outcome)
-            stays = F.col("fate") == outcomes.OPEN
-            accounts = {
-                DROPPED_TABLE: rest.where(~stays).select("ledger", *CANONICAL, "fate"),
-                TALLY_TABLE: outcomes.tally(outcome),
-            }
-            pairs = cascade.pairs_by_ledgers(outcome, self.passes)
-            self.books.close(run_id, rest.where(stays), ledgers_of(self.passes), pairs, accounts)
+        self.books.log.publish()
         logger.info("%s is finished", process_date)
         return True
 
@@ -92,22 +81,25 @@ class DailyJob:
                 self.database.discard_superseded(*map(pool_table, ledgers_of(self.passes)))
         return done
 
-    def arrivals(self, process_date: date) -> DataFrame:
-        """The date's ledger rows, stacked. A missing column fails here, before any write."""
-        needed = {ledger: self.ledgers[ledger] for ledger in ledgers_of(self.passes)}
-        return self._read(needed).where(F.col("business_date") == process_date)
-
-    def outcome(self, process_date: date, arrivals: DataFrame) -> DataFrame:
-        """Every arrived and pooled row with its marks and its fate. This changes no table."""
-        marked = cascade.run_cascade(
-            arrivals.withColumn("carried", F.lit(False)),
-            self.passes,
-            self.books.pools(BOTH_SIDES).withColumn("carried", F.lit(True)),
-        )
-        due = F.col("business_date").eqNullSafe(process_date)
-        expiring = THIRD in ledgers_of(self.passes) and not self.keep_other_dates
-        fate = outcomes.fate(in_ledger(RIGHT) & ~due if expiring else None)
-        return marked.withColumns({"due": due, "fate": fate})
+    def commit(self, process_date: date) -> list[Staged]:
+        """All of :meth:`run` but its last step: the outputs are not yet in their tables."""
+        run_id, ledgers = process_date.isoformat(), ledgers_of(self.passes)
+        due = F.col("business_date") == process_date
+        # A missing column fails here, before any write.
+        arrivals = self._read({ledger: self.ledgers[ledger] for ledger in ledgers}).where(due)
+        if not self.books.begin(run_id):
+            return []
+        with temporary_steps(self.database.spark):
+            outcome = self._outcome(arrivals, due)
+            rest, stays = cascade.unpaired(outcome), F.col("fate") == outcomes.OPEN
+            accounts = {
+                DROPPED_TABLE: rest.where(~stays).select("ledger", *CANONICAL, "fate"),
+                TALLY_TABLE: outcomes.tally(outcome),
+            }
+            pairs = cascade.pairs_by_ledgers(outcome, self.passes)
+            outputs = self.books.stage(run_id, rest.where(stays), ledgers, pairs, accounts)
+        self.books.log.commit(run_id, outputs)
+        return outputs
 
     def audit(self, process_date: date) -> DataFrame:
         """The rows that went into and out of each pass in a finished run."""
@@ -122,6 +114,17 @@ class DailyJob:
         """Both pools from opening to closing balance, for every run so far."""
         return outcomes.pool_balances(self.database.read(TALLY_TABLE))
 
+    def _outcome(self, arrivals: DataFrame, due: Column) -> DataFrame:
+        """Every arrived and pooled row with its marks and its fate."""
+        marked = cascade.run_cascade(
+            arrivals.withColumn("carried", F.lit(False)),
+            self.passes,
+            self.books.pools(BOTH_SIDES).withColumn("carried", F.lit(True)),
+        )
+        expiring = THIRD in ledgers_of(self.passes) and not self.keep_other_dates
+        fate = outcomes.fate(in_ledger(RIGHT) & ~due.eqNullSafe(True) if expiring else None)
+        return marked.withColumns({"due": due, "fate": fate})
+
     def _read(self, specs: Mapping[str, LedgerSpec]) -> DataFrame:
         return stack(
             {ledger: spec.load(self.database.read(spec.table)) for ledger, spec in specs.items()}

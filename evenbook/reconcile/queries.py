@@ -16,6 +16,7 @@ from evenbook.reconcile.daily import DailyJob
 from evenbook.reconcile.passes import (
     EXACT_PASS,
     LEDGER_PAIRS,
+    LEFT_RIGHT,
     STANDARD_PASSES,
     Pass,
     numbered,
@@ -69,14 +70,17 @@ def reconcile_day_audit(spark: SparkSession, data_dir: str, day: date = FIRST_DA
 
 
 def reconcile_day_restart(spark: SparkSession, data_dir: str, day: date = FIRST_DATE) -> DataFrame:
-    """A recovery drill: stop the daily job before its pools, resume it, and submit it once more.
+    """A recovery drill: stop the daily job midway, resume it, and submit it once more.
 
-    Each attempt is a new job that knows only what is stored. Returns how often each id stands in
-    the match, trace and pool tables at the end.
+    It stops when the left-right pairs are in their tables, but no other pairs and no pool. Each
+    attempt is a new job that knows only what is stored. Returns how often each id stands in the
+    match, trace and pool tables at the end.
     """
     stopped = _daily_job(spark, data_dir)
-    database, outcome = stopped.database, stopped.outcome(day, stopped.arrivals(day))
-    stopped.books.record(day.isoformat(), cascade.pairs_by_ledgers(outcome, stopped.passes))
+    database = stopped.database
+    for output in stopped.commit(day):
+        if output.table.startswith(match_table(LEFT_RIGHT)):
+            database.publish(output)
     for _ in ("resumed", "submitted again"):
         DailyJob(Database(spark, database.name), opening_pools=STANDARD_POOLS).run(day)
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.reconcile import cascade, outcomes
-from evenbook.reconcile.books import Books
+from evenbook.reconcile.books import Books, match_table
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass
-from evenbook.session.scratch import materialize_all
-from evenbook.sources.database import BATCH_COLUMN
+from evenbook.sources.database import BATCH_COLUMN, trace_of
 from evenbook.sources.ledgers import ALL_LEDGERS
 
 CHANGES_TABLE = "pair_changes"
@@ -33,13 +32,13 @@ def restate(
     if books.begin(run_id):
         marked = cascade.run_cascade(corrected, passes)
         fresh = cascade.pairs_by_ledgers(marked, passes)
-        fresh = dict(zip(fresh, materialize_all(*fresh.values()), strict=True))
-        # After a stop the earlier pairs may be gone already, so the first list of changes stands.
-        if run_id not in database.batches(CHANGES_TABLE):
-            booked = books.pairs().where(F.col(BATCH_COLUMN) == earlier_run)
-            database.append_batch(CHANGES_TABLE, run_id, pair_changes(booked, fresh.values()))
-        books.record(earlier_run, fresh)
-        books.close(run_id, outcomes.still_open(marked), ALL_LEDGERS)
+        outputs = books.stage(earlier_run, outcomes.still_open(marked), ALL_LEDGERS, fresh)
+        traces = {trace_of(match_table(ledgers)) for ledgers in fresh}
+        after = [database.read_staged(output) for output in outputs if output.table in traces]
+        before = books.pairs().where(F.col(BATCH_COLUMN) == earlier_run)
+        outputs.append(database.stage(CHANGES_TABLE, pair_changes(before, after), run_id))
+        books.log.commit(run_id, outputs)
+        books.log.publish()
     return database.read_batch(CHANGES_TABLE, run_id)
 
 

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,12 @@ from evenbook.sources.ledgers import table_path
 
 BATCH_COLUMN = "run_id"
 
-# The options of each file format. Spark's JSON defaults would cut timestamps to milliseconds.
+# The options of each file format. Spark's JSON defaults would cut timestamps to milliseconds and
+# read a damaged line as a row of nulls.
 FILE_FORMATS = {
     "parquet": {},
     "json": {
+        "mode": "FAILFAST",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     },
@@ -36,6 +39,15 @@ def columns_of(frame: DataFrame) -> str:
     return frame.schema.toNullable().toDDL()
 
 
+class Staged(NamedTuple):
+    """A written folder that is to become a whole table or, with a ``batch``, one run's part."""
+
+    table: str
+    batch: str | None
+    columns: str
+    folder: str
+
+
 class Database:
     """A database of Spark's catalog. Table names ignore case; a write creates a missing table.
 
@@ -112,6 +124,21 @@ class Database:
         if not self.exists(table):
             self._create(table, columns)
 
+    def reopen(self, table: str, columns: str) -> bool:
+        """Whether a table exists, after entering it again if only its folder is left."""
+        file_system, path = hadoop_path(self.spark, self._home(table))
+        if not self.exists(table) and file_system.exists(path):
+            self._create(table, columns, f"LOCATION {literal(self._home(table))}")
+        return self.exists(table)
+
+    def properties(self, table: str) -> dict[str, str]:
+        """What the catalog notes about a table."""
+        return self._describe(table).get("table_properties", {})
+
+    def set_property(self, table: str, name: str, value: str) -> None:
+        """Note a value with a table in the catalog."""
+        self._alter(table, f"SET TBLPROPERTIES ({literal(name)} = {literal(value)})")
+
     def append(self, table: str, frame: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
         self.create_table(table, columns_of(frame))
@@ -135,18 +162,7 @@ class Database:
 
         Appending the same run again takes the place of the first attempt, so nothing doubles.
         """
-        if self.exists(table):
-            self._check_batch(table, frame)
-            repeated = run_id in self.batches(table)
-        else:
-            columns = f"{columns_of(frame)}, {BATCH_COLUMN} string"
-            self._create(table, columns, f"PARTITIONED BY ({BATCH_COLUMN})")
-            repeated = False
-        folder = self._new_version(table)
-        self._write(folder, frame)
-        partition = f"PARTITION ({BATCH_COLUMN} = {literal(run_id)})"
-        change = f"{partition} SET" if repeated else f"ADD {partition}"
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change} LOCATION {literal(folder)}")
+        self.publish(self.stage(table, frame, run_id))
 
     def read_batch(self, table: str, run_id: str) -> DataFrame:
         """The rows that one run appended to a table."""
@@ -161,7 +177,7 @@ class Database:
 
     def replace(self, table: str, frame: DataFrame) -> DataFrame:
         """Make these the table's only rows, keeping its name and schema; return them as stored."""
-        self.publish(table, self.stage(table, frame), columns_of(frame))
+        self.publish(self.stage(table, frame))
         return self.read(table)
 
     def overwrite(self, table: str, frame: DataFrame) -> None:
@@ -175,9 +191,9 @@ class Database:
         folder = self._new_version(table)
         self._write(folder, frame)
         # Dropping a managed table removes its folder, so it is pointed at an unused one first.
-        self.publish(table, self._new_version(table), columns_of(frame))
+        self._alter(table, f"SET LOCATION {literal(self._new_version(table))}")
         self.spark.sql(f"DROP TABLE {self.qualified(table)}")
-        self.publish(table, folder, columns_of(frame))
+        self.publish(Staged(table, None, columns_of(frame), folder))
 
     def refresh(self, table: str, frame: DataFrame) -> DataFrame:
         """:meth:`replace` for a table that is rewritten often: earlier reads become invalid."""
@@ -189,30 +205,38 @@ class Database:
         """Leave the table without rows."""
         self.replace(table, self.read(table).limit(0))
 
-    def stage(self, table: str, frame: DataFrame) -> str:
-        """First half of :meth:`replace`: write the rows to a new folder, and return it."""
-        folder = self._new_version(table)
-        if self.exists(table):
-            self._write_like(table, folder, frame)
+    def stage(self, table: str, frame: DataFrame, batch: str | None = None) -> Staged:
+        """Write the rows for a table, or for one run's ``batch`` of it, to a new folder."""
+        staged = Staged(table, batch, columns_of(frame), self._new_version(table))
+        if not self.exists(table):
+            self._write(staged.folder, frame)
+        elif batch is None:
+            self._write_like(table, staged.folder, frame)
         else:
-            self._write(folder, frame)
-        self._own_versions.setdefault(table.lower(), []).append(folder)
-        return folder
-
-    def publish(self, table: str, folder: str, columns: str) -> None:
-        """Second half of :meth:`replace`: point the table at a staged folder.
-
-        A table that does not exist yet is created there, with the SQL column list.
-        """
-        location = f"LOCATION {literal(folder)}"
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {location}")
+            self._check_batch(table, frame)
+            self._write(staged.folder, frame)
+        if batch is None:
+            self._own_versions.setdefault(table.lower(), []).append(staged.folder)
+        return staged
+
+    def read_staged(self, batch: Staged) -> DataFrame:
+        """The rows of a staged batch."""
+        reader = self.spark.read.schema(batch.columns).options(**FILE_FORMATS[self.file_format])
+        return reader.load(batch.folder, self.file_format)
+
+    def publish(self, staged: Staged) -> None:
+        """Point a table, or its partition, at a staged folder. Doing so again changes nothing."""
+        table, location = staged.table, f"LOCATION {literal(staged.folder)}"
+        if staged.batch is not None:
+            self._publish_batch(staged, location)
+        elif self.exists(table):
+            self._alter(table, f"SET {location}")
         else:
-            self._create(table, columns, location)
+            self._create(table, staged.columns, location)
 
     def folder(self, table: str) -> str:
-        """The folder that the table points at; empty if there is no such table."""
-        return self._describe(table)["location"] if self.exists(table) else ""
+        """The folder that the table points at."""
+        return self._describe(table)["location"]
 
     def discard_superseded(self, *tables: str) -> None:
         """Remove the versions that this object wrote before the ones now published.
@@ -227,17 +251,31 @@ class Database:
                     file_system, path = hadoop_path(self.spark, versions.pop(0))
                     file_system.delete(path, True)
 
+    def _publish_batch(self, staged: Staged, location: str) -> None:
+        table, partition = staged.table, f"PARTITION ({BATCH_COLUMN} = {literal(staged.batch)})"
+        if not self.exists(table):
+            layout = f"PARTITIONED BY ({BATCH_COLUMN}) LOCATION {literal(self._home(table))}"
+            self._create(table, f"{staged.columns}, {BATCH_COLUMN} string", layout)
+        change = f"{partition} SET" if staged.batch in self.batches(table) else f"ADD {partition}"
+        self._alter(table, f"{change} {location}")
+
     def _create(self, table: str, columns: str, clauses: str = "") -> None:
         options = FILE_FORMATS[self.file_format]
         listed = ", ".join(f"{name} {literal(value)}" for name, value in options.items())
         storage = f"USING {self.file_format}" + (f" OPTIONS ({listed})" if options else "")
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) {storage} {clauses}")
 
+    def _alter(self, table: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}")
+
+    def _home(self, table: str) -> str:
+        return f"{self.location}/{table.lower()}"
+
     def _new_version(self, table: str) -> str:
-        return f"{self.location}/{table.lower()}.versions/{uuid.uuid4().hex}"
+        return f"{self._home(table)}.versions/{uuid.uuid4().hex}"
 
     def _write(self, folder: str, frame: DataFrame) -> None:
-        frame.write.save(folder, self.file_format, **FILE_FORMATS[self.file_format])
+        frame.write.options(**FILE_FORMATS[self.file_format]).save(folder, self.file_format)
 
     def _write_like(self, table: str, folder: str, frame: DataFrame) -> None:
         """Write through a short-lived external twin, so the table's format and types apply."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.functions import cards
 from evenbook.functions.money import TOTAL, total
+from evenbook.session.scratch import materialize
 from evenbook.sources import feed
 from evenbook.sources.database import Database, columns_of
 from evenbook.sources.ledgers import ENTRY_KEY, left_minus_right
@@ -49,9 +50,10 @@ def start_open_keys(
         .agg(F.sum(left_minus_right(F.lit(1))).alias("surplus"))
         .withColumn("open_amount", (F.col("surplus") * F.col("amount")).cast(TOTAL))
     )
-    database.create_table(OPEN_KEYS_TABLE, columns_of(balances))
 
-    def merge(changed: DataFrame, _: str) -> None:
+    def merge(batch: DataFrame, _: str) -> None:
+        changed = materialize(batch, database.spark)
+        database.create_table(OPEN_KEYS_TABLE, columns_of(changed))
         untouched = database.read(OPEN_KEYS_TABLE).join(changed, key, "anti")
         database.refresh(OPEN_KEYS_TABLE, untouched.unionByName(changed.where("surplus <> 0")))
 
@@ -66,7 +68,7 @@ def start_feed_ingest(
     def load(batch: DataFrame, run_id: str) -> None:
         intake.load_lines(database, run_id, batch)
 
-    return start(database, "feed", lines, load, every=every)
+    return start(database, intake.FEED_LOADED, lines, load, every=every)
 
 
 def load_report(database: Database) -> DataFrame:

@@ -5,6 +5,8 @@ before or after. An alert is raised once the stream has moved past an entry's wa
 if a confirming row still turns up.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from evenbook.functions import cards
 from evenbook.functions.times import MICROS_PER_HOUR, epoch_micros
 from evenbook.operators.skew import look_up
+from evenbook.session.concurrent import run_together
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, in_ledger, side
 from evenbook.streaming.runtime import start
@@ -41,14 +44,15 @@ def start_overdue_watch(
 
     def watch(batch: DataFrame, run_id: str) -> None:
         seen = batch.where(in_ledger(RIGHT)).selectExpr(*_SLOT, "moment first", "moment last")
-        database.append_batch(SIGHTINGS_TABLE, run_id, _extremes(seen))
-        oldest, now = batch.selectExpr("zeroifnull(min(slot))", "zeroifnull(max(moment))").first()
+        remember = partial(database.append_batch, SIGHTINGS_TABLE, run_id, _extremes(seen))
+        span = batch.selectExpr("zeroifnull(min(slot))", "zeroifnull(max(moment))")
+        _, (oldest, now) = run_together(database.spark, [remember, span.first])
         in_reach = F.col("slot").between(oldest - 1, now // wait + 1)
         sightings = _extremes(database.read(SIGHTINGS_TABLE).where(in_reach))
 
         waiting = side(batch, LEFT, *EXACT_KEY, "moment", F.lit(False).alias("overdue"))
         if database.exists(UNCONFIRMED_TABLE):
-            waiting = waiting.unionByName(database.read(UNCONFIRMED_TABLE))
+            waiting = database.read(UNCONFIRMED_TABLE).unionByName(waiting)
         slots = f"explode(sequence({slot} - 1, {slot} + 1)) AS slot"
         _store(
             database,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.operators.hot_keys import HotKeys
-from evenbook.session.scratch import materialize, temporary_steps
+from evenbook.session.scratch import hadoop_path, temporary_steps
 from evenbook.session.settings import is_single_machine
 from evenbook.sources.database import Database
 from evenbook.sources.feed import FEED_SCHEMA, FEED_TABLE
@@ -20,6 +20,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A backlog is worked off in batches of this size per table, so that a failure costs one at most.
 _MAX_BATCH_BYTES = 256 * 2**30
@@ -64,7 +65,7 @@ def thin_out_copies(ledgers: DataFrame, hot_entries: HotKeys) -> DataFrame:
 
 def start(
     database: Database,
-    job: str,
+    table: str,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, str], None],
     *,
@@ -73,14 +74,18 @@ def start(
 ) -> StreamingQuery:
     """Run a stream ``every`` so often or, by default, until all that has landed is processed.
 
-    ``apply_batch`` gets each batch's output, already computed, and a run id for it. After a stop
-    it may get the same batch again, so it must be safe to repeat.
+    ``apply_batch`` gets each batch's output and a run id for it. After a stop it may get the same
+    batch again, so it must be safe to repeat. The checkpoint belongs to the ``table`` that it
+    writes; without that table, going on would miss all earlier rows.
     """
-    spark = database.spark
+    spark, checkpoint = database.spark, f"{database.location}/{table}.checkpoint"
+    file_system, finished_batches = hadoop_path(spark, f"{checkpoint}/commits/[0-9]*")
+    if not database.exists(table) and file_system.globStatus(finished_batches):
+        raise ValueError(f"The catalog has lost table {table}, which {checkpoint} belongs to")
 
     def handle(batch: DataFrame, number: int) -> None:
         with temporary_steps(spark):
-            apply_batch(materialize(batch, spark), f"{job}_{number}")
+            apply_batch(batch, f"{table}_{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
@@ -89,7 +94,7 @@ def start(
         # Spark never merges the partitions of state, and each is a store of its own.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _defaults(spark, settings):
-        return writer.start(checkpointLocation=f"{database.location}/{job}.checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
 
 
 @contextmanager

@@ -6,7 +6,6 @@ from datetime import timedelta
 import pytest
 
 from evenbook.period import FIRST_DATE
-from evenbook.reconcile.books import Books, UnfinishedRun
 from evenbook.reconcile.daily import DailyJob
 from evenbook.reconcile.passes import numbered
 from evenbook.session.scratch import shared_folder
@@ -85,8 +84,13 @@ def test_a_run_creates_its_tables_and_a_second_changes_no_file(new_job, database
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(Database, "read_batch"), (Database, "stage"), (Books, "_commit"), (Database, "publish")],
-    ids=["after the traces", "before the pools", "before the log", "after the log"],
+    [
+        pytest.param(Database, "read_staged", id="between the writes"),
+        pytest.param(Database, "append", id="before the log entry"),
+        pytest.param(Database, "publish", id="after the log entry"),
+        pytest.param(Database, "batches", id="between the tables"),
+        pytest.param(Database, "set_property", id="after the last table"),
+    ],
 )
 def test_a_stopped_run_resumes_to_the_same_tables(new_job, database, monkeypatch, owner, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -96,12 +100,20 @@ def test_a_stopped_run_resumes_to_the_same_tables(new_job, database, monkeypatch
     assert contents(database) == AFTER_THE_FIRST_DATE
 
 
-def test_no_other_date_starts_while_one_is_half_done(new_job, monkeypatch):
+def test_the_next_date_first_completes_a_half_published_one(new_job, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Books, "_commit", stop)
+        patch.setattr(Database, "batches", stop)
         new_job().run(FIRST_DATE)
-    with pytest.raises(UnfinishedRun, match=str(FIRST_DATE)):
-        new_job().run(NEXT_DATE)
+    job = new_job()
+    assert job.run(NEXT_DATE)
+    assert bag(job.books.pairs(), "right_id") == {(11,): 1, (12,): 1, (14,): 1, (15,): 1}
+
+
+def test_a_catalog_that_has_lost_the_tables_gets_them_back(new_job, spark, database):
+    new_job().run_range(FIRST_DATE, NEXT_DATE)
+    reopened = Database.create(spark, f"{database.name}_again", database.location)
+    assert replace(new_job(), database=reopened).run_range(FIRST_DATE, NEXT_DATE) == []
+    assert contents(reopened) == contents(database)
 
 
 def test_a_range_skips_finished_dates_and_carries_the_pools(new_job):

@@ -135,6 +135,13 @@ def test_an_alert_is_raised_when_its_wait_ends_and_withdrawn_by_a_late_row(datab
     assert alerts() == [2]
 
 
+def test_a_stream_does_not_go_on_without_its_table(spark, database, deliver):
+    deliver(balances.start_control_totals, [LEFT], left=[(1, "A", 9)])
+    spark.sql(f"DROP TABLE {database.qualified(balances.TOTALS_TABLE)}")
+    with pytest.raises(ValueError, match="has lost table hourly_totals"):
+        deliver(balances.start_control_totals, [LEFT])
+
+
 def test_a_stop_while_loading_lines_doubles_none(spark, database, tmp_path, land, work_off):
     # The lines are made up.
     bodies = ['{"idconsecutivo": 1, "valorok": 2.5}', "", "{"]
