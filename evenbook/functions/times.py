@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from evenbook.functions.names import column
 
 MICROS_PER_HOUR = 3600 * 10**6
+RUN_HOUR = 6
 
 
 def epoch_micros(moment: str | Column) -> Column:
@@ -16,3 +17,14 @@ def epoch_micros(moment: str | Column) -> Column:
     """
     since = column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.call_function("div", since, F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def recording_delay() -> Column:
+    """The calendar days from a ledger row's business date to its ``recorded_at``."""
+    return F.datediff(F.to_date("recorded_at"), "business_date")
+
+
+def missed_its_run(run_hour: int = RUN_HOUR) -> Column:
+    """True for a row recorded once its date's run, at ``run_hour`` the next day, had started."""
+    hours = 24 * recording_delay() + F.hour("recorded_at")
+    return F.coalesce(hours >= 24 + run_hour, F.lit(False))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.functions import cards
+from evenbook.functions.times import recording_delay
 from evenbook.learning.models import fit_probability, with_probability
 from evenbook.operators.skew import look_up
 from evenbook.session.scratch import materialize
@@ -66,7 +67,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
         "amount_sign": F.signum("amount").cast("string"),
         "amount_size": F.log1p(F.abs("amount")),
         "recorded_hour": F.hour("recorded_at").cast("string"),
-        "date_is_stray": ~F.datediff(F.to_date("recorded_at"), "business_date").between(0, 30),
+        "date_is_stray": ~recording_delay().between(0, 30),
     }
     hasher = FeatureHasher(
         inputCols=[*traits, "channel"], outputCol="features", numFeatures=_HASHED_FEATURES

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from evenbook.learning.features import with_rough_forms
 from evenbook.learning.views import falling_rates, in_views, nearest_partners
+from evenbook.operators.hot_keys import HotKeys
 from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import BOTH_SIDES, EXACT_KEY, LEFT, RIGHT, entries, in_ledger
 
@@ -93,7 +94,7 @@ def _is_common(formed: DataFrame, name: str) -> Column:
     """True for the values with a large share of the entries; a thousand at most can have one."""
     least = max(_COMMON_MIN_ENTRIES, _COMMON_SHARE * formed.count())
     frequent = formed.groupBy(F.xxhash64(name)).count().where(F.col("count") >= least)
-    return F.xxhash64(name).isin([value for value, _ in frequent.collect()])
+    return HotKeys(tuple(value for value, _ in frequent.collect())).cover([name])
 
 
 def count_patterns(placed: DataFrame) -> np.ndarray:

@@ -79,7 +79,8 @@ NEAREST_AMOUNTS = statement(
     f"""SELECT {_IDS}, (r.amount - l.amount)::DECIMAL(18,2) AS difference, {_LAG}
         FROM open_left l JOIN open_right r USING (card)
         WHERE card <> '' AND abs(lag_days) <= 3
-          AND abs(difference) <= greatest(1, 0.03 * abs(l.amount)::DECIMAL(28,2))
+          AND abs(r.amount::DECIMAL(28,2) - l.amount)
+              <= greatest(1, 0.03 * abs(l.amount)::DECIMAL(28,2))
         QUALIFY row_number() OVER (
             PARTITION BY l.id ORDER BY abs(difference), abs(lag_days), r.id) = 1"""
 )

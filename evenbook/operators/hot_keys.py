@@ -8,18 +8,16 @@ many hot keys as shuffle partitions, whatever the size of the data. That is the
 is collected here, and on the per-key summaries that other operators broadcast.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbook.functions.names import column
 from evenbook.session.settings import shuffle_partitions
 
-Key = Sequence[str | Column]
+# The SQL of each part of a key, usually a column name.
+Key = Sequence[str]
 
 MIN_HOT_ROWS_SETTING = "spark.evenbook.minHotRows"
 SMALL_INPUT_SETTING = "spark.evenbook.smallInputBytes"
@@ -74,12 +72,17 @@ class HotKeys:
 
     def cover(self, key: Key) -> Column:
         """True for the rows whose key is hot."""
-        return F.xxhash64(*key).isin(list(self.hashes)) if self else F.lit(False)
+        listed = ", ".join(map(str, self.hashes))
+        return F.expr(f"{_hash(key)} IN ({listed})" if self else "false")
 
 
 def is_complete(key: Key) -> Column:
     """True where no part of the key is null."""
-    return reduce(operator.and_, [column(part).isNotNull() for part in key])
+    return F.expr(" AND ".join(f"{part} IS NOT NULL" for part in key))
+
+
+def _hash(key: Key) -> str:
+    return f"xxhash64({', '.join(key)})"
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -93,7 +96,7 @@ def find_hot_keys(frame: DataFrame, *keys: Key) -> list[HotKeys]:
     if is_small(frame):
         return [HotKeys() for _ in keys]
     limits = Limits.of(frame.sparkSession)
-    hashes = [F.when(is_complete(key), F.xxhash64(*key)) for key in keys]
+    hashes = [F.when(is_complete(key), F.expr(_hash(key))) for key in keys]
     every_row = F.lit(0).cast("long")
     largest = (
         frame.sample(limits.fraction, seed=0)
@@ -123,7 +126,7 @@ def find_hot_join_keys(keys: DataFrame, on: Sequence[str]) -> HotKeys:
     left_rows = F.col("_left_rows") / limits.fraction
     right_rows = F.col("_right_rows") / limits.fraction
     # The null hash stands for the whole input, against which the keys are measured.
-    hashed = sample.withColumn("hash", F.explode(F.array(F.xxhash64(*on), F.lit(None))))
+    hashed = sample.selectExpr("_is_left", f"explode(array({_hash(on)}, NULL)) AS hash")
     pairs = F.when(F.col("hash").isNotNull(), left_rows * right_rows).otherwise(0)
     largest = (
         count_sides(hashed, "hash")

@@ -69,18 +69,17 @@ def look_up(
 
     The rows of a hot key are dealt out over many lanes, and its table row is copied to each.
     Rows with a null in the key find nothing, and are dealt out as well. For semi and anti the
-    table may repeat keys.
+    table may repeat keys. The key has the same types on both sides.
     """
     on = list(on)
     if how in ("semi", "anti"):
         table = table.select(*on).distinct()
     if hot is None:
-        (hot,) = find_hot_keys(rows, [F.struct(*on)])
+        # A struct is never null, so keys with a null part are counted too.
+        (hot,) = find_hot_keys(rows, [f"struct({', '.join(on)})"])
     if not hot:
         return rows.join(table, on, how)
-    # Hashes depend on the type, so both sides hash the key as the rows have it.
-    key = F.struct(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    lanes = F.when(hot.cover([key]), Limits.of(rows.sparkSession).max_blocks).otherwise(1)
+    lanes = F.when(hot.cover(on), Limits.of(rows.sparkSession).max_blocks).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.expr(_row_salt(rows)), lanes).cast("int"))
     copied = table.dropna(subset=on).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
@@ -94,9 +93,10 @@ def spread_join(
     ``how`` is inner, left, right, full, semi or anti.
     """
     on = list(on)
-    if how in ("semi", "anti"):
-        return look_up(left, right, on, how)
     keys = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    if how in ("semi", "anti"):
+        alike = {name: F.col(name).cast(keys.schema[name].dataType) for name in on}
+        return look_up(left.withColumns(alike), right.withColumns(alike), on, how)
     hot = find_hot_join_keys(keys, on)
     if not hot:
         return left.join(right, on, how)

@@ -105,7 +105,7 @@ def _mark_crowded(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, passes: Sequence[Pass]) -> dict[Pass, HotKeys]:
-    keys = {rule: ["_cents", F.expr(rule.card_sql), *rule.dated] for rule in enabled(passes)}
+    keys = {rule: ["_cents", rule.card_sql, *rule.dated] for rule in enabled(passes)}
     return dict(zip(keys, find_hot_keys(rows, *keys.values()), strict=True))
 
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenbook.functions.times import missed_its_run
 from evenbook.period import FIRST_DATE, LAST_DATE
 from evenbook.reconcile import cascade, outcomes, runs
 from evenbook.reconcile.books import Books, match_table
@@ -129,6 +130,19 @@ def reconcile_selected_passes(
     return reconcile_all_dates(spark, data_dir, with_enable_flags(STANDARD_PASSES, flags))
 
 
+def reconcile_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that a top-up run makes from the rows that arrived after their date's run.
+
+    The punctual rows are reconciled first. The late ones then meet each other and the open pools,
+    so no date is run twice and no booked pair changes.
+    """
+    books = Books(Database.scratch(spark))
+    rows = read_ledgers(spark, data_dir, extra=["recorded_at"])
+    for run_id, taken in (("punctual", ~missed_its_run()), ("late", missed_its_run())):
+        runs.catch_up(books, run_id, rows.where(taken).drop("recorded_at"))
+    return books.pairs().where(F.col(BATCH_COLUMN) == "late").select(*PAIR_COLUMNS)
+
+
 def reconcile_entry_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a catch-up run does with each entry: matched (by which pass), open or unkeyed."""
     return outcomes.entry_status(cascade.mark(read_ledgers(spark, data_dir), distinct=True))

@@ -30,7 +30,7 @@ from evenbook.sources.ledgers import (
 def catch_up(
     books: Books, run_id: str, ledgers: DataFrame, passes: Sequence[Pass] = STANDARD_PASSES
 ) -> DataFrame | None:
-    """Reconcile whole ledgers at once, whatever their dates, and pool all that stays unpaired."""
+    """Reconcile rows of any dates with each other and the pools, and pool all that stays open."""
     if not books.begin(run_id):
         return None
     marked = cascade.run_cascade(ledgers, passes, books.pools(ALL_LEDGERS))

@@ -181,6 +181,14 @@ PAIRS_WITHOUT_GUARANTORS = statement(
     cascade("some", "FROM ledger_rows", [1, 2, 5, 6, 9]), f"SELECT {_PAIR} FROM some_pairs"
 )
 
+_LATE = "coalesce(recorded_at >= business_date + INTERVAL 30 HOUR, false)"
+
+LATE_ARRIVAL_PAIRS = statement(
+    cascade("punctual", f"FROM ledger_rows WHERE NOT {_LATE}"),
+    cascade("late", f"FROM ledger_rows WHERE {_LATE}", pools="FROM punctual_rest"),
+    f"SELECT {_PAIR} FROM late_pairs",
+)
+
 ENTRY_STATUS = statement(
     ALL_DATES,
     """paired AS (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.functions.money import TOTAL, total
+from evenbook.functions.times import RUN_HOUR, missed_its_run, recording_delay
 from evenbook.operators.ordered import with_neighbours
 from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import (
@@ -102,10 +103,9 @@ def repeated_postings(ledgers: DataFrame, max_seconds: int = 300) -> DataFrame:
     )
 
 
-def late_entries(ledgers: DataFrame, run_hour: int = 6) -> DataFrame:
+def late_entries(ledgers: DataFrame, run_hour: int = RUN_HOUR) -> DataFrame:
     """Per ledger and date, the entries recorded too late for its run at ``run_hour`` next day."""
-    delay = F.datediff(F.to_date("recorded_at"), "business_date")
-    late = (delay > 1) | ((delay == 1) & (F.hour("recorded_at") >= run_hour))
+    late = missed_its_run(run_hour)
     return (
         entries(ledgers.dropna(subset="business_date"), "business_date", "amount", "recorded_at")
         .groupBy("ledger", "business_date")
@@ -113,6 +113,6 @@ def late_entries(ledgers: DataFrame, run_hour: int = 6) -> DataFrame:
             F.count("*").alias("entries"),
             F.count_if(late).alias("late_entries"),
             total("amount", late).alias("late_amount"),
-            F.max(F.when(late, delay)).alias("max_days_late"),
+            F.max(F.when(late, recording_delay())).alias("max_days_late"),
         )
     )

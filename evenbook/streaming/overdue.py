@@ -7,7 +7,7 @@ if a confirming row still turns up.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,11 +35,10 @@ def start_overdue_watch(
     slot can matter to a left entry, so nothing else is stored and no pairs are made.
     """
     wait = wait_hours * MICROS_PER_HOUR
-    slot = f"(moment - pmod(moment, {wait})) DIV {wait}"
     watched = (
         ledgers.where(cards.is_present("card") & F.col("amount").isNotNull())
         .select("ledger", "id", *EXACT_KEY, epoch_micros("recorded_at").alias("moment"))
-        .withColumn("slot", F.expr(slot))
+        .withColumn("slot", F.expr(f"(moment - pmod(moment, {wait})) DIV {wait}"))
     )
 
     def watch(batch: DataFrame, run_id: str) -> None:
@@ -47,37 +46,43 @@ def start_overdue_watch(
         remember = partial(database.append_batch, SIGHTINGS_TABLE, run_id, _extremes(seen))
         span = batch.selectExpr("zeroifnull(min(slot))", "zeroifnull(max(moment))")
         _, (oldest, now) = run_together(database.spark, [remember, span.first])
-        in_reach = F.col("slot").between(oldest - 1, now // wait + 1)
-        sightings = _extremes(database.read(SIGHTINGS_TABLE).where(in_reach))
 
-        waiting = side(batch, LEFT, *EXACT_KEY, "moment", F.lit(False).alias("overdue"))
+        waiting = side(batch, LEFT, *EXACT_KEY, "moment", "slot", F.lit(False).alias("overdue"))
         if database.exists(UNCONFIRMED_TABLE):
             waiting = database.read(UNCONFIRMED_TABLE).unionByName(waiting)
-        slots = f"explode(sequence({slot} - 1, {slot} + 1)) AS slot"
-        _store(
-            database,
-            look_up(waiting.selectExpr("*", slots), sightings, _SLOT, "left")
-            .groupBy("left_id", *EXACT_KEY, "moment")
-            .agg(
-                F.expr(f"bool_or(overdue) OR moment + {wait} < {now} AS overdue"),
-                F.expr("min(least(abs(first - moment), abs(last - moment))) AS nearest"),
-            )
-            .where(f"nearest IS NULL OR nearest > {wait}")
-            .drop("nearest"),
-        )
+        # Stored rows from before or after the batch's span cannot meet any of its rows.
+        in_reach = F.col("slot").between(oldest - 1, now // wait + 1)
+        sightings = _extremes(database.read(SIGHTINGS_TABLE).where(in_reach))
+        checked = _unconfirmed(waiting.where(in_reach), sightings, wait)
+        overdue = F.col("overdue") | (F.col("moment") + wait < now)
+        _store(database, checked.unionByName(waiting.where(~in_reach)), overdue)
 
     return start(database, ALERTS_TABLE, watched, watch, every=every)
 
 
 def end_all_waits(database: Database) -> None:
     """Once the input has ended and the watch is stopped, raise an alert for all that still wait."""
-    _store(database, database.read(UNCONFIRMED_TABLE).withColumn("overdue", F.lit(True)))
+    _store(database, database.read(UNCONFIRMED_TABLE), F.lit(True))
 
 
 def _extremes(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_SLOT).agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
-def _store(database: Database, unconfirmed: DataFrame) -> None:
-    stored = database.refresh(UNCONFIRMED_TABLE, unconfirmed)
+def _unconfirmed(waiting: DataFrame, sightings: DataFrame, wait: int) -> DataFrame:
+    """The waiting entries, each once, with no sighting in time in their own or a next slot."""
+    probes = waiting.withColumn("own_slot", F.col("slot"))
+    probes = probes.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
+    nearest = F.expr("min(least(abs(first - moment), abs(last - moment))) AS nearest")
+    return (
+        look_up(probes, sightings, _SLOT, "left")
+        .groupBy("left_id", *EXACT_KEY, "moment", F.col("own_slot").alias("slot"))
+        .agg(F.bool_or("overdue").alias("overdue"), nearest)
+        .where(f"nearest IS NULL OR nearest > {wait}")
+        .drop("nearest")
+    )
+
+
+def _store(database: Database, unconfirmed: DataFrame, overdue: Column) -> None:
+    stored = database.refresh(UNCONFIRMED_TABLE, unconfirmed.withColumn("overdue", overdue))
     database.refresh(ALERTS_TABLE, stored.where("overdue").select("left_id", *EXACT_KEY))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.functions import cards
+from evenbook.functions.times import recording_delay
 from evenbook.session.concurrent import run_together
 from evenbook.session.scratch import materialize
 from evenbook.sources import feed
@@ -66,12 +67,11 @@ def validate(database: Database, ledgers: Mapping[str, LedgerSpec] = STANDARD_LE
 
 
 def _broken_rules() -> Column:
-    delay = F.datediff(F.to_date("recorded_at"), "business_date")
     rules = {
         "card_missing": ~cards.is_present("card"),
         "card_format": cards.is_present("card") & ~cards.is_full("card"),
         "date_missing": F.col("business_date").isNull(),
-        "date_implausible": ~delay.between(0, MAX_RECORDING_DELAY_DAYS),
+        "date_implausible": ~recording_delay().between(0, MAX_RECORDING_DELAY_DAYS),
         "amount_missing": F.col("amount").isNull(),
         _REPEATED: F.col("row_count") > 1,
     }

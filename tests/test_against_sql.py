@@ -35,6 +35,7 @@ STATEMENTS = {
     reconcile.reconcile_week_roll_forward: reconcile_sql.WEEK_ROLL_FORWARD,
     reconcile.reconcile_all_dates: reconcile_sql.ALL_PAIRS,
     reconcile.reconcile_selected_passes: reconcile_sql.PAIRS_WITHOUT_GUARANTORS,
+    reconcile.reconcile_late_arrivals: reconcile_sql.LATE_ARRIVAL_PAIRS,
     reconcile.reconcile_entry_status: reconcile_sql.ENTRY_STATUS,
     reconcile.reconcile_after_corrections: reconcile_sql.PAIR_CHANGES,
     reconcile.reconcile_with_reviews: reconcile_sql.PAIRS_WITH_VERDICTS,

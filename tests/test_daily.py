@@ -141,6 +141,17 @@ def test_a_range_leaves_no_scratch_files_or_old_pools(new_job, spark, database):
     assert len({path.parent for path in left_pools}) == 1
 
 
+def test_only_the_dates_partition_of_a_ledger_is_read(new_job, spark, database):
+    ledger = stacked(spark, *TABLES["bank"]).write.partitionBy("business_date")
+    ledger.saveAsTable(database.qualified("bank"))
+    for path in files_under(f"{database.folder('bank')}/business_date={NEXT_DATE}"):
+        # Damaged on purpose, so that reading it would fail the run.
+        path.write_text("no Parquet file")
+    job = new_job()
+    replace(job, ledgers={**job.ledgers, RIGHT: LedgerSpec("bank", *CANONICAL)}).run(FIRST_DATE)
+    assert contents(database) == AFTER_THE_FIRST_DATE
+
+
 def test_a_missing_column_fails_before_any_write(new_job, database):
     job = new_job()
     job = replace(job, ledgers={**job.ledgers, THIRD: replace(job.ledgers[THIRD], amount="sum")})
