@@ -18,7 +18,8 @@ from evenbook.plans.runner import run_job
 from evenbook.reconcile.daily import DailyJob
 from evenbook.reconcile.passes import STANDARD_PASSES, with_enable_flags
 from evenbook.session.settings import session_builder
-from evenbook.sources.database import FILE_FORMATS, Database
+from evenbook.sources.catalog import FILE_FORMATS
+from evenbook.sources.database import Database
 from evenbook.sources.ledgers import STANDARD_LEDGERS, STANDARD_POOLS, LedgerSpec
 
 Query = Callable[[SparkSession, str], DataFrame]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from evenbook.functions.names import literal
 from evenbook.operators.hot_keys import HotKeys, find_hot_keys
 from evenbook.operators.skew import GRID_CELL, look_up, place_in_grid, with_group_totals
-from evenbook.reconcile.passes import KEY_COLUMNS, STANDARD_PASSES, Pass, by_pass, enabled
+from evenbook.reconcile.passes import STANDARD_PASSES, Pass, by_pass, enabled
 from evenbook.session.scratch import materialize
 
 MARKS = ("pass_no", "peers", "partners", "destination")
@@ -31,7 +31,6 @@ _MARK_TYPE = (
     "struct<pass_no: int, peers: bigint, partners: bigint, "
     "destination: struct<id: bigint, business_date: date>>"
 )
-_SEEN_BY_PASSES = ("ledger", "business_date", "amount", *KEY_COLUMNS, "_sits_out")
 # What a pass needs to know about the rows that share a key. Rows without a card are ruled out
 # here: as a filter, that would be pushed to the scan and keep Spark from reusing the shuffle.
 _KEY_TOTALS = {
@@ -95,10 +94,12 @@ def _mark_crowded(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
     hot = _hot_keys(rows, passes)
     if not any(hot.values()):
         return _run_passes(rows, passes, partial(_across_partitions, hot))
+    cards = sorted({"card", *[rule.key for rule in enabled(passes)]})
+    compared = ["ledger", "business_date", "amount", "_sits_out", *cards]
     merged = [F.max("id").alias("id"), F.count("*").alias("_weight")]
-    stand_ins = materialize(rows.groupBy(*_SEEN_BY_PASSES, "_cents", "_mark").agg(*merged))
+    stand_ins = materialize(rows.groupBy(*compared, "_cents", "_mark").agg(*merged))
     with_totals = partial(_across_partitions, _hot_keys(stand_ins, passes))
-    alike = F.struct(*_SEEN_BY_PASSES).alias("_alike")
+    alike = F.struct(*compared).alias("_alike")
     marks = _run_passes(stand_ins, passes, with_totals).select(alike, "_mark").dropna()
     found = look_up(rows.drop("_mark").select("*", alike), materialize(marks), ["_alike"], "left")
     return found.drop("_alike")

@@ -1,4 +1,4 @@
-"""What the reports return, and the true values behind the estimates, as DuckDB SQL."""
+"""What the reports return, as DuckDB SQL."""
 
 from evenbook.period import FIRST_DATE
 from evenbook.reconcile.sql import PASS_CONDITIONS, cascade
@@ -167,34 +167,3 @@ MONETARY_UNIT_SAMPLE = statement(
               (points - lag(points, 1, 0) OVER (PARTITION BY ledger ORDER BY id))::BIGINT AS hits
        FROM laid_out QUALIFY hits > 0""",
 )
-
-EXACT_DISTINCT_CARDS = statement(
-    """SELECT ledger, business_date, count(*) AS row_count, count(DISTINCT card) AS cards
-       FROM ledger_rows WHERE card <> '' AND business_date IS NOT NULL
-       GROUP BY ledger, ROLLUP (business_date)"""
-)
-
-SORTED_DAILY_AMOUNTS = statement(
-    """SELECT ledger, business_date, list(amount ORDER BY amount) AS amounts
-       FROM ledger_rows WHERE business_date IS NOT NULL AND amount IS NOT NULL GROUP BY ALL"""
-)
-
-EXACT_CARD_ROWS = statement(
-    """SELECT ledger, card, count(*) AS card_rows,
-              (sum(count(*)) OVER (PARTITION BY ledger))::BIGINT AS ledger_rows
-       FROM ledger_rows WHERE card IS NOT NULL GROUP BY ledger, card"""
-)
-
-EXACT_KEY_OVERLAP = statement(
-    """seen AS (
-        SELECT business_date, card, amount, bool_or(ledger = 'left') AS on_left,
-               bool_or(ledger = 'right') AS on_right
-        FROM ledger_rows
-        WHERE ledger <> 'third' AND card IS NOT NULL AND business_date IS NOT NULL
-          AND amount IS NOT NULL
-        GROUP BY ALL)""",
-    """SELECT business_date, count(*) FILTER (on_left) AS left_keys,
-              count(*) FILTER (on_right) AS right_keys,
-              count(*) FILTER (on_left AND on_right) AS shared_keys
-       FROM seen GROUP BY ALL""",
-)

@@ -1,7 +1,7 @@
-"""Tables of one catalog database: create, append, trace and replace."""
+"""Writing the tables of a database: append, trace and replace."""
 
-import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
@@ -12,33 +12,17 @@ from pyspark.sql import functions as F
 
 from evenbook.functions.names import literal, quote
 from evenbook.session.concurrent import run_together
-from evenbook.session.scratch import hadoop_path, materialize, new_folder, temporary_steps
-from evenbook.sources.ledgers import table_path
+from evenbook.session.scratch import hadoop_path, materialize, temporary_steps
+from evenbook.sources.catalog import FILE_FORMATS, Catalog, columns_of
 
 BATCH_COLUMN = "run_id"
 
-# The options of each file format. Spark's JSON defaults would cut timestamps to milliseconds and
-# read a damaged line as a row of nulls.
-FILE_FORMATS = {
-    "parquet": {},
-    "json": {
-        "mode": "FAILFAST",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    },
-}
-
 
 def trace_of(table: str) -> str:
     """The name of the table that repeats a table's rows with the stage that wrote them."""
     return f"{table}_trace"
 
 
-def columns_of(frame: DataFrame) -> str:
-    """The column list with which to create a table for a frame's rows."""
-    return frame.schema.toNullable().toDDL()
-
-
 class Staged(NamedTuple):
     """A written folder that is to become a whole table or, with a ``batch``, one run's part."""
 
@@ -48,8 +32,8 @@ class Staged(NamedTuple):
     folder: str
 
 
-class Database:
-    """A database of Spark's catalog. Table names ignore case; a write creates a missing table.
+class Database(Catalog):
+    """A database that can be written to. A write creates its table if that is missing.
 
     No write overwrites files. A replacement goes to a new folder, and one catalog update then
     points the table at it. So a table can be replaced by rows read from itself, and a stop at any
@@ -57,87 +41,8 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, name: str, file_format: str = "parquet"):
-        if file_format not in FILE_FORMATS:
-            raise ValueError(f"Unknown format {file_format!r}; use one of {list(FILE_FORMATS)}")
-        self.spark = spark
-        self.name = name
-        self.file_format = file_format
-        self.location = spark.catalog.getDatabase(quote(name)).locationUri
-        self._own_versions: dict[str, list[str]] = {}
-
-    @classmethod
-    def create(
-        cls,
-        spark: SparkSession,
-        name: str,
-        location: str | None = None,
-        file_format: str = "parquet",
-    ) -> "Database":
-        """Open a database, creating it first if the catalog does not know it."""
-        place = f"LOCATION {literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} {place}")
-        return cls(spark, name, file_format)
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, file_format: str = "parquet") -> "Database":
-        """A new, empty database in the cluster's shared folder."""
-        name = f"evenbook_{uuid.uuid4().hex}"
-        return cls.create(spark, name, new_folder(spark, "tables"), file_format)
-
-    def attach(self, data_dir: str, tables: Iterable[str] | None = None) -> "Database":
-        """Make some or all tables of a data folder readable by name, without copying them."""
-        if tables is None:
-            file_system, pattern = hadoop_path(self.spark, table_path(data_dir, "*"))
-            names = [found.getPath().getName() for found in file_system.globStatus(pattern)]
-            tables = [name.rpartition(".")[0] for name in names]
-
-        def register(table: str) -> None:
-            file_system, path = hadoop_path(self.spark, table_path(data_dir, table))
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet "
-                f"LOCATION {literal(file_system.makeQualified(path).toString())}"
-            )
-
-        run_together(self.spark, [partial(register, table) for table in tables])
-        return self
-
-    def qualified(self, table: str) -> str:
-        """The table's full SQL name. ``other.table`` names a table of another database."""
-        parts = table.split(".") if "." in table else [self.name, table]
-        return ".".join(map(quote, parts))
-
-    def exists(self, table: str) -> bool:
-        """Whether a stored table has this name. Temporary views do not count."""
-        return self.spark.catalog.tableExists(self.qualified(table))
-
-    def tables(self) -> list[str]:
-        """The names of the stored tables."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quote(self.name)}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
-
-    def read(self, table: str) -> DataFrame:
-        """The table's rows."""
-        return self.spark.table(self.qualified(table))
-
-    def create_table(self, table: str, columns: str) -> None:
-        """Create an empty table with a SQL column list, unless it exists."""
-        if not self.exists(table):
-            self._create(table, columns)
-
-    def reopen(self, table: str, columns: str) -> bool:
-        """Whether a table exists, after entering it again if only its folder is left."""
-        file_system, path = hadoop_path(self.spark, self._home(table))
-        if not self.exists(table) and file_system.exists(path):
-            self._create(table, columns, f"LOCATION {literal(self._home(table))}")
-        return self.exists(table)
-
-    def properties(self, table: str) -> dict[str, str]:
-        """What the catalog notes about a table."""
-        return self._describe(table).get("table_properties", {})
-
-    def set_property(self, table: str, name: str, value: str) -> None:
-        """Note a value with a table in the catalog."""
-        self._alter(table, f"SET TBLPROPERTIES ({literal(name)} = {literal(value)})")
+        super().__init__(spark, name, file_format)
+        self._own_versions: dict[str, list[str]] = defaultdict(list)
 
     def append(self, table: str, frame: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
@@ -170,8 +75,6 @@ class Database:
 
     def batches(self, table: str) -> set[str]:
         """The runs that have appended to a table, taken from the catalog alone."""
-        if not self.exists(table):
-            return set()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return {unquote(row.partition.removeprefix(f"{BATCH_COLUMN}=")) for row in listed}
 
@@ -191,9 +94,9 @@ class Database:
         folder = self._new_version(table)
         self._write(folder, frame)
         # Dropping a managed table removes its folder, so it is pointed at an unused one first.
-        self._alter(table, f"SET LOCATION {literal(self._new_version(table))}")
+        self.alter(table, f"SET LOCATION {literal(self._new_version(table))}")
         self.spark.sql(f"DROP TABLE {self.qualified(table)}")
-        self.publish(Staged(table, None, columns_of(frame), folder))
+        self.create_table(table, columns_of(frame), folder)
 
     def refresh(self, table: str, frame: DataFrame) -> DataFrame:
         """:meth:`replace` for a table that is rewritten often: earlier reads become invalid."""
@@ -207,17 +110,17 @@ class Database:
 
     def stage(self, table: str, frame: DataFrame, batch: str | None = None) -> Staged:
         """Write the rows for a table, or for one run's ``batch`` of it, to a new folder."""
-        staged = Staged(table, batch, columns_of(frame), self._new_version(table))
+        folder = self._new_version(table)
         if not self.exists(table):
-            self._write(staged.folder, frame)
+            self._write(folder, frame)
         elif batch is None:
-            self._write_like(table, staged.folder, frame)
+            self._write_like(table, folder, frame)
         else:
             self._check_batch(table, frame)
-            self._write(staged.folder, frame)
+            self._write(folder, frame)
         if batch is None:
-            self._own_versions.setdefault(table.lower(), []).append(staged.folder)
-        return staged
+            self._own_versions[table.lower()].append(folder)
+        return Staged(table, batch, columns_of(frame), folder)
 
     def read_staged(self, batch: Staged) -> DataFrame:
         """The rows of a staged batch."""
@@ -226,17 +129,17 @@ class Database:
 
     def publish(self, staged: Staged) -> None:
         """Point a table, or its partition, at a staged folder. Doing so again changes nothing."""
-        table, location = staged.table, f"LOCATION {literal(staged.folder)}"
-        if staged.batch is not None:
-            self._publish_batch(staged, location)
+        table, batch, columns, folder = staged
+        if batch is not None:
+            columns = f"{columns}, {BATCH_COLUMN} string"
+            self.create_table(table, columns, self.default_folder(table), BATCH_COLUMN)
+            partition = f"PARTITION ({BATCH_COLUMN} = {literal(batch)})"
+            change = f"{partition} SET" if batch in self.batches(table) else f"ADD {partition}"
+            self.alter(table, f"{change} LOCATION {literal(folder)}")
         elif self.exists(table):
-            self._alter(table, f"SET {location}")
+            self.alter(table, f"SET LOCATION {literal(folder)}")
         else:
-            self._create(table, staged.columns, location)
-
-    def folder(self, table: str) -> str:
-        """The folder that the table points at."""
-        return self._describe(table)["location"]
+            self.create_table(table, columns, folder)
 
     def discard_superseded(self, *tables: str) -> None:
         """Remove the versions that this object wrote before the ones now published.
@@ -244,42 +147,22 @@ class Database:
         Long runs call this to keep their storage level, for the named tables or else for all.
         Versions that other runs wrote stay.
         """
-        for table in tables or self._own_versions:
-            versions = self._own_versions.get(table.lower(), [])
+        for table in tables or list(self._own_versions):
+            versions = self._own_versions[table.lower()]
             if len(versions) > 1 and self.folder(table).endswith(versions[-1].rpartition("/")[2]):
                 while len(versions) > 1:
                     file_system, path = hadoop_path(self.spark, versions.pop(0))
                     file_system.delete(path, True)
 
-    def _publish_batch(self, staged: Staged, location: str) -> None:
-        table, partition = staged.table, f"PARTITION ({BATCH_COLUMN} = {literal(staged.batch)})"
-        if not self.exists(table):
-            layout = f"PARTITIONED BY ({BATCH_COLUMN}) LOCATION {literal(self._home(table))}"
-            self._create(table, f"{staged.columns}, {BATCH_COLUMN} string", layout)
-        change = f"{partition} SET" if staged.batch in self.batches(table) else f"ADD {partition}"
-        self._alter(table, f"{change} {location}")
-
-    def _create(self, table: str, columns: str, clauses: str = "") -> None:
-        options = FILE_FORMATS[self.file_format]
-        listed = ", ".join(f"{name} {literal(value)}" for name, value in options.items())
-        storage = f"USING {self.file_format}" + (f" OPTIONS ({listed})" if options else "")
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) {storage} {clauses}")
-
-    def _alter(self, table: str, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}")
-
-    def _home(self, table: str) -> str:
-        return f"{self.location}/{table.lower()}"
-
     def _new_version(self, table: str) -> str:
-        return f"{self._home(table)}.versions/{uuid.uuid4().hex}"
+        return f"{self.default_folder(table)}.versions/{uuid.uuid4().hex}"
 
     def _write(self, folder: str, frame: DataFrame) -> None:
         frame.write.options(**FILE_FORMATS[self.file_format]).save(folder, self.file_format)
 
     def _write_like(self, table: str, folder: str, frame: DataFrame) -> None:
         """Write through a short-lived external twin, so the table's format and types apply."""
-        if self._describe(table).get("partition_columns"):
+        if self.describe(table).get("partition_columns"):
             raise ValueError(f"Table {table} is partitioned and cannot be replaced in one step")
         original, twin = self.qualified(table), self.qualified(f"staging_{uuid.uuid4().hex}")
         self.spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION {literal(folder)}")
@@ -296,15 +179,11 @@ class Database:
 
     def _check_batch(self, table: str, frame: DataFrame) -> None:
         """A partition is added as it was written, so it must be just like the others."""
-        stored = self._describe(table)["provider"], self.read(table).dtypes
+        stored = self.describe(table)["provider"], self.read(table).dtypes
         offered = self.file_format, [*frame.dtypes, (BATCH_COLUMN, "string")]
         if offered != stored:
             raise ValueError(f"A batch of {offered} does not fit table {table}: {stored}")
 
-    def _describe(self, table: str) -> dict:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
-        return json.loads(described.collect()[0][0])
-
 
 def _same_names(columns: Iterable[str], others: Iterable[str]) -> bool:
     return sorted(map(str.lower, columns)) == sorted(map(str.lower, others))

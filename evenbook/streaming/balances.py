@@ -8,7 +8,8 @@ from evenbook.functions import cards
 from evenbook.functions.money import TOTAL, total
 from evenbook.session.scratch import materialize
 from evenbook.sources import feed
-from evenbook.sources.database import Database, columns_of
+from evenbook.sources.catalog import columns_of
+from evenbook.sources.database import Database
 from evenbook.sources.ledgers import ENTRY_KEY, left_minus_right
 from evenbook.streaming.runtime import start
 from evenbook.upkeep import intake
