@@ -64,8 +64,10 @@ def link(pools: DataFrame, min_probability: float = 0.5) -> DataFrame:
     evidence = {f"{name}_weight": F.get(F.lit(weights.by_field[name]), name) for name in LEVELS}
     names = {f"{name}_agreement": F.get(F.lit(list(LEVELS[name])), name) for name in LEVELS}
     probability = 1 / (1 + F.pow(2.0, -sum(evidence.values(), F.lit(weights.prior))))
+    # Where even equal dates would not be enough, there is nothing to search for.
+    promising = placed.withColumn("date", F.lit(0)).where(probability >= min_probability)
     links = (
-        nearest_partners(placed, "day", best=1)
+        nearest_partners(promising, "day", best=1)
         .withColumn("date", date_level)
         .select("left_id", "right_id", probability.alias("probability"), "lag", *LEVELS)
         .where(F.col("probability") >= min_probability)

@@ -22,21 +22,21 @@ _KEYING_ERRORS = [
 
 def reformatted(pools: DataFrame) -> DataFrame:
     """Pairs whose cards differ as text but have the same normal form."""
-    rows = complete_rows(pools).withColumn("normal_card", cards.normal_form("card"))
-    rivals = _rivals(rows.where("normal_card <> ''"), ["normal_card"])
-    pairs = _entry_pairs(rivals, _link(_texts(rivals), ["normal_card"]))
+    normal = cards.normal_form("card")
+    rivals = _rivals(pools, F.nullif(normal, F.lit("")))
+    links = _link(_texts(rivals).withColumn("normal_card", normal), ["normal_card"])
+    pairs = _entry_pairs(rivals, links)
     return pairs.select("left_id", "right_id", "normal_card", *_DAY_AND_AMOUNT)
 
 
 def unmasked(pools: DataFrame) -> DataFrame:
     """Masked right cards with the full left cards that fit, and how many cards those are."""
     fits = F.when(in_ledger(LEFT), cards.is_full("card")).otherwise(cards.is_masked("card"))
-    rows = complete_rows(pools.where(fits)).withColumn("mask", cards.masked("card"))
-    rivals = _rivals(rows, ["mask"])
+    rivals = _rivals(pools.where(fits), cards.masked("card"))
+    links = _link(_texts(rivals).withColumn("mask", cards.masked("card")), ["mask"])
     # Six hidden digits allow a million cards at most under one mask.
     fitting = F.count("*").over(Window.partitionBy("mask", *_DAY_AND_AMOUNT))
-    links = _link(_texts(rivals), ["mask"]).withColumn("candidate_cards", fitting)
-    return _entry_pairs(rivals, links).select(
+    return _entry_pairs(rivals, links.withColumn("candidate_cards", fitting)).select(
         "right_id", "left_id", F.col("left_card").alias("full_card"), "candidate_cards"
     )
 
@@ -47,7 +47,9 @@ def mistyped(pools: DataFrame) -> DataFrame:
     For each of the 31 possible errors a card is reduced to what that error leaves unchanged. Two
     different cards with an equal remainder differ by exactly that error.
     """
-    rivals = _rivals(complete_rows(pools.where(cards.is_full("card"))), [])
+    # Any such error lies within one of three overlapping stretches of six digits.
+    hidden = F.array(*[F.overlay("card", F.lit("******"), start) for start in (1, 6, 11)])
+    rivals = _rivals(pools.where(cards.is_full("card")), F.explode(hidden))
     listed = ", ".join(f"'{kind}', {position}" for kind, position in _KEYING_ERRORS)
     errors = f"stack({len(_KEYING_ERRORS)}, {listed}) AS (error_kind, error_position)"
     variants = _texts(rivals).selectExpr("*", errors).withColumn("remainder", _remainder())
@@ -64,17 +66,18 @@ def _remainder() -> Column:
     return F.overlay(card, neutral, place).try_cast("long")
 
 
-def _rivals(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The entries whose date, amount and ``on`` both ledgers have, under several card texts."""
+def _rivals(rows: DataFrame, likeness: Column) -> DataFrame:
+    """The entries whose date, amount and ``likeness`` both ledgers have, under several cards."""
     variety = {
         "lowest": F.min("card"),
         "highest": F.max("card"),
         "has_left": F.bool_or(in_ledger(LEFT)),
         "has_right": F.bool_or(in_ledger(RIGHT)),
     }
-    judged = with_group_totals(rows, [*_DAY_AND_AMOUNT, *on], variety)
+    alike = complete_rows(rows).withColumn("likeness", likeness)
+    judged = with_group_totals(alike, ["amount", "business_date", "likeness"], variety)
     mixed = judged.where("has_left AND has_right AND lowest < highest")
-    return materialize(mixed.drop(*variety).distinct())
+    return materialize(mixed.drop("likeness", *variety).distinct())
 
 
 def _texts(rivals: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _MEETING_POINTS = f"""inline(array_distinct(IF(ledger = '{LEFT}',
           struct(false AS as_guarantor, reissued AS card),
           struct(false AS as_guarantor, guarantor AS card),
           struct(true AS as_guarantor, card)))))"""
-_POINT = ["as_guarantor", "card", "amount"]
+_POINT = ["amount", "card", "as_guarantor"]
 
 
 def tangled_groups(ledgers: DataFrame, max_days: int = 2) -> DataFrame:
@@ -75,8 +75,11 @@ def _clusters(visits: DataFrame, max_days: int) -> DataFrame:
     )
     reached = F.max("reach").over(calendar.rowsBetween(Window.unboundedPreceding, -1)) >= day
     cluster = Window.partitionBy(*_POINT, "start")
+    point = Window.partitionBy(*_POINT)
     return (
-        days.withColumn("reach", reach)
+        days.withColumn("met", F.bool_or(has_left).over(point) & F.bool_or(has_right).over(point))
+        .where("met")
+        .withColumn("reach", reach)
         .withColumn("start", F.when(reached, None).otherwise(day))
         .withColumn("start", F.max("start").over(calendar))
         .withColumn(

@@ -25,7 +25,7 @@ from evenbook.reconcile.passes import (
 )
 from evenbook.reconcile.restate import restate
 from evenbook.reconcile.verdicts import reconcile_with_verdicts
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import materialize_all
 from evenbook.sources.database import BATCH_COLUMN, Database, trace_of
 from evenbook.sources.feed import FEED_TABLE
 from evenbook.sources.ledgers import (
@@ -151,11 +151,12 @@ def reconcile_entry_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that late corrections to the right ledger add to and withdraw from the books."""
     books = Books(Database.scratch(spark))
-    before = materialize(read_ledgers(spark, data_dir).distinct())
+    ledgers = read_ledgers(spark, data_dir)
+    right = ledgers.where(in_ledger(RIGHT)).drop("ledger")
+    corrected = corrected_entries(right, read_corrections(spark, data_dir)).drop("state")
+    before, corrected = materialize_all(ledgers.distinct(), stack({RIGHT: corrected}))
     runs.catch_up(books, "catch_up", before)
-    right = before.where(in_ledger(RIGHT)).drop("ledger")
-    right = corrected_entries(right, read_corrections(spark, data_dir)).drop("state")
-    after = before.where(~in_ledger(RIGHT)).unionByName(stack({RIGHT: materialize(right)}))
+    after = before.where(~in_ledger(RIGHT)).unionByName(corrected)
     return restate(books, "corrections", "catch_up", after)
 
 
