@@ -84,6 +84,7 @@ def in_all_views(pools: DataFrame) -> DataFrame:
     dated = entries(pools.dropna(subset="business_date"), *EXACT_KEY)
     formed = materialize(with_rough_forms(dated).withColumn("day", F.unix_date("business_date")))
     common = {f"common_{field}": _is_common(formed, forms[1]) for field, forms in _FORMS.items()}
+    # Forms 0 and 1 prove the first two levels, or the next two for a common value.
     levels = [
         f"IF({form} = 2, 4, int({form}) + IF(common_{field}, 2, 0)) AS {field}"
         for field, form in _FORM_OF_VIEW.items()
@@ -120,6 +121,7 @@ def count_patterns(placed: DataFrame) -> np.ndarray:
     counts = np.zeros([len(levels) for levels in LEVELS.values()], dtype=object)
     for *pattern, pairs in counted.collect():
         counts[tuple(pattern)] = int(pairs)
+    # So far each level includes the closer ones. Take those out, one field after another.
     for covers in _COVERS:
         uncover = np.linalg.inv(covers).round().astype(int).astype(object)
         counts = np.tensordot(counts, uncover, axes=(0, 1))

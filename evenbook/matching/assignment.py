@@ -31,6 +31,7 @@ def plan_flows(pools: DataFrame, max_days: int = 3) -> DataFrame:
     pairs join each left day with each right day.
     """
     daily = _dated_rows(pools).distinct().groupBy(*_CHARGE, "ledger", "day").count()
+    # A calendar has one item per day, however many entries there are.
     calendars = []
     for ledger in BOTH_SIDES:
         own = F.when(in_ledger(ledger), F.struct("day", "count"))
@@ -38,6 +39,7 @@ def plan_flows(pools: DataFrame, max_days: int = 3) -> DataFrame:
         calendars.append(F.sum(own["count"]).alias(f"{ledger}_entries"))
     charges = materialize(daily.groupBy(*_CHARGE).agg(*calendars).dropna())
 
+    # Most charges have a single day on each side, which needs no search and so no Python.
     one_day_each = (F.size(LEFT) == 1) & (F.size(RIGHT) == 1)
     only_flow = F.expr(
         f"""filter(array(struct(map_keys({LEFT})[0] AS left_day, map_keys({RIGHT})[0] AS right_day,

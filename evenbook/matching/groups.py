@@ -67,15 +67,16 @@ def _clusters(visits: DataFrame, max_days: int) -> DataFrame:
         F.bool_or(in_ledger(RIGHT)).alias("has_right"),
     )
     day, has_left, has_right = F.col("day"), F.col("left_id").isNotNull(), F.col("has_right")
-    calendar = Window.partitionBy(*_POINT).orderBy("day")
+    point = Window.partitionBy(*_POINT)
+    calendar = point.orderBy("day")
     ahead = calendar.rangeBetween(0, max_days)
+    # The last day that an entry of this day is linked to.
     reach = F.greatest(
         F.when(has_left, F.max(F.when(has_right, day)).over(ahead)),
         F.when(has_right, F.max(F.when(has_left, day)).over(ahead)),
     )
     reached = F.max("reach").over(calendar.rowsBetween(Window.unboundedPreceding, -1)) >= day
     cluster = Window.partitionBy(*_POINT, "start")
-    point = Window.partitionBy(*_POINT)
     return (
         days.withColumn("met", F.bool_or(has_left).over(point) & F.bool_or(has_right).over(point))
         .where("met")

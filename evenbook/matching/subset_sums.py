@@ -29,9 +29,18 @@ from evenbook.operators.ordered import with_position, zip_sides
 from evenbook.operators.skew import with_group_totals
 from evenbook.operators.tasks import apply_to_bundles, runs_in_tasks
 from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, complete_entries, in_ledger
-
+from evenbook.sources.ledgers import (
+    EXACT_KEY,
+    LEFT,
+    RIGHT,
+    complete_entries,
+    in_ledger,
+    left_minus_right,
+)
+
+# A busy card is cut into stretches of this length, which are searched in different tasks.
 _ENTRIES_PER_STRETCH = 1_000
+# The sides that an entry or a set is on, as bits.
 _HAS_LEFT, _HAS_RIGHT, _HAS_BOTH = 1, 2, 3
 
 
@@ -41,6 +50,7 @@ def balancing_sets(pools: DataFrame, window: int = 24) -> DataFrame:
     Every set has one card, entries on both sides and equal totals; no entry is in two sets. The
     work per window doubles with every two entries added to ``window``.
     """
+    # Each search returns ``ledger``, ``id`` and ``set_id`` of the entries that it clears.
     searches = {
         "equal": _equal_amounts,
         "split": _splits,
@@ -82,7 +92,7 @@ def _splits(waiting: DataFrame) -> DataFrame:
 
 
 def _nearby(waiting: DataFrame, window: int) -> DataFrame:
-    signed = F.when(in_ledger(LEFT), to_cents("amount")).otherwise(-to_cents("amount"))
+    """Put each card's entries in order of date and slide a window over them."""
     # Hashing mixes the two sides of a busy day, which would otherwise fill separate windows.
     mixed = waiting.withColumn("mix", F.xxhash64("ledger", "id"))
     stretches = with_position(mixed, ["card"], ["business_date", "mix"]).select(
@@ -92,7 +102,7 @@ def _nearby(waiting: DataFrame, window: int) -> DataFrame:
         "ledger",
         "id",
         F.when(in_ledger(LEFT), _HAS_LEFT).otherwise(_HAS_RIGHT).alias("side"),
-        signed.alias("cents"),
+        left_minus_right(to_cents("amount")).alias("cents"),
     )
     search = partial(_search_stretches, window)
     schema = "ledger string, id long, set_id long"
@@ -112,6 +122,7 @@ def _whole_balances(waiting: DataFrame) -> DataFrame:
 
 @runs_in_tasks
 def _search_stretches(window: int, stretches: pa.Table) -> pa.Table:
+    """The entries that clear within their stretch, for a bundle of whole stretches."""
     table = stretches.sort_by([(name, "ascending") for name in ("card", "position")])
     card, stretch, ids, sides, cents = (
         table[name].to_numpy() for name in ("card", "stretch", "id", "side", "cents")
@@ -145,27 +156,37 @@ def _slide(
 def smallest_balancing_set(cents: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """A mask of the fewest entries, of both sides (1 and 2), whose signed cents sum to zero.
 
-    The two halves' subset sums are met in the middle. The mask is all false if there is no set.
+    The mask is all false if there is no such set.
     """
-    best, half = 0, len(cents) // 2
-    if np.bitwise_or.reduce(sides) == _HAS_BOTH:
-        sums, covered = _subsets(cents[:half], sides[:half])
-        other_sums, other_covered = _subsets(cents[half:], sides[half:])
-        others = np.flatnonzero(np.isin(other_sums, -sums))
-        others = others[np.lexsort((np.bitwise_count(others), other_sums[others]))]
-        candidates = [np.array([], np.int64)]
-        for cover in range(_HAS_BOTH + 1):
-            completing = others[(other_covered[others] | cover) == _HAS_BOTH]
-            if len(completing):
-                own = np.flatnonzero(covered == cover)
-                place = np.searchsorted(other_sums[completing], -sums[own])
-                partner = completing[place.clip(max=len(completing) - 1)]
-                candidates.append((own | partner << half)[sums[own] + other_sums[partner] == 0])
-        if len(found := np.concatenate(candidates)):
-            best = found[np.bitwise_count(found).argmin()]
+    two_sided = np.bitwise_or.reduce(sides) == _HAS_BOTH
+    found = _meet_in_the_middle(cents, sides) if two_sided else []
+    best = min(found, key=int.bit_count, default=0)
     return (best >> np.arange(len(cents)) & 1).astype(bool)
 
 
+def _meet_in_the_middle(cents: np.ndarray, sides: np.ndarray) -> Iterator[int]:
+    """A few balancing sets as bits, among them a smallest one.
+
+    Each subset of the first half is joined with the smallest subset of the second half that
+    cancels its sum and brings the sides that it lacks.
+    """
+    half = len(cents) // 2
+    sums, covered = _subsets(cents[:half], sides[:half])
+    other_sums, other_covered = _subsets(cents[half:], sides[half:])
+    others = np.flatnonzero(np.isin(other_sums, -sums))
+    others = others[np.lexsort((np.bitwise_count(others), other_sums[others]))]
+    for cover in range(_HAS_BOTH + 1):
+        completing = others[(other_covered[others] | cover) == _HAS_BOTH]
+        if not len(completing):
+            continue
+        own = np.flatnonzero(covered == cover)
+        place = np.searchsorted(other_sums[completing], -sums[own])
+        partner = completing[place.clip(max=len(completing) - 1)]
+        balancing = (own | partner << half)[sums[own] + other_sums[partner] == 0]
+        if len(balancing):
+            yield int(balancing[np.bitwise_count(balancing).argmin()])
+
+
 def _subsets(cents: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sum and the sides of every subset, at the index whose bits name its members."""
     sums, covered = np.zeros(1, np.int64), np.zeros(1, np.int64)

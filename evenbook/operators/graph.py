@@ -53,18 +53,24 @@ def _inherit(coarse: DataFrame, fine: DataFrame) -> DataFrame:
 def _label_pieces(piece_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node of each piece with the best-ranked node that the piece connects it to."""
     while piece := list(islice(batches, piece_size)):
-        columns = [column.to_numpy() for column in pa.Table.from_batches(piece).columns]
-        nodes, first_seen, ends = np.unique(np.concatenate(columns[:2]), True, True)
-        by_rank = np.argsort(np.concatenate(columns[2:])[first_seen], kind="stable")
+        arcs = pa.Table.from_batches(piece)
+        ends = np.concatenate([arcs["node"], arcs["other"]])
+        ranks = np.concatenate([arcs["node_rank"], arcs["other_rank"]])
+        nodes, first_seen, ends = np.unique(ends, return_index=True, return_inverse=True)
+        by_rank = np.argsort(ranks[first_seen], kind="stable")
         nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+        yield pa.record_batch({"node": nodes, "label": nodes[_roots(ends, len(nodes))]})
 
-        root = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, above := root[root]):
-                root = above
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
+
+def _roots(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each node from 0 on, the smallest that the edges (two rows of ends) connect it to."""
+    root = np.arange(size)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        ends = root[ends]
+    return root
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -77,6 +83,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     passed. If two walks in a row share that node, the stretch between its two visits is the whole
     cycle, and nothing on it is smaller.
     """
+    # A walk is open for as long as ``in_cycle`` is null.
     walks = links.toDF("node", "end").selectExpr(
         "*", "CAST(1 AS bigint) AS hops", "node AS smallest", "CAST(NULL AS boolean) AS in_cycle"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbook.session.settings import shuffle_partitions
+from evenbook.session.sizes import estimated_bytes
 
 # The SQL of each part of a key, usually a column name.
 Key = Sequence[str]
@@ -85,17 +86,14 @@ def _hash(key: Key) -> str:
     return f"xxhash64({', '.join(key)})"
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether one task can take the whole frame, by the estimate that Spark broadcasts by."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate < Limits.of(frame.sparkSession).small_input_bytes
-
-
 def find_hot_keys(frame: DataFrame, *keys: Key) -> list[HotKeys]:
-    """The hot values of each key, from one sampled job. Keys with a null part are not counted."""
-    if is_small(frame):
-        return [HotKeys() for _ in keys]
+    """The hot values of each key, from one sampled job. Keys with a null part are not counted.
+
+    A frame so small that one task could take all of it has none, and is not sampled.
+    """
     limits = Limits.of(frame.sparkSession)
+    if estimated_bytes(frame) < limits.small_input_bytes:
+        return [HotKeys() for _ in keys]
     hashes = [F.when(is_complete(key), F.expr(_hash(key))) for key in keys]
     every_row = F.lit(0).cast("long")
     largest = (

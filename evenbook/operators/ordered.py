@@ -16,10 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from evenbook.operators.hot_keys import Limits, find_hot_keys
+from evenbook.operators.hot_keys import find_hot_keys
 from evenbook.session.scratch import materialize
+from evenbook.session.sizes import partitions_for
 
 _SLICE = "_slice"
+# Slices are dealt to the tasks by hash, which evens out only if each task gets several.
+_SLICES_PER_PARTITION = 4
 
 
 class _Routes(NamedTuple):
@@ -167,5 +170,6 @@ def _route(frame: DataFrame, group: Sequence[str], order: Sequence[str], distinc
     if not hot:
         return _Routes(ordinary, None)
     # Range bounds are sampled anew by every query, so the slices are stored to fix them.
-    ranged = crowded.repartitionByRange(Limits.of(frame.sparkSession).max_blocks, *group, *order)
+    slices = _SLICES_PER_PARTITION * partitions_for(frame)
+    ranged = crowded.repartitionByRange(slices, *group, *order)
     return _Routes(ordinary, materialize(ranged.withColumn(_SLICE, F.spark_partition_id())))

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbook.session.settings import shuffle_partitions
+from evenbook.session.sizes import partitions_for
 
 Helper = TypeVar("Helper", bound=Callable)
 
@@ -30,7 +30,7 @@ def apply_to_bundles(
 
     The caller bounds the size of a group. ``stored`` is counted first, so materialize it.
     """
-    partitions = shuffle_partitions(stored.sparkSession)
+    partitions = partitions_for(stored)
     bundles = max(4 * partitions, math.ceil(stored.count() / _ROWS_PER_BUNDLE))
     return (
         stored.withColumn("_bundle", F.pmod(F.xxhash64(*group), F.lit(bundles)))

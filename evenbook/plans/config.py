@@ -128,6 +128,7 @@ def _open(folder: Path, entry: dict, outer: Variables) -> tuple[dict, Variables]
 def _scope(declared: Variables, outer: Variables) -> Variables:
     """The outer variables overlaid with new ones, which may use outer ones and each other."""
     own = _fill(dict(declared), outer)
+    # Each turn resolves at least one more variable, unless the rest refer to each other.
     for _ in declared:
         own = _fill(own, {name: text for name, text in own.items() if "${" not in str(text)})
     return {**outer, **own}

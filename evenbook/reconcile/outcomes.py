@@ -81,11 +81,12 @@ def tally(outcome: DataFrame) -> DataFrame:
         "amount",
         "partners",
     )
-    counted = kinds.groupBy(*kinds.columns[:-2]).agg(
+    counted = kinds.groupBy(*kinds.drop("amount", "partners").columns).agg(
         F.count("*").alias("row_count"),
         F.sum("amount").alias("amount"),
         F.sum("partners").alias("pairs"),
     )
+    # Blank lines keep both pools and all passes in the reports of a day without rows.
     sides = outcome.sparkSession.range(1, numPartitions=1)
     sides = sides.select(F.explode(F.lit(list(BOTH_SIDES))).alias("ledger"))
     return counted.where(F.col("fate") != UNKEYED).unionByName(sides, allowMissingColumns=True)

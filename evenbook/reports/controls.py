@@ -50,6 +50,7 @@ def running_differences(ledgers: DataFrame) -> DataFrame:
     dated = ledgers.where(cards.is_present("card")).dropna(subset="business_date")
     days = Window.partitionBy("card").orderBy("business_date")
     running, today = F.col("running_difference"), F.col("day_difference")
+    # A series opens on a day whose difference is the whole balance, since that was 0 before.
     last_opened = F.max(F.when(running == today, F.col("business_date"))).over(days)
     return (
         entries(dated, *EXACT_KEY)
@@ -72,6 +73,7 @@ def missing_ids(ledgers: DataFrame) -> DataFrame:
     def ids_of(bits: str) -> str:
         return f"transform(filter(sequence(0, 63), i -> getbit({bits}, i) = 1), i -> base + i)"
 
+    # A run starts where the bit below is unset, and ends where the bit above is.
     firsts, lasts = ids_of("present & ~(present << 1)"), ids_of("present & ~(present >>> 1)")
     runs = words.selectExpr("ledger", f"inline(arrays_zip({firsts}, {lasts})) AS (low, high)")
     return (
