@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 0, or 1 if its tables or its configuration are at fault."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("evenbook").setLevel(logging.INFO)
+    logging.getLogger("evenbook").setLevel(logging.DEBUG if options.verbose else logging.INFO)
     try:
         options.command(options)
     except (ValueError, FileNotFoundError, AnalysisException) as fault:
@@ -125,6 +125,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("evenbook", description="Reconciles card-payment ledgers.")
+    parser.set_defaults(verbose=False)
     commands = parser.add_subparsers(required=True)
 
     tables = argparse.ArgumentParser(add_help=False)
@@ -151,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     add("-c", "--confdir", required=True, help="folder that holds conf.json")
     add("-d", "--date", default="", help="value of ${argument_date}")
     add("--set", dest="variables", type=_assignment, action="append", metavar="NAME=VALUE")
+    add("-v", "--verbose", action="store_true", help="log the rows before and after each filter")
 
     query = commands.add_parser("query", help="run one query over a data folder")
     query.set_defaults(command=_query)

@@ -95,18 +95,16 @@ def find_hot_keys(frame: DataFrame, *keys: Key) -> list[HotKeys]:
     if estimated_bytes(frame) < limits.small_input_bytes:
         return [HotKeys() for _ in keys]
     hashes = [F.when(is_complete(key), F.expr(_hash(key))) for key in keys]
+    # A constant as one more key counts the whole sample, against which the others are measured.
     every_row = F.lit(0).cast("long")
-    largest = (
+    counted = (
         frame.sample(limits.fraction, seed=0)
         .select(F.posexplode(F.array(*hashes, every_row)).alias("key_no", "hash"))
         .dropna()
         .groupBy("key_no", "hash")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= limits.min_hot_rows * limits.fraction)
-        .orderBy(F.desc("rows"))
-        .take(len(keys) * limits.max_hot_keys + 1)
+        .agg((F.count("*") / limits.fraction).alias("rows"))
     )
-    hot = [found for found in largest if found.rows * limits.max_hot_keys >= largest[0].rows]
+    hot = counted.where(F.col("rows") >= _threshold(counted, limits)).collect()
     return [
         HotKeys(tuple(sorted(found.hash for found in hot if found.key_no == key_no)))
         for key_no in range(len(keys))
@@ -125,18 +123,21 @@ def find_hot_join_keys(keys: DataFrame, on: Sequence[str]) -> HotKeys:
     right_rows = F.col("_right_rows") / limits.fraction
     # The null hash stands for the whole input, against which the keys are measured.
     hashed = sample.selectExpr("_is_left", f"explode(array({_hash(on)}, NULL)) AS hash")
-    pairs = F.when(F.col("hash").isNotNull(), left_rows * right_rows).otherwise(0)
+    counted = count_sides(hashed, "hash").withColumn("rows", left_rows + right_rows)
+    work = F.col("rows") + left_rows * right_rows
     largest = (
-        count_sides(hashed, "hash")
-        .where(F.greatest(left_rows, right_rows) > limits.block_rows)
-        .select("hash", (left_rows + right_rows + pairs).alias("work"))
-        .orderBy(F.col("hash").isNotNull(), F.desc("work"))
+        counted.where(F.greatest(left_rows, right_rows) > limits.block_rows)
+        .where(work >= _threshold(counted, limits))
+        .orderBy(work.desc())
         .take(limits.max_hot_keys + 1)
     )
-    if not largest:
-        return HotKeys()
-    threshold = max(limits.min_hot_rows, largest[0].work / limits.max_hot_keys)
-    return HotKeys(tuple(sorted(found.hash for found in largest[1:] if found.work >= threshold)))
+    return HotKeys(tuple(sorted(found.hash for found in largest if found.hash is not None)))
+
+
+def _threshold(counted: DataFrame, limits: Limits) -> Column:
+    """The ``rows`` from which a key is hot, where the greatest count is that of all rows."""
+    all_rows = counted.agg(F.max("rows")).scalar()
+    return F.greatest(F.lit(limits.min_hot_rows), all_rows / limits.max_hot_keys)
 
 
 def count_sides(keys: DataFrame, *group: str) -> DataFrame:

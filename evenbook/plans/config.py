@@ -17,6 +17,7 @@ JOB_FILE = "conf.json"
 DATE_VARIABLE = "argument_date"
 
 _PLACEHOLDER = re.compile(r"\$\{([^}]+)\}")
+_TABLE_NAME = re.compile(r"[\w.]+")
 # SQL join keywords without the optional OUTER and JOIN. With a condition, CROSS means inner.
 _JOIN_TYPES = {
     "": "inner",
@@ -62,7 +63,8 @@ def _stage(folder: Path, entry: dict, outer: Variables) -> Stage:
     body, variables = _open(folder, entry, outer)
     try:
         steps = [_step(folder, step, variables) for step in _required(body, "steps")]
-        return Stage(name, steps, _inputs(_fill(body.get("inputs", []), variables)))
+        inputs = [_input(source) for source in _fill(body.get("inputs", []), variables)]
+        return Stage(name, steps, inputs)
     except ValueError as fault:
         raise ConfigError(f"Stage {name}: {fault}") from fault
 
@@ -72,8 +74,9 @@ def _step(folder: Path, entry: dict, outer: Variables) -> Step:
     body = _fill(*_open(folder, entry, outer))
     try:
         operation = _choice({"join": _join, "merge": _merge}, body, "type")(body)
+        inputs = [_input(source) for source in body.get("inputs", [])]
         outputs = [_output(output) for output in _required(body, "outputs")]
-        return Step(name, operation, _inputs(body.get("inputs", [])), outputs)
+        return Step(name, operation, inputs, outputs)
     except ValueError as fault:
         raise ConfigError(f"step {name}: {fault}") from fault
 
@@ -101,11 +104,12 @@ def _merge(body: dict) -> Merge:
     return Merge(columns, sources)
 
 
-def _inputs(entries: list[dict]) -> list[Input]:
-    return [
-        Input(_required(item, "destination"), item.get("source"), item.get("sql"), _filters(item))
-        for item in entries
-    ]
+def _input(entry: dict) -> Input:
+    """A ``source`` is a table's name or anything else that can follow ``FROM``."""
+    table, sql = entry.get("source"), entry.get("sql")
+    if table and sql is None and not _TABLE_NAME.fullmatch(table):
+        table, sql = None, f"SELECT * FROM {table}"
+    return Input(_required(entry, "destination"), table, sql, _filters(entry))
 
 
 def _output(entry: dict) -> Output:

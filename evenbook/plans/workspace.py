@@ -1,17 +1,20 @@
 """The tables that the steps of one stage know by name."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from evenbook.functions.names import quote
-from evenbook.operators.relational import apply_filters, count_rows
+from evenbook.operators.relational import Condition, apply_filters, audit_filters, count_rows
 from evenbook.plans.job import Input, Method, Output
 from evenbook.session.concurrent import run_together
 from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database, trace_of
 
+logger = logging.getLogger(__name__)
+
 
 class Workspace:
     """A database's stored tables plus in-memory ones, which last until the ``with`` block ends.
@@ -64,7 +67,7 @@ class Workspace:
     def load(self, source: Input) -> DataFrame:
         """Read an input through its filters and keep it under its name."""
         rows = self.read(source.table) if source.sql is None else self.sql(source.sql)
-        return self.keep(source.name, apply_filters(rows, source.filters))
+        return self.keep(source.name, self._filtered(source.name, rows, source.filters))
 
     def route(self, frame: DataFrame, outputs: Sequence[Output], *, costly: bool = False) -> None:
         """Send a frame's rows to every output whose filters they pass.
@@ -76,7 +79,7 @@ class Workspace:
             frame = materialize(frame)
         writes = []
         for output in outputs:
-            rows = apply_filters(frame, output.filters)
+            rows = self._filtered(output.table, frame, output.filters)
             if output.method is Method.MEMORY:
                 self.keep(output.table, rows)
             else:
@@ -87,6 +90,13 @@ class Workspace:
         """The number of rows in each in-memory table."""
         return dict(count_rows(self._in_memory).collect()) if self._in_memory else {}
 
+    def _filtered(self, name: str, frame: DataFrame, filters: Sequence[Condition]) -> DataFrame:
+        """Apply filters. Their counts cost one more scan, so only debug logging asks for them."""
+        if filters and logger.isEnabledFor(logging.DEBUG):
+            for number, before, after in audit_filters(frame, filters).collect():
+                logger.debug("%s: %s keeps %d of %d rows", name, filters[number - 1], after, before)
+        return apply_filters(frame, filters)
+
     def _store(self, writes: Sequence[tuple[Output, DataFrame]]) -> None:
         """Write a step's stored outputs: side by side, or in order if some share a table."""
         actions, tables = [], []

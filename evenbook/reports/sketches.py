@@ -1,6 +1,6 @@
 """Cheap estimates from mergeable sketches: one scan, and only the sketches are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.functions.money import from_cents, to_cents
-from evenbook.sources.ledgers import BOTH_SIDES, EXACT_KEY, LEFT, RIGHT, in_ledger
+from evenbook.sources.ledgers import BOTH_SIDES, EXACT_KEY, LEFT, RIGHT
 
 # Standard error 0.4%.
 _HLL_LOG2_BUCKETS = 16
@@ -18,19 +18,14 @@ _THETA_LOG2_ENTRIES = 15
 _KLL_SIZE = 4096
 # Counts are off by at most 0.02% of the rows.
 _TRACKED_CARDS = 20_000
+_MERGE_LANES = 1000
 
 
 def card_summaries(ledgers: DataFrame) -> DataFrame:
     """One row count and one sketch of the cards per ledger and date, small enough to keep."""
-    return (
-        ledgers.where(cards.is_present("card"))
-        .dropna(subset="business_date")
-        .groupBy("ledger", "business_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("card", _HLL_LOG2_BUCKETS).alias("card_sketch"),
-        )
-    )
+    usable = ledgers.where(cards.is_present("card")).dropna(subset="business_date")
+    steps = f"hll_sketch_agg(card, {_HLL_LOG2_BUCKETS})", "hll_union_agg(card_sketch)"
+    return _sketched(usable, ["ledger", "business_date"], {"card_sketch": steps})
 
 
 def distinct_cards(summaries: DataFrame, period: tuple[date, date] | None = None) -> DataFrame:
@@ -46,56 +41,65 @@ def distinct_cards(summaries: DataFrame, period: tuple[date, date] | None = None
 
 def amount_quantiles(ledgers: DataFrame, percentiles: Sequence[int] = (1, 50, 90, 99)) -> DataFrame:
     """Per ledger and date, an actual amount at about each percentile."""
-    points = [
-        F.struct(
-            F.lit(percentile).alias("percentile"),
-            "row_count",
-            from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(percentile / 100))).alias(
-                "amount"
-            ),
-        )
-        for percentile in percentiles
-    ]
-    return (
-        ledgers.dropna(subset=["business_date", "amount"])
-        .groupBy("ledger", "business_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.kll_sketch_agg_bigint(to_cents("amount"), _KLL_SIZE).alias("sketch"),
-        )
-        .select("ledger", "business_date", F.inline(F.array(*points)))
-    )
+    usable = ledgers.select("ledger", "business_date", to_cents("amount").alias("cents")).dropna()
+    steps = f"kll_sketch_agg_bigint(cents, {_KLL_SIZE})", f"kll_merge_agg_bigint(kll, {_KLL_SIZE})"
+    points = []
+    for percentile in percentiles:
+        cents = F.kll_sketch_get_quantile_bigint("kll", F.lit(percentile / 100))
+        amount = from_cents(cents).alias("amount")
+        points.append(F.struct(F.lit(percentile).alias("percentile"), "row_count", amount))
+    sketched = _sketched(usable, ["ledger", "business_date"], {"kll": steps})
+    return sketched.select("ledger", "business_date", F.inline(F.array(*points)))
 
 
 def frequent_cards(ledgers: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The card values, blanks included, whose estimated share of a ledger reaches ``min_share``."""
-    most_frequent = f"approx_top_k(card, {int(1.5 / min_share)}, {_TRACKED_CARDS}) AS cards"
+    steps = (
+        f"approx_top_k_accumulate(card, {_TRACKED_CARDS})",
+        f"approx_top_k_combine(counts, {_TRACKED_CARDS})",
+    )
+    most_frequent = f"approx_top_k_estimate(counts, {int(1.5 / min_share)})"
     return (
-        ledgers.dropna(subset="card")
-        .groupBy("ledger")
-        .agg(F.count("*").alias("ledger_rows"), F.expr(most_frequent))
-        .selectExpr("ledger", "inline(cards) AS (card, estimated_rows)", "ledger_rows")
-        .where(F.col("estimated_rows") >= F.col("ledger_rows") * min_share)
+        _sketched(ledgers.dropna(subset="card"), ["ledger"], {"counts": steps})
+        .selectExpr("*", f"inline({most_frequent}) AS (card, estimated_rows)")
+        .where(F.col("estimated_rows") >= F.col("row_count") * min_share)
+        .selectExpr("ledger", "card", "estimated_rows", "row_count AS ledger_rows")
     )
 
 
 def key_overlap(ledgers: DataFrame) -> DataFrame:
     """Per date, each side's estimated number of card-and-amount keys, and how many they share."""
-    key = F.xxhash64("card", "amount")
-    sketches = [
-        F.theta_sketch_agg(F.when(in_ledger(name), key), _THETA_LOG2_ENTRIES).alias(name)
-        for name in BOTH_SIDES
-    ]
+    sketches = {}
+    for name in BOTH_SIDES:
+        own_key = f"IF(ledger = '{name}', xxhash64(card, amount), NULL)"
+        sketches[name] = (
+            f"theta_sketch_agg({own_key}, {_THETA_LOG2_ENTRIES})",
+            f"theta_union_agg({name}, {_THETA_LOG2_ENTRIES})",
+        )
     left, right = (F.theta_sketch_estimate(name) for name in BOTH_SIDES)
     shared = F.theta_sketch_estimate(F.theta_intersection(LEFT, RIGHT))
+    return _sketched(ledgers.dropna(subset=list(EXACT_KEY)), ["business_date"], sketches).select(
+        "business_date",
+        left.alias("left_keys"),
+        right.alias("right_keys"),
+        F.least(shared, left, right).alias("shared_keys"),
+    )
+
+
+def _sketched(
+    rows: DataFrame, group: Sequence[str], sketches: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Each group's ``row_count`` and sketches, given as the SQL that makes and that merges them.
+
+    Every input partition yields a sketch per group, and a large table has too many for one task
+    to merge. So they are first merged in lanes.
+    """
+    made = [F.expr(f"{make} AS {name}") for name, (make, _) in sketches.items()]
+    merged = [F.expr(f"{merge} AS {name}") for name, (_, merge) in sketches.items()]
     return (
-        ledgers.dropna(subset=list(EXACT_KEY))
-        .groupBy("business_date")
-        .agg(*sketches)
-        .select(
-            "business_date",
-            left.alias("left_keys"),
-            right.alias("right_keys"),
-            F.least(shared, left, right).alias("shared_keys"),
-        )
+        rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(*group, "lane")
+        .agg(F.count("*").alias("row_count"), *made)
+        .groupBy(*group)
+        .agg(F.sum("row_count").alias("row_count"), *merged)
     )

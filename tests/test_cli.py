@@ -1,6 +1,8 @@
 """The command line, run inside the tests' session."""
 
 import json
+import logging
+import re
 from dataclasses import asdict
 
 import pytest
@@ -37,10 +39,12 @@ def test_wrong_ledger_names_end_with_a_message(daily, tmp_path, capsys, listed,
     assert message in capsys.readouterr().err
 
 
-def test_a_configured_job_takes_a_folder_a_date_and_variables(database, small_dir):
-    job = ["job", "-c", str(BUNDLED_JOBS / "alternative_cards"), "-d", str(FIRST_DATE)]
+def test_a_configured_job_takes_a_folder_a_date_and_variables(database, small_dir, caplog):
+    caplog.set_level(logging.DEBUG, "evenbook")
+    job = ["job", "-v", "-c", str(BUNDLED_JOBS / "alternative_cards"), "-d", str(FIRST_DATE)]
     assert main([*job, "--set", f"database={database.name}", "--attach", small_dir]) == 0
     assert set(bag(database.read("found_trace"), "stage")) == {("own",), ("reissued",)}
+    assert re.search(r"keyed: reissued <> '' keeps \d+ of \d+ rows", caplog.text)
 
 
 def test_a_query_writes_its_result_but_never_over_a_folder(spark, small_dir, tmp_path):

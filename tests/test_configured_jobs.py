@@ -84,6 +84,12 @@ def test_only_the_flag_true_enables_a_stage(write_job):
     assert [part.name for part in job.stages] == ["s0", "s4"]
 
 
+def test_a_source_may_be_a_subquery(write_job):
+    inputs = [{"source": "(SELECT 1 AS id) one", "destination": "a"}]
+    job = load_job(write_job(stage("one", copy_step(), inputs=inputs)), "")
+    assert job.stages[0].inputs[0].sql == "SELECT * FROM (SELECT 1 AS id) one"
+
+
 def test_a_variable_that_nothing_uses_may_stay_unset(write_job):
     output = {"table": "b", "persist": "FALSE", "persist_method": "${method}"}
     job = load_job(write_job(stage("one", copy_step(outputs=[output]))), "")
