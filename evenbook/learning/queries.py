@@ -1,5 +1,6 @@
 """The learned jobs as single calls over a data folder."""
 
+import logging
 from datetime import date, timedelta
 from functools import partial
 
@@ -19,6 +20,8 @@ from evenbook.sources.reviews import REVIEWS_TABLE
 AFTER_THE_WEEK = LAST_DATE + timedelta(1)
 WEEKEND = LAST_DATE - timedelta(1)
 
+logger = logging.getLogger(__name__)
+
 
 def learn_pair_score(
     spark: SparkSession, data_dir: str, cutoff: date = AFTER_THE_WEEK, model_dir: str | None = None
@@ -29,7 +32,9 @@ def learn_pair_score(
     """
     earlier, later = _reviews(spark, data_dir, cutoff)
     model = from_verdicts.fit_pair_model(earlier)
-    model.save(model_dir or new_folder(spark, "pair-model"))
+    model_dir = model_dir or new_folder(spark, "pair-model")
+    model.save(model_dir)
+    logger.info("The model is saved in %s", model_dir)
     return with_probability(model, later, "score").select("review_id", "score")
 
 

@@ -9,9 +9,10 @@ take the smallest free right id, so queues do the work and candidates are never
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbook.functions import cards
@@ -23,18 +24,23 @@ from evenbook.operators.tasks import apply_to_bundles, runs_in_tasks
 from evenbook.session.scratch import materialize
 from evenbook.sources.ledgers import LEFT, RIGHT, complete_rows, in_ledger
 
-Tier = tuple[int, str]
-
 _QUEUE = ["card", "cents", "day"]
 _PAIRS = "left_id long, right_id long, lag_days int"
 
 
+class Tier(NamedTuple):
+    """Candidates that lie this many days apart and agree in this column of the right entry."""
+
+    days: int
+    key: str
+
+
 def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 500_000) -> DataFrame:
     """``left_id``, ``right_id`` and ``lag_days`` of the accepted candidates.
 
     The first tier, which clears most entries, is a plain line-up. What remains falls into
     independent contests. Those of up to ``task_entries`` entries are decided in one go, and
-    larger ones a portion at a time; the result is the same.
+    larger ones in steps over many tasks; the result is the same.
     """
     has_second_card = in_ledger(RIGHT) & cards.is_present("reissued")
     usable = complete_rows(ledgers, "reissued").select(
@@ -53,13 +59,13 @@ def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 500
         "right_id IS NULL AS is_left", "coalesce(left_id, right_id) AS id", "reissued", *_QUEUE
     )
 
-    tiers = [(days, key) for days in range(max_days + 1) for key in ("card", "reissued")][1:]
+    tiers = [Tier(days, key) for days in range(max_days + 1) for key in ("card", "reissued")][1:]
     contests = _contests(rest)
     fits = F.col("contest_entries") <= task_entries
     all_tiers = partial(_take_turns, tiers)
     decided = apply_to_bundles(contests.where(fits), ["contest"], all_tiers, _PAIRS)
-    portions = _in_portions(contests.where(~fits), tiers, task_entries)
-    return reduce(DataFrame.union, portions, exact.union(decided))
+    steps = _in_steps(contests.where(~fits), tiers, task_entries)
+    return reduce(DataFrame.union, steps, exact.union(decided))
 
 
 def _contests(rest: DataFrame) -> DataFrame:
@@ -81,15 +87,51 @@ def _contests(rest: DataFrame) -> DataFrame:
     return materialize(sized.where("left_entries BETWEEN 1 AND contest_entries - 1"))
 
 
-def _in_portions(waiting: DataFrame, tiers: Sequence[Tier], portion: int) -> Iterator[DataFrame]:
-    """Decide contests of any size tier by tier, ``portion`` left entries per card at a time."""
+def _in_steps(waiting: DataFrame, tiers: Sequence[Tier], portion: int) -> Iterator[DataFrame]:
+    """Decide contests of any size tier by tier: by a line-up where possible, else in portions."""
     if waiting.isEmpty():
         return
     for tier in tiers:
-        while (accepted := _next_portion(waiting, tier, portion)) is not None:
+        accepted = _line_up_at_hubs(waiting, tier)
+        while accepted is not None:
             yield accepted
             used = accepted.selectExpr("stack(2, true, left_id, false, right_id) AS (is_left, id)")
             waiting = materialize(waiting.join(used, ["is_left", "id"], "anti"))
+            accepted = _next_portion(waiting, tier, portion)
+
+
+def _line_up_at_hubs(waiting: DataFrame, tier: Tier) -> DataFrame | None:
+    """The pairs of a tier that need no taking of turns, or None if it has no candidate at all.
+
+    A *hub* is a day of one side whose partner days have no other partner. Around it, every left
+    entry can take every right one, so they pair in order of id however many they are.
+    """
+    entries = waiting.where("is_left").union(_queued(waiting, tier))
+    queues = entries.select("is_left", *_QUEUE).distinct()
+    links = materialize(_seeking(queues, tier).join(queues.where("NOT is_left"), _QUEUE, "semi"))
+    if links.isEmpty():
+        return None
+    of_left, of_right = (Window.partitionBy("card", "cents", day) for day in ("own_day", "day"))
+    degrees = {"choices": F.count("*").over(of_left), "rivals": F.count("*").over(of_right)}
+    # Either kind of hub is named after its first right day.
+    at_hub = (F.max("choices").over(of_right) == 1) | (F.max("rivals").over(of_left) == 1)
+    hubs = (
+        links.withColumns(degrees)
+        .withColumn("hub", F.when(at_hub, F.min("day").over(of_left)))
+        .selectExpr("card", "cents", "hub", "stack(2, true, own_day, false, day) AS (is_left, day)")
+        .dropna()
+        .distinct()
+    )
+    lined_up = zip_sides(
+        materialize(look_up(entries, hubs, ["is_left", *_QUEUE])),
+        ["card", "cents", "hub"],
+        ["id"],
+        F.col("is_left"),
+        first={"left_id": "id", "left_day": "day"},
+        second={"right_id": "id", "right_day": "day"},
+    )
+    lag_days = "right_day - left_day AS lag_days"
+    return materialize(lined_up.dropna().selectExpr("left_id", "right_id", lag_days))
 
 
 def _next_portion(waiting: DataFrame, tier: Tier, portion: int) -> DataFrame | None:
@@ -98,23 +140,32 @@ def _next_portion(waiting: DataFrame, tier: Tier, portion: int) -> DataFrame | N
     A portion cannot take more from a queue than it has entries looking at it, so a task gets only
     that many of the queue's first ids.
     """
-    days, key = tier
-    looks_at = F.explode(F.array_distinct(F.array(F.col("day") - days, F.col("day") + days)))
-    queued = waiting.where("NOT is_left").withColumn("card", F.col(key)).dropna(subset="card")
-    seeking = waiting.where("is_left").withColumn("own_day", F.col("day"))
-    hopeful = look_up(seeking.withColumn("day", looks_at), queued, _QUEUE, "semi")
+    queued = _queued(waiting, tier)
+    hopeful = look_up(_seeking(waiting, tier), queued, _QUEUE, "semi")
     hopeful = materialize(hopeful.withColumn("day", F.col("own_day")))
     if hopeful.isEmpty():
         return None
     turn = with_position(hopeful, ["card", "cents"], ["id"], distinct=True)
     turn = materialize(turn.where(F.col("position") <= portion).select(*waiting.columns))
-    demand = turn.withColumn("day", looks_at).groupBy(*_QUEUE).count()
+    demand = _seeking(turn, tier).groupBy(*_QUEUE).count()
     offered = with_position(materialize(look_up(queued, demand, _QUEUE)), _QUEUE, ["id"])
     both = materialize(turn.union(offered.where("position <= count").select(*waiting.columns)))
-    one_tier = partial(_take_turns, [(days, "card")])
+    one_tier = partial(_take_turns, [tier._replace(key="card")])
     return materialize(apply_to_bundles(both, ["card", "cents"], one_tier, _PAIRS))
 
 
+def _seeking(waiting: DataFrame, tier: Tier) -> DataFrame:
+    """The left rows, with their ``own_day``, once for each ``day`` that they look at in a tier."""
+    days = F.array_distinct(F.array(F.col("day") - tier.days, F.col("day") + tier.days))
+    lefts = waiting.where("is_left").withColumn("own_day", F.col("day"))
+    return lefts.withColumn("day", F.explode(days))
+
+
+def _queued(waiting: DataFrame, tier: Tier) -> DataFrame:
+    """The right rows under the ``card`` by which they are found in a tier."""
+    return waiting.where("NOT is_left").withColumn("card", F.col(tier.key)).dropna(subset="card")
+
+
 @runs_in_tasks
 def _take_turns(tiers: Sequence[Tier], contests: pa.Table) -> pa.Table:
     """Tier by tier, let each left entry in order of id take the smallest free right id."""

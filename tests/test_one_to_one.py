@@ -86,6 +86,20 @@ def test_a_contest_too_large_for_one_task_ends_the_same(spark):
     assert bag(closest_first(ledgers, max_days=1, task_entries=3)) == greedy_pairs(ledgers, 1)
 
 
+def test_a_large_contest_around_single_days_needs_no_python(spark, monkeypatch):
+    days = {"one each": ([0], [1]), "two right": ([1], [0, 2]), "two left": ([0, 2], [1])}
+    placed = [
+        (ledger, card, own[turn % len(own)])
+        for turn in range(9)
+        for card, sides in days.items()
+        for ledger, own in zip(BOTH_SIDES, sides)
+    ]
+    rows = [row(ledger, n, card, 5, day) for n, (ledger, card, day) in enumerate(placed)]
+    ledgers = stacked(spark, *rows[1:])
+    monkeypatch.setattr("evenbook.matching.closest_first._take_turns", lambda *_: 1 / 0)
+    assert bag(closest_first(ledgers, max_days=1, task_entries=1)) == greedy_pairs(ledgers, 1)
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(*[st.lists(st.integers(0, 14), min_size=1, max_size=7)] * 2)
 def test_flows_are_the_best_of_all_assignments(left_days, right_days):

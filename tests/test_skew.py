@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenbook.operators.hot_keys import MIN_HOT_ROWS_SETTING, Limits, find_hot_keys
 from evenbook.operators.ordered import with_neighbours, with_position, with_running_total, zip_sides
-from evenbook.operators.skew import look_up, spread_join, with_group_totals
+from evenbook.operators.skew import look_up, place_in_grid, spread_join, with_group_totals
 from tests.support import bag, executed_plan, frame, largest_share, settings
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_hot")
@@ -54,6 +54,13 @@ def test_spread_join_splits_the_pairs_of_one_key(spark):
     assert largest_share(spread_join(left, right, ["key"], "full")) < 0.4
 
 
+def test_a_task_that_runs_again_puts_each_row_in_the_same_cells(spark):
+    rows = keyed(spark, "n", {"hot": 40}).selectExpr("*", "40 AS size")
+    forwards, backwards = (rows.sortWithinPartitions("n", ascending=up) for up in (True, False))
+    cells = [bag(place_in_grid(order, "left", "size", "size")) for order in (forwards, backwards)]
+    assert cells[0] == cells[1]
+
+
 @pytest.mark.parametrize("how", ["inner", "semi"])
 def test_hot_keys_of_different_types_still_meet(spark, how):
     left = spark.range(90).selectExpr("int(id % 2) AS key")
