@@ -74,8 +74,8 @@ def assigned_pairs(pools: DataFrame, plan: DataFrame) -> DataFrame:
         .agg(F.sum("pairs").alias("quota"))
         .withColumn("dealt", F.sum("quota").over(earlier_days) - F.col("quota"))
     )
-    eligible = materialize(look_up(_dated_rows(pools), quotas, day_of_side))
-    chosen = with_position(eligible, day_of_side, ["id"], distinct=True).where("position <= quota")
+    eligible = materialize(look_up(_dated_rows(pools), quotas, day_of_side).distinct())
+    chosen = with_position(eligible, day_of_side, ["id"]).where("position <= quota")
     turn = (F.col("dealt") + F.col("position")).alias("turn")
     right_date = F.date_from_unix_date("day").alias("business_date")
     return (

@@ -36,13 +36,12 @@ def by_family(open_rows: DataFrame, families: DataFrame) -> DataFrame:
     """Pairs of equal amount whose cards belong to one family, oldest first."""
     related = look_up(complete_rows(open_rows), families.select("card", "family"), ["card"])
     lined_up = zip_sides(
-        materialize(related.drop("card")),
+        materialize(related.drop("card").distinct()),
         ["family", "amount"],
         ["business_date", "id"],
         in_ledger(LEFT),
         first={"left_id": "id", "left_date": "business_date"},
         second={"right_id": "id", "right_date": "business_date"},
-        distinct=True,
     )
     lag_days = F.datediff("right_date", "left_date").alias("lag_days")
     return lined_up.dropna().select("left_id", "right_id", "family", "amount", lag_days)

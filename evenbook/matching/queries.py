@@ -24,7 +24,7 @@ def match_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs among what all passes leave open, where the two cards belong to one family."""
     ledgers = read_ledgers(spark, data_dir)
     known = families(ledgers.where(~in_ledger(THIRD)).unionByName(read_pools(spark, data_dir)))
-    still_open = cascade.unpaired(cascade.mark(ledgers)).where(~in_ledger(THIRD))
+    still_open = cascade.unpaired(cascade.mark(ledgers, distinct=True)).where(~in_ledger(THIRD))
     return in_order.by_family(*materialize_all(still_open, known))
 
 

@@ -82,18 +82,20 @@ def is_complete(key: Key) -> Column:
     return F.expr(" AND ".join(f"{part} IS NOT NULL" for part in key))
 
 
-def _hash(key: Key) -> str:
-    return f"xxhash64({', '.join(key)})"
-
-
 def find_hot_keys(frame: DataFrame, *keys: Key) -> list[HotKeys]:
-    """The hot values of each key, from one sampled job. Keys with a null part are not counted.
+    """The hot values of each key. A frame so small that one task could take it has none.
 
-    A frame so small that one task could take all of it has none, and is not sampled.
+    The size is judged from compressed files. For a stored frame that may be nearly all copies of
+    a row, use :func:`sample_hot_keys`.
     """
-    limits = Limits.of(frame.sparkSession)
-    if estimated_bytes(frame) < limits.small_input_bytes:
+    if estimated_bytes(frame) < Limits.of(frame.sparkSession).small_input_bytes:
         return [HotKeys() for _ in keys]
+    return sample_hot_keys(frame, *keys)
+
+
+def sample_hot_keys(frame: DataFrame, *keys: Key) -> list[HotKeys]:
+    """The hot values of each key, from one sampled job. Keys with a null part are not counted."""
+    limits = Limits.of(frame.sparkSession)
     hashes = [F.when(is_complete(key), F.expr(_hash(key))) for key in keys]
     # A constant as one more key counts the whole sample, against which the others are measured.
     every_row = F.lit(0).cast("long")
@@ -134,14 +136,18 @@ def find_hot_join_keys(keys: DataFrame, on: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(sorted(found.hash for found in largest if found.hash is not None)))
 
 
+def count_sides(keys: DataFrame, *group: str) -> DataFrame:
+    """Each group's ``_left_rows`` and ``_right_rows``, told apart by ``_is_left``."""
+    return keys.groupBy(*group).agg(
+        F.expr("count_if(_is_left) AS _left_rows"), F.expr("count_if(NOT _is_left) AS _right_rows")
+    )
+
+
 def _threshold(counted: DataFrame, limits: Limits) -> Column:
     """The ``rows`` from which a key is hot, where the greatest count is that of all rows."""
     all_rows = counted.agg(F.max("rows")).scalar()
     return F.greatest(F.lit(limits.min_hot_rows), all_rows / limits.max_hot_keys)
 
 
-def count_sides(keys: DataFrame, *group: str) -> DataFrame:
-    """Each group's ``_left_rows`` and ``_right_rows``, told apart by ``_is_left``."""
-    return keys.groupBy(*group).agg(
-        F.expr("count_if(_is_left) AS _left_rows"), F.expr("count_if(NOT _is_left) AS _right_rows")
-    )
+def _hash(key: Key) -> str:
+    return f"xxhash64({', '.join(key)})"

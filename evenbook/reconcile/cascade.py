@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.functions.names import literal
-from evenbook.operators.hot_keys import HotKeys, find_hot_keys
+from evenbook.operators.hot_keys import HotKeys, find_hot_keys, sample_hot_keys
 from evenbook.operators.skew import GRID_CELL, look_up, place_in_grid, with_group_totals
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass, by_pass, enabled
 from evenbook.session.scratch import materialize
@@ -107,7 +107,7 @@ def _mark_crowded(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, passes: Sequence[Pass]) -> dict[Pass, HotKeys]:
     keys = {rule: ["_cents", rule.card_sql, *rule.dated] for rule in enabled(passes)}
-    return dict(zip(keys, find_hot_keys(rows, *keys.values()), strict=True))
+    return dict(zip(keys, sample_hot_keys(rows, *keys.values()), strict=True))
 
 
 def _run_passes(rows: DataFrame, passes: Sequence[Pass], with_totals: _WithKeyTotals) -> DataFrame:

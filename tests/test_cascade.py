@@ -4,7 +4,9 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from evenbook.operators.hot_keys import SMALL_INPUT_SETTING
 from evenbook.period import FIRST_DATE
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import (
@@ -17,7 +19,7 @@ from evenbook.reconcile.passes import (
     with_enable_flags,
 )
 from evenbook.sources.ledgers import LEFT, RIGHT, THIRD, read_ledgers
-from tests.support import bag, executed_plan, largest_share, row, stacked
+from tests.support import bag, executed_plan, largest_share, row, settings, stacked
 
 # A left and a right row as card, day, reissued and guarantor, and the pass that must pair them.
 CASES = {
@@ -85,6 +87,15 @@ def test_a_hot_key_is_marked_and_paired_in_many_tasks(spark, small_keys_are_hot)
     assert largest_share(pairs) < 0.5
 
 
+def test_copies_that_compress_to_almost_nothing_are_still_spread(spark):
+    rows = stacked(spark, row(LEFT, 1, "A", 5), row(RIGHT, 1, "A", 5))
+    rows = rows.union(spark.range(100_000).select(*map(F.lit, row(LEFT, 1, "A", 5))))
+    with settings(spark, {SMALL_INPUT_SETTING: str(2**20)}):
+        marked = cascade.mark(rows, [EXACT_PASS])
+    assert bag(marked, "ledger", "partners") == {(LEFT, 1): 100_001, (RIGHT, 100_001): 1}
+    assert largest_share(cascade.paired(marked)) < 0.6
+
+
 def test_many_different_cards_under_one_guarantor_all_pair(spark, small_keys_are_hot):
     backed = [row(RIGHT, number, f"card {number}", 5, guarantor="G") for number in range(60)]
     rows = stacked(spark, *backed, backed[0], row(LEFT, 1, "G", 5), row(LEFT, 2, "card 2", 5))
