@@ -28,17 +28,20 @@ class RunLog:
 
     def recover(self) -> set[str]:
         """Read the log, publish what is still due, and return the finished runs."""
-        if self.database.reopen(RUN_LOG, _COLUMNS):
-            runs = sorted(self.database.read(RUN_LOG).collect(), key=lambda run: run.run_no)
-            self._outputs_by_run = {
-                run.run_id: [Staged(*output) for output in run.outputs] for run in runs
-            }
+        self._outputs_by_run = self._read()
+        if self._outputs_by_run:
             for run_id in self.publish():
                 logger.info("Published the stored outputs of run %s", run_id)
         return set(self._outputs_by_run)
 
     def commit(self, run_id: str, outputs: Sequence[Staged]) -> None:
-        """Log a run as finished, after :meth:`recover`. This writes a single file."""
+        """Log a run as finished, which writes a single file.
+
+        Raises ``ValueError`` if another run has finished since :meth:`recover`, because this one
+        has then worked from outdated pools.
+        """
+        if overtaking := self._read().keys() - self._outputs_by_run.keys():
+            raise ValueError(f"Run {min(overtaking)} has finished meanwhile; start {run_id} again")
         entry = self.database.spark.range(1, numPartitions=1).select(
             F.lit(len(self._outputs_by_run) + 1).alias("run_no"),
             F.lit(run_id).alias("run_id"),
@@ -59,3 +62,11 @@ class RunLog:
         if due:
             self.database.set_property(RUN_LOG, _PUBLISHED, str(len(self._outputs_by_run)))
         return due
+
+    def _read(self) -> dict[str, list[Staged]]:
+        database = self.database
+        if not database.reopen(RUN_LOG, _COLUMNS):
+            return {}
+        database.spark.catalog.refreshTable(database.qualified(RUN_LOG))
+        runs = sorted(database.read(RUN_LOG).collect(), key=lambda run: run.run_no)
+        return {run.run_id: [Staged(*output) for output in run.outputs] for run in runs}

@@ -69,10 +69,12 @@ class Catalog:
 
         def register(table: str) -> None:
             file_system, path = hadoop_path(self.spark, table_path(data_dir, table))
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet "
-                f"LOCATION {literal(file_system.makeQualified(path).toString())}"
-            )
+            path = file_system.makeQualified(path)
+            if not self.exists(table):
+                storage = f"USING parquet LOCATION {literal(path.toString())}"
+                self.spark.sql(f"CREATE TABLE {self.qualified(table)} {storage}")
+            elif not path.equals(hadoop_path(self.spark, self.folder(table))[1]):
+                raise ValueError(f"Table {table} exists already, in {self.folder(table)}")
 
         run_together(self.spark, [partial(register, table) for table in tables])
         return self

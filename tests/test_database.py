@@ -6,7 +6,7 @@ import pytest
 
 from evenbook.sources.database import Database
 from tests.support import Stopped, bag, files_under, frame, stop
-from tests.tables import SCHEMAS
+from tests.tables import SCHEMAS, write_folder
 
 
 @pytest.fixture
@@ -106,6 +106,14 @@ def test_a_data_folder_is_attached_without_a_copy(database, empty_dir):
     assert not files_under(database.location)
 
 
+def test_attaching_again_is_harmless_unless_the_folder_differs(database, empty_dir, tmp_path):
+    (tmp_path / "with space").mkdir()
+    first = write_folder(tmp_path / "with space", {})
+    database.attach(first, ["pool_left"]).attach(f"{first}/", ["pool_left"])
+    with pytest.raises(ValueError, match="pool_left exists already"):
+        database.attach(empty_dir, ["pool_left"])
+
+
 def test_an_unknown_format_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown format"):
         Database(spark, "default", "xml")

@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from evenbook.matching.in_order import net_pools
 from evenbook.period import FIRST_DATE
 from evenbook.reconcile import runs
@@ -41,6 +43,16 @@ def test_a_sweep_keeps_bypassed_rows_and_a_second_finds_nothing(spark, database)
     assert runs.sweep(books, "first", numbered(6)) is None
 
 
+def test_a_run_that_another_has_overtaken_changes_nothing(spark, database):
+    inherited = stacked(spark, row(LEFT, 1, "A", 1), row(RIGHT, 11, "A", 1))
+    slow, fast = Books(database, inherited), Books(database, inherited)
+    assert slow.begin("slow")
+    runs.sweep(fast, "fast", numbered(5))
+    with pytest.raises(ValueError, match="fast has finished meanwhile"):
+        slow.close("slow", inherited, [LEFT, RIGHT])
+    assert pooled(slow) == []
+
+
 def test_late_lines_clear_the_right_pool_and_the_rest_become_the_third(spark, database):
     def line(number, card):
         values = {"numtarjeta_mov": card, "fechacomprobanteok": str(FIRST_DATE), "valorok": 1}
