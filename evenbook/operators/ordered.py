@@ -32,6 +32,14 @@ class _Routes(NamedTuple):
     sliced: DataFrame | None
 
 
+class _Look(NamedTuple):
+    """A new column, the column that it looks at, and the ``way``: lag or lead."""
+
+    name: str
+    source: str
+    way: str
+
+
 def with_position(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], *, distinct: bool = False
 ) -> DataFrame:
@@ -94,41 +102,43 @@ def with_neighbours(
     ``before`` and ``after`` map each new column to the column it looks at. A new column is an
     array of up to ``depth`` values, nearest first, without the row's own.
     """
-    looks = [(name, source, "lag") for name, source in (before or {}).items()]
-    looks += [(name, source, "lead") for name, source in (after or {}).items()]
+    looks = [_Look(name, source, "lag") for name, source in (before or {}).items()]
+    looks += [_Look(name, source, "lead") for name, source in (after or {}).items()]
 
     def looked_up(rows: DataFrame, *within: str) -> DataFrame:
         window = Window.partitionBy(*within).orderBy(*order)
         return rows.withColumns(
-            {name: _nearest(source, way, depth, window) for name, source, way in looks}
+            {look.name: _nearest(look.source, look.way, depth, window) for look in looks}
         )
 
     ordinary, sliced = _route(frame, group, order, distinct)
     result = looked_up(ordinary, *group)
     if sliced is None:
         return result
+    inside = looked_up(sliced, *group, _SLICE)
+    return result.unionByName(_look_beyond_slices(inside, group, order, looks, depth))
 
-    def seen_from_outside(name: str, source: str, way: str) -> Column:
-        from_here = F.slice(F.array_compact(F.concat(F.array(source), name)), 1, depth)
-        at_edge = (F.max_by if way == "lag" else F.min_by)(from_here, F.struct(*order))
-        return F.when(F.size(at_edge) > 0, at_edge).alias(name)
 
-    inside = looked_up(sliced, *group, _SLICE)
+def _look_beyond_slices(
+    inside: DataFrame, group: Sequence[str], order: Sequence[str], looks: list[_Look], depth: int
+) -> DataFrame:
+    """Fill up the neighbours found inside a slice with those at the edges of the other slices."""
+
+    def at_edge(look: _Look) -> Column:
+        from_here = F.slice(F.array_compact(F.concat(F.array(look.source), look.name)), 1, depth)
+        values = (F.max_by if look.way == "lag" else F.min_by)(from_here, F.struct(*order))
+        return F.when(F.size(values) > 0, values).alias(look.name)
+
     slices = Window.partitionBy(*group).orderBy(_SLICE)
     further = [F.flatten(_nearest(name, way, depth, slices)).alias(name) for name, _, way in looks]
     outside = (
         inside.groupBy(*group, _SLICE)
-        .agg(*[seen_from_outside(*look) for look in looks])
+        .agg(*map(at_edge, looks))
         .select(*group, _SLICE, F.struct(*further).alias("_outside"))
     )
-    joined = {
-        name: F.slice(F.concat(name, F.col("_outside")[name]), 1, depth) for name, _, _ in looks
-    }
-    return result.unionByName(
-        inside.join(F.broadcast(outside), [*group, _SLICE])
-        .withColumns(joined)
-        .drop(_SLICE, "_outside")
-    )
+    filled = {name: F.slice(F.concat(name, f"_outside.{name}"), 1, depth) for name, _, _ in looks}
+    joined = inside.join(F.broadcast(outside), [*group, _SLICE])
+    return joined.withColumns(filled).drop(_SLICE, "_outside")
 
 
 def _nearest(source: str, way: str, depth: int, window: WindowSpec) -> Column:

@@ -1,6 +1,8 @@
 """Matching during the day: exact pairs of two streams, and a pool cleared by one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,22 +18,25 @@ PAIRS_TABLE = "intraday_matches"
 CLEARED_TABLE = "cleared_entries"
 WAITING_TABLE = "uncleared_pool"
 
-_LANES_OF_A_HOT_KEY = 16
+_LANES_OF_A_HOT_KEY = 64
 
 
 def start_exact_match(
     database: Database,
     ledgers: DataFrame,
     max_hours: int = 48,
-    hot: HotKeys = HotKeys(),
+    hot: Mapping[str, HotKeys] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of equal card, date and amount recorded within ``max_hours``, once.
 
-    The state of the ``hot`` keys is spread over a grid of lanes. They must stay the same for as
-    long as the job keeps its checkpoint.
+    A ledger's rows under its ``hot`` keys are dealt out over lanes, and the other ledger's are
+    copied to each. The hot keys must stay the same for as long as the job keeps its checkpoint.
     """
-    lanes = F.when(hot.cover(EXACT_KEY), _LANES_OF_A_HOT_KEY).otherwise(1)
+
+    def lanes(ledger: str) -> Column:
+        own_hot_keys = (hot or {}).get(ledger, HotKeys())
+        return F.when(own_hot_keys.cover(EXACT_KEY), _LANES_OF_A_HOT_KEY).otherwise(1)
 
     def in_lanes(own: str, other: str) -> DataFrame:
         recorded = F.col("recorded_at").alias(f"{own}_at")
@@ -39,8 +44,8 @@ def start_exact_match(
             side(ledgers, own, *EXACT_KEY, recorded)
             .dropna()
             .dropDuplicates([f"{own}_id"])
-            .withColumn(f"{own}_lane", F.pmod(F.hash(f"{own}_id"), lanes))
-            .withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            .withColumn(f"{own}_lane", F.pmod(F.hash(f"{own}_id"), lanes(own)))
+            .withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), lanes(other) - 1)))
         )
 
     pairs = (

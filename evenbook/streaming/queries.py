@@ -18,6 +18,7 @@ from evenbook.sources.ledgers import (
     LEFT,
     RIGHT,
     STANDARD_LEDGERS,
+    in_ledger,
     read_ledgers,
     read_pools,
 )
@@ -51,7 +52,8 @@ def stream_open_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact pairs recorded within 48 hours of each other, made as the ledgers arrive."""
-    (hot,) = find_hot_keys(read_ledgers(spark, data_dir, BOTH_SIDES), EXACT_KEY)
+    rows = read_ledgers(spark, data_dir, BOTH_SIDES)
+    hot = {name: find_hot_keys(rows.where(in_ledger(name)), EXACT_KEY)[0] for name in BOTH_SIDES}
     database = _replayed(spark, data_dir, BOTH_SIDES, partial(clearing.start_exact_match, hot=hot))
     return database.read(clearing.PAIRS_TABLE).drop(BATCH_COLUMN)
 
