@@ -103,7 +103,10 @@ def aging(pools: DataFrame, as_of: date, limits: Sequence[int] = AGE_LIMITS) ->
 
 
 def largest_differences(pools: DataFrame, places: int = 100) -> DataFrame:
-    """The cards whose open left and right amounts differ most, by ``place``."""
+    """The cards whose open left and right amounts differ most, by ``place``.
+
+    The list is cut to its length before it is numbered, so the last window is that short.
+    """
     largest_first = [F.abs("difference").desc(), F.col("card")]
     return (
         entries(pools.where(cards.is_present("card")), *EXACT_KEY)

@@ -21,7 +21,10 @@ OPEN_KEYS_TABLE = "open_keys"
 def start_control_totals(
     database: Database, ledgers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each ledger's entries and amount per hour of recording; redelivered rows count once."""
+    """Keep each ledger's entries and amount per hour of recording; redelivered rows count once.
+
+    The table has one row per ledger and hour, so each batch simply writes all of it.
+    """
     day = F.to_date("recorded_at").alias("recorded_date")
     totals = (
         ledgers.dropDuplicates(ENTRY_KEY)
