@@ -22,7 +22,8 @@ SYLLABLES = {
 }
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = """row doc digest content row_no start size key node buckets guess label words
-    lines peers kept keep_id spans cuts bytes shard first length score unit _word _bits _range""".split()
+    lines peers kept keep_id spans cuts bytes shard first length score unit
+    _word _bits _range""".split()
 
 
 def prose(chance: random.Random, n_words: int, lang: str = "en") -> str:
