@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from evenbook.operators.skew import look_up
 from evenbook.operators.tasks import runs_in_tasks
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import materialize, temporary_steps
 
 _ARROW_BATCHES_PER_PIECE = 200
 
@@ -25,6 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash at every step, a constant share of the nodes is expected to go each time, whatever the
     graph's shape (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    with temporary_steps(edges.sparkSession) as keep:
+        return keep(reduce(_inherit, reversed(_contractions(edges))))
+
+
+def _contractions(edges: DataFrame) -> list[DataFrame]:
     levels = []
     for step in count():
         arcs = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
@@ -40,13 +45,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(level.where("label = component").select("node", "component"))
         edges = level.where("label <> component").select("label", "component").distinct()
         if edges.isEmpty():
-            return reduce(_inherit, reversed(levels))
+            return levels
 
 
 def _inherit(coarse: DataFrame, fine: DataFrame) -> DataFrame:
     """Carry the components of a contracted graph down to the nodes that it was made from."""
-    merged = look_up(fine, coarse.toDF("component", "merged"), ["component"], "left")
-    return materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
+    merged = look_up(fine, materialize(coarse.toDF("component", "merged")), ["component"], "left")
+    return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 @runs_in_tasks
@@ -83,6 +88,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     passed. If two walks in a row share that node, the stretch between its two visits is the whole
     cycle, and nothing on it is smaller.
     """
+    with temporary_steps(links.sparkSession) as keep:
+        return keep(_walk(links))
+
+
+def _walk(links: DataFrame) -> DataFrame:
     # A walk is open for as long as ``in_cycle`` is null.
     walks = links.toDF("node", "end").selectExpr(
         "*", "CAST(1 AS bigint) AS hops", "node AS smallest", "CAST(NULL AS boolean) AS in_cycle"

@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from evenbook.session.settings import is_single_machine
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _steps_of_block: ContextVar[list[str]] = ContextVar("steps_of_block")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,28 +58,42 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     _steps_of_block.get([]).append(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove the files of frames that :func:`materialize` returned, as a loop moves on."""
+    for frame in stored:
+        _remove(frame.sparkSession, _folders.pop(frame))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` independent frames side by side."""
-    return run_together(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
+    actions = [partial(materialize, frame) for frame in frames]
+    return run_together(frames[0].sparkSession, actions) if frames else []
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the files that :func:`materialize` writes inside this block as soon as it ends.
 
     This keeps the scratch space of a stream or of a long range of dates level. No frame that was
-    materialized in the block may be used after it.
+    materialized in the block may be used after it, unless by the function that the block is given.
     """
+    outside = copy_context()
     written: list[str] = []
     token = _steps_of_block.set(written)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _steps_of_block.reset(token)
         for folder in written:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.cancelDeleteOnExit(path)
-            file_system.delete(path, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
