@@ -25,6 +25,7 @@ from evenbook.operators.hot_keys import HotKeys, find_hot_keys, sample_hot_keys
 from evenbook.operators.skew import GRID_CELL, look_up, place_in_grid, with_group_totals
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass, by_pass, enabled
 from evenbook.session.scratch import materialize
+from evenbook.session.settings import shuffle_partitions
 
 MARKS = ("pass_no", "peers", "partners", "destination")
 _MARK_TYPE = (
@@ -191,10 +192,13 @@ def pairs(marked: DataFrame, passes: Sequence[Pass]) -> DataFrame:
         f"ledger = {by_pass(passes, lambda rule: literal(rule.origin))} AS is_origin",
     )
 
+    cell = ["amount", "pass_no", "link", *GRID_CELL]
+
     def in_cells(rows: DataFrame, grid_side: str) -> DataFrame:
-        return place_in_grid(rows.drop("destination"), grid_side, "peers", "partners")
+        placed = place_in_grid(rows.drop("destination"), grid_side, "peers", "partners")
+        # A fixed number keeps Spark from merging partitions that only grow in the join.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell)
 
-    cell = ["amount", "pass_no", "link", *GRID_CELL]
     origins = in_cells(members.where("is_origin AND partners > 1"), "left")
     destinations = in_cells(members.where("NOT is_origin AND peers > 1"), "right")
     destinations = destinations.selectExpr(*cell, "struct(id, business_date) AS destination")

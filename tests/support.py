@@ -25,6 +25,7 @@ SMALL_KEYS_ARE_HOT = {
     SMALL_INPUT_SETTING: "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
 
 
 class Stopped(Exception):

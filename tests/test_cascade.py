@@ -87,6 +87,15 @@ def test_a_hot_key_is_marked_and_paired_in_many_tasks(spark, small_keys_are_hot)
     assert largest_share(pairs) < 0.5
 
 
+def test_adaptive_execution_does_not_gather_the_pairs_of_a_hot_key(spark):
+    rows = [row(ledger, number, "A", 5) for ledger in (LEFT, RIGHT) for number in range(6_000)]
+    marked = cascade.run_cascade(stacked(spark, *rows), [EXACT_PASS])
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        by_task = cascade.pairs(marked, [EXACT_PASS]).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 6_000**2 and max(sizes) <= sum(sizes) / 10
+
+
 def test_copies_that_compress_to_almost_nothing_are_still_spread(spark):
     rows = stacked(spark, row(LEFT, 1, "A", 5), row(RIGHT, 1, "A", 5))
     rows = rows.union(spark.range(100_000).select(*map(F.lit, row(LEFT, 1, "A", 5))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from evenbook.operators.hot_keys import MIN_HOT_ROWS_SETTING, Limits, find_hot_keys
 from evenbook.operators.ordered import with_neighbours, with_position, with_running_total, zip_sides
 from evenbook.operators.skew import look_up, place_in_grid, spread_join, with_group_totals
-from tests.support import bag, executed_plan, frame, largest_share, settings
+from tests.support import COALESCING, bag, executed_plan, frame, largest_share, settings
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_hot")
 
@@ -51,7 +51,8 @@ def test_spread_join_equals_a_plain_join(spark, how):
 
 def test_spread_join_splits_the_pairs_of_one_key(spark):
     left, right = keyed(spark, "l", {"hot": 60}), keyed(spark, "r", {"hot": 60})
-    assert largest_share(spread_join(left, right, ["key"], "full")) < 0.4
+    with settings(spark, COALESCING):
+        assert largest_share(spread_join(left, right, ["key"], "full")) < 0.4
 
 
 def test_a_task_that_runs_again_puts_each_row_in_the_same_cells(spark):
