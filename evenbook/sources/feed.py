@@ -17,6 +17,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UP_TO_A_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
 
 
 def parse_lines(lines: DataFrame, fields: LedgerSpec = STANDARD_LEDGERS[THIRD]) -> DataFrame:
@@ -26,34 +28,39 @@ def parse_lines(lines: DataFrame, fields: LedgerSpec = STANDARD_LEDGERS[THIRD])
     object), ``bad_id``, ``bad_date`` and ``bad_amount``. Only the id is required. No line can
     make the job fail.
     """
-    # Variants keep a value's JSON type, so "12" is not taken for a number nor 12 for a date.
-    schema = (
-        f"{quote(fields.id)} variant, {quote(fields.card)} string, "
-        f"{quote(fields.business_date)} variant, {quote(fields.amount)} variant, "
-        f"{_UNREADABLE} string"
-    )
-    body, record = F.col("body"), F.col("_record")
-    raw_date, raw_amount = record[fields.business_date], record[fields.amount]
-    date_text = _if_of_type(raw_date, "STRING", "string")
-    is_date = date_text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    names = (fields.id, fields.card, fields.business_date, fields.amount)
+    schema = ", ".join(f"{quote(name)} string" for name in (*names, _UNREADABLE))
+    body, tag, record = F.col("body"), F.col("_tag"), F.col("_record")
+    # Spark would read numbers as doubles. So they are made strings, and tagged as numbers with the
+    # line's own hash, which no string in the line can hold.
+    tagged = F.regexp_replace(body, _UP_TO_A_NUMBER, F.concat(F.lit('$1"'), tag, F.lit('$2"')))
+
+    def digits_of(value: Column) -> Column:
+        return F.when(value.startswith(tag), F.split_part(value, tag, F.lit(2)))
+
+    raw_id, raw_card, raw_date, raw_amount = (record[name] for name in names)
+    untagged_card = F.regexp_replace(raw_card, F.concat(F.lit('"'), tag, F.lit('([^"]*)"')), "$1")
+    card_with_numbers = F.coalesce(digits_of(raw_card), untagged_card)
+    is_date = raw_date.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     values = {
-        "id": _if_of_type(record[fields.id], "BIGINT", "bigint"),
-        "card": record[fields.card],
-        "business_date": F.when(is_date, date_text.try_cast("date")),
-        "amount": _if_of_type(raw_amount, "BIGINT|DECIMAL|DOUBLE", AMOUNT),
+        "id": digits_of(raw_id).try_cast("bigint"),
+        "card": F.when(raw_card.contains(tag), card_with_numbers).otherwise(raw_card),
+        "business_date": F.when(is_date, raw_date.try_cast("date")),
+        "amount": _rounded(digits_of(raw_amount)),
     }
     status = (
         F.when(F.trim(body) == "", BLANK)
         .when(record.isNull() | record[_UNREADABLE].isNotNull() | ~_is_one_value(body), "malformed")
         .when(F.col("id").isNull(), "bad_id")
-        .when(_is_given(raw_date) & F.col("business_date").isNull(), "bad_date")
-        .when(_is_given(raw_amount) & F.col("amount").isNull(), "bad_amount")
+        .when(raw_date.isNotNull() & F.col("business_date").isNull(), "bad_date")
+        .when(raw_amount.isNotNull() & F.col("amount").isNull(), "bad_amount")
         .otherwise(OK)
     )
     good_values = [F.when(is_ok(), F.col(name)).alias(name) for name in values]
     # No filter is pushed through a generator, where it would parse the line once per field it uses.
     return (
-        lines.withColumn("_record", F.from_json(body, schema, _STRICT_JSON))
+        lines.withColumn("_tag", F.md5(body))
+        .withColumn("_record", F.from_json(tagged, schema, _STRICT_JSON))
         .withColumns(values)
         .withColumn("status", F.explode(F.array(status)))
         .select(*lines.columns, "status", *good_values)
@@ -71,12 +78,10 @@ def latest_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_ok()).groupBy("id").agg(latest).select("id", "latest.*")
 
 
-def _if_of_type(value: Column, json_types: str, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(sql_type))
-
-
-def _is_given(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _rounded(number: Column) -> Column:
+    """A number's text as an amount, or null. Its rough size rules out absurd exponents first."""
+    size = F.abs(number.try_cast("double"))
+    return F.when(size < 0.001, F.lit(0).cast(AMOUNT)).when(size < 1e17, number.try_cast(AMOUNT))
 
 
 def _is_one_value(body: Column) -> Column:

@@ -25,6 +25,7 @@ BAD_LINES = {
         *["\t", "END", "null", "12", '"text"', "[]", f"[{line()}]", "{'idconsecutivo': 1}"],
         *[line()[:-1], line() * 2, line() + " x", line() + "]", line() + ",", line() + "}"],
         *[f"{line()},{line()}", '{"idconsecutivo": 1,}', line(id="01"), line(amount="NaN")],
+        *['{"idconsecutivo": 1, 2: 3}', line(amount="1."), line(amount="-"), line(amount="+1")],
     ],
     "bad_id": [
         *["{}", '{"IDCONSECUTIVO": 1}', line(id="null", date='"never"')],
@@ -35,8 +36,8 @@ BAD_LINES = {
         for text in ('""', '"2023-02-29"', '"2024-2-9"', '"2024-02-26 "', "20240226", "{}")
     ],
     "bad_amount": [
-        line(amount=text)
-        for text in ('"12.50"', '""', "true", "[]", "9999999999999999.995", "1e400")
+        *[line(amount=text) for text in ('"12.50"', '""', "true", "[]", '{"a":1,"a":2}')],
+        *[line(amount=text) for text in ("9999999999999999.995", "1e400", "1e99999999999")],
     ],
 }
 GOOD_LINES = {
@@ -54,6 +55,13 @@ GOOD_LINES = {
     line(amount="12"): {"amount": Decimal(12)},
     line(amount="1.005"): {"amount": Decimal("1.01")},
     line(amount="-1.005"): {"amount": Decimal("-1.01")},
+    line(card="1.50"): {"card": "1.50"},
+    line(card='[1e3,"2"]'): {"card": '[1e3,"2"]'},
+    line(card=f'"{"7\\n" * 50_000}"'): {"card": "7\n" * 50_000},
+    line(amount="1.234567890123456789e15"): {"amount": Decimal("1234567890123456.79")},
+    line(amount="9.99999999999999999e15"): {"amount": Decimal("9999999999999999.99")},
+    line(amount=f"0.004{'9' * 60}"): {"amount": Decimal(0)},
+    line(amount="1e-999999999"): {"amount": Decimal(0)},
     line(amount="1.25e2"): {"amount": Decimal(125)},
     line(amount="9999999999999999.994"): {"amount": Decimal("9999999999999999.99")},
 }
