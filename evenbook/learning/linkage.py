@@ -3,8 +3,8 @@
 Each pair of a left and a right entry has a *pattern*: its level of agreement on card, amount and
 date. Spark counts the patterns of all pairs exactly, by multiplying the sizes of the groups that
 agree, so no pair is made and none is sampled. There are 75 patterns at any scale, and from their
-counts expectation-maximisation tells how much each level speaks for a true pair. The likeliest
-partners are then found by the exact search of :mod:`evenbook.learning.views`.
+counts expectation-maximisation tells how much each level speaks for a true pair. Entries that
+agree alike are then lined up by position, and linked in order of their probability.
 """
 
 from dataclasses import dataclass
@@ -16,10 +16,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbook.learning.features import with_rough_forms
-from evenbook.learning.views import falling_rates, in_views, nearest_partners
+from evenbook.learning.views import falling_rates, in_views
 from evenbook.operators.hot_keys import HotKeys
-from evenbook.session.scratch import materialize
-from evenbook.sources.ledgers import BOTH_SIDES, EXACT_KEY, LEFT, RIGHT, entries, in_ledger
+from evenbook.operators.ordered import zip_sides
+from evenbook.operators.skew import look_up
+from evenbook.session.scratch import discard, materialize, temporary_steps
+from evenbook.sources.ledgers import (
+    BOTH_SIDES,
+    ENTRY_KEY,
+    EXACT_KEY,
+    LEFT,
+    RIGHT,
+    entries,
+    in_ledger,
+    members,
+)
 
 # Agreeing on a common value, such as the settlement card or a round amount, says less.
 _VALUE_LEVELS = ("same", "similar", "same_common", "similar_common", "other")
@@ -52,31 +63,65 @@ class Weights:
 
 
 def link(pools: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Link each left entry to its likeliest right entry, unless that one has a likelier claim.
+    """Link entries one to one, the likeliest first, until no likely pair has both entries free.
 
     Returns ``left_id``, ``right_id``, ``probability``, and each field's agreement and weight.
+
+    A turn accepts every proposal that is the best of both its entries. Proposals of one pattern and
+    lag never compete, so each turn uses up at least the best of these few hundred kinds.
+    """
+    with temporary_steps(pools.sparkSession) as keep:
+        placed = in_all_views(pools)
+        weights = estimate(count_patterns(placed))
+        bits = {f"{name}_weight": F.get(F.lit(weights.by_field[name]), name) for name in LEVELS}
+        names = {f"{name}_agreement": F.get(F.lit(list(LEVELS[name])), name) for name in LEVELS}
+        probability = 1 / (1 + F.pow(2.0, -sum(bits.values(), F.lit(weights.prior))))
+        is_likely = probability >= min_probability
+
+        # Where even equal dates would not be enough, there is nothing to search for.
+        free, turns = _two_sided(placed.withColumn("date", F.lit(0)).where(is_likely)), []
+        while True:
+            proposals = _line_up(free, is_likely).withColumn("probability", probability)
+            turns.append(materialize(_best_for_both(proposals)))
+            if turns[-1].isEmpty():
+                break
+            spent, free = free, _two_sided(free.join(members(turns[-1]), list(ENTRY_KEY), "anti"))
+            discard(spent)
+        links = reduce(DataFrame.union, turns).withColumns(names | bits)
+        return keep(links.select("left_id", "right_id", "probability", *names, *bits))
+
+
+def _two_sided(placed: DataFrame) -> DataFrame:
+    sides = placed.groupBy("block").agg(F.expr("min(ledger) <> max(ledger) AS has_both"))
+    return materialize(look_up(placed, sides.where("has_both"), ["block"], "semi"))
+
+
+def _line_up(free: DataFrame, is_likely: Column) -> DataFrame:
+    """In each block and for each ``lag`` of days, propose the n-th left to the n-th right entry.
+
+    The lag beyond the near ones stands for any dates.
     """
-    placed = in_all_views(pools)
-    weights = estimate(count_patterns(placed))
-
-    apart = F.abs("lag")
-    date_level = F.when(apart == 0, 0).when(apart <= _NEAR_DAYS, 1).otherwise(2)
-    evidence = {f"{name}_weight": F.get(F.lit(weights.by_field[name]), name) for name in LEVELS}
-    names = {f"{name}_agreement": F.get(F.lit(list(LEVELS[name])), name) for name in LEVELS}
-    probability = 1 / (1 + F.pow(2.0, -sum(evidence.values(), F.lit(weights.prior))))
-    # Where even equal dates would not be enough, there is nothing to search for.
-    promising = placed.withColumn("date", F.lit(0)).where(probability >= min_probability)
-    links = (
-        nearest_partners(promising, "day", best=1)
-        .withColumn("date", date_level)
-        .select("left_id", "right_id", probability.alias("probability"), "lag", *LEVELS)
-        .where(F.col("probability") >= min_probability)
+    any_lag = _NEAR_DAYS + 1
+    queued = (
+        free.withColumn("lag", F.explode(F.lit(list(range(-_NEAR_DAYS, any_lag + 1)))))
+        .withColumn("date", F.expr(f"CASE lag WHEN 0 THEN 0 WHEN {any_lag} THEN 2 ELSE 1 END"))
+        .where(is_likely)
+        .withColumn("queue", F.expr(f"IF(date = 2, 0, IF(ledger = '{LEFT}', day + lag, day))"))
     )
-    preference = F.struct(-F.col("probability"), apart, *LEVELS, "left_id", "right_id")
-    for claimant in ("left_id", "right_id"):
-        best = F.min_by(F.struct("*"), preference).alias("best")
-        links = links.groupBy(claimant).agg(best).select("best.*")
-    return links.withColumns(names | evidence).drop("lag", *LEVELS)
+    ids = {"first": {"left_id": "id"}, "second": {"right_id": "id"}}
+    group = ["block", *LEVELS, "lag", "queue"]
+    return zip_sides(queued, group, ["day", "id"], in_ledger(LEFT), **ids).dropna()
+
+
+def _best_for_both(proposals: DataFrame) -> DataFrame:
+    """The windows are small: an entry has at most one proposal for each view and lag."""
+    preference = F.struct(-F.col("probability"), F.abs("lag"), *LEVELS, -F.col("lag"))
+    ranked = proposals.withColumn("preference", preference)
+    for ledger in BOTH_SIDES:
+        best = F.min("preference").over(Window.partitionBy(f"{ledger}_id"))
+        ranked = ranked.withColumn(f"suits_{ledger}", F.col("preference") == best)
+    accepted = ranked.where("suits_left AND suits_right")
+    return accepted.select("left_id", "right_id", "probability", *LEVELS)
 
 
 def in_all_views(pools: DataFrame) -> DataFrame:

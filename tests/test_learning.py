@@ -118,8 +118,7 @@ def test_rates_that_would_rise_are_pooled():
     assert rates.tolist() == [0.9, 0.5, 0.5, 0.1, 0]
 
 
-def test_patterns_are_counted_as_if_every_pair_were_compared(spark, tangled_dir):
-    pools = read_pools(spark, tangled_dir)
+def patterns_of_all_pairs(pools) -> dict[tuple[int, int], tuple[int, int, int]]:
     lefts, rights = sides(features.with_rough_forms(pools.distinct()))
     uses = Counter((name, one[name]) for one in lefts + rights for name in ("ends", "magnitude"))
 
@@ -128,15 +127,37 @@ def test_patterns_are_counted_as_if_every_pair_were_compared(spark, tangled_dir)
             return 4
         return (not agree(left, right, exact)) + 2 * (uses[rough, left[rough]] >= 20)
 
-    expected = np.zeros((5, 5, 3))
+    patterns = {}
     for left, right in product(lefts, rights):
         days = abs((left.business_date - right.business_date).days)
         card = level(left, right, "digits", "ends")
         amount = level(left, right, "amount", "magnitude")
-        expected[card, amount, (days > 0) + (days > 3)] += 1
+        patterns[left.id, right.id] = card, amount, (days > 0) + (days > 3)
+    return patterns
+
+
+def test_patterns_are_counted_as_if_every_pair_were_compared(spark, tangled_dir):
+    pools, expected = read_pools(spark, tangled_dir), np.zeros((5, 5, 3))
+    for pattern in patterns_of_all_pairs(pools).values():
+        expected[pattern] += 1
     assert (linkage.count_patterns(linkage.in_all_views(pools)) == expected).all()
 
 
+def test_no_likely_pair_stays_free_and_equal_entries_all_get_a_link(spark, small_dir):
+    # The card is made up.
+    equal = [row(own, -n, "4000123412349876", 77.13) for own in BOTH_SIDES for n in range(1, 6)]
+    pools = read_pools(spark, small_dir).union(stacked(spark, *equal))
+    weights = linkage.estimate(linkage.count_patterns(linkage.in_all_views(pools)))
+    links = {(one.left_id, one.right_id): one.probability for one in linkage.link(pools).collect()}
+    lefts, rights = map(set, zip(*links))
+    assert len(lefts) == len(rights) == len(links) and {(-n, -n) for n in range(1, 6)} <= set(links)
+    for (left, right), pattern in patterns_of_all_pairs(pools).items():
+        bits = weights.prior + sum(own[at] for own, at in zip(weights.by_field.values(), pattern))
+        assert bits < 0 or left in lefts or right in rights
+        if (left, right) in links:
+            assert links[left, right] == pytest.approx(1 / (1 + 2**-bits))
+
+
 def test_linkage_finds_planted_pairs_among_unrelated_entries(spark):
     # The cards are made up. The first 300 entries of both sides are the same payments.
     draw = random.Random(0)
