@@ -7,9 +7,11 @@ then dealt out by position.
 
 import math
 from collections import Counter, deque
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbook.operators.ordered import with_position
@@ -39,16 +41,13 @@ def plan_flows(pools: DataFrame, max_days: int = 3) -> DataFrame:
         calendars.append(F.sum(own["count"]).alias(f"{ledger}_entries"))
     charges = materialize(daily.groupBy(*_CHARGE).agg(*calendars).dropna())
 
-    # Most charges have a single day on each side, which needs no search and so no Python.
-    one_day_each = (F.size(LEFT) == 1) & (F.size(RIGHT) == 1)
-    only_flow = F.expr(
-        f"""filter(array(struct(map_keys({LEFT})[0] AS left_day, map_keys({RIGHT})[0] AS right_day,
-                                least(left_entries, right_entries) AS pairs)),
-                   flow -> abs(flow.left_day - flow.right_day) <= {max_days})"""
-    )
-    solve = F.udf(partial(best_flows, max_days=max_days), _FLOWS, useArrow=True)
-    solved = charges.where(one_day_each).withColumn("flows", only_flow)
-    solved = solved.union(charges.where(~one_day_each).withColumn("flows", solve(LEFT, RIGHT)))
+    # Most charges have a single day on a side, which needs no search and so no Python.
+    has_single_day = (F.size(LEFT) == 1) | (F.size(RIGHT) == 1)
+    served = F.when(F.size(LEFT) == 1, _nearest_first(LEFT, RIGHT, max_days))
+    served = served.otherwise(_nearest_first(RIGHT, LEFT, max_days))
+    solved = charges.where(has_single_day).withColumn("flows", served.cast(_FLOWS))
+    searched = charges.where(~has_single_day).mapInArrow(partial(_search, max_days), solved.schema)
+    solved = solved.union(searched)
     days = "flow.pairs * abs(flow.left_day - flow.right_day)"
     return materialize(
         solved.selectExpr(
@@ -90,10 +89,31 @@ def _dated_rows(pools: DataFrame) -> DataFrame:
     return complete_rows(pools).select("ledger", "id", *_CHARGE, day)
 
 
+def _nearest_first(single: str, other: str, max_days: int) -> Column:
+    """The flows by which the one day of a side takes its partners from the nearest days."""
+    day, days = f"map_keys({single})[0]", {other: "near.day"}
+    offers = f"""sort_array(filter(
+        transform(map_entries({other}), e -> struct(abs(e.key - {day}) gap, e.key day, e.value n)),
+        near -> near.gap <= {max_days}))"""
+    spare = f"{single}_entries - reduce(flows, 0L, (sum, flow) -> sum + flow.pairs)"
+    flow = f"""struct({days.get(LEFT, day)} AS left_day, {days.get(RIGHT, day)} AS right_day,
+                      least(near.n, {spare}) AS pairs)"""
+    grown = f"IF({spare} > 0, array_append(flows, {flow}), flows)"
+    return F.expr(f"reduce({offers}, CAST(array() AS {_FLOWS}), (flows, near) -> {grown})")
+
+
 @runs_in_tasks
+def _search(max_days: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    flow = pa.struct({"left_day": pa.int32(), "right_day": pa.int32(), "pairs": pa.int64()})
+    for charges in batches:
+        calendars = zip(charges[LEFT].to_pylist(), charges[RIGHT].to_pylist(), strict=True)
+        flows = [best_flows(dict(left), dict(right), max_days) for left, right in calendars]
+        yield charges.append_column("flows", pa.array(flows, pa.list_(flow)))
+
+
 def best_flows(left: DayCounts, right: DayCounts, max_days: int) -> list[tuple[int, int, int]]:
     """A largest flow of least cost from left days to right days, by successive shortest paths."""
-    spare_left, spare_right = dict(sorted(dict(left).items())), dict(right)
+    spare_left, spare_right = dict(sorted(left.items())), dict(right)
     flow: Counter = Counter()
     while True:
         cost, fed_by, freed_by = _cheapest_paths(spare_left, spare_right, flow, max_days)

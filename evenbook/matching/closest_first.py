@@ -6,11 +6,11 @@ Each combination of days and key is a *tier*. Within a tier, the left entries in
 take the smallest free right id, so queues do the work and candidates are never listed.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from evenbook.operators.graph import connected_components
 from evenbook.operators.ordered import with_position, zip_sides
 from evenbook.operators.skew import look_up, with_group_totals
 from evenbook.operators.tasks import apply_to_bundles, runs_in_tasks
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import discard, materialize, temporary_steps
 from evenbook.sources.ledgers import LEFT, RIGHT, complete_rows, in_ledger
 
 _QUEUE = ["card", "cents", "day"]
@@ -42,6 +42,11 @@ def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 500
     independent contests. Those of up to ``task_entries`` entries are decided in one go, and
     larger ones in steps over many tasks; the result is the same.
     """
+    with temporary_steps(ledgers.sparkSession) as keep:
+        return keep(_accepted(ledgers, max_days, task_entries))
+
+
+def _accepted(ledgers: DataFrame, max_days: int, task_entries: int) -> DataFrame:
     has_second_card = in_ledger(RIGHT) & cards.is_present("reissued")
     usable = complete_rows(ledgers, "reissued").select(
         in_ledger(LEFT).alias("is_left"),
@@ -60,7 +65,7 @@ def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 500
     )
 
     tiers = [Tier(days, key) for days in range(max_days + 1) for key in ("card", "reissued")][1:]
-    contests = _contests(rest)
+    contests = _contests(rest, max_days)
     fits = F.col("contest_entries") <= task_entries
     all_tiers = partial(_take_turns, tiers)
     decided = apply_to_bundles(contests.where(fits), ["contest"], all_tiers, _PAIRS)
@@ -68,10 +73,11 @@ def closest_first(ledgers: DataFrame, max_days: int = 5, task_entries: int = 500
     return reduce(DataFrame.union, steps, exact.union(decided))
 
 
-def _contests(rest: DataFrame) -> DataFrame:
-    """The entries that compete, by ``contest``: cards of one amount that right entries bridge.
+def _contests(rest: DataFrame, max_days: int) -> DataFrame:
+    """The entries that compete, by ``contest``.
 
-    A hash collision would only merge two contests, which changes no result.
+    That is the cards of one amount that right entries bridge, up to a gap of more than ``max_days``
+    in their dates. A hash collision would only merge two contests, which changes no result.
     """
     placed = rest.withColumn("node", F.xxhash64("card", "cents"))
     bridges = placed.dropna(subset="reissued").select(
@@ -79,38 +85,71 @@ def _contests(rest: DataFrame) -> DataFrame:
     )
     used = look_up(bridges, placed.where("is_left"), ["node"], "semi")
     components = connected_components(materialize(used.distinct()))
-    grouped = look_up(placed, components, ["node"], "left").select(
-        *rest.columns, F.coalesce("component", "node").alias("contest")
+    bridged = materialize(
+        look_up(placed, components, ["node"], "left").select(
+            *rest.columns, F.coalesce("component", "node").alias("bridged")
+        )
+    )
+    # The window has one row per calendar day.
+    calendar = Window.partitionBy("bridged").orderBy("day")
+    stretches = (
+        bridged.select("bridged", "day")
+        .distinct()
+        .withColumn("after_gap", F.col("day") - F.lag("day").over(calendar) > max_days)
+        .withColumn("contest", F.xxhash64("bridged", F.count_if("after_gap").over(calendar)))
     )
+    grouped = look_up(bridged, stretches, ["bridged", "day"]).select(*rest.columns, "contest")
     sizes = {"contest_entries": F.count("*"), "left_entries": F.count_if("is_left")}
     sized = with_group_totals(materialize(grouped), ["contest"], sizes)
     return materialize(sized.where("left_entries BETWEEN 1 AND contest_entries - 1"))
 
 
-def _in_steps(waiting: DataFrame, tiers: Sequence[Tier], portion: int) -> Iterator[DataFrame]:
-    """Decide contests of any size tier by tier: by a line-up where possible, else in portions."""
-    if waiting.isEmpty():
+def _in_steps(large: DataFrame, tiers: Sequence[Tier], portion: int) -> Iterator[DataFrame]:
+    """Decide contests of any size tier by tier: by a line-up where possible, else in portions.
+
+    Portions work only on the entries that still have a candidate in their tier.
+    """
+    if large.isEmpty():
         return
+    waiting = materialize(large)
     for tier in tiers:
-        accepted = _line_up_at_hubs(waiting, tier)
-        while accepted is not None:
-            yield accepted
-            used = accepted.selectExpr("stack(2, true, left_id, false, right_id) AS (is_left, id)")
-            waiting = materialize(waiting.join(used, ["is_left", "id"], "anti"))
-            accepted = _next_portion(waiting, tier, portion)
+        hopeful, accepted = _with_candidates(waiting, tier), []
+        while not hopeful.isEmpty():
+            decide = partial(_next_portion, portion=portion) if accepted else _line_up_at_hubs
+            with temporary_steps(large.sparkSession) as keep:
+                accepted.append(keep(decide(hopeful, tier)))
+            spent, hopeful = hopeful, _with_candidates(_without(hopeful, accepted[-1]), tier)
+            discard(spent)
+        discard(hopeful)
+        if accepted:
+            in_tier = reduce(DataFrame.union, accepted)
+            spent, waiting = waiting, materialize(_without(waiting, in_tier))
+            discard(spent)
+        yield from accepted
 
 
-def _line_up_at_hubs(waiting: DataFrame, tier: Tier) -> DataFrame | None:
-    """The pairs of a tier that need no taking of turns, or None if it has no candidate at all.
+def _without(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    used = pairs.selectExpr("stack(2, true, left_id, false, right_id) AS (is_left, id)")
+    return entries.join(used, ["is_left", "id"], "anti")
+
+
+def _with_candidates(waiting: DataFrame, tier: Tier) -> DataFrame:
+    """The entries that have a candidate in a tier, stored."""
+    seeking, queued = _seeking(waiting, tier), _queued(waiting, tier)
+    lefts = look_up(seeking, queued, _QUEUE, "semi").withColumn("day", F.col("own_day"))
+    rights = look_up(queued, seeking, _QUEUE, "semi")
+    return materialize(lefts.drop("own_day").distinct().unionByName(rights))
+
+
+def _line_up_at_hubs(waiting: DataFrame, tier: Tier) -> DataFrame:
+    """The pairs of a tier that need no taking of turns.
 
     A *hub* is a day of one side whose partner days have no other partner. Around it, every left
     entry can take every right one, so they pair in order of id however many they are.
     """
     entries = waiting.where("is_left").union(_queued(waiting, tier))
     queues = entries.select("is_left", *_QUEUE).distinct()
-    links = materialize(_seeking(queues, tier).join(queues.where("NOT is_left"), _QUEUE, "semi"))
-    if links.isEmpty():
-        return None
+    links = _seeking(queues, tier).join(queues.where("NOT is_left"), _QUEUE, "semi")
     of_left, of_right = (Window.partitionBy("card", "cents", day) for day in ("own_day", "day"))
     degrees = {"choices": F.count("*").over(of_left), "rivals": F.count("*").over(of_right)}
     # Either kind of hub is named after its first right day.
@@ -131,27 +170,23 @@ def _line_up_at_hubs(waiting: DataFrame, tier: Tier) -> DataFrame | None:
         second={"right_id": "id", "right_day": "day"},
     )
     lag_days = "right_day - left_day AS lag_days"
-    return materialize(lined_up.dropna().selectExpr("left_id", "right_id", lag_days))
+    return lined_up.dropna().selectExpr("left_id", "right_id", lag_days)
 
 
-def _next_portion(waiting: DataFrame, tier: Tier, portion: int) -> DataFrame | None:
-    """The pairs of each card's next left entries in a tier, or None if it has no candidate left.
+def _next_portion(waiting: DataFrame, tier: Tier, portion: int) -> DataFrame:
+    """The pairs of each card's next left entries in a tier, in which all have a candidate.
 
     A portion cannot take more from a queue than it has entries looking at it, so a task gets only
     that many of the queue's first ids.
     """
     queued = _queued(waiting, tier)
-    hopeful = look_up(_seeking(waiting, tier), queued, _QUEUE, "semi")
-    hopeful = materialize(hopeful.withColumn("day", F.col("own_day")))
-    if hopeful.isEmpty():
-        return None
-    turn = with_position(hopeful, ["card", "cents"], ["id"], distinct=True)
+    turn = with_position(waiting.where("is_left"), ["card", "cents"], ["id"])
     turn = materialize(turn.where(F.col("position") <= portion).select(*waiting.columns))
     demand = _seeking(turn, tier).groupBy(*_QUEUE).count()
     offered = with_position(materialize(look_up(queued, demand, _QUEUE)), _QUEUE, ["id"])
     both = materialize(turn.union(offered.where("position <= count").select(*waiting.columns)))
     one_tier = partial(_take_turns, [tier._replace(key="card")])
-    return materialize(apply_to_bundles(both, ["card", "cents"], one_tier, _PAIRS))
+    return apply_to_bundles(both, ["card", "cents"], one_tier, _PAIRS)
 
 
 def _seeking(waiting: DataFrame, tier: Tier) -> DataFrame:
@@ -168,28 +203,33 @@ def _queued(waiting: DataFrame, tier: Tier) -> DataFrame:
 
 @runs_in_tasks
 def _take_turns(tiers: Sequence[Tier], contests: pa.Table) -> pa.Table:
-    """Tier by tier, let each left entry in order of id take the smallest free right id."""
-    entries = contests.sort_by("id").to_pylist()
-    lefts = [entry for entry in entries if entry["is_left"]]
-    rights = {entry["id"]: entry for entry in reversed(entries) if not entry["is_left"]}
-    accepted = []
-    for days, key in tiers:
-        queues = defaultdict(list)
-        for right in rights.values():
-            queues[right[key], right["cents"], right["day"]].append(right["id"])
-        unserved = []
-        for left in lefts:
-            heads = [
-                (queue[-1], lag, queue)
-                for lag in {-days, days}
-                if (queue := queues.get((left["card"], left["cents"], left["day"] + lag)))
-            ]
-            if not heads:
-                unserved.append(left)
-                continue
-            right_id, lag, queue = min(heads)
-            del rights[queue.pop()]
-            accepted.append({"left_id": left["id"], "right_id": right_id, "lag_days": lag})
-        lefts = unserved
-    schema = pa.schema({"left_id": pa.int64(), "right_id": pa.int64(), "lag_days": pa.int32()})
-    return pa.Table.from_pylist(accepted, schema)
+    """Tier by tier, let each left entry in order of id take the smallest free right id.
+
+    The queues are ranges of one sorted array, and only entries that look at one take a turn.
+    """
+    entries = contests.sort_by("id")
+    ids, is_left = entries["id"].to_numpy(), entries["is_left"].to_numpy()
+    days = entries["day"].to_numpy().astype(np.int64)
+    both_cards = pa.chunked_array([*entries["card"].chunks, *entries["reissued"].chunks])
+    card_no = both_cards.combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    amount_no = np.unique(entries["cents"].to_numpy(), return_inverse=True)[1]
+    charge_no = np.unique(np.tile(amount_no, 2) << 32 | card_no, return_inverse=True)[1]
+    queue_of = dict(zip(("card", "reissued"), (charge_no << 32).reshape(2, -1) + days))
+
+    is_free, lefts, rights = np.ones(len(ids), bool), [], []
+    for apart, key in tiers:
+        queued = np.flatnonzero(is_free & ~is_left)
+        queued = queued[np.argsort(queue_of[key][queued], kind="stable")]
+        seekers = np.flatnonzero(is_free & is_left)
+        sought = queue_of["card"][seekers, None] + sorted({-apart, apart})
+        starts, ends = queue_of[key][queued].searchsorted([sought, sought + 1])
+        heads = np.arange(len(queued) + 1)
+        for turn in np.flatnonzero((starts < ends).any(axis=1)):
+            if filled := [at for at, end in zip(starts[turn], ends[turn]) if heads[at] < end]:
+                right, start = min((queued[heads[start]], start) for start in filled)
+                heads[start] += 1
+                lefts.append(seekers[turn])
+                rights.append(right)
+        is_free[lefts] = is_free[rights] = False
+    lags = (days[rights] - days[lefts]).astype(np.int32)
+    return pa.table({"left_id": ids[lefts], "right_id": ids[rights], "lag_days": lags})
