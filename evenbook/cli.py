@@ -1,4 +1,4 @@
-"""The command line: ``evenbook daily``, ``job``, ``query`` and ``list``."""
+"""The command line: daily runs, top-ups and roll-backs, configured jobs, and single queries."""
 
 import argparse
 import inspect
@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, time
 from importlib import import_module
 from pathlib import Path
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenbook.plans.config import load_job
 from evenbook.plans.runner import run_job
 from evenbook.reconcile.daily import DailyJob
+from evenbook.reconcile.layout import Layout, TableSpec
 from evenbook.reconcile.passes import STANDARD_PASSES, with_enable_flags
 from evenbook.session.settings import session_builder
 from evenbook.sources.catalog import FILE_FORMATS
@@ -64,17 +65,32 @@ def queries() -> dict[str, Query]:
 
 
 def _daily(options: argparse.Namespace) -> None:
+    job = _daily_job(options)
+    for process_date in job.run_range(options.date, options.until or options.date, options.cutoff):
+        print(f"Passes of {process_date}")
+        job.audit(process_date).orderBy("pass_no").show()
+
+
+def _top_up(options: argparse.Namespace) -> None:
+    print("The late rows are booked" if _daily_job(options).top_up() else "No row is late")
+
+
+def _roll_back(options: argparse.Namespace) -> None:
+    print("Undone:", ", ".join(_daily_job(options).roll_back(options.date)) or "nothing")
+
+
+def _daily_job(options: argparse.Namespace) -> DailyJob:
     ledgers = _read_specs(options.ledgers) if options.ledgers else {}
-    job = DailyJob(
+    layout = _read_layout(options.tables) if options.tables else Layout()
+    return DailyJob(
         _database(options, options.database),
         ledgers=STANDARD_LEDGERS | ledgers,
         opening_pools=STANDARD_POOLS if options.inherit_pools else {},
         passes=with_enable_flags(STANDARD_PASSES, dict.fromkeys(options.passes, "true")),
         keep_other_dates=options.keep_other_dates,
+        layout=layout,
+        undoable=options.undoable,
     )
-    for process_date in job.run_range(options.date, options.until or options.date):
-        print(f"Passes of {process_date}")
-        job.audit(process_date).orderBy("pass_no").show()
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -116,6 +132,15 @@ def _read_specs(path: Path) -> dict[str, LedgerSpec]:
         raise ValueError(f"{path}: {fault}") from fault
 
 
+def _read_layout(path: Path) -> Layout:
+    listed = json.loads(path.read_text(encoding="utf-8"))
+    try:
+        kinds = {k: {name: TableSpec(**spec) for name, spec in listed[k].items()} for k in listed}
+        return Layout(**kinds)
+    except TypeError as fault:
+        raise ValueError(f"{path}: {fault}") from fault
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -134,17 +159,31 @@ def _parser() -> argparse.ArgumentParser:
     add("--attach", metavar="DIR", help="first make each DIR/NAME.parquet a table of the database")
     add("--format", choices=FILE_FORMATS, default="parquet", help="file format of new tables")
 
-    daily = commands.add_parser("daily", parents=[tables], help="reconcile one date or a range")
-    daily.set_defaults(command=_daily)
+    books = argparse.ArgumentParser(add_help=False, parents=[tables])
+    books.set_defaults(undoable=False)
     numbers = [rule.number for rule in STANDARD_PASSES]
-    add = daily.add_argument
+    add = books.add_argument
     add("--database", required=True, help="holds the ledgers and receives the outputs")
-    add("-d", "--date", required=True, type=date.fromisoformat, help="process date")
-    add("--until", type=date.fromisoformat, help="last process date of a range")
-    add("--ledgers", type=Path, metavar="FILE", help="JSON with other table and column names")
+    add("--ledgers", type=Path, metavar="FILE", help="JSON with the ledgers' tables and columns")
+    add("--tables", type=Path, metavar="FILE", help="JSON with the match and pool tables")
     add("--passes", type=int, nargs="+", choices=numbers, default=numbers, help="passes to run")
     add("--inherit-pools", action="store_true", help="start from pool_left and pool_right")
-    add("--keep-other-dates", action="store_true", help="let no open right row expire")
+    add("--keep-other-dates", action="store_true", help="let no open row expire")
+
+    daily = commands.add_parser("daily", parents=[books], help="reconcile one date or a range")
+    daily.set_defaults(command=_daily)
+    add = daily.add_argument
+    add("-d", "--date", required=True, type=date.fromisoformat, help="process date")
+    add("--until", type=date.fromisoformat, help="last process date of a range")
+    add("--cutoff", type=time.fromisoformat, help="leave rows from this time of the next day on")
+    add("--undoable", action="store_true", help="keep the pools between the runs of a range")
+
+    top_up = commands.add_parser("top-up", parents=[books], help="book rows after their cut-off")
+    top_up.set_defaults(command=_top_up)
+
+    undo = commands.add_parser("roll-back", parents=[books], help="undo the runs from a date on")
+    undo.set_defaults(command=_roll_back)
+    undo.add_argument("-d", "--date", required=True, type=date.fromisoformat, help="first date")
 
     job = commands.add_parser("job", parents=[tables], help="run a job described in JSON files")
     job.set_defaults(command=_job, variables=[])

@@ -4,24 +4,28 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from evenbook.reconcile.layout import Layout, TableSpec
 from evenbook.reconcile.passes import LEDGER_PAIRS
-from evenbook.reconcile.run_log import RunLog
+from evenbook.reconcile.run_log import RunLog, latest_outputs
 from evenbook.session.concurrent import run_together
-from evenbook.sources.database import Database, Staged, trace_of
-from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, CANONICAL_TYPES, in_ledger, stack
+from evenbook.sources import folders
+from evenbook.sources.database import Database, Staged
+from evenbook.sources.ledgers import (
+    ALL_LEDGERS,
+    BOTH_SIDES,
+    CANONICAL,
+    CANONICAL_TYPES,
+    in_ledger,
+    stack,
+)
 
 PairsByLedgers = Mapping[tuple[str, ...], DataFrame]
 
-
-def match_table(ledgers: Sequence[str]) -> str:
-    """The table of the pairs between two ledgers."""
-    return "match_" + "_".join(ledgers)
-
-
-def pool_table(ledger: str) -> str:
-    """The table of a ledger's open rows."""
-    return f"open_pool_{ledger}"
+# Columns that an existing table may do without: the number beside a stage's name, and the
+# alternative cards, which the third ledger does not have.
+_OPTIONAL = ("pass_no", "reissued", "guarantor")
 
 
 class Books:
@@ -36,8 +40,11 @@ class Books:
     pool until the first run has written one.
     """
 
-    def __init__(self, database: Database, inherited: DataFrame | None = None):
+    def __init__(
+        self, database: Database, inherited: DataFrame | None = None, layout: Layout = Layout()
+    ):
         self.database = database
+        self.layout = layout
         self.log = RunLog(database)
         self._inherited = inherited
 
@@ -45,19 +52,41 @@ class Books:
         """The open rows of these ledgers, stacked."""
         return stack({ledger: self._pool(ledger) for ledger in ledgers})
 
+    def opening_pool(self, ledger: str) -> DataFrame:
+        """The rows that stand in for a ledger's pool before it has a table."""
+        if self._inherited is not None:
+            return self._inherited.where(in_ledger(ledger)).select(*CANONICAL)
+        return _canonical(self.database.spark.range(1).select().limit(0))
+
     def adopt_pools(self, ledgers: Sequence[str] = BOTH_SIDES) -> "Books":
         """Store the inherited rows as the pools. Only the first call counts."""
         if self.begin("adoption"):
             self.close("adoption", self.pools(ledgers), ledgers)
         return self
 
-    def pairs(self) -> DataFrame:
-        """Every booked pair with its run and pass; the id of a ledger not involved is null."""
-        tables = [trace_of(match_table(ledgers)) for ledgers in LEDGER_PAIRS]
-        traces = [self.database.read(table) for table in tables if self.database.exists(table)]
-        if not traces:
+    def pairs(self, traced: bool = True) -> DataFrame:
+        """Every booked pair, from the traces with its pass or else from the match tables.
+
+        The id of a ledger not involved is null.
+        """
+        specs = [self.layout.match(ledgers) for ledgers in LEDGER_PAIRS]
+        stored = [
+            spec.to_canonical(self.database.read(spec.table))
+            for spec in ([spec.trace for spec in specs] if traced else specs)
+            if self.database.exists(spec.table)
+        ]
+        if not stored:
             raise ValueError(f"No run has booked pairs in database {self.database.name}")
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), traces)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
+
+    def pool_traces(self, added: DataFrame, stage: str) -> dict[str, DataFrame]:
+        """By table, what a stage that adds these rows to the two sides' pools leaves in traces."""
+        traces = {}
+        for ledger in BOTH_SIDES:
+            rows = added.where(in_ledger(ledger)).select(*CANONICAL, F.lit(stage).alias("stage"))
+            trace = self.layout.pool(ledger).trace
+            traces[trace.table] = trace.to_stored(rows)
+        return traces
 
     def begin(self, run_id: str) -> bool:
         """Whether the run is still to do, after bringing the tables up to date with the log."""
@@ -86,31 +115,81 @@ class Books:
         """Write a run's outputs aside, side by side.
 
         The named ledgers' pools are to become their part of ``open_rows``. The ``pairs`` are to
-        be the run's partition of the match and trace tables, and the ``others`` of theirs.
+        be the run's batch of the match and trace tables, and the ``others`` of theirs.
         """
         stage = self.database.stage
 
-        def stage_rows(table: str, rows: DataFrame, batch: str | None = None) -> list[Staged]:
-            return [stage(table, rows, batch)]
+        def stage_rows(table: str, rows: DataFrame) -> list[Staged]:
+            return [stage(table, rows, run_id)]
+
+        def stage_pool(ledger: str) -> list[Staged]:
+            spec, rows = self.layout.pool(ledger), open_rows.where(in_ledger(ledger))
+            return [stage(spec.table, self._as_stored(spec, rows.select(*CANONICAL)))]
 
         def stage_pairs(between: Sequence[str], rows: DataFrame) -> list[Staged]:
-            table, ids = match_table(between), [f"{ledger}_id" for ledger in between]
+            spec, ids = self.layout.match(between), [f"{ledger}_id" for ledger in between]
             traced = rows.select("business_date", *ids, "pass_no", "stage")
-            trace = stage(trace_of(table), traced, run_id)
-            written = self.database.read_staged(trace).drop("pass_no", "stage")
-            return [trace, stage(table, written, run_id)]
+            trace = stage(spec.trace.table, self._as_stored(spec.trace, traced), run_id)
+            written = spec.to_canonical(self.database.read_staged(trace)).drop("pass_no", "stage")
+            return [trace, stage(spec.table, spec.to_stored(written), run_id)]
 
         writes = [partial(stage_pairs, *item) for item in (pairs or {}).items()]
-        writes += [partial(stage_rows, *item, run_id) for item in (others or {}).items()]
-        for ledger in ledgers:
-            pool = open_rows.where(in_ledger(ledger)).select(*CANONICAL)
-            writes.append(partial(stage_rows, pool_table(ledger), pool))
+        writes += [partial(stage_rows, *item) for item in (others or {}).items()]
+        writes += [partial(stage_pool, ledger) for ledger in ledgers]
         return sum(run_together(self.database.spark, writes), [])
 
+    def undo_from(self, run_id: str) -> list[str]:
+        """Put all tables back to just before a finished run, and return the runs thus undone.
+
+        No rows are read or rewritten: the tables are pointed at their earlier folders. That is
+        logged like a run, so it too happens wholly or not at all. Raises ``ValueError`` if an
+        earlier folder is gone, or if a table does not keep its runs apart.
+        """
+        finished = self.log.finished()
+        first = finished[run_id]
+        earlier = latest_outputs(self.log.entries[:first])
+        changed = latest_outputs(reversed(self.log.entries[first:]))
+        outputs = [earlier.get(target) or self._before(out) for target, out in changed.items()]
+        for table, batch, _, folder, _ in outputs:
+            if batch is not None and not self.database.has_batches(table):
+                raise ValueError(f"Table {table} does not tell which run wrote a row")
+            if not folders.exists(self.database.spark, folder):
+                raise ValueError(f"The rows that {table} had before run {run_id} were not kept")
+        undone = [name for name, place in finished.items() if place >= first]
+        self.log.commit(f"undo {run_id}", outputs, undone)
+        self.log.publish()
+        return undone
+
+    def _before(self, first: Staged) -> Staged:
+        """What a table or batch held before the first output that the log has for it."""
+        if first.previous:
+            return first._replace(folder=first.previous)
+        if first.batch is None and self.database.partition_columns(first.table):
+            raise ValueError(f"The first partitions of {first.table} are not on record")
+        for ledger in ALL_LEDGERS:
+            if (spec := self.layout.pool(ledger)).table.lower() == first.table.lower():
+                rows = self._as_stored(spec, self.opening_pool(ledger))
+                return self.database.stage(first.table, rows)
+        return self.database.stage_nothing(first)
+
     def _pool(self, ledger: str) -> DataFrame:
-        if self.database.exists(pool_table(ledger)):
-            return self.database.read(pool_table(ledger))
-        if self._inherited is not None:
-            return self._inherited.where(in_ledger(ledger)).select(*CANONICAL)
-        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in CANONICAL_TYPES.items()]
-        return self.database.spark.range(1).selectExpr(*columns).limit(0)
+        spec = self.layout.pool(ledger)
+        if not self.database.exists(spec.table):
+            return self.opening_pool(ledger)
+        stored = spec.to_canonical(self.database.read(spec.table))
+        if missing := set(CANONICAL) - set(_OPTIONAL) - set(map(str.lower, stored.columns)):
+            raise ValueError(f"Table {spec.table} has no column for {sorted(missing)}")
+        return _canonical(stored)
+
+    def _as_stored(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        if self.database.exists(spec.table):
+            has = spec.to_canonical(self.database.read(spec.table)).columns
+            rows = rows.drop(*set(_OPTIONAL) - set(map(str.lower, has)))
+        return spec.to_stored(rows)
+
+
+def _canonical(rows: DataFrame) -> DataFrame:
+    """The canonical columns with their types, null where the rows lack one."""
+    has = set(map(str.lower, rows.columns))
+    own = {name: name if name in has else "NULL" for name in CANONICAL}
+    return rows.selectExpr(*[f"CAST({own[n]} AS {CANONICAL_TYPES[n]}) AS {n}" for n in CANONICAL])

@@ -1,20 +1,23 @@
 """The daily job: one process date and the open pools through all passes."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.reconcile import cascade, outcomes
-from evenbook.reconcile.books import Books, pool_table
+from evenbook.reconcile.books import Books
+from evenbook.reconcile.layout import Layout
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass, ledgers_of
-from evenbook.session.scratch import temporary_steps
+from evenbook.session.scratch import materialize, temporary_steps
 from evenbook.sources.database import Database, Staged
 from evenbook.sources.ledgers import (
+    ALL_LEDGERS,
     BOTH_SIDES,
     CANONICAL,
     RIGHT,
@@ -25,7 +28,9 @@ from evenbook.sources.ledgers import (
     stack,
 )
 
+CUTOFFS_TABLE = "run_cutoffs"
 DROPPED_TABLE = "dropped_rows"
+EXITS_TABLE = "pool_exits"
 TALLY_TABLE = "run_tally"
 
 logger = logging.getLogger(__name__)
@@ -36,8 +41,8 @@ class DailyJob:
     """Reconciles a database's ledgers one process date at a time.
 
     A run appends its pairs to the match and trace tables and replaces the pools. It also appends
-    the rows that left without a pair and a tally of all rows, so that every one can be accounted
-    for. A stopped run can simply be started again.
+    the rows that entered and left the pools, those that left without a pair, and a tally of all
+    rows, so that every one can be accounted for. A stopped run can simply be started again.
 
     Attributes:
         database: holds the ledgers and receives all outputs.
@@ -46,7 +51,10 @@ class DailyJob:
             them in place of its own pools, and they are never changed.
         passes: the rules in order. The open pools join after the first.
         keep_other_dates: a pass against the third ledger normally leaves only the process date in
-            the right pool, and the other rows expire. Set this to keep them open.
+            the right and third pool, and the other rows expire. Set this to keep them open.
+        layout: the names of the match and pool tables, which may hold rows already.
+        undoable: a range of dates normally removes the pools between its runs. Set this to keep
+            them for :meth:`roll_back`.
     """
 
     database: Database
@@ -54,52 +62,99 @@ class DailyJob:
     opening_pools: Mapping[str, LedgerSpec] = field(default_factory=dict)
     passes: Sequence[Pass] = STANDARD_PASSES
     keep_other_dates: bool = False
+    layout: Layout = field(default_factory=Layout)
+    undoable: bool = False
 
     @cached_property
     def books(self) -> Books:
         """The job's match, trace and pool tables."""
-        return Books(self.database, self._read(self.opening_pools) if self.opening_pools else None)
+        inherited = self._read(self.opening_pools) if self.opening_pools else None
+        return Books(self.database, inherited, self.layout)
 
-    def run(self, process_date: date) -> bool:
-        """Reconcile one date. Returns False, and books nothing new, if it is finished already."""
-        if not self.commit(process_date):
+    def run(self, process_date: date, cutoff: datetime | None = None) -> bool:
+        """Reconcile one date. Returns False, and books nothing new, if it is finished already.
+
+        With a ``cutoff``, rows recorded from then on are left to :meth:`top_up`. Raises
+        ``ValueError`` if a later date is finished and this run would expire its open rows.
+        """
+        if not self.commit(process_date, cutoff):
             logger.info("%s is finished already", process_date)
             return False
         self.books.log.publish()
         logger.info("%s is finished", process_date)
         return True
 
-    def run_range(self, first: date, last: date) -> list[date]:
-        """Reconcile the unfinished dates from ``first`` to ``last`` in order, and return them."""
+    def run_range(self, first: date, last: date, cutoff: time | None = None) -> list[date]:
+        """Reconcile the unfinished dates from ``first`` to ``last`` in order, and return them.
+
+        ``cutoff`` is the time of the next day at which each date is cut off.
+        """
         if last < first:
             raise ValueError(f"The last date {last} lies before the first, {first}")
-        done = []
-        for offset in range((last - first).days + 1):
-            process_date = first + timedelta(offset)
-            if self.run(process_date):
-                done.append(process_date)
-                self.database.discard_superseded(*map(pool_table, ledgers_of(self.passes)))
+        pools, done = [self.layout.pool(ledger).table for ledger in ledgers_of(self.passes)], []
+        for day in (first + timedelta(offset) for offset in range((last - first).days + 1)):
+            if self.run(day, cutoff and datetime.combine(day + timedelta(1), cutoff)):
+                done.append(day)
+                if not self.undoable:
+                    self.database.discard_superseded(*pools)
         return done
 
-    def commit(self, process_date: date) -> list[Staged]:
+    def commit(self, process_date: date, cutoff: datetime | None = None) -> list[Staged]:
         """All of :meth:`run` but its last step: the outputs are not yet in their tables."""
-        run_id, ledgers = process_date.isoformat(), ledgers_of(self.passes)
-        due = F.col("business_date") == process_date
+        run_id, due, accounts = process_date.isoformat(), F.col("business_date") == process_date, {}
         # A missing column fails here, before any write.
-        arrivals = self._read({ledger: self.ledgers[ledger] for ledger in ledgers}).where(due)
+        arrivals = self._arrivals(["recorded_at"] if cutoff else []).where(due)
+        if cutoff:
+            moment = F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+            arrivals = arrivals.where(F.col("recorded_at") < moment).drop("recorded_at")
+            accounts[CUTOFFS_TABLE] = self.database.spark.range(1, numPartitions=1).select(
+                F.lit(process_date).alias("business_date"), moment.alias("cutoff")
+            )
         if not self.books.begin(run_id):
             return []
+        expiring = THIRD in ledgers_of(self.passes) and not self.keep_other_dates
+        if expiring and (later := self._finished_from(process_date)):
+            raise ValueError(f"{max(later)} is finished; roll back to {run_id} before running it")
         with temporary_steps(self.database.spark):
-            outcome = self._outcome(arrivals, due)
-            rest, stays = cascade.unpaired(outcome), F.col("fate") == outcomes.OPEN
-            accounts = {
-                DROPPED_TABLE: rest.where(~stays).select("ledger", *CANONICAL, "fate"),
-                TALLY_TABLE: outcomes.tally(outcome),
-            }
-            pairs = cascade.pairs_by_ledgers(outcome, self.passes)
-            outputs = self.books.stage(run_id, rest.where(stays), ledgers, pairs, accounts)
-        self.books.log.commit(run_id, outputs)
-        return outputs
+            expires = in_ledger(RIGHT) & ~due.eqNullSafe(True) if expiring else None
+            carried = ALL_LEDGERS if self.keep_other_dates else BOTH_SIDES
+            outcome = self._outcome(arrivals, carried, expires).withColumn("due", due)
+            return self._commit(run_id, outcome, accounts | {TALLY_TABLE: outcomes.tally(outcome)})
+
+    def top_up(self) -> bool:
+        """Reconcile the rows recorded since their date's cut-off with each other and all pools.
+
+        Each date's cut-off then moves past the last row taken, so no row is taken twice. Returns
+        False, and changes nothing, if there is no such row.
+        """
+        self.books.log.recover()
+        if not self.database.exists(CUTOFFS_TABLE):
+            return False
+        with temporary_steps(self.database.spark):
+            # There is one cut-off per calendar day. Naming the days lets the scan skip all others.
+            by_date = self.database.read(CUTOFFS_TABLE).groupBy("business_date")
+            cutoffs = materialize(by_date.agg(F.max("cutoff").alias("cutoff")))
+            was_run = F.col("business_date").isin([day for day, _ in cutoffs.collect()])
+            rows = self._arrivals(["recorded_at"]).where(was_run)
+            rows = rows.join(F.broadcast(cutoffs), "business_date").where("recorded_at >= cutoff")
+            late = materialize(rows.drop("cutoff"))
+            if late.isEmpty():
+                return False
+            past_the_last = F.expr("max(recorded_at) + INTERVAL 1 MICROSECOND AS cutoff")
+            moved = {CUTOFFS_TABLE: late.groupBy("business_date").agg(past_the_last)}
+            outcome = self._outcome(late.drop("recorded_at"), ALL_LEDGERS)
+            self._commit(f"top-up {len(self.books.log.entries) + 1}", outcome, moved)
+        self.books.log.publish()
+        return True
+
+    def roll_back(self, first: date) -> list[str]:
+        """Undo the dates from ``first`` on, and all runs since, so that they can be run again.
+
+        Returns the runs undone; none, if no such date is finished. See :meth:`Books.undo_from`.
+        """
+        self.books.log.recover()
+        dates = self._finished_from(first)
+        return self.books.undo_from(dates[0]) if dates else []
 
     def audit(self, process_date: date) -> DataFrame:
         """The rows that went into and out of each pass in a finished run."""
@@ -114,18 +169,55 @@ class DailyJob:
         """Both pools from opening to closing balance, for every run so far."""
         return outcomes.pool_balances(self.database.read(TALLY_TABLE))
 
-    def _outcome(self, arrivals: DataFrame, due: Column) -> DataFrame:
+    def pool_history(self) -> DataFrame:
+        """Every row that was ever in the left or right pool, with when and how it left."""
+        traced = {}
+        for ledger in BOTH_SIDES:
+            trace = self.layout.pool(ledger).trace
+            traced[ledger] = trace.to_canonical(self.database.read(trace.table))
+        opening = stack({ledger: self.books.opening_pool(ledger) for ledger in BOTH_SIDES})
+        entered = stack(traced).unionByName(opening, allowMissingColumns=True)
+        self.books.log.recover()
+        runs = list(self.books.log.finished())
+        return outcomes.pool_history(entered, self.database.read(EXITS_TABLE), runs)
+
+    def _finished_from(self, first: date) -> list[str]:
+        """The finished runs of this and later dates, in the order in which they ran."""
+        dated = (run for run in self.books.log.finished() if re.fullmatch(r"\d{4}-\d\d-\d\d", run))
+        return [run_id for run_id in dated if run_id >= first.isoformat()]
+
+    def _outcome(
+        self, arrivals: DataFrame, pools: Sequence[str], expires: Column | None = None
+    ) -> DataFrame:
         """Every arrived and pooled row with its marks and its fate."""
         marked = cascade.run_cascade(
             arrivals.withColumn("carried", F.lit(False)),
             self.passes,
-            self.books.pools(BOTH_SIDES).withColumn("carried", F.lit(True)),
+            self.books.pools(pools).withColumn("carried", F.lit(True)),
         )
-        expiring = THIRD in ledgers_of(self.passes) and not self.keep_other_dates
-        fate = outcomes.fate(in_ledger(RIGHT) & ~due.eqNullSafe(True) if expiring else None)
-        return marked.withColumns({"due": due, "fate": fate})
+        return marked.withColumn("fate", outcomes.fate(expires))
+
+    def _commit(
+        self, run_id: str, outcome: DataFrame, accounts: Mapping[str, DataFrame]
+    ) -> list[Staged]:
+        opening, stays = self.passes[0], F.col("fate") == outcomes.OPEN
+        rest = cascade.unpaired(outcome)
+        pooled = outcome.where(f"carried OR card IS NOT NULL AND NOT pass_no <=> {opening.number}")
+        exits = pooled.where(~stays & ~in_ledger(THIRD))
+        accounts = {
+            **accounts,
+            **self.books.pool_traces(pooled.where("NOT carried"), opening.stage),
+            EXITS_TABLE: exits.select("ledger", *CANONICAL, "fate", "pass_no"),
+            DROPPED_TABLE: rest.where(~stays).select("ledger", *CANONICAL, "fate"),
+        }
+        ledgers, pairs = ledgers_of(self.passes), cascade.pairs_by_ledgers(outcome, self.passes)
+        outputs = self.books.stage(run_id, rest.where(stays), ledgers, pairs, accounts)
+        self.books.log.commit(run_id, outputs)
+        return outputs
 
-    def _read(self, specs: Mapping[str, LedgerSpec]) -> DataFrame:
-        return stack(
-            {ledger: spec.load(self.database.read(spec.table)) for ledger, spec in specs.items()}
-        )
+    def _arrivals(self, extra: Sequence[str]) -> DataFrame:
+        return self._read({name: self.ledgers[name] for name in ledgers_of(self.passes)}, extra)
+
+    def _read(self, specs: Mapping[str, LedgerSpec], extra: Sequence[str] = ()) -> DataFrame:
+        read = self.database.read
+        return stack({ledger: spec.load(read(spec.table), extra) for ledger, spec in specs.items()})

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.functions.money import TOTAL
+from evenbook.operators.skew import look_up
 from evenbook.reconcile import cascade
 from evenbook.reconcile.passes import RIGHT_THIRD, Pass
 from evenbook.sources.database import BATCH_COLUMN
-from evenbook.sources.ledgers import BOTH_SIDES, THIRD, in_ledger
+from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, THIRD, in_ledger
 
 MATCHED, OPEN, UNKEYED, EXPIRED = "matched", "open", "unkeyed", "expired"
 
@@ -146,3 +147,26 @@ def pool_balances(tallies: DataFrame) -> DataFrame:
     ]
     run_date = F.to_date(BATCH_COLUMN).alias("run_date")
     return tallies.where(F.col("ledger").isin(*BOTH_SIDES)).groupBy(run_date, "ledger").agg(*sums)
+
+
+def pool_history(entered: DataFrame, exits: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """Give each row that ``entered`` a pool its ``fate``, ``closed_on`` and ``pass_no``.
+
+    ``runs`` are in order, and a row without one was there from the start. Equal rows in a pool
+    leave together, so a row leaves with the first exit of its values since it entered.
+    """
+    row = F.struct("ledger", *CANONICAL).alias("row")
+    turn = F.zeroifnull(F.array_position(F.lit(list(runs)), F.col(BATCH_COLUMN))).alias("turn")
+    exit_ = F.struct(turn, "fate", F.col(BATCH_COLUMN).try_cast("date").alias("day"), "pass_no")
+    by_row = exits.groupBy(row).agg(F.collect_set(exit_).alias("exits"))
+    return (
+        look_up(entered.select(row, "stage", turn), by_row, ["row"], "left")
+        .withColumn("exit", F.expr("array_min(filter(exits, later -> later.turn >= turn))"))
+        .selectExpr(
+            "row.*",
+            "stage",
+            f"IF(exit.fate = '{MATCHED}', 'cleared', coalesce(exit.fate, '{OPEN}')) AS fate",
+            "exit.day AS closed_on",
+            "exit.pass_no",
+        )
+    )

@@ -84,7 +84,7 @@ STANDARD_PASSES = (
     Pass(6, "TV_TARJETA_REEXPEDIDA", RIGHT, LEFT, "reissued", same_date=False),
     Pass(7, "TV_TARJETA_AMPARADA", RIGHT, LEFT, "guarantor", same_date=False),
     Pass(8, "TV_TARJETA_AMPARADA_EC", LEFT, RIGHT, "guarantor", same_date=False),
-    Pass(9, "TFV_MOV", RIGHT, THIRD, "card", same_date=True),
+    Pass(9, "TFV_CDAV_MOV", RIGHT, THIRD, "card", same_date=True),
 )
 EXACT_PASS, THIRD_PASS = STANDARD_PASSES[0], STANDARD_PASSES[-1]
 LEFT_RIGHT_PASSES = tuple(rule for rule in STANDARD_PASSES if rule.ledgers == LEFT_RIGHT)

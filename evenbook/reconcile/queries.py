@@ -4,19 +4,20 @@ Each call runs its job in a new scratch database and returns a result to look at
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbook.functions.times import missed_its_run
+from evenbook.functions.times import RUN_HOUR
 from evenbook.period import FIRST_DATE, LAST_DATE
 from evenbook.reconcile import cascade, outcomes, runs
-from evenbook.reconcile.books import Books, match_table
+from evenbook.reconcile.books import Books
 from evenbook.reconcile.daily import DailyJob
+from evenbook.reconcile.layout import Layout, TableSpec
 from evenbook.reconcile.passes import (
     EXACT_PASS,
-    LEDGER_PAIRS,
     LEFT_RIGHT,
     STANDARD_PASSES,
     Pass,
@@ -25,8 +26,9 @@ from evenbook.reconcile.passes import (
 )
 from evenbook.reconcile.restate import restate
 from evenbook.reconcile.verdicts import reconcile_with_verdicts
-from evenbook.session.scratch import materialize_all
-from evenbook.sources.database import BATCH_COLUMN, Database, trace_of
+from evenbook.session.concurrent import run_together
+from evenbook.session.scratch import materialize
+from evenbook.sources.database import BATCH_COLUMN, Database
 from evenbook.sources.feed import FEED_TABLE
 from evenbook.sources.ledgers import (
     ALL_LEDGERS,
@@ -42,10 +44,25 @@ from evenbook.sources.ledgers import (
     stack,
 )
 from evenbook.sources.reviews import REVIEWS_TABLE
-from evenbook.upkeep.corrections import corrected_entries, read_corrections
+from evenbook.upkeep.corrections import (
+    both_versions,
+    changes_from_log,
+    read_corrections,
+    with_changes,
+)
+from evenbook.upkeep.repair import HISTORY_TABLE
 
 PAIR_COLUMNS = ("pass_no", "business_date", "left_id", "right_id", "third_id")
 WITHOUT_GUARANTORS = {1: "true", 2: "true", 3: "false", 4: "false", 5: "true", 6: "true", 9: "true"}
+# An earlier system's tables, with the columns of the history and the pools that it left.
+EARLIER_LAYOUT = Layout(
+    matches={
+        "left_right": TableSpec(
+            "Booked", {"business_date": "fecha", "left_id": "id_left", "right_id": "id_right"}
+        )
+    },
+    pools={own: TableSpec(f"Open_{own}", spec.columns) for own, spec in STANDARD_POOLS.items()},
+)
 
 
 def reconcile_day(spark: SparkSession, data_dir: str, day: date = FIRST_DATE) -> DataFrame:
@@ -80,17 +97,16 @@ def reconcile_day_restart(spark: SparkSession, data_dir: str, day: date = FIRST_
     stopped = _daily_job(spark, data_dir)
     database = stopped.database
     for output in stopped.commit(day):
-        if output.table.startswith(match_table(LEFT_RIGHT)):
+        if output.table.startswith(stopped.layout.match(LEFT_RIGHT).table):
             database.publish(output)
     for _ in ("resumed", "submitted again"):
         DailyJob(Database(spark, database.name), opening_pools=STANDARD_POOLS).run(day)
 
-    matches = [members(database.read(match_table(two)), two) for two in LEDGER_PAIRS]
-    traces = [members(database.read(trace_of(match_table(two))), two) for two in LEDGER_PAIRS]
+    books = Books(database)
     places = {
-        "pair_rows": DataFrame.union(*matches),
-        "trace_rows": DataFrame.union(*traces),
-        "pool_rows": Books(database).pools(ALL_LEDGERS).select("ledger", "id"),
+        "pair_rows": members(books.pairs(traced=False), ALL_LEDGERS).dropna(),
+        "trace_rows": members(books.pairs(), ALL_LEDGERS).dropna(),
+        "pool_rows": books.pools(ALL_LEDGERS).select("ledger", "id"),
     }
     counts = [F.count_if(F.col("place") == place).alias(place) for place in places]
     return stack(places, "place").groupBy("ledger", "id").agg(*counts)
@@ -114,6 +130,82 @@ def reconcile_week_roll_forward(
     return job.roll_forward().drop("expired_rows", "expired_amount")
 
 
+def pool_trace_history(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
+) -> DataFrame:
+    """Every row that was open during consecutive daily runs, with when and how it left its pool."""
+    job = _daily_job(spark, data_dir)
+    job.run_range(first, last)
+    return job.pool_history()
+
+
+def reconcile_with_cutoffs(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
+) -> DataFrame:
+    """The pairs of daily runs on what had arrived by each cut-off, and of a top-up for the rest.
+
+    The top-up's pairs have no ``run_date``.
+    """
+    job = _daily_job(spark, data_dir, keep_other_dates=True)
+    job.run_range(first, last, cutoff=time(RUN_HOUR))
+    job.top_up()
+    run_date = F.col(BATCH_COLUMN).try_cast("date").alias("run_date")
+    return job.books.pairs().select(run_date, *PAIR_COLUMNS)
+
+
+def reconcile_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that a top-up run makes from the rows that arrived after their date's run.
+
+    The late rows meet each other and the open pools, so no date is run twice and no booked pair
+    changes.
+    """
+    return reconcile_with_cutoffs(spark, data_dir).where("run_date IS NULL").drop("run_date")
+
+
+def roll_back_runs(
+    spark: SparkSession, data_dir: str, undo_from: date = FIRST_DATE + timedelta(2)
+) -> DataFrame:
+    """What undoing the week's later runs does to each id: its pairs withdrawn and its pool rows."""
+    job = _daily_job(spark, data_dir, undoable=True)
+    job.run_range(FIRST_DATE, LAST_DATE)
+
+    def holdings(when: str) -> dict[str, DataFrame]:
+        paired = members(job.books.pairs(traced=False), ALL_LEDGERS).dropna()
+        pooled = job.books.pools(ALL_LEDGERS).select("ledger", "id")
+        return {f"pairs_{when}": paired, f"pool_rows_{when}": pooled}
+
+    before = materialize(stack(holdings("before"), "place"))
+    job.roll_back(undo_from)
+    places = ["pairs_before", "pairs_after", "pool_rows_before", "pool_rows_after"]
+    return (
+        before.union(stack(holdings("after"), "place"))
+        .groupBy("ledger", "id")
+        .agg(*[F.count_if(F.col("place") == place).alias(place) for place in places])
+        .selectExpr("ledger", "id", "pairs_before - pairs_after AS withdrawn_pairs", *places[2:])
+        .where("withdrawn_pairs > 0 OR pool_rows_before <> pool_rows_after")
+    )
+
+
+def reconcile_into_existing_tables(
+    spark: SparkSession, data_dir: str, day: date = FIRST_DATE
+) -> DataFrame:
+    """Take over an earlier system's tables with a daily run, and count each pair in them."""
+    history = read_table(spark, data_dir, HISTORY_TABLE)
+    matches = EARLIER_LAYOUT.match(LEFT_RIGHT)
+    existing = {matches.table: history.drop("stage"), matches.trace.table: history}
+    for ledger, pool in STANDARD_POOLS.items():
+        existing[EARLIER_LAYOUT.pool(ledger).table] = read_table(spark, data_dir, pool.table)
+    job = _daily_job(spark, data_dir, layout=EARLIER_LAYOUT, opening_pools={})
+    run_together(spark, [partial(job.database.append, *table) for table in existing.items()])
+    job.run(day)
+
+    pair = F.struct(*PAIR_COLUMNS[1:]).alias("pair")
+    traced = job.books.pairs().groupBy("stage", pair).agg(F.count("*").alias("trace_rows"))
+    booked = job.books.pairs(traced=False).groupBy(pair).agg(F.count("*").alias("match_rows"))
+    counted = traced.join(booked, "pair", "left").fillna({"match_rows": 0})
+    return counted.select("stage", "pair.*", "trace_rows", "match_rows")
+
+
 def reconcile_all_dates(
     spark: SparkSession, data_dir: str, passes: Sequence[Pass] = STANDARD_PASSES
 ) -> DataFrame:
@@ -130,19 +222,6 @@ def reconcile_selected_passes(
     return reconcile_all_dates(spark, data_dir, with_enable_flags(STANDARD_PASSES, flags))
 
 
-def reconcile_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that a top-up run makes from the rows that arrived after their date's run.
-
-    The punctual rows are reconciled first. The late ones then meet each other and the open pools,
-    so no date is run twice and no booked pair changes.
-    """
-    books = Books(Database.scratch(spark))
-    rows = read_ledgers(spark, data_dir, extra=["recorded_at"])
-    for run_id, taken in (("punctual", ~missed_its_run()), ("late", missed_its_run())):
-        runs.catch_up(books, run_id, rows.where(taken).drop("recorded_at"))
-    return books.pairs().where(F.col(BATCH_COLUMN) == "late").select(*PAIR_COLUMNS)
-
-
 def reconcile_entry_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a catch-up run does with each entry: matched (by which pass), open or unkeyed."""
     return outcomes.entry_status(cascade.mark(read_ledgers(spark, data_dir), distinct=True))
@@ -153,11 +232,13 @@ def reconcile_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame
     books = Books(Database.scratch(spark))
     ledgers = read_ledgers(spark, data_dir)
     right = ledgers.where(in_ledger(RIGHT)).drop("ledger")
-    corrected = corrected_entries(right, read_corrections(spark, data_dir)).drop("state")
-    before, corrected = materialize_all(ledgers.distinct(), stack({RIGHT: corrected}))
-    runs.catch_up(books, "catch_up", before)
-    after = before.where(~in_ledger(RIGHT)).unionByName(corrected)
-    return restate(books, "corrections", "catch_up", after)
+    log = read_corrections(spark, data_dir)
+    steps = [partial(changes_from_log, right, log), partial(runs.catch_up, books, "first", ledgers)]
+    changes, _ = run_together(spark, steps)
+    corrected = stack({RIGHT: with_changes(right, changes)})
+    changed = stack({RIGHT: both_versions(changes)})
+    after = ledgers.where(~in_ledger(RIGHT)).unionByName(corrected)
+    return restate(books, "corrections", "first", after, changed)
 
 
 def reconcile_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,11 +287,11 @@ def date_free_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _daily_job(spark: SparkSession, data_dir: str, keep_other_dates: bool = False) -> DailyJob:
+def _daily_job(spark: SparkSession, data_dir: str, **options) -> DailyJob:
     """The daily job in a scratch database that knows the folder's ledgers and pools."""
     tables = [spec.table for spec in (*STANDARD_LEDGERS.values(), *STANDARD_POOLS.values())]
     database = Database.scratch(spark).attach(data_dir, tables)
-    return DailyJob(database, opening_pools=STANDARD_POOLS, keep_other_dates=keep_other_dates)
+    return DailyJob(database, **{"opening_pools": STANDARD_POOLS} | options)
 
 
 def _swept(spark: SparkSession, data_dir: str, passes: Sequence[Pass]) -> DataFrame:

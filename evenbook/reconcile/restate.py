@@ -6,11 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenbook.operators.skew import look_up
 from evenbook.reconcile import cascade, outcomes
-from evenbook.reconcile.books import Books, match_table
+from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass
-from evenbook.sources.database import BATCH_COLUMN, trace_of
-from evenbook.sources.ledgers import ALL_LEDGERS
+from evenbook.session.scratch import materialize, materialize_all, temporary_steps
+from evenbook.sources.database import BATCH_COLUMN
+from evenbook.sources.ledgers import ALL_LEDGERS, ENTRY_KEY, RIGHT, side
 
 CHANGES_TABLE = "pair_changes"
 
@@ -20,26 +22,43 @@ def restate(
     run_id: str,
     earlier_run: str,
     corrected: DataFrame,
+    changed: DataFrame,
     passes: Sequence[Pass] = STANDARD_PASSES,
 ) -> DataFrame:
-    """Redo the catch-up run that opened the books, from the ``corrected`` ledgers.
+    """Bring the catch-up run that opened the books to what the ``corrected`` ledgers give.
 
-    The earlier run's pairs and the pools are brought to what the corrected ledgers give. The
-    pairs added and withdrawn are stored under ``run_id`` and returned. All rows go through the
-    passes again, because one change frees or takes partners of entries that were not corrected.
+    ``changed`` has the ``ledger``, ``id`` and ``amount`` of each corrected entry, as it was and as
+    it is. Every pass needs equal amounts, so only the rows of those amounts can gain or lose a
+    partner, and only they go through the passes again. The pairs added and withdrawn are stored
+    under ``run_id`` and returned.
     """
-    database = books.database
-    if books.begin(run_id):
-        marked = cascade.run_cascade(corrected, passes)
+    if not books.begin(run_id):
+        return books.database.read_batch(CHANGES_TABLE, run_id)
+    with temporary_steps(books.database.spark):
+        # In a struct, a null amount equals another.
+        boxed = F.struct("amount").alias("boxed")
+        amounts = materialize(changed.select(boxed).distinct())
+        touched = look_up(corrected.select("*", boxed), amounts, ["boxed"], "semi").drop("boxed")
+        marked = cascade.run_cascade(materialize(touched), passes)
         fresh = cascade.pairs_by_ledgers(marked, passes)
-        outputs = books.stage(earlier_run, outcomes.still_open(marked), ALL_LEDGERS, fresh)
-        traces = {trace_of(match_table(ledgers)) for ledgers in fresh}
-        after = [database.read_staged(output) for output in outputs if output.table in traces]
-        before = books.pairs().where(F.col(BATCH_COLUMN) == earlier_run)
-        outputs.append(database.stage(CHANGES_TABLE, pair_changes(before, after), run_id))
+        void = marked.select(*ENTRY_KEY).union(changed.select(*ENTRY_KEY)).distinct()
+        void, *made = materialize_all(void, *fresh.values())
+
+        # Every pair holds a right entry.
+        booked = books.pairs().where(F.col(BATCH_COLUMN) == earlier_run)
+        stale = look_up(booked, side(void, RIGHT), ["right_id"], "semi")
+        valid = look_up(booked, side(void, RIGHT), ["right_id"], "anti")
+        pairs = {
+            two: new.unionByName(valid.dropna(subset=[f"{own}_id" for own in two]), True)
+            for two, new in zip(fresh, made, strict=True)
+        }
+        untouched = look_up(books.pools(ALL_LEDGERS), void, ENTRY_KEY, "anti")
+        still_open = untouched.unionByName(outcomes.still_open(marked))
+        outputs = books.stage(earlier_run, still_open, ALL_LEDGERS, pairs)
+        outputs.append(books.database.stage(CHANGES_TABLE, pair_changes(stale, made), run_id))
         books.log.commit(run_id, outputs)
-        books.log.publish()
-    return database.read_batch(CHANGES_TABLE, run_id)
+    books.log.publish()
+    return books.database.read_batch(CHANGES_TABLE, run_id)
 
 
 def pair_changes(before: DataFrame, after: Iterable[DataFrame]) -> DataFrame:

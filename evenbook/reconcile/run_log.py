@@ -1,20 +1,41 @@
 """The table of finished runs, which lists the folders that each run wrote."""
 
+import json
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
+from evenbook.session.concurrent import run_together
 from evenbook.sources.database import Database, Staged
 
 RUN_LOG = "finished_runs"
 
-_COLUMNS = "run_no int, run_id string, finished_at timestamp, outputs array<array<string>>"
+_COLUMNS = (
+    "run_no int, run_id string, finished_at timestamp, outputs array<array<string>>, "
+    "undone array<string>"
+)
 _PUBLISHED = "evenbook.publishedRuns"
 
 logger = logging.getLogger(__name__)
 
 
+class Entry(NamedTuple):
+    """A finished run and what it wrote. One that rolled others back lists them as ``undone``."""
+
+    run_id: str
+    outputs: Sequence[Staged]
+    undone: Sequence[str] = ()
+
+
+def latest_outputs(entries: Iterable[Entry]) -> dict[tuple[str, str | None], Staged]:
+    """The last that these runs wrote for each table and batch."""
+    return {(out.table.lower(), out.batch): out for entry in entries for out in entry.outputs}
+
+
 class RunLog:
     """One row per finished run. A property of its table counts the runs that are published.
 
@@ -24,49 +45,69 @@ class RunLog:
 
     def __init__(self, database: Database):
         self.database = database
-        self._outputs_by_run: dict[str, list[Staged]] = {}
+        self.entries: list[Entry] = []
+
+    def finished(self) -> dict[str, int]:
+        """The runs whose outputs stand, each with its place among the :attr:`entries`."""
+        places = {}
+        for place, entry in enumerate(self.entries):
+            if not entry.undone:
+                places[entry.run_id] = place
+            for run_id in entry.undone:
+                del places[run_id]
+        return places
 
     def recover(self) -> set[str]:
         """Read the log, publish what is still due, and return the finished runs."""
-        self._outputs_by_run = self._read()
-        if self._outputs_by_run:
+        self.entries = self._read()
+        if self.entries:
             for run_id in self.publish():
                 logger.info("Published the stored outputs of run %s", run_id)
-        return set(self._outputs_by_run)
+        return set(self.finished())
 
-    def commit(self, run_id: str, outputs: Sequence[Staged]) -> None:
+    def commit(self, run_id: str, outputs: Sequence[Staged], undone: Sequence[str] = ()) -> None:
         """Log a run as finished, which writes a single file.
 
         Raises ``ValueError`` if another run has finished since :meth:`recover`, because this one
         has then worked from outdated pools.
         """
-        if overtaking := self._read().keys() - self._outputs_by_run.keys():
-            raise ValueError(f"Run {min(overtaking)} has finished meanwhile; start {run_id} again")
+        if overtaking := self._read()[len(self.entries) :]:
+            other = overtaking[0].run_id
+            raise ValueError(f"Run {other} has finished meanwhile; start {run_id} again")
         entry = self.database.spark.range(1, numPartitions=1).select(
-            F.lit(len(self._outputs_by_run) + 1).alias("run_no"),
+            F.lit(len(self.entries) + 1).alias("run_no"),
             F.lit(run_id).alias("run_id"),
             F.current_timestamp().alias("finished_at"),
-            F.lit([list(output) for output in outputs]).alias("outputs"),
+            F.from_json(F.lit(json.dumps(outputs)), "array<array<string>>").alias("outputs"),
+            F.lit(list(undone)).cast("array<string>").alias("undone"),
         )
         self.database.create_table(RUN_LOG, _COLUMNS)
         self.database.append(RUN_LOG, entry)
-        self._outputs_by_run[run_id] = list(outputs)
+        self.entries.append(Entry(run_id, outputs, undone))
 
     def publish(self) -> list[str]:
         """Point the tables at the outputs of the runs not yet published, and return those runs."""
-        published = int(self.database.properties(RUN_LOG).get(_PUBLISHED, 0))
-        due = list(self._outputs_by_run)[published:]
-        outputs = [output for run_id in due for output in self._outputs_by_run[run_id]]
-        for latest in {(output.table, output.batch): output for output in outputs}.values():
-            self.database.publish(latest)
+        database = self.database
+        due = self.entries[int(database.properties(RUN_LOG).get(_PUBLISHED, 0)) :]
+        by_table = defaultdict(list)
+        for (table, _), output in latest_outputs(due).items():
+            by_table[table].append(output)
+
+        def publish_all(outputs: Sequence[Staged]) -> None:
+            for output in outputs:
+                database.publish(output)
+
+        run_together(database.spark, [partial(publish_all, some) for some in by_table.values()])
         if due:
-            self.database.set_property(RUN_LOG, _PUBLISHED, str(len(self._outputs_by_run)))
-        return due
+            database.set_property(RUN_LOG, _PUBLISHED, str(len(self.entries)))
+        return [entry.run_id for entry in due]
 
-    def _read(self) -> dict[str, list[Staged]]:
+    def _read(self) -> list[Entry]:
         database = self.database
         if not database.reopen(RUN_LOG, _COLUMNS):
-            return {}
+            return []
         database.spark.catalog.refreshTable(database.qualified(RUN_LOG))
-        runs = sorted(database.read(RUN_LOG).collect(), key=lambda run: run.run_no)
-        return {run.run_id: [Staged(*output) for output in run.outputs] for run in runs}
+        return [
+            Entry(run.run_id, [Staged(*output) for output in run.outputs], run.undone or ())
+            for run in sorted(database.read(RUN_LOG).collect(), key=lambda run: run.run_no)
+        ]

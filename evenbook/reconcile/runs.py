@@ -7,15 +7,13 @@ resumed under the same id; a finished one changes nothing and returns None.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from evenbook.functions import cards
 from evenbook.reconcile import cascade, outcomes
-from evenbook.reconcile.books import Books, pool_table
+from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import EXACT_PASS, STANDARD_PASSES, THIRD_PASS, Pass, ledgers_of
 from evenbook.session.scratch import materialize
 from evenbook.sources import feed
-from evenbook.sources.database import trace_of
 from evenbook.sources.ledgers import (
     ALL_LEDGERS,
     BOTH_SIDES,
@@ -47,13 +45,15 @@ def opening_pass(books: Books, run_id: str, ledgers: DataFrame) -> DataFrame | N
     usable = ledgers.dropna(subset=["card", "business_date"])
     marked = cascade.run_cascade(usable, [EXACT_PASS])
     leftovers = cascade.unpaired(marked)
-    stage = F.lit(EXACT_PASS.stage).alias("stage")
-    traces = {
-        trace_of(pool_table(ledger)): leftovers.where(in_ledger(ledger)).select(*CANONICAL, stage)
-        for ledger in BOTH_SIDES
-    }
+    appended, to_create = books.pool_traces(leftovers, EXACT_PASS.stage), []
+    for ledger in BOTH_SIDES:
+        pool, own = books.layout.pool(ledger), leftovers.where(in_ledger(ledger))
+        if books.database.exists(pool.table):
+            appended[pool.table] = pool.to_stored(own.select(*CANONICAL))
+        else:
+            to_create.append(ledger)
     grown = books.pools(BOTH_SIDES).unionByName(leftovers)
-    books.close(run_id, grown, BOTH_SIDES, cascade.pairs_by_ledgers(marked, [EXACT_PASS]), traces)
+    books.close(run_id, grown, to_create, cascade.pairs_by_ledgers(marked, [EXACT_PASS]), appended)
     return marked
 
 

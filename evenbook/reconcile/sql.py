@@ -23,6 +23,11 @@ PASS_CONDITIONS = {
     8: ("left", "right", "o.guarantor = d.card AND d.card <> ''"),
     9: ("right", "third", f"o.card = d.card AND d.card <> '' {_SAME_DATE}"),
 }
+# The names of the passes in trace tables, in order.
+_STAGE = """['TFV_INICIAL', 'TFV_TARJETA_REEXPEDIDA_CE', 'TFV_TARJETA_AMPARADA',
+    'TFV_TARJETA_AMPARADA_EC', 'TV_INICIAL', 'TV_TARJETA_REEXPEDIDA', 'TV_TARJETA_AMPARADA',
+    'TV_TARJETA_AMPARADA_EC', 'TFV_CDAV_MOV'][pass_no]"""
+_CARRIED = "ledger = 'left' OR business_date = DATE '{day}'"
 
 
 def cascade(run: str, rows: str, numbers: Iterable[int] = PASS_CONDITIONS, pools: str = "") -> str:
@@ -68,12 +73,23 @@ def _of_date(day: date) -> str:
     return f"FROM ledger_rows WHERE business_date = DATE '{day}'"
 
 
-def _daily_runs(keeps: str) -> list[str]:
+def _each_day(select: str, days: Iterable[date] = _WEEK) -> str:
+    """The rows of a query, in which ``{run}`` names the run of a ``{day}``, for all those days."""
+    return " UNION ALL ".join(select.format(day=day, run=f"d{day:%m%d}") for day in days)
+
+
+def _closing_pools(day: date) -> str:
+    keyed = "(ledger <> 'third' OR card <> '')"
+    return f"FROM d{day:%m%d}_rest WHERE ({_CARRIED.format(day=day)}) AND {keyed}"
+
+
+def _daily_runs(keeps: str, takes: str = "true") -> list[str]:
     """The week's runs. ``keeps`` says which unpaired rows of a ``{day}`` open the next one."""
     steps, pools = [], _OPENING_POOLS
     for day in _WEEK:
         steps.append(f"d{day:%m%d}_opening AS ({pools})")
-        steps.append(cascade(f"d{day:%m%d}", _of_date(day), pools=f"FROM d{day:%m%d}_opening"))
+        arrivals = f"{_of_date(day)} AND {takes}"
+        steps.append(cascade(f"d{day:%m%d}", arrivals, pools=f"FROM d{day:%m%d}_opening"))
         pools = f"FROM d{day:%m%d}_rest WHERE ledger <> 'third' AND ({keeps.format(day=day)})"
     return steps
 
@@ -148,11 +164,58 @@ DAY_ROWS_PER_ID = statement(
        FROM places GROUP BY ALL""",
 )
 
-WEEK_PAIRS = statement(
-    *_daily_runs("ledger = 'left' OR business_date = DATE '{day}'"),
-    " UNION ALL ".join(
-        f"SELECT DATE '{day}' AS run_date, {_PAIR} FROM d{day:%m%d}_pairs" for day in _WEEK
-    ),
+_WEEK_RUNS = _daily_runs(_CARRIED)
+_DATED_PAIRS = _each_day(f"SELECT DATE '{{day}}' AS run_date, {_PAIR} FROM {{run}}_pairs")
+
+WEEK_PAIRS = statement(*_WEEK_RUNS, _DATED_PAIRS)
+
+WEEK_TRACES_AND_POOLS = statement(
+    *_WEEK_RUNS,
+    f"""SELECT 'matched' AS outcome, {_STAGE} AS stage, business_date, left_id, right_id, third_id
+        FROM ({_DATED_PAIRS})
+        UNION ALL
+        SELECT 'open', NULL, business_date, if(ledger = 'left', id, NULL),
+               if(ledger = 'right', id, NULL), if(ledger = 'third', id, NULL)
+        {_closing_pools(LAST_DATE)}""",
+)
+
+POOL_ROW_FATES = statement(
+    *_WEEK_RUNS,
+    f"""entered AS ({_OPENING_POOLS}
+        UNION ALL {_each_day("FROM {run}_out_1 WHERE ledger <> 'third'")})""",
+    f"""exits AS ({_each_day(f"""
+        SELECT DISTINCT unnest(members, recursive := true), 'cleared' AS fate,
+               DATE '{{day}}' AS closed_on, pass_no FROM {{run}}_pairs
+        UNION ALL SELECT DISTINCT ledger, id, carried, 'expired', DATE '{{day}}', NULL
+        FROM {{run}}_rest WHERE NOT ({_CARRIED})""")})""",
+    f"""SELECT {_ROW}, if(carried, NULL, 'TFV_INICIAL') AS stage, coalesce(fate, 'open') AS fate,
+               closed_on, pass_no
+        FROM entered LEFT JOIN exits USING (ledger, id, carried)""",
+)
+
+ROLL_BACK_EFFECTS = statement(
+    *_WEEK_RUNS,
+    f"""places AS (
+        SELECT unnest(members, recursive := true), 'pair' AS place
+        FROM ({_each_day("FROM {run}_pairs", _WEEK[2:])})
+        UNION ALL BY NAME SELECT ledger, id, 'before' AS place {_closing_pools(LAST_DATE)}
+        UNION ALL BY NAME SELECT ledger, id, 'after' AS place {_closing_pools(_WEEK[1])})""",
+    """SELECT ledger, id, count(*) FILTER (place = 'pair') AS withdrawn_pairs,
+              count(*) FILTER (place = 'before') AS pool_rows_before,
+              count(*) FILTER (place = 'after') AS pool_rows_after
+       FROM places GROUP BY ALL
+       HAVING withdrawn_pairs > 0 OR pool_rows_before <> pool_rows_after""",
+)
+
+EXTENDED_HISTORY_COUNTS = statement(
+    FIRST_DAY,
+    f"""traced AS (
+        SELECT {_STAGE} AS stage, business_date, left_id, right_id, third_id FROM day_pairs
+        UNION ALL SELECT stage, fecha, id_left, id_right, NULL FROM match_history)""",
+    """SELECT *, count(*) AS trace_rows,
+              sum(count(*)) OVER (PARTITION BY business_date, left_id, right_id, third_id)::BIGINT
+                  AS match_rows
+       FROM traced GROUP BY stage, business_date, left_id, right_id, third_id""",
 )
 
 WEEK_ROLL_FORWARD = statement(
@@ -181,12 +244,22 @@ PAIRS_WITHOUT_GUARANTORS = statement(
     cascade("some", "FROM ledger_rows", [1, 2, 5, 6, 9]), f"SELECT {_PAIR} FROM some_pairs"
 )
 
-_LATE = "coalesce(recorded_at >= business_date + INTERVAL 30 HOUR, false)"
+_LATE = "recorded_at >= business_date + INTERVAL 30 HOUR"
+_IN_THE_WEEK = f"business_date BETWEEN DATE '{FIRST_DATE}' AND DATE '{LAST_DATE}'"
+_WITH_TOP_UP = [
+    *_daily_runs("true", takes=f"NOT {_LATE}"),
+    cascade(
+        "late",
+        f"FROM ledger_rows WHERE {_IN_THE_WEEK} AND {_LATE}",
+        pools=f"""FROM d{LAST_DATE:%m%d}_rest WHERE ledger <> 'third'
+                  UNION ALL {_each_day("FROM {run}_rest WHERE ledger = 'third'")}""",
+    ),
+]
+
+LATE_ARRIVAL_PAIRS = statement(*_WITH_TOP_UP, f"SELECT {_PAIR} FROM late_pairs")
 
-LATE_ARRIVAL_PAIRS = statement(
-    cascade("punctual", f"FROM ledger_rows WHERE NOT {_LATE}"),
-    cascade("late", f"FROM ledger_rows WHERE {_LATE}", pools="FROM punctual_rest"),
-    f"SELECT {_PAIR} FROM late_pairs",
+PUNCTUAL_AND_LATE_PAIRS = statement(
+    *_WITH_TOP_UP, f"{_DATED_PAIRS} UNION ALL SELECT NULL, {_PAIR} FROM late_pairs"
 )
 
 ENTRY_STATUS = statement(

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Self
 
@@ -102,9 +103,26 @@ class Catalog:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
         return json.loads(described.collect()[0][0])
 
-    def folder(self, table: str) -> str:
-        """The folder that the table points at."""
-        return self.describe(table)["location"]
+    def folder(self, table: str, partition: str = "") -> str:
+        """The folder that the table or its partition points at."""
+        if not partition:
+            return self.describe(table)["location"]
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} {partition}")
+        return next(value for name, value, _ in described.collect() if name == "Location")
+
+    def partition_columns(self, table: str) -> list[str]:
+        return self.describe(table).get("partition_columns", [])
+
+    @contextmanager
+    def twin(self, table: str, folder: str) -> Iterator[str]:
+        """A short-lived table that is defined like another, over a folder that outlives it."""
+        twin = f"staging_{uuid.uuid4().hex}"
+        like = f"LIKE {self.qualified(table)} LOCATION {literal(folder)}"
+        self.spark.sql(f"CREATE TABLE {self.qualified(twin)} {like}")
+        try:
+            yield twin
+        finally:
+            self.spark.sql(f"DROP TABLE {self.qualified(twin)}")
 
     def default_folder(self, table: str) -> str:
         """The folder that Spark gives a new table of this name."""
@@ -126,6 +144,10 @@ class Catalog:
             clauses.append(f"LOCATION {literal(folder)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) {' '.join(clauses)}")
 
+    def define_view(self, name: str, query: str) -> None:
+        """Make a query readable as a table, in place of any earlier one of this name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
     def reopen(self, table: str, columns: str) -> bool:
         """Whether a table exists, after entering it again if only its default folder is left."""
         file_system, path = hadoop_path(self.spark, self.default_folder(table))

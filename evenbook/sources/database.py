@@ -1,22 +1,25 @@
 """Writing the tables of a database: append, trace and replace."""
 
+import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evenbook.functions.names import literal, quote
 from evenbook.session.concurrent import run_together
-from evenbook.session.scratch import hadoop_path, materialize, temporary_steps
+from evenbook.session.scratch import hadoop_path
+from evenbook.sources import folders
 from evenbook.sources.catalog import FILE_FORMATS, Catalog, columns_of
 
 BATCH_COLUMN = "run_id"
 
+_PENDING = "evenbook.pendingWrite"
+
 
 def trace_of(table: str) -> str:
     """The name of the table that repeats a table's rows with the stage that wrote them."""
@@ -24,12 +27,16 @@ def trace_of(table: str) -> str:
 
 
 class Staged(NamedTuple):
-    """A written folder that is to become a whole table or, with a ``batch``, one run's part."""
+    """A written folder that is to replace a table's rows or, as a run's ``batch``, to join them.
+
+    ``previous`` is the folder that a replacement takes the place of, if there is a single one.
+    """
 
     table: str
     batch: str | None
     columns: str
     folder: str
+    previous: str | None = None
 
 
 class Database(Catalog):
@@ -37,12 +44,14 @@ class Database(Catalog):
 
     No write overwrites files. A replacement goes to a new folder, and one catalog update then
     points the table at it. So a table can be replaced by rows read from itself, and a stop at any
-    moment leaves either all the old rows or all the new ones.
+    moment leaves either all the old rows or all the new ones. A write that takes several updates,
+    for a trace or for partitions, is noted with its table first, and :meth:`resume` completes it.
     """
 
     def __init__(self, spark: SparkSession, name: str, file_format: str = "parquet"):
         super().__init__(spark, name, file_format)
         self._own_versions: dict[str, list[str]] = defaultdict(list)
+        self._own_batches: dict[tuple[str, str], str] = {}
 
     def append(self, table: str, frame: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
@@ -50,17 +59,22 @@ class Database(Catalog):
         self._conform(table, frame).write.insertInto(self.qualified(table))
 
     def append_with_trace(self, table: str, frame: DataFrame, stage: str) -> None:
-        """Add rows to a table and, with the ``stage``, to its trace. No rows write no files."""
-        with temporary_steps(self.spark):
-            rows = materialize(frame)
-            outputs = {table: rows, trace_of(table): rows.withColumn("stage", F.lit(stage))}
-            writes = []
-            for name, output in outputs.items():
-                self.create_table(name, columns_of(output))
-                writer = self._conform(name, output).write
-                writes.append(partial(writer.insertInto, self.qualified(name)))
-            if not rows.isEmpty():
-                run_together(self.spark, writes)
+        """Add rows to a table and, with the ``stage``, to its trace. No rows leave no files.
+
+        If an earlier call stopped between the two tables, it is completed first, and if it had the
+        same stage and rows as this one, they are not added again.
+        """
+        traced, seen = frame.withColumn("stage", F.lit(stage)), Observation()
+        self.create_table(table, columns_of(frame))
+        self.create_table(trace_of(table), columns_of(traced))
+        checksum = F.sum(F.xxhash64(F.struct("*").cast("string")).cast("decimal(20,0)"))
+        trace = self.stage(trace_of(table), traced.observe(seen, checksum.alias("sum")), stage)
+        fingerprint = seen.get["sum"]
+        if self.resume(table) != str(fingerprint) and fingerprint is not None:
+            rows = self.stage(table, self.read_staged(trace).drop("stage"), stage)
+            self._publish_together(table, [trace, rows], str(fingerprint))
+            self._discard_batch(table, stage)
+        self._discard_batch(trace_of(table), stage)
 
     def append_batch(self, table: str, run_id: str, frame: DataFrame) -> None:
         """Add a run's rows to a table as one partition.
@@ -75,12 +89,36 @@ class Database(Catalog):
 
     def batches(self, table: str) -> set[str]:
         """The runs that have appended to a table, taken from the catalog alone."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return {unquote(row.partition.removeprefix(f"{BATCH_COLUMN}=")) for row in listed}
+        return {run_id for (run_id,) in self._partitions(table)}
+
+    def has_batches(self, table: str) -> bool:
+        """Whether a table keeps each run's rows apart. Those that a run creates do."""
+        return not self.exists(table) or self.partition_columns(table) == [BATCH_COLUMN]
 
-    def replace(self, table: str, frame: DataFrame) -> DataFrame:
-        """Make these the table's only rows, keeping its name and schema; return them as stored."""
-        self.publish(self.stage(table, frame))
+    def drop_batches(self, table: str, run_ids: Sequence[str]) -> None:
+        """Take runs out of a table. Their files go too, if this object wrote them."""
+        listed = ", ".join(_partition([BATCH_COLUMN], [run_id]) for run_id in run_ids)
+        self.alter(table, f"DROP IF EXISTS {listed}")
+        for run_id in run_ids:
+            self._discard_batch(table, run_id)
+
+    def replace(self, table: str, frame: DataFrame, within: DataFrame | None = None) -> DataFrame:
+        """Make these the table's only rows, keeping its name and schema; return the table.
+
+        In a partitioned table, ``within`` limits this to the partitions that its own rows or the
+        new ones fall into. All others keep their files.
+        """
+        names = self.partition_columns(table) if self.exists(table) else []
+        if not names:
+            self.publish(self.stage(table, frame))
+            return self.read(table)
+        self.resume(table)
+        if within is None:
+            emptied = self._partitions(table)
+        else:
+            values = within.select(*[F.col(quote(name)).cast("string") for name in names])
+            emptied = set(map(tuple, values.distinct().collect()))
+        self._publish_together(table, [self._stage_partitions(table, frame, names, emptied)])
         return self.read(table)
 
     def overwrite(self, table: str, frame: DataFrame) -> None:
@@ -110,36 +148,73 @@ class Database(Catalog):
 
     def stage(self, table: str, frame: DataFrame, batch: str | None = None) -> Staged:
         """Write the rows for a table, or for one run's ``batch`` of it, to a new folder."""
+        known = self.describe(table) if self.exists(table) else {}
+        names = known.get("partition_columns", [])
+        if names and batch is None:
+            return self._stage_partitions(table, frame, names, self._partitions(table))
         folder = self._new_version(table)
-        if not self.exists(table):
+        if names == [BATCH_COLUMN]:
+            self._check_batch(table, known["provider"], frame)
+        if not known or names == [BATCH_COLUMN] or self._fits_as_it_is(table, known, frame):
             self._write(folder, frame)
-        elif batch is None:
-            self._write_like(table, folder, frame)
         else:
-            self._check_batch(table, frame)
-            self._write(folder, frame)
-        if batch is None:
-            self._own_versions[table.lower()].append(folder)
-        return Staged(table, batch, columns_of(frame), folder)
+            self._write_like(table, folder, frame)
+        if batch is not None:
+            self._own_batches[table.lower(), batch] = folder
+            return Staged(table, batch, columns_of(frame), folder)
+        self._own_versions[table.lower()].append(folder)
+        return Staged(table, None, columns_of(frame), folder, known.get("location"))
+
+    def stage_nothing(self, like: Staged) -> Staged:
+        """An empty folder that takes the rows of a published one out of their table again."""
+        folders.create(self.spark, folder := self._new_version(like.table))
+        return Staged(like.table, like.batch, like.columns, folder)
 
     def read_staged(self, batch: Staged) -> DataFrame:
-        """The rows of a staged batch."""
-        reader = self.spark.read.schema(batch.columns).options(**FILE_FORMATS[self.file_format])
-        return reader.load(batch.folder, self.file_format)
+        """The rows of a staged batch, as its table will have them."""
+        if self.has_batches(batch.table):
+            reader = self.spark.read.schema(batch.columns).options(**FILE_FORMATS[self.file_format])
+            return reader.load(batch.folder, self.file_format)
+        with self.twin(batch.table, batch.folder) as twin:
+            if not self.partition_columns(twin):
+                return self.read(twin)
+            known = self.describe(twin)
+            reader = self.spark.read.options(**known.get("storage_properties", {}))
+            return reader.load(batch.folder, known["provider"], self.read(twin).schema)
 
     def publish(self, staged: Staged) -> None:
-        """Point a table, or its partition, at a staged folder. Doing so again changes nothing."""
-        table, batch, columns, folder = staged
-        if batch is not None:
+        """Bring a staged folder's rows into their table. Doing so again changes nothing."""
+        table, batch, columns, folder, _ = staged
+        if not self.exists(table):
+            if batch is None:
+                self.create_table(table, columns, folder)
+                return
             columns = f"{columns}, {BATCH_COLUMN} string"
             self.create_table(table, columns, self.default_folder(table), BATCH_COLUMN)
-            partition = f"PARTITION ({BATCH_COLUMN} = {literal(batch)})"
-            change = f"{partition} SET" if batch in self.batches(table) else f"ADD {partition}"
-            self.alter(table, f"{change} LOCATION {literal(folder)}")
-        elif self.exists(table):
+            names = [BATCH_COLUMN]
+        else:
+            names = self.partition_columns(table)
+
+        if batch is None and not names:
             self.alter(table, f"SET LOCATION {literal(folder)}")
+        elif batch is None:
+            present = self._partitions(table)
+            for values, part in folders.partitions(self.spark, folder, names).items():
+                self._point(table, _partition(names, values), part, values in present)
+        elif names == [BATCH_COLUMN]:
+            self._point(table, _partition(names, [batch]), folder, batch in self.batches(table))
         else:
-            self.create_table(table, columns, folder)
+            self._move_in(table, folder, names)
+
+    def resume(self, table: str) -> str | None:
+        """Complete the table's write that a stop left half published, and return its note."""
+        pending = self.properties(table).get(_PENDING)
+        if not pending:
+            return None
+        note, *outputs = json.loads(pending)
+        run_together(self.spark, [partial(self.publish, Staged(*output)) for output in outputs])
+        self.alter(table, f"UNSET TBLPROPERTIES ({literal(_PENDING)})")
+        return note
 
     def discard_superseded(self, *tables: str) -> None:
         """Remove the versions that this object wrote before the ones now published.
@@ -151,25 +226,62 @@ class Database(Catalog):
             versions = self._own_versions[table.lower()]
             if len(versions) > 1 and self.folder(table).endswith(versions[-1].rpartition("/")[2]):
                 while len(versions) > 1:
-                    file_system, path = hadoop_path(self.spark, versions.pop(0))
-                    file_system.delete(path, True)
+                    self._remove(versions.pop(0))
+
+    def _publish_together(self, table: str, outputs: Sequence[Staged], note: str = "") -> None:
+        self.set_property(table, _PENDING, json.dumps([note, *outputs]))
+        self.resume(table)
+
+    def _point(self, table: str, partition: str, folder: str, is_present: bool) -> None:
+        change = f"{partition} SET" if is_present else f"ADD {partition}"
+        self.alter(table, f"{change} LOCATION {literal(folder)}")
+
+    def _move_in(self, table: str, folder: str, names: Sequence[str]) -> None:
+        """Append by moving staged files beside a table's own, as Spark's commit of a write does."""
+        for values, part in folders.partitions(self.spark, folder, names).items():
+            partition = _partition(names, values) if names else ""
+            if names:
+                self.alter(table, f"ADD IF NOT EXISTS {partition}")
+            folders.move_files(self.spark, part, self.folder(table, partition))
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+    def _partitions(self, table: str) -> set[folders.Values]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return {folders.values_in(row.partition.split("/")) for row in listed}
+
+    def _stage_partitions(
+        self, table: str, frame: DataFrame, names: Sequence[str], emptied: set[folders.Values]
+    ) -> Staged:
+        """Write a folder for each partition of the rows, and an empty one for the other values."""
+        self._write_like(table, folder := self._new_version(table), frame)
+        for values in emptied - folders.partitions(self.spark, folder, names).keys():
+            folders.create(self.spark, f"{folder}/{folders.path_of(names, values)}")
+        return Staged(table, None, columns_of(frame), folder)
 
     def _new_version(self, table: str) -> str:
         return f"{self.default_folder(table)}.versions/{uuid.uuid4().hex}"
 
+    def _discard_batch(self, table: str, run_id: str) -> None:
+        if own_folder := self._own_batches.pop((table.lower(), run_id), None):
+            self._remove(own_folder)
+
+    def _remove(self, own_folder: str) -> None:
+        file_system, path = hadoop_path(self.spark, own_folder)
+        file_system.delete(path, True)
+
     def _write(self, folder: str, frame: DataFrame) -> None:
         frame.write.options(**FILE_FORMATS[self.file_format]).save(folder, self.file_format)
 
     def _write_like(self, table: str, folder: str, frame: DataFrame) -> None:
-        """Write through a short-lived external twin, so the table's format and types apply."""
-        if self.describe(table).get("partition_columns"):
-            raise ValueError(f"Table {table} is partitioned and cannot be replaced in one step")
-        original, twin = self.qualified(table), self.qualified(f"staging_{uuid.uuid4().hex}")
-        self.spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION {literal(folder)}")
-        try:
-            self._conform(table, frame).write.insertInto(twin)
-        finally:
-            self.spark.sql(f"DROP TABLE {twin}")
+        """Write through a twin of the table, so that its format, types and partitions apply."""
+        with self.twin(table, folder) as twin:
+            self._conform(table, frame).write.insertInto(self.qualified(twin))
+
+    def _fits_as_it_is(self, table: str, known: dict, frame: DataFrame) -> bool:
+        """Whether plain files of these rows are just what the table holds, which spares a twin."""
+        special = ("partition_columns", "bucket_columns", "storage_properties")
+        is_plain = known["provider"] == self.file_format and not any(map(known.get, special))
+        return is_plain and sorted(self.read(table).dtypes) == sorted(frame.dtypes)
 
     def _conform(self, table: str, frame: DataFrame) -> DataFrame:
         stored = self.read(table).columns
@@ -177,13 +289,18 @@ class Database(Catalog):
             raise ValueError(f"Columns {frame.columns} do not fit those of {table}: {stored}")
         return frame.selectExpr(*map(quote, stored))
 
-    def _check_batch(self, table: str, frame: DataFrame) -> None:
+    def _check_batch(self, table: str, provider: str, frame: DataFrame) -> None:
         """A partition is added as it was written, so it must be just like the others."""
-        stored = self.describe(table)["provider"], self.read(table).dtypes
+        stored = provider, self.read(table).dtypes
         offered = self.file_format, [*frame.dtypes, (BATCH_COLUMN, "string")]
         if offered != stored:
             raise ValueError(f"A batch of {offered} does not fit table {table}: {stored}")
 
 
+def _partition(names: Sequence[str], values: Sequence[str | None]) -> str:
+    texts = ["null" if value is None else literal(value) for value in values]
+    return f"PARTITION ({', '.join(map('{} = {}'.format, map(quote, names), texts))})"
+
+
 def _same_names(columns: Iterable[str], others: Iterable[str]) -> bool:
     return sorted(map(str.lower, columns)) == sorted(map(str.lower, others))

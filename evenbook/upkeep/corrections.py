@@ -23,38 +23,42 @@ def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.drop("reissued", "guarantor")
 
 
-def corrected_entries(ledger: DataFrame, log: DataFrame) -> DataFrame:
-    """A ledger's entries after each id's latest change, with ``state`` inserted, updated or kept.
+def changes_from_log(ledger: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``id``, ``old`` row and ``new`` row of each entry that a log's latest changes concern.
 
-    An upsert sets card, date and amount, nulls included, and leaves the alternative cards.
+    ``old`` is null for an insert and ``new`` for a delete. An upsert sets card, date and amount,
+    nulls included, and leaves the ledger's other columns as they are.
     """
-    change = F.struct("change_type", F.struct(*EXACT_KEY).alias("values"))
-    winners = (
-        log.where(F.col("change_type").isin(UPSERT, DELETE))
-        .groupBy("id")
-        .agg(F.max_by(change, F.struct("corrected_at", "correction_id")).alias("change"))
-    )
-    stored = ledger.distinct().withColumn("stored", F.struct(*EXACT_KEY))
-    state = F.when(F.col("change").isNull(), "kept").when(F.col("stored").isNull(), "inserted")
-    return (
-        stored.join(winners, "id", "full")
-        .where(~F.col("change.change_type").eqNullSafe(DELETE))
-        .withColumn("now", F.coalesce("change.values", "stored"))
-        .select("id", "now.*", "reissued", "guarantor", state.otherwise("updated").alias("state"))
-    )
+    values = F.when(F.col("change_type") == UPSERT, F.struct(*EXACT_KEY))
+    latest = F.max_by(values, F.struct("corrected_at", "correction_id")).alias("values")
+    known = log.where(F.col("change_type").isin(UPSERT, DELETE))
+    return _changes(ledger, known.groupBy("id").agg(latest))
+
+
+def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows with each changed entry's copies replaced by its new row."""
+    unchanged = rows.join(changes.select("id"), "id", "anti")
+    return unchanged.unionByName(changes.where("new IS NOT NULL").select("new.*"))
+
+
+def both_versions(changes: DataFrame) -> DataFrame:
+    """The rows of the changed entries, as they were and as they are."""
+    return changes.selectExpr("inline(array_compact(array(old, new)))")
 
 
 def apply_log(database: Database, table: str, log: DataFrame) -> DataFrame:
-    """Merge a change log into a stored ledger and return its entries with their state.
+    """Merge a change log into a stored ledger, and return its entries with their ``state``.
 
-    Changes of an unknown type go to ``<table>_rejected_changes``. Applying a log twice is safe.
+    That is inserted, updated or kept. Changes of an unknown type go to
+    ``<table>_rejected_changes``. Applying a log twice is safe.
     """
     rejected = log.where(~F.col("change_type").isin(UPSERT, DELETE).eqNullSafe(True))
     quarantine = f"{table}_rejected_changes"
     if database.exists(quarantine):
         rejected = database.read(quarantine).unionByName(rejected)
     database.replace(quarantine, rejected.distinct())
-    return _store(database, table, corrected_entries(database.read(table), log))
+    database.resume(table)
+    return _store(database, table, changes_from_log(database.read(table), log), "kept")
 
 
 def upsert_lines(database: Database, table: str, lines: DataFrame) -> DataFrame:
@@ -62,16 +66,32 @@ def upsert_lines(database: Database, table: str, lines: DataFrame) -> DataFrame:
 
     Returns its entries with ``state`` inserted, updated or unchanged. Merging twice is safe.
     """
-    values = F.struct(*EXACT_KEY)
-    stored = database.read(table).distinct().select("id", values.alias("old"))
-    arrived = feed.latest_lines(feed.parse_lines(lines)).select("id", values.alias("new"))
-    old, new = F.col("old"), F.col("new")
-    state = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    merged = stored.join(arrived, "id", "full").withColumn("now", F.coalesce(new, old))
-    return _store(database, table, merged.select("id", "now.*", state.alias("state")))
-
-
-def _store(database: Database, table: str, merged: DataFrame) -> DataFrame:
-    merged = materialize(merged)
-    database.replace(table, merged.drop("state"))
-    return merged
+    database.resume(table)
+    arrived = feed.latest_lines(feed.parse_lines(lines))
+    arrived = arrived.select("id", F.struct(*EXACT_KEY).alias("values"))
+    changes = _changes(database.read(table), arrived).where("NOT old <=> new")
+    return _store(database, table, changes, "unchanged")
+
+
+def _changes(ledger: DataFrame, latest: DataFrame) -> DataFrame:
+    """Stored, the changes have a known size, and a ledger is not shuffled for the sake of few."""
+    latest = materialize(latest)
+    found = ledger.join(latest.select("id"), "id", "semi").distinct()
+    sources = {"id": F.col("id")} | {name: F.col("values")[name] for name in EXACT_KEY}
+    new = F.struct(*[sources.get(name, F.col("old")[name]).alias(name) for name in ledger.columns])
+    both = latest.join(found.select("id", F.struct(*ledger.columns).alias("old")), "id", "left")
+    return materialize(both.select("id", "old", F.when(F.isnotnull("values"), new).alias("new")))
+
+
+def _store(database: Database, table: str, changes: DataFrame, untouched_state: str) -> DataFrame:
+    """Rewrite only the partitions that a changed entry leaves or enters, with each entry once."""
+    rows, names = database.read(table), database.partition_columns(table)
+    versions = both_versions(changes)
+    if names:
+        # Naming the partitions, which the catalog bounds, lets the scan skip all others.
+        partition = F.xxhash64(*names)
+        touched = [value for (value,) in versions.select(partition).distinct().collect()]
+        rows = rows.where(partition.isin(touched))
+    stored = database.replace(table, with_changes(rows, changes).distinct(), within=versions)
+    states = changes.selectExpr("id", "IF(old IS NULL, 'inserted', 'updated') AS state")
+    return stored.distinct().join(states, "id", "left").fillna({"state": untouched_state})

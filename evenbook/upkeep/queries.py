@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenbook.period import FIRST_DATE
 from evenbook.reconcile.books import Books
+from evenbook.sources.catalog import columns_of
 from evenbook.sources.database import Database
 from evenbook.sources.feed import FEED_TABLE
 from evenbook.sources.ledgers import (
@@ -32,9 +33,10 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third ledger after its late extract lines are upserted, with what happened to each id."""
-    database = Database.scratch(spark)
-    database.append("third", read_ledgers(spark, data_dir, [THIRD]).select("id", *EXACT_KEY))
-    return corrections.upsert_lines(database, "third", read_table(spark, data_dir, FEED_TABLE))
+    ledger = read_ledgers(spark, data_dir, [THIRD]).select("id", *EXACT_KEY)
+    lines = read_table(spark, data_dir, FEED_TABLE)
+    merged = corrections.upsert_lines(_stored_by_date(THIRD, ledger), THIRD, lines)
+    return merged.select(*ledger.columns, "state")
 
 
 def validate_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +47,9 @@ def validate_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The right ledger after its change log is applied, with what happened to each id."""
-    database = Database.scratch(spark)
-    database.append("right", read_ledgers(spark, data_dir, [RIGHT]).select(*CANONICAL))
-    return corrections.apply_log(database, "right", corrections.read_corrections(spark, data_dir))
+    database = _stored_by_date(RIGHT, read_ledgers(spark, data_dir, [RIGHT]).select(*CANONICAL))
+    log = corrections.read_corrections(spark, data_dir)
+    return corrections.apply_log(database, RIGHT, log).select(*CANONICAL, "state")
 
 
 def repair_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,10 @@ def replace_pool_in_place(spark: SparkSession, data_dir: str, day: date = FIRST_
         repair.archive_aged(books, run_id, day, ledgers=[LEFT])
     tables = {"pool": books.pools([LEFT]), "archive": books.database.read(repair.ARCHIVE_TABLE)}
     return stack({name: rows.select(*CANONICAL) for name, rows in tables.items()}, "location")
+
+
+def _stored_by_date(table: str, ledger: DataFrame) -> Database:
+    database = Database.scratch(ledger.sparkSession)
+    database.create_table(table, columns_of(ledger), partitioned_by="business_date")
+    database.append(table, ledger)
+    return database

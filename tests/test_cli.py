@@ -25,6 +25,16 @@ def test_daily_runs_the_chosen_passes_and_shows_their_counts(daily, database, ca
     assert set(bag(database.read("match_left_right_trace"), "pass_no")) == {(1,), (5,)}
 
 
+def test_a_cut_off_run_is_topped_up_and_rolled_back_in_named_tables(daily, database, tmp_path):
+    (tmp_path / "tables.json").write_text('{"matches": {"left_right": {"table": "found"}}}')
+    options = ["--tables", str(tmp_path / "tables.json"), "--passes", "1", "5"]
+    assert main([*daily, *options, "--cutoff", "00:00"]) == 0
+    assert main(["top-up", "--database", database.name, *options]) == 0
+    assert len(bag(database.read("found"), "run_id")) == 2
+    assert main(["roll-back", *daily[1:], *options]) == 0
+    assert database.read("found").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("listed", "message"),
     [

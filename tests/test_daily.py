@@ -1,17 +1,18 @@
 """What the daily job writes, and how it gets over stops and repeated submissions."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 import pytest
 
 from evenbook.period import FIRST_DATE
 from evenbook.reconcile.daily import DailyJob
+from evenbook.reconcile.layout import Layout, TableSpec
 from evenbook.reconcile.passes import numbered
 from evenbook.session.scratch import shared_folder
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import ALL_LEDGERS, CANONICAL, LEFT, RIGHT, THIRD, LedgerSpec
-from tests.support import Stopped, bag, files_under, row, stacked, stop
+from tests.support import Stopped, bag, files_under, frame, row, stacked, stop
 
 NEXT_DATE = FIRST_DATE + timedelta(1)
 TABLES = {
@@ -30,7 +31,7 @@ AFTER_THE_FIRST_DATE = {
     "match_left_right": {(1, 11): 1, (4, 14): 1},
     "match_left_right_trace": {(1, 11, "TFV_INICIAL"): 1, (4, 14, "TV_INICIAL"): 1},
     "match_right_third": {(15, 25): 1},
-    "match_right_third_trace": {(15, 25, "TFV_MOV"): 1},
+    "match_right_third_trace": {(15, 25, "TFV_CDAV_MOV"): 1},
     "open_pool_left": {(2,): 1},
     "open_pool_right": {},
     "open_pool_third": {},
@@ -163,3 +164,93 @@ def test_a_missing_column_fails_before_any_write(new_job, database):
 def test_a_range_must_run_forwards(new_job):
     with pytest.raises(ValueError, match="lies before"):
         new_job().run_range(NEXT_DATE, FIRST_DATE)
+
+
+def test_a_date_before_a_finished_one_is_refused_unless_nothing_expires(new_job, database):
+    new_job().run(NEXT_DATE)
+    files = files_under(database.location)
+    with pytest.raises(ValueError, match=f"{NEXT_DATE} is finished"):
+        new_job().run(FIRST_DATE)
+    assert files_under(database.location) == files
+    assert new_job(keep_other_dates=True).run(FIRST_DATE)
+
+
+def test_every_row_that_was_ever_open_has_its_history(new_job, database):
+    job = new_job()
+    job.run_range(FIRST_DATE, NEXT_DATE)
+    assert bag(database.read("open_pool_left_trace"), "id", "stage") == {(2, "TFV_INICIAL"): 1}
+    assert set(bag(job.pool_history(), "id", "stage", "fate", "closed_on", "pass_no")) == {
+        (2, "TFV_INICIAL", "cleared", NEXT_DATE, 5),
+        (4, None, "cleared", FIRST_DATE, 5),
+        (12, "TFV_INICIAL", "cleared", NEXT_DATE, 5),
+        (14, "TFV_INICIAL", "cleared", FIRST_DATE, 5),
+        (15, "TFV_INICIAL", "cleared", FIRST_DATE, 9),
+        (16, None, "expired", FIRST_DATE, None),
+    }
+
+
+def test_rolled_back_dates_leave_the_earlier_tables_and_can_run_again(new_job, database):
+    new_job(undoable=True).run_range(FIRST_DATE, NEXT_DATE)
+    at_the_end = contents(database)
+    assert replace(new_job(), ledgers={}).roll_back(NEXT_DATE) == [str(NEXT_DATE)]
+    assert contents(database) == AFTER_THE_FIRST_DATE
+    files = files_under(database.location)
+    assert new_job().roll_back(NEXT_DATE) == [] and files_under(database.location) == files
+
+    assert new_job().roll_back(FIRST_DATE) == [str(FIRST_DATE)]
+    assert new_job().books.pairs().isEmpty()
+    assert bag(new_job().books.pools(ALL_LEDGERS), "id") == {(4,): 1, (16,): 1}
+    assert new_job().run_range(FIRST_DATE, NEXT_DATE) == [FIRST_DATE, NEXT_DATE]
+    assert contents(database) == at_the_end
+    with pytest.raises(ValueError, match="were not kept"):
+        new_job().roll_back(NEXT_DATE)
+
+
+def test_a_top_up_takes_each_row_from_the_cut_off_on_once(spark, database):
+    cutoff = datetime.combine(NEXT_DATE, time(6))
+
+    def record(moment: datetime, *rows: tuple) -> None:
+        rows = stacked(spark, *rows).selectExpr("*", f"TIMESTAMP_NTZ '{moment}' AS recorded_at")
+        for ledger in ALL_LEDGERS:
+            database.append(ledger, rows.where(f"ledger = '{ledger}'"))
+
+    record(cutoff - timedelta(microseconds=1), row(LEFT, 1, "A", 1), row(THIRD, 22, "B", 2))
+    record(cutoff, row(RIGHT, 11, "A", 1), row(LEFT, 3, "C", 3), row(LEFT, 9, "A", 1, day=5))
+    ledgers = {ledger: LedgerSpec(ledger, *CANONICAL) for ledger in ALL_LEDGERS}
+    job = DailyJob(database, ledgers, passes=numbered(1, 5, 9), keep_other_dates=True)
+    job.run_range(FIRST_DATE, NEXT_DATE, cutoff.time())
+    assert job.books.pairs().isEmpty() and job.top_up()
+    files = files_under(database.location)
+    assert not job.top_up() and files_under(database.location) == files
+
+    record(cutoff + timedelta(days=3), row(RIGHT, 12, "B", 2))
+    assert job.top_up()
+    assert bag(job.books.pairs(), "pass_no", "right_id") == {(5, 11): 1, (9, 12): 1}
+    assert bag(job.books.pools(ALL_LEDGERS), "id") == {(3,): 1}
+
+
+def test_existing_tables_keep_their_columns_format_and_old_files(
+    new_job, spark, database, monkeypatch
+):
+    names = {"business_date": "day", "left_id": "shop_no", "right_id": "bank_no"}
+    old = frame(spark, "bank_no int, shop_no int, day date, stage string", [(8, 7, None, "OLD")])
+    earlier = Database(spark, database.name, "json")
+    earlier.append("found", old.drop("stage"))
+    earlier.append("found_trace", old)
+    waiting = stacked(spark, *TABLES["old_shop"]).selectExpr("id AS no", *CANONICAL[1:])
+    earlier.append("waiting", waiting)
+    files = files_under(database.folder("found"))
+
+    pools = {LEFT: TableSpec("Waiting", {"id": "no"})}
+    layout = Layout({"left_right": TableSpec("FOUND", names)}, pools)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Database, "set_property", stop)
+        new_job(layout=layout).run(FIRST_DATE)
+    assert not new_job(layout=layout).run(FIRST_DATE)
+    pairs = {(8, 7, None): 1, (11, 1, FIRST_DATE): 1, (14, 4, FIRST_DATE): 1}
+    assert bag(database.read("found")) == bag(database.read("found_trace").drop("stage")) == pairs
+    assert database.read("found_trace").dtypes == old.dtypes
+    assert files_under(database.folder("found")) > files
+    assert bag(database.read("waiting"), "no") == {(2,): 1}
+    with pytest.raises(ValueError, match="does not tell which run"):
+        new_job(layout=layout).roll_back(FIRST_DATE)

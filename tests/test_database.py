@@ -1,6 +1,7 @@
 """Creating, appending to and replacing catalog tables."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -46,6 +47,45 @@ def test_a_traced_append_leaves_old_files_and_an_empty_one_writes_none(database,
     assert bag(database.read("found_trace").drop("stage")) == bag(database.read("found"))
 
 
+@pytest.mark.parametrize("lagging", ["found", "found_trace"])
+@pytest.mark.parametrize("is_repeated", [True, False])
+def test_a_stop_between_table_and_trace_is_made_good(
+    spark, database, rows, monkeypatch, lagging, is_repeated
+):
+    def publish_the_other(self, staged, publish=Database.publish):
+        return stop() if staged.table == lagging else publish(self, staged)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Database, "publish", publish_the_other)
+        database.append_with_trace("found", rows, "first")
+    assert database.read(lagging).isEmpty()
+    later = rows if is_repeated else rows.where("id = 2")
+    Database(spark, database.name).append_with_trace("found", later, "first")
+    expected = bag(rows if is_repeated else rows.union(later))
+    assert bag(database.read("found")) == expected
+    assert bag(database.read("found_trace").drop("stage")) == expected
+
+
+def test_partitions_are_replaced_and_appended_to_one_by_one(spark, database):
+    def payments(*rows):
+        return frame(spark, "id long, card string", rows)
+
+    awkward = "it's 50%/a=b"
+    for table, more in (("by_card", ""), ("by_card_trace", ", stage string")):
+        database.create_table(table, f"id long, card string{more}", partitioned_by="card")
+    database.append("by_card", payments((1, "A"), (2, awkward), (3, None), (4, "B")))
+    untouched = files_under(f"{database.folder('by_card')}/card=A")
+    emptied = payments((2, awkward), (3, None))
+    stored = database.replace("by_card", payments((5, "B"), (6, "C")), within=emptied)
+    assert set(bag(stored)) == {(1, "A"), (5, "B"), (6, "C")}
+    assert {Path(file.removeprefix("file://")) for file in stored.inputFiles()} & untouched
+
+    added = payments((7, None), (8, awkward), (9, "D"), (10, "B"))
+    database.append_with_trace("by_card", added, "late")
+    assert bag(database.read("by_card_trace"), "id", "card") == bag(added)
+    assert bag(database.replace("by_card", database.read("by_card").where("id > 6"))) == bag(added)
+
+
 def test_a_batch_appended_again_takes_the_place_of_the_first_attempt(database, rows):
     awkward = "it's 50%/a=b"
     for run_id, batch in [("plain", rows), (awkward, rows), (awkward, rows.where("id = 2"))]:

@@ -14,7 +14,7 @@ from evenbook.reconcile.restate import restate
 from evenbook.reconcile.verdicts import reconcile_with_verdicts
 from evenbook.sources.feed import FEED_SCHEMA
 from evenbook.sources.ledgers import ALL_LEDGERS, LEFT, RIGHT
-from tests.support import bag, frame, row, stacked
+from tests.support import bag, files_under, frame, row, stacked
 
 
 def pooled(books: Books) -> list[int]:
@@ -31,6 +31,11 @@ def test_the_opening_pass_adds_its_leftovers_to_the_pools_and_their_traces(spark
     assert bag(database.read("open_pool_left_trace"), "id", "stage") == {(2, "TFV_INICIAL"): 1}
     assert database.read("open_pool_right_trace").isEmpty()
 
+    files = files_under(database.folder("open_pool_left"))
+    runs.opening_pass(books, "next", stacked(spark, row(LEFT, 3, "C", 3)))
+    assert pooled(books) == [2, 3, 9]
+    assert files_under(database.folder("open_pool_left")) > files
+
 
 def test_a_sweep_keeps_bypassed_rows_and_a_second_finds_nothing(spark, database):
     rows = [row(LEFT, 1, "A", 1), row(RIGHT, 11, "B", 1, day=3, reissued="A")]
@@ -66,16 +71,19 @@ def test_late_lines_clear_the_right_pool_and_the_rest_become_the_third(spark, da
     assert pooled(books) == [12, 22]
 
 
-def test_a_restatement_moves_the_stored_pairs_and_pools(spark, database):
+def test_a_restatement_moves_the_pairs_and_pools_of_the_touched_amounts_only(spark, database):
     books, passes = Books(database), numbered(1)
+    old, new = row(RIGHT, 11, "A", 1), row(RIGHT, 11, "A", 2)
     left = [row(LEFT, 1, "A", 1), row(LEFT, 2, "A", 2)]
-    runs.catch_up(books, "first", stacked(spark, *left, row(RIGHT, 11, "A", 1)), passes)
-    corrected = stacked(spark, *left, row(RIGHT, 11, "A", 2))
+    others = [row(LEFT, 3, "B", 3), row(RIGHT, 13, "B", 3), row(LEFT, 4, "C", 4)]
+    runs.catch_up(books, "first", stacked(spark, *left, *others, old), passes)
+    # The rows of other amounts are left out, which would show if they were looked at.
+    corrected = stacked(spark, *left, new)
     for _ in range(2):
-        changes = restate(books, "corrected", "first", corrected, passes)
+        changes = restate(books, "corrected", "first", corrected, stacked(spark, old, new), passes)
         assert bag(changes) == {("withdrawn", 1, 1, 11): 1, ("added", 1, 2, 11): 1}
-    assert bag(database.read("match_left_right"), "left_id", "right_id") == {(2, 11): 1}
-    assert pooled(books) == [1]
+    assert bag(database.read("match_left_right"), "left_id", "right_id") == {(2, 11): 1, (3, 13): 1}
+    assert pooled(books) == [1, 4]
 
 
 def test_entries_of_a_rejected_pair_find_other_partners_or_stay_open(spark, database):

@@ -11,6 +11,7 @@ from evenbook.sources.feed import FEED_TABLE
 from evenbook.sources.ledgers import (
     ALL_LEDGERS,
     CANONICAL,
+    CANONICAL_SCHEMA,
     EXACT_KEY,
     LEFT,
     RIGHT,
@@ -61,6 +62,33 @@ def test_applying_a_change_log_again_changes_nothing(spark, database, tangled_di
     assert bag(database.read("ledger_rejected_changes")) == bag(unknown)
 
 
+def test_corrections_leave_other_dates_alone_and_survive_a_stop(spark, database, monkeypatch):
+    def entries(*rows):
+        return stacked(spark, *rows).select(*CANONICAL)
+
+    staying = [row(RIGHT, 1, "A", 1), row(RIGHT, 4, "D", 4, day=2)]
+    ledger = entries(*staying, row(RIGHT, 2, "B", 2, 1, "R"), row(RIGHT, 3, "C", 3, day=None))
+    database.create_table("ledger", CANONICAL_SCHEMA, partitioned_by="business_date")
+    database.append("ledger", ledger)
+    untouched = set(database.read("ledger").inputFiles())
+    log = entries(row(RIGHT, 2, "B", 9, day=2), row(RIGHT, 3, None, None, day=None)).selectExpr(
+        "*", "id AS correction_id", "IF(id = 2, 'U', 'D') AS change_type", "0 AS corrected_at"
+    )
+
+    def point_and_stop(*arguments, point=Database._point):
+        point(*arguments)
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Database, "_point", point_and_stop)
+        corrections.apply_log(database, "ledger", log)
+    corrections.apply_log(database, "ledger", log)
+    stored = database.read("ledger")
+    assert bag(stored, *CANONICAL) == bag(entries(*staying, row(RIGHT, 2, "B", 9, 2, "R")))
+    (kept,) = untouched & set(stored.inputFiles())
+    assert f"business_date={FIRST_DATE}" in kept
+
+
 def test_merging_a_feed_again_changes_nothing(spark, database, tangled_dir):
     database.append("ledger", read_ledgers(spark, tangled_dir, [THIRD]).select("id", *EXACT_KEY))
     lines = read_table(spark, tangled_dir, FEED_TABLE)
