@@ -14,9 +14,11 @@ from evenbook.period import FIRST_DATE, LAST_DATE
 from evenbook.plans.job import Input, Join, Method, Output
 from evenbook.plans.runner import run_folder
 from evenbook.plans.workspace import Workspace
-from evenbook.reconcile.passes import numbered
+from evenbook.reconcile.books import Books
+from evenbook.reconcile.passes import STANDARD_PASSES, numbered
 from evenbook.sources.database import Database, trace_of
 from evenbook.sources.ledgers import (
+    ALL_LEDGERS,
     BOTH_SIDES,
     CANONICAL,
     EXACT_KEY,
@@ -26,7 +28,9 @@ from evenbook.sources.ledgers import (
     STANDARD_POOLS,
     THIRD,
     LedgerSpec,
+    in_ledger,
     read_ledgers,
+    read_pools,
     read_table,
     side,
     stack,
@@ -79,13 +83,22 @@ def reconcile_day_configured(
     spark: SparkSession, data_dir: str, day: date = FIRST_DATE
 ) -> DataFrame:
     """The daily job's pairs, from the bundled job that spells its passes out in plain steps."""
-    database = Database.scratch(spark).attach(data_dir, [spec.table for spec in _ALL_TABLES])
-    run_folder(spark, BUNDLED_JOBS / "daily_passes", str(day), {"database": database.name})
-    first, last = (database.read(trace_of(f"pairs_{two}")) for two in ("left_right", "right_third"))
-    pass_no = F.substring_index("stage", "_", -1).cast("int").alias("pass_no")
-    return first.unionByName(last, allowMissingColumns=True).select(
-        pass_no, "business_date", "left_id", "right_id", "third_id"
-    )
+    stages = F.lit([rule.stage for rule in STANDARD_PASSES])
+    pass_no = F.array_position(stages, F.col("stage")).cast("int").alias("pass_no")
+    pairs = _run_daily_passes(spark, data_dir, [day]).pairs()
+    return pairs.select(pass_no, "business_date", "left_id", "right_id", "third_id")
+
+
+def configured_job_carry_over(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
+) -> DataFrame:
+    """The traced pairs and the open rows after that bundled job has run day after day."""
+    days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
+    books = _run_daily_passes(spark, data_dir, days)
+    ids = {f"{ledger}_id": F.when(in_ledger(ledger), F.col("id")) for ledger in ALL_LEDGERS}
+    pooled = books.pools(ALL_LEDGERS).withColumns({"stage": F.lit(None).cast("string"), **ids})
+    columns = ["stage", "business_date", *ids]
+    return stack({"matched": books.pairs()[columns], "open": pooled[columns]}, "outcome")
 
 
 def merge_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,5 +191,15 @@ def json_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read("ledger").select(*CANONICAL, *texts, micros)
 
 
+def _run_daily_passes(spark: SparkSession, data_dir: str, days: Sequence[date]) -> Books:
+    """Store the folder's pools, and submit the bundled job for each date in turn."""
+    tables = [spec.table for spec in STANDARD_LEDGERS.values()]
+    database = Database.scratch(spark).attach(data_dir, tables)
+    books = Books(database, read_pools(spark, data_dir)).adopt_pools()
+    for day in days:
+        run_folder(spark, BUNDLED_JOBS / "daily_passes", str(day), {"database": database.name})
+    return books
+
+
 def _column_pairs(first: LedgerSpec, second: LedgerSpec, names: Sequence[str]) -> list[tuple]:
     return [(first.columns[name], second.columns[name]) for name in names]

@@ -1,7 +1,7 @@
 """The tables that the steps of one stage know by name."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,35 +22,40 @@ class Workspace:
     An in-memory table is a temporary view. It is not copied, so filters and column choices of
     later steps still reach the scan, yet it keeps the rows it had when it was made: replacing a
     stored table leaves the old files, and a view is written aside before an append could reach it.
+
+    Stored outputs wait until a stored table is read or the block ends, and then go side by side.
     """
 
     def __init__(self, database: Database, stage: str):
         self.database = database
         self.stage = stage
         self._in_memory: dict[str, DataFrame] = {}
-        self._stored_reads: set[str] = set()
-        self._ran_sql = False
+        self._waiting: dict[tuple[str, ...], Callable[[], None]] = {}
 
     def __enter__(self) -> "Workspace":
         return self
 
-    def __exit__(self, *_) -> None:
-        for name in self._in_memory:
-            self.database.spark.catalog.dropTempView(name)
+    def __exit__(self, fault: type | None, *_) -> None:
+        try:
+            if fault is None:
+                self._flush()
+        finally:
+            for name in self._in_memory:
+                self.database.spark.catalog.dropTempView(name)
 
     def read(self, name: str) -> DataFrame:
         """The in-memory or stored table of this name, ignoring case."""
         if name.lower() in self._in_memory:
             return self._in_memory[name.lower()]
-        self._stored_reads.add(self.database.qualified(name).lower())
+        self._flush()
         return self.database.read(name)
 
     def sql(self, text: str) -> DataFrame:
         """The result of a query over the in-memory tables and those of the database."""
+        self._flush()
         spark = self.database.spark
         current = spark.catalog.currentDatabase()
         spark.catalog.setCurrentDatabase(quote(self.database.name))
-        self._ran_sql = True
         try:
             return spark.sql(text)
         finally:
@@ -58,7 +63,7 @@ class Workspace:
 
     def keep(self, name: str, frame: DataFrame) -> DataFrame:
         """Make a frame readable by name. Raises ``ValueError`` if it would hide a table."""
-        if self.database.exists(name):
+        if self._is_waiting(name) or self.database.exists(name):
             raise ValueError(f"In-memory table {name} would hide the stored table of that name")
         frame.createOrReplaceTempView(quote(name))
         self._in_memory[name.lower()] = frame
@@ -77,18 +82,20 @@ class Workspace:
         """
         if len(outputs) > 1 or (costly and any(out.method is Method.MEMORY for out in outputs)):
             frame = materialize(frame)
-        writes = []
-        for output in outputs:
-            rows = self._filtered(output.table, frame, output.filters)
+        filtered = [(out, self._filtered(out.table, frame, out.filters)) for out in outputs]
+        for output, rows in sorted(filtered, key=lambda one: one[0].method is not Method.MEMORY):
             if output.method is Method.MEMORY:
                 self.keep(output.table, rows)
             else:
-                writes.append((output, rows))
-        self._store(writes)
+                self._store(output, rows)
 
     def row_counts(self) -> dict[str, int]:
-        """The number of rows in each in-memory table."""
-        return dict(count_rows(self._in_memory).collect()) if self._in_memory else {}
+        """The number of rows in each in-memory table, counted while the outputs are written."""
+
+        def count() -> dict[str, int]:
+            return dict(count_rows(self._in_memory).collect()) if self._in_memory else {}
+
+        return run_together(self.database.spark, [count, self._flush])[0]
 
     def _filtered(self, name: str, frame: DataFrame, filters: Sequence[Condition]) -> DataFrame:
         """Apply filters. Their counts cost one more scan, so only debug logging asks for them."""
@@ -97,29 +104,34 @@ class Workspace:
                 logger.debug("%s: %s keeps %d of %d rows", name, filters[number - 1], after, before)
         return apply_filters(frame, filters)
 
-    def _store(self, writes: Sequence[tuple[Output, DataFrame]]) -> None:
-        """Write a step's stored outputs: side by side, or in order if some share a table."""
-        actions, tables = [], []
-        for output, rows in writes:
-            table = output.table
-            if table.lower() in self._in_memory:
-                raise ValueError(f"Stored table {table} would be hidden by one in memory")
-            tables.append(table)
-            if output.method is Method.REPLACE:
-                actions.append(partial(self.database.overwrite, table, rows))
-            else:
-                tables.append(trace_of(table))
-                self._shield_views_from(table, trace_of(table))
-                actions.append(partial(self.database.append_with_trace, table, rows, self.stage))
-        if len({self.database.qualified(table).lower() for table in tables}) == len(tables):
-            run_together(self.database.spark, actions)
+    def _store(self, output: Output, rows: DataFrame) -> None:
+        tables = [output.table]
+        if output.table.lower() in self._in_memory:
+            raise ValueError(f"Stored table {output.table} would be hidden by one in memory")
+        if output.method is Method.REPLACE:
+            write = partial(self.database.overwrite, output.table, rows)
         else:
-            for action in actions:
-                action()
-
-    def _shield_views_from(self, *tables: str) -> None:
-        growing = {self.database.qualified(table).lower() for table in tables}
-        if self._ran_sql or growing & self._stored_reads:
-            for name, frame in self._in_memory.items():
+            self._shield_views_from(output.table)
+            tables.append(trace_of(output.table))
+            write = partial(self.database.append_with_trace, output.table, rows, self.stage)
+        if any(map(self._is_waiting, tables)):
+            self._flush()
+        self._waiting[tuple(map(self._full_name, tables))] = write
+
+    def _flush(self) -> None:
+        waiting, self._waiting = self._waiting, {}
+        run_together(self.database.spark, waiting.values())
+
+    def _is_waiting(self, table: str) -> bool:
+        return any(self._full_name(table) in tables for tables in self._waiting)
+
+    def _full_name(self, table: str) -> str:
+        return self.database.qualified(table).lower()
+
+    def _shield_views_from(self, table: str) -> None:
+        """Write aside the views whose plans read a table, or its trace, that is about to grow."""
+        for name, frame in self._in_memory.items():
+            sources = frame._jdf.queryExecution().analyzed().toString().lower()
+            if f".{table.rpartition('.')[2].lower()}" in sources.replace("`", ""):
+                self._flush()
                 self.keep(name, materialize(frame))
-            self._stored_reads, self._ran_sql = set(), False

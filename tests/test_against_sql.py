@@ -33,6 +33,10 @@ STATEMENTS = {
     reconcile.reconcile_day_restart: reconcile_sql.DAY_ROWS_PER_ID,
     reconcile.reconcile_week: reconcile_sql.WEEK_PAIRS,
     reconcile.reconcile_week_roll_forward: reconcile_sql.WEEK_ROLL_FORWARD,
+    reconcile.pool_trace_history: reconcile_sql.POOL_ROW_FATES,
+    reconcile.reconcile_with_cutoffs: reconcile_sql.PUNCTUAL_AND_LATE_PAIRS,
+    reconcile.roll_back_runs: reconcile_sql.ROLL_BACK_EFFECTS,
+    reconcile.reconcile_into_existing_tables: reconcile_sql.EXTENDED_HISTORY_COUNTS,
     reconcile.reconcile_all_dates: reconcile_sql.ALL_PAIRS,
     reconcile.reconcile_selected_passes: reconcile_sql.PAIRS_WITHOUT_GUARANTORS,
     reconcile.reconcile_late_arrivals: reconcile_sql.LATE_ARRIVAL_PAIRS,
@@ -46,6 +50,7 @@ STATEMENTS = {
     reconcile.date_free_passes: reconcile_sql.DATE_FREE_PAIRS,
     plans.run_configured_job: plans_sql.LOOKUP_TRACE,
     plans.reconcile_day_configured: reconcile_sql.DAY_PAIRS,
+    plans.configured_job_carry_over: reconcile_sql.WEEK_TRACES_AND_POOLS,
     plans.merge_ledgers: plans_sql.MERGED_TABLES,
     plans.join_full_prefixed: plans_sql.POOLS_SIDE_BY_SIDE,
     plans.join_by_type: plans_sql.JOINS_BY_TYPE,
