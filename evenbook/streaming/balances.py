@@ -6,17 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.functions import cards
 from evenbook.functions.money import TOTAL, total
-from evenbook.session.scratch import materialize
 from evenbook.sources import feed
-from evenbook.sources.catalog import columns_of
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import ENTRY_KEY, left_minus_right
+from evenbook.streaming.changes import ChangeTable
 from evenbook.streaming.runtime import start
 from evenbook.upkeep import intake
 
 TOTALS_TABLE = "hourly_totals"
 OPEN_KEYS_TABLE = "open_keys"
 
+_OPEN_KEYS = ChangeTable(
+    OPEN_KEYS_TABLE,
+    key=["card", "amount"],
+    folds={name: f"max_by({name}, batch_no)" for name in ("surplus", "open_amount", "batch_no")},
+    live="surplus <> 0",
+)
+
 
 def start_control_totals(
     database: Database, ledgers: DataFrame, every: str | None = None
@@ -36,7 +42,7 @@ def start_control_totals(
         )
     )
 
-    def store(all_hours: DataFrame, _: str) -> None:
+    def store(all_hours: DataFrame, _: int) -> None:
         database.refresh(TOTALS_TABLE, all_hours)
 
     return start(database, TOTALS_TABLE, totals, store, mode="complete", every=every)
@@ -46,20 +52,16 @@ def start_open_keys(
     database: Database, ledgers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the cards and amounts whose numbers of left and right entries differ, by ``surplus``."""
-    key = ["card", "amount"]
     balances = (
         ledgers.where(cards.is_present("card") & F.col("amount").isNotNull())
         .dropDuplicates(ENTRY_KEY)
-        .groupBy(*key)
+        .groupBy(*_OPEN_KEYS.key)
         .agg(F.sum(left_minus_right(F.lit(1))).alias("surplus"))
         .withColumn("open_amount", (F.col("surplus") * F.col("amount")).cast(TOTAL))
     )
 
-    def merge(batch: DataFrame, _: str) -> None:
-        changed = materialize(batch, database.spark)
-        database.create_table(OPEN_KEYS_TABLE, columns_of(changed))
-        untouched = database.read(OPEN_KEYS_TABLE).join(changed, key, "anti")
-        database.refresh(OPEN_KEYS_TABLE, untouched.unionByName(changed.where("surplus <> 0")))
+    def merge(changed: DataFrame, batch_no: int) -> None:
+        _OPEN_KEYS.apply(database, batch_no, changed.withColumn("batch_no", F.lit(batch_no)))
 
     return start(database, OPEN_KEYS_TABLE, balances, merge, mode="update", every=every)
 
@@ -69,8 +71,8 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Append good extract lines to the typed table and the others to the quarantine."""
 
-    def load(batch: DataFrame, run_id: str) -> None:
-        intake.load_lines(database, run_id, batch)
+    def load(batch: DataFrame, batch_no: int) -> None:
+        intake.load_lines(database, f"{intake.FEED_LOADED}_{batch_no}", batch)
 
     return start(database, intake.FEED_LOADED, lines, load, every=every)
 

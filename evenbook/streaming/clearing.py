@@ -1,64 +1,74 @@
 """Matching during the day: exact pairs of two streams, and a pool cleared by one."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.functions import cards
-from evenbook.operators.hot_keys import HotKeys
-from evenbook.operators.skew import look_up
+from evenbook.operators.skew import look_up, spread_join
 from evenbook.reconcile.passes import KEY_COLUMNS
+from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database
-from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, side
+from evenbook.sources.ledgers import ENTRY_KEY, EXACT_KEY, LEFT, RIGHT
+from evenbook.streaming.changes import ChangeTable, bucket, within_reach
 from evenbook.streaming.runtime import start
 
 PAIRS_TABLE = "intraday_matches"
 CLEARED_TABLE = "cleared_entries"
 WAITING_TABLE = "uncleared_pool"
-
-_LANES_OF_A_HOT_KEY = 64
+POOL_TABLE = "pool_to_clear"
+
+_ARRIVED = ChangeTable(
+    "intraday_entries",
+    key=[*ENTRY_KEY, *EXACT_KEY, "recorded_at", "day", "bucket"],
+    folds={"batch_no": "min(batch_no)"},
+    sorted_by=["day", "bucket"],
+)
+_EARLIEST = f"struct(recorded_at, right_id, array_position(array{KEY_COLUMNS}, via))"
+_CLEARED = ChangeTable(
+    CLEARED_TABLE,
+    key=["left_id"],
+    folds={name: f"min_by({name}, {_EARLIEST})" for name in ("right_id", "via", "recorded_at")},
+)
 
 
 def start_exact_match(
-    database: Database,
-    ledgers: DataFrame,
-    max_hours: int = 48,
-    hot: Mapping[str, HotKeys] | None = None,
-    every: str | None = None,
+    database: Database, ledgers: DataFrame, max_hours: int = 48, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of equal card, date and amount recorded within ``max_hours``, once.
 
-    A ledger's rows under its ``hot`` keys are dealt out over lanes, and the other ledger's are
-    copied to each. The hot keys must stay the same for as long as the job keeps its checkpoint.
+    A batch's new entries are joined with the stored ones of their days and buckets. Each batch
+    finds its own hot keys, by the pairs that they make, which a join of two streams could not.
     """
-
-    def lanes(ledger: str) -> Column:
-        own_hot_keys = (hot or {}).get(ledger, HotKeys())
-        return F.when(own_hot_keys.cover(EXACT_KEY), _LANES_OF_A_HOT_KEY).otherwise(1)
-
-    def in_lanes(own: str, other: str) -> DataFrame:
-        recorded = F.col("recorded_at").alias(f"{own}_at")
-        return (
-            side(ledgers, own, *EXACT_KEY, recorded)
-            .dropna()
-            .dropDuplicates([f"{own}_id"])
-            .withColumn(f"{own}_lane", F.pmod(F.hash(f"{own}_id"), lanes(own)))
-            .withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), lanes(other) - 1)))
-        )
-
-    pairs = (
-        in_lanes(LEFT, RIGHT)
-        .join(in_lanes(RIGHT, LEFT), [*EXACT_KEY, "left_lane", "right_lane"])
-        .where(f"abs(right_at - left_at) <= INTERVAL {max_hours} HOURS")
-        .select("left_id", "right_id", "business_date", "amount")
+    pairable = ledgers.dropna(subset=list(EXACT_KEY)).select(
+        *ENTRY_KEY, *EXACT_KEY, "recorded_at", F.unix_date("business_date").alias("day"), bucket()
     )
 
-    def append(batch: DataFrame, run_id: str) -> None:
-        database.append_batch(PAIRS_TABLE, run_id, batch)
+    def match(batch: DataFrame, batch_no: int) -> None:
+        new = materialize(batch.distinct(), database.spark)
+        known = new.limit(0)
+        if database.exists(_ARRIVED.stored):
+            near = _ARRIVED.changes(database).where(within_reach(new, "day", "bucket"))
+            known = near.where(F.col("batch_no") < batch_no).drop("batch_no")
+            new = materialize(new.join(known, list(ENTRY_KEY), "anti"))
+        # A pair of two new entries is made by its left one.
+        sought = f"IF(ledger = '{LEFT}', '{RIGHT}', '{LEFT}') AS ledger"
+        seekers = new.selectExpr(*EXACT_KEY, sought, "struct(id, recorded_at) AS seeker")
+        partners = known.unionByName(new.where(F.col("ledger") == RIGHT))
+        pairs = (
+            spread_join(seekers, partners, [*EXACT_KEY, "ledger"])
+            .where(f"abs(recorded_at - seeker.recorded_at) <= INTERVAL {max_hours} HOURS")
+            .selectExpr(
+                *[f"IF(ledger = '{own}', id, seeker.id) AS {own}_id" for own in (LEFT, RIGHT)],
+                "business_date",
+                "amount",
+            )
+        )
+        if not database.exists(PAIRS_TABLE) or str(batch_no) not in database.batches(PAIRS_TABLE):
+            database.append_batch(PAIRS_TABLE, str(batch_no), pairs)
+        _ARRIVED.apply(database, batch_no, new.withColumn("batch_no", F.lit(batch_no)))
 
-    return start(database, PAIRS_TABLE, pairs, append, every=every)
+    return start(database, PAIRS_TABLE, pairable, match, every=every)
 
 
 def start_pool_clearing(
@@ -67,27 +77,29 @@ def start_pool_clearing(
     """Clear a fixed left ``pool`` with right rows of equal amount, under any of their cards.
 
     Each cleared entry names the earliest recorded right entry, even if that arrives last. The
-    stored table is all the state there is: taking a minimum again changes nothing.
+    pool is stored once, and a batch adds only its own claims: their minimum is what counts.
     """
-    waiting = pool.selectExpr("id AS left_id", "card", "amount")
-    own_card_first = F.array_position(F.lit(list(KEY_COLUMNS)), F.col("via"))
-    choice = F.struct("recorded_at", "right_id", own_card_first)
-    earliest = F.min_by(F.struct("right_id", "via", "recorded_at"), choice).alias("earliest")
+    if not database.exists(POOL_TABLE):
+        by_bucket = pool.select("*", bucket()).repartition("bucket").sortWithinPartitions("bucket")
+        database.replace(POOL_TABLE, by_bucket)
+    waiting = database.read(POOL_TABLE).withColumnRenamed("id", "left_id")
 
-    def clear(batch: DataFrame, _: str) -> None:
-        offers = (
+    def clear(batch: DataFrame, batch_no: int) -> None:
+        offers = materialize(
             batch.dropna(subset=["card", "amount"])
             .withColumnRenamed("id", "right_id")
             .unpivot(["right_id", "amount", "recorded_at"], list(KEY_COLUMNS), "via", "card")
             .where(cards.is_present("card"))
             .groupBy("card", "amount")
-            .agg(earliest)
+            .agg(*[F.expr(sql).alias(name) for name, sql in _CLEARED.folds.items()])
+            .select("*", bucket()),
+            database.spark,
         )
-        claims = look_up(waiting, offers, ["card", "amount"]).select("left_id", "earliest.*")
-        if database.exists(CLEARED_TABLE):
-            claims = claims.unionByName(database.read(CLEARED_TABLE))
-        winners = claims.groupBy("left_id").agg(earliest).select("left_id", "earliest.*")
-        cleared = database.refresh(CLEARED_TABLE, winners).selectExpr("left_id AS id")
-        database.refresh(WAITING_TABLE, look_up(pool, cleared, ["id"], "anti"))
+        near = waiting.where(within_reach(offers, "bucket"))["left_id", "card", "amount"]
+        _CLEARED.apply(database, batch_no, look_up(near, offers, ["card", "amount"]))
+        if not database.exists(WAITING_TABLE):
+            uncleared = f"""SELECT * EXCEPT (bucket) FROM {database.qualified(POOL_TABLE)}
+                LEFT ANTI JOIN {database.qualified(_CLEARED.stored)} ON id = left_id"""
+            database.define_view(WAITING_TABLE, uncleared)
 
     return start(database, CLEARED_TABLE, right, clear, every=every)

@@ -5,84 +5,101 @@ before or after. An alert is raised once the stream has moved past an entry's wa
 if a confirming row still turns up.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.functions import cards
 from evenbook.functions.times import MICROS_PER_HOUR, epoch_micros
 from evenbook.operators.skew import look_up
-from evenbook.session.concurrent import run_together
+from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database
 from evenbook.sources.ledgers import EXACT_KEY, LEFT, RIGHT, in_ledger, side
+from evenbook.streaming.changes import ChangeTable, bucket, within_reach
 from evenbook.streaming.runtime import start
 
 ALERTS_TABLE = "overdue_entries"
-UNCONFIRMED_TABLE = "unconfirmed_entries"
-SIGHTINGS_TABLE = "right_sightings"
 
-_SLOT = ["card", "amount", "slot"]
+_SLOT = ["card", "amount", "bucket", "slot"]
+_SIGHTINGS = ChangeTable(
+    "right_sightings",
+    key=_SLOT,
+    folds={"first": "min(first)", "last": "max(last)"},
+    sorted_by=["slot", "bucket"],
+)
+_WAITS = ChangeTable(
+    "unconfirmed_entries",
+    key=["left_id", *EXACT_KEY, "moment", "bucket", "slot"],
+    folds={"confirmed": "max(confirmed)"},
+    live="NOT confirmed",
+    sorted_by=["slot", "bucket"],
+)
+# The moment, in microseconds, before which every wait has run out.
+_DUE_BEFORE = "evenbook.dueBefore"
+_NEVER, _ALWAYS = -(2**63) + 1, 2**63 - 1
 
 
 def start_overdue_watch(
     database: Database, ledgers: DataFrame, wait_hours: int = 24, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the alert table current.
+    """Keep the alerts current.
 
     Time is cut into slots as long as the wait. Only the first and last right row of a key in a
-    slot can matter to a left entry, so nothing else is stored and no pairs are made.
+    slot can matter to a left entry, so nothing else is stored and no pairs are made. A batch reads
+    only its own and the next slots, and writes only the waits that it begins or ends.
     """
     wait = wait_hours * MICROS_PER_HOUR
     watched = (
         ledgers.where(cards.is_present("card") & F.col("amount").isNotNull())
-        .select("ledger", "id", *EXACT_KEY, epoch_micros("recorded_at").alias("moment"))
+        .select("ledger", "id", *EXACT_KEY, epoch_micros("recorded_at").alias("moment"), bucket())
         .withColumn("slot", F.expr(f"(moment - pmod(moment, {wait})) DIV {wait}"))
     )
 
-    def watch(batch: DataFrame, run_id: str) -> None:
+    def watch(batch: DataFrame, batch_no: int) -> None:
+        batch = materialize(batch.distinct(), database.spark)
         seen = batch.where(in_ledger(RIGHT)).selectExpr(*_SLOT, "moment first", "moment last")
-        remember = partial(database.append_batch, SIGHTINGS_TABLE, run_id, _extremes(seen))
-        span = batch.selectExpr("zeroifnull(min(slot))", "zeroifnull(max(moment))")
-        _, (oldest, now) = run_together(database.spark, [remember, span.first])
-
-        waiting = side(batch, LEFT, *EXACT_KEY, "moment", "slot", F.lit(False).alias("overdue"))
-        if database.exists(UNCONFIRMED_TABLE):
-            waiting = database.read(UNCONFIRMED_TABLE).unionByName(waiting)
-        # Stored rows from before or after the batch's span cannot meet any of its rows.
-        in_reach = F.col("slot").between(oldest - 1, now // wait + 1)
-        sightings = _extremes(database.read(SIGHTINGS_TABLE).where(in_reach))
-        checked = _unconfirmed(waiting.where(in_reach), sightings, wait)
-        overdue = F.col("overdue") | (F.col("moment") + wait < now)
-        _store(database, checked.unionByName(waiting.where(~in_reach)), overdue)
+        _SIGHTINGS.apply(database, batch_no, seen)
+
+        in_reach = within_reach(_in_next_slots(batch), "slot", "bucket")
+        waiting = side(batch, LEFT, *_WAITS.key[1:], F.lit(False).alias("is_stored"))
+        if database.exists(_WAITS.stored):
+            stored = _WAITS.changes(database).where(in_reach).groupBy(*_WAITS.key)
+            stored = stored.agg(F.expr("NOT max(confirmed) AS is_stored")).where("is_stored")
+            waiting = waiting.unionByName(stored)
+        checked = _check(waiting, _SIGHTINGS.changes(database).where(in_reach), wait)
+        _WAITS.apply(database, batch_no, checked.where("confirmed = is_stored"))
+        (now,) = batch.agg(F.max("moment")).first()
+        _raise_alerts(database, _NEVER if now is None else now - wait)
 
     return start(database, ALERTS_TABLE, watched, watch, every=every)
 
 
 def end_all_waits(database: Database) -> None:
     """Once the input has ended and the watch is stopped, raise an alert for all that still wait."""
-    _store(database, database.read(UNCONFIRMED_TABLE), F.lit(True))
+    _raise_alerts(database, _ALWAYS)
 
 
-def _extremes(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*_SLOT).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def _in_next_slots(rows: DataFrame) -> DataFrame:
+    """Each row in its ``own_slot`` and in those before and after."""
+    around = F.expr("explode(sequence(own_slot - 1, own_slot + 1))")
+    return rows.withColumnRenamed("slot", "own_slot").withColumn("slot", around)
 
 
-def _unconfirmed(waiting: DataFrame, sightings: DataFrame, wait: int) -> DataFrame:
-    """The waiting entries, each once, with no sighting in time in their own or a next slot."""
-    probes = waiting.withColumn("own_slot", F.col("slot"))
-    probes = probes.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
-    nearest = F.expr("min(least(abs(first - moment), abs(last - moment))) AS nearest")
+def _check(waiting: DataFrame, sightings: DataFrame, wait: int) -> DataFrame:
+    """Each waiting entry once, and whether a sighting in time has ``confirmed`` it."""
+    in_time = f"least(abs(first - moment), abs(last - moment)) <= {wait}"
     return (
-        look_up(probes, sightings, _SLOT, "left")
-        .groupBy("left_id", *EXACT_KEY, "moment", F.col("own_slot").alias("slot"))
-        .agg(F.bool_or("overdue").alias("overdue"), nearest)
-        .where(f"nearest IS NULL OR nearest > {wait}")
-        .drop("nearest")
+        look_up(_in_next_slots(waiting), sightings, _SLOT, "left")
+        .withColumn("slot", F.col("own_slot"))
+        .groupBy(*_WAITS.key)
+        .agg(F.max("is_stored").alias("is_stored"), F.expr(f"count_if({in_time}) > 0 AS confirmed"))
     )
 
 
-def _store(database: Database, unconfirmed: DataFrame, overdue: Column) -> None:
-    stored = database.refresh(UNCONFIRMED_TABLE, unconfirmed.withColumn("overdue", overdue))
-    database.refresh(ALERTS_TABLE, stored.where("overdue").select("left_id", *EXACT_KEY))
+def _raise_alerts(database: Database, due_before: int) -> None:
+    """The alerts are a view of the waits, so time moves on without a row being written."""
+    due_before = max(due_before, int(database.properties(_WAITS.stored).get(_DUE_BEFORE, _NEVER)))
+    database.set_property(_WAITS.stored, _DUE_BEFORE, str(due_before))
+    alerts = f"""SELECT left_id, {", ".join(EXACT_KEY)}
+        FROM {database.qualified(_WAITS.name)} WHERE moment < {due_before}"""
+    database.define_view(ALERTS_TABLE, alerts)

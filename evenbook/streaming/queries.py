@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from evenbook.operators.hot_keys import find_hot_keys
+from evenbook.operators.hot_keys import HotKeys, find_hot_keys
 from evenbook.sources.database import BATCH_COLUMN, Database
 from evenbook.sources.feed import FEED_TABLE
 from evenbook.sources.ledgers import (
@@ -14,11 +14,9 @@ from evenbook.sources.ledgers import (
     BOTH_SIDES,
     CANONICAL,
     ENTRY_KEY,
-    EXACT_KEY,
     LEFT,
     RIGHT,
     STANDARD_LEDGERS,
-    in_ledger,
     read_ledgers,
     read_pools,
 )
@@ -34,27 +32,25 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     def start_job(landing: str) -> StreamingQuery:
         return balances.start_feed_ingest(database, feed_stream(spark, landing))
 
-    replay(spark, data_dir, [FEED_TABLE], start_job)
+    replay(spark, data_dir, {FEED_TABLE: ["*"]}, start_job)
     return balances.load_report(database)
 
 
 def stream_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly control totals of the three ledgers, unaffected by redelivered rows."""
-    database = _replayed(spark, data_dir, ALL_LEDGERS, balances.start_control_totals)
+    database = _replayed(spark, data_dir, ALL_LEDGERS, balances.start_control_totals, thinned=True)
     return database.read(balances.TOTALS_TABLE)
 
 
 def stream_open_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards and amounts that are out of balance once both ledgers have arrived."""
-    database = _replayed(spark, data_dir, BOTH_SIDES, balances.start_open_keys)
-    return database.read(balances.OPEN_KEYS_TABLE)
+    database = _replayed(spark, data_dir, BOTH_SIDES, balances.start_open_keys, thinned=True)
+    return database.read(balances.OPEN_KEYS_TABLE).drop("batch_no")
 
 
 def stream_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact pairs recorded within 48 hours of each other, made as the ledgers arrive."""
-    rows = read_ledgers(spark, data_dir, BOTH_SIDES)
-    hot = {name: find_hot_keys(rows.where(in_ledger(name)), EXACT_KEY)[0] for name in BOTH_SIDES}
-    database = _replayed(spark, data_dir, BOTH_SIDES, partial(clearing.start_exact_match, hot=hot))
+    database = _replayed(spark, data_dir, BOTH_SIDES, clearing.start_exact_match)
     return database.read(clearing.PAIRS_TABLE).drop(BATCH_COLUMN)
 
 
@@ -77,12 +73,17 @@ def _replayed(
     data_dir: str,
     ledgers: Sequence[str],
     job: Callable[[Database, DataFrame], StreamingQuery],
+    thinned: bool = False,
 ) -> Database:
-    database = Database.scratch(spark)
-    (hot_entries,) = find_hot_keys(read_ledgers(spark, data_dir, ledgers), ENTRY_KEY)
+    """Run a job over the ledgers. One that keeps its entries as state wants them ``thinned``."""
+    database, hot_entries = Database.scratch(spark), HotKeys()
+    if thinned:
+        (hot_entries,) = find_hot_keys(read_ledgers(spark, data_dir, ledgers), ENTRY_KEY)
 
     def start_job(landing: str) -> StreamingQuery:
         return job(database, thin_out_copies(ledger_stream(spark, landing, ledgers), hot_entries))
 
-    replay(spark, data_dir, [STANDARD_LEDGERS[ledger].table for ledger in ledgers], start_job)
+    specs = [STANDARD_LEDGERS[ledger] for ledger in ledgers]
+    tables = {spec.table: [*filter(None, spec.columns.values()), "recorded_at"] for spec in specs}
+    replay(spark, data_dir, tables, start_job)
     return database

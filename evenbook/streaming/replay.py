@@ -1,6 +1,6 @@
 """Backfill: stored tables sent through a streaming job."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -15,11 +15,11 @@ from evenbook.sources.ledgers import read_table
 def replay(
     spark: SparkSession,
     data_dir: str,
-    tables: Sequence[str],
+    tables: Mapping[str, Sequence[str]],
     start_job: Callable[[str], StreamingQuery],
     deliveries: int = 3,
 ) -> None:
-    """Land all rows of the tables, unchanged, in several deliveries of no particular order.
+    """Land these columns of all rows of the tables, in several deliveries of no particular order.
 
     ``start_job`` gets the landing folder. It is started after each delivery and works it off, so
     every batch but the first resumes from the job's checkpoint.
@@ -27,7 +27,7 @@ def replay(
     waiting, landing = new_folder(spark, "deliveries"), new_folder(spark, "landing")
 
     def pack(table: str) -> None:
-        rows = read_table(spark, data_dir, table)
+        rows = read_table(spark, data_dir, table).select(*tables[table])
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         # The empty file gives the job a first batch, and so its tables, even if no rows follow.
         writes = [

@@ -67,15 +67,15 @@ def start(
     database: Database,
     table: str,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, str], None],
+    apply_batch: Callable[[DataFrame, int], None],
     *,
     mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Run a stream ``every`` so often or, by default, until all that has landed is processed.
 
-    ``apply_batch`` gets each batch's output and a run id for it. After a stop it may get the same
-    batch again, so it must be safe to repeat. The checkpoint belongs to the ``table`` that it
+    ``apply_batch`` gets each batch's output and its number. After a stop it may get the same batch
+    again, so it must be safe to repeat. The checkpoint belongs to the ``table`` that it
     writes; without that table, going on would miss all earlier rows.
     """
     spark, checkpoint = database.spark, f"{database.location}/{table}.checkpoint"
@@ -85,7 +85,7 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         with temporary_steps(spark):
-            apply_batch(batch, f"{table}_{number}")
+            apply_batch(batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)

@@ -4,8 +4,9 @@ from collections import Counter
 from datetime import datetime, time, timedelta
 from decimal import Decimal
 from functools import partial
-from itertools import count
+from itertools import count, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,11 +15,21 @@ from evenbook.period import FIRST_DATE
 from evenbook.sources.database import Database
 from evenbook.sources.feed import FEED_TABLE
 from evenbook.sources.ledgers import BOTH_SIDES, ENTRY_KEY, LEFT, RIGHT, read_ledgers
-from evenbook.streaming import balances, clearing, overdue
+from evenbook.streaming import balances, changes, clearing, overdue
 from evenbook.streaming.queries import stream_control_totals
 from evenbook.streaming.runtime import feed_stream, ledger_stream
 from evenbook.streaming.sql import HOURLY_TOTALS
-from tests.support import Stopped, bag, row, run_sql, stacked
+from tests.support import (
+    COALESCING,
+    Stopped,
+    bag,
+    files_under,
+    frame,
+    row,
+    run_sql,
+    settings,
+    stacked,
+)
 from tests.tables import SCHEMAS, tangled, write_folder, write_table
 
 
@@ -97,7 +108,7 @@ def test_open_keys_appear_change_and_disappear(database, deliver):
     deliver(job, left=[(1, "A", 0), (2, "B", 0)])
     assert surpluses() == {"A": 1, "B": 1}
     arrivals = {"left": [(1, "A", 0), (3, "B", 0)], "right": [(1, "A", 0), (2, "C", 0)]}
-    deliver(job, stop_after="refresh", **arrivals)
+    deliver(job, stop_after="append_batch", **arrivals)
     assert surpluses() == {"B": 2, "C": -1}
 
 
@@ -115,7 +126,7 @@ def test_the_earliest_entry_clears_even_if_it_arrives_last(spark, database, deli
 
     pool = stacked(spark, row(LEFT, 1, "OLD", 5), row(LEFT, 1, "OLD", 5), row(LEFT, 2, "Z", 5))
     job = partial(clearing.start_pool_clearing, pool=pool)
-    deliver(job, [RIGHT], right=[(11, "OLD", 8)], stop_after="refresh")
+    deliver(job, [RIGHT], right=[(11, "OLD", 8)], stop_after="append_batch")
     assert cleared() == {(1, 11, "card")}
     assert bag(database.read(clearing.WAITING_TABLE), "id") == {(2,): 1}
     deliver(job, [RIGHT], right=[(12, "NEW", 7), (13, None, 6)])
@@ -129,12 +140,59 @@ def test_an_alert_is_raised_when_its_wait_ends_and_withdrawn_by_a_late_row(datab
     job = overdue.start_overdue_watch
     deliver(job, left=[(1, "A", 0), (2, "B", 20)], right=[(11, "A", 25), (12, "C", 1)])
     assert alerts() == [1]
-    deliver(job, left=[(3, "C", 25)], right=[(13, "A", 24)], stop_after="refresh")
+    deliver(job, left=[(3, "C", 25)], right=[(13, "A", 24)], stop_after="append_batch")
     assert alerts() == []
     overdue.end_all_waits(database)
     assert alerts() == [2]
 
 
+@pytest.mark.parametrize("job", ["open_keys", "exact_match", "pool_clearing", "overdue"])
+def test_a_batch_of_one_row_keeps_all_files_and_adds_only_its_own(spark, database, deliver, job):
+    pool = stacked(spark, *[row(LEFT, number, f"card {number}", 5) for number in range(40)])
+    start = {
+        "open_keys": balances.start_open_keys,
+        "exact_match": clearing.start_exact_match,
+        "pool_clearing": partial(clearing.start_pool_clearing, pool=pool),
+        "overdue": overdue.start_overdue_watch,
+    }[job]
+
+    def rows_by_file() -> dict:
+        files = (path for path in files_under(database.location) if path.suffix == ".parquet")
+        return {path: pq.read_metadata(path).num_rows for path in files}
+
+    first = [(number, f"card {number}", number) for number in range(30)]
+    deliver(start, left=first[:20], right=first[10:])
+    before = rows_by_file()
+    deliver(start, right=[(99, "card 3", 3)])
+    after = rows_by_file()
+    assert after.items() > before.items() and 1 <= sum(after.values()) - sum(before.values()) <= 2
+
+
+def test_folding_changes_tier_by_tier_revives_no_deleted_key(spark, database, monkeypatch):
+    monkeypatch.setattr(changes, "_PARTITIONS_PER_TIER", 2)
+    folds = {"n": "max_by(n, batch_no)", "batch_no": "max(batch_no)"}
+    table, expected = changes.ChangeTable("counts", ["key"], folds, live="n <> 0"), {}
+    batches = [{"a": 1, "b": 1}, {"c": 1}, {"a": 0}, {"b": 2}, {"b": 0}, {"a": 3}]
+    for batch_no, batch in enumerate(batches):
+        rows = [(key, n, batch_no) for key, n in batch.items()]
+        for _ in range(2 if batch_no == 3 else 1):
+            table.apply(database, batch_no, frame(spark, "key string, n int, batch_no int", rows))
+        expected = {key: n for key, n in (expected | batch).items() if n}
+        assert dict(database.read("counts").select("key", "n").collect()) == expected
+    folders = {path.parent for path in files_under(database.location)}
+    assert len(folders) == len(database.batches(table.stored)) <= 3
+
+
+def test_a_key_that_turns_hot_in_a_later_batch_is_spread(database, deliver, small_keys_are_hot):
+    job, crowd = clearing.start_exact_match, [(number, "A", 0) for number in range(60)]
+    deliver(job, left=crowd[:1])
+    with settings(database.spark, COALESCING):
+        deliver(job, left=crowd, right=crowd)
+    pairs = database.read(clearing.PAIRS_TABLE)
+    assert bag(pairs, "left_id", "right_id") == Counter(product(range(60), repeat=2))
+    assert max(bag(pairs, "_metadata.file_path").values()) < 0.4 * 60**2
+
+
 def test_a_stream_does_not_go_on_without_its_table(spark, database, deliver):
     deliver(balances.start_control_totals, [LEFT], left=[(1, "A", 9)])
     spark.sql(f"DROP TABLE {database.qualified(balances.TOTALS_TABLE)}")
