@@ -7,7 +7,6 @@ from evenbook.cards.relations import families
 from evenbook.matching import assignment, card_text, in_order, tolerant
 from evenbook.matching.closest_first import closest_first
 from evenbook.matching.groups import tangled_groups
-from evenbook.matching.subset_sums import balancing_sets
 from evenbook.reconcile import cascade
 from evenbook.reconcile.books import Books
 from evenbook.session.scratch import materialize_all
@@ -91,8 +90,3 @@ def match_optimal_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = assignment.plan_flows(pools)
     Database.scratch(spark).append("assigned_matches", assignment.assigned_pairs(pools, plan))
     return plan.drop("flows")
-
-
-def match_subset_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open entries that clear as sets with equal left and right totals."""
-    return balancing_sets(read_pools(spark, data_dir))

@@ -2,23 +2,17 @@
 
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from evenbook.matching import assignment
 from evenbook.matching.closest_first import closest_first
-from evenbook.matching.queries import (
-    match_closest_first,
-    match_optimal_assignment,
-    match_subset_sums,
-)
-from evenbook.matching.subset_sums import balancing_sets, smallest_balancing_set
+from evenbook.matching.queries import match_closest_first, match_optimal_assignment
+from evenbook.session.scratch import shared_folder
 from evenbook.sources.ledgers import BOTH_SIDES, LEFT, RIGHT, read_ledgers, read_pools
-from tests.support import bag, row, stacked
+from tests.support import bag, files_under, row, stacked
 
 
 def usable_sides(rows) -> list[list]:
@@ -79,11 +73,13 @@ def test_closest_first_equals_going_through_all_candidates(spark, tangled_dir, e
     assert bag(match_closest_first(spark, tangled_dir)) == expected
 
 
-def test_a_contest_too_large_for_one_task_ends_the_same(spark):
+def test_a_contest_too_large_for_one_task_ends_the_same_and_leaves_only_its_result(spark):
     rows = [row(LEFT, number, "AB"[number % 2], 5, day=number % 3 * 2) for number in range(12)]
     rows += [row(RIGHT, number, "A", 5, day=3 - number % 4, reissued="B") for number in range(11)]
     ledgers = stacked(spark, *rows)
+    before = files_under(shared_folder(spark))
     assert bag(closest_first(ledgers, max_days=1, task_entries=3)) == greedy_pairs(ledgers, 1)
+    assert len({path.parent for path in files_under(shared_folder(spark)) - before}) == 1
 
 
 def test_a_large_contest_around_single_days_needs_no_python(spark, monkeypatch):
@@ -131,61 +127,6 @@ def test_the_assigned_pairs_are_a_best_assignment(spark, tangled_dir, either_rou
     assert {charge: (len(gaps[charge]), sum(gaps[charge])) for charge in best} == best
 
 
-@settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.tuples(st.integers(-9, 9), st.sampled_from([1, 2])), max_size=9))
-def test_the_smallest_balancing_set_is_found_whenever_there_is_one(members):
-    def balances(chosen) -> bool:
-        return sum(cents for cents, _ in chosen) == 0 and len({side for _, side in chosen}) == 2
-
-    sizes = range(2, len(members) + 1)
-    fewest = next((n for n in sizes if any(map(balances, combinations(members, n)))), 0)
-    table = np.array(members, dtype=np.int64).reshape(-1, 2)
-    found = table[smallest_balancing_set(*table.T)]
-    assert len(found) == fewest
-    assert not fewest or balances(found)
-
-
-def test_each_kind_of_set_is_cleared(spark):
-    amounts = {
-        "equal": ([5], [5]),
-        "split": ([10], [3, 7]),
-        "nearby": ([4, 9], [2, 11]),
-        "balance": ([2**n for n in range(30)], [2**30 - 1]),
-        "one-sided": ([6, -6], []),
-    }
-    rows = [
-        (ledger, card, amount)
-        for card, sides in amounts.items()
-        for ledger, own in zip(BOTH_SIDES, sides)
-        for amount in own
-    ]
-    pools = stacked(spark, *[row(own, n, *values) for n, (own, *values) in enumerate(rows)])
-    sizes = {"equal": 2, "split": 3, "nearby": 4, "balance": 31}
-    assert bag(balancing_sets(pools), "card", "method") == {(k, k): n for k, n in sizes.items()}
-
-
-def test_sets_balance_and_none_is_left_in_small_cards(spark, tangled_dir, either_route):
-    lefts, rights = usable_sides(read_pools(spark, tangled_dir))
-    waiting = {(entry.ledger, entry.id): entry for entry in lefts + rights}
-
-    def balances(chosen) -> bool:
-        totals = [[entry.amount for entry in chosen if entry.ledger == own] for own in BOTH_SIDES]
-        return all(totals) and sum(totals[0]) == sum(totals[1])
-
-    sets, remains = defaultdict(list), defaultdict(list)
-    for member in match_subset_sums(spark, tangled_dir).collect():
-        sets[member.set_id].append(waiting.pop((member.ledger, member.id)))
-    assert sets and all(map(balances, sets.values()))
-    assert all(len({entry.card for entry in chosen}) == 1 for chosen in sets.values())
-    for entry in waiting.values():
-        remains[entry.card].append(entry)
-    for rest in (rest for rest in remains.values() if len(rest) <= 12):
-        subsets = (chosen for n in range(len(rest) + 1) for chosen in combinations(rest, n))
-        assert not any(map(balances, subsets))
-
-
-@pytest.mark.parametrize(
-    "query", [match_closest_first, match_optimal_assignment, match_subset_sums]
-)
+@pytest.mark.parametrize("query", [match_closest_first, match_optimal_assignment])
 def test_empty_tables_give_no_pairs(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
