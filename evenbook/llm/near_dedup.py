@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from evenbook.llm.arrays import lists_of, portions
 from evenbook.llm.frames import numbered, sieve
-from evenbook.llm.shingles import Shingles, allowed_edits, banded_distance, order_minhash
+from evenbook.llm.shingles import Shingles, allowed_edits, order_minhash, within_edits
 from evenbook.llm.text import digest, doc_id, text_or_empty, whole_row
 from evenbook.operators.graph import connected_components
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import materialize, temporary_steps
 
 _PORTION_BYTES = 2**19
 
@@ -75,7 +75,7 @@ class Likeness:
         size = max(len(first), len(second))
         limit = allowed_edits(size, self.similarity)
         shared = len(np.intersect1d(*labelled, assume_unique=True))
-        return size - shared <= limit and banded_distance(first, second, limit) <= limit
+        return size - shared <= limit and within_edits(first, second, limit)
 
 
 def group_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -96,7 +96,8 @@ def group_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     )
     nodes = numbered(nodes, "node")
 
-    labelled = materialize(_labelled(nodes.drop("buckets"), _components(nodes, texts, likeness)))
+    with temporary_steps(docs.sparkSession) as keep:
+        labelled = keep(_labelled(nodes.drop("buckets"), _components(nodes, texts, likeness)))
     classes = labelled.groupBy("component").agg(
         F.min("rank").alias("keeper"), F.sum("n").alias("class_size")
     )
@@ -154,7 +155,7 @@ def _pairs_across_classes(texts: DataFrame, components: DataFrame, likeness: Lik
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place >= needs")
     )
-    rare = materialize(_labelled(rare.select("node", "shingle"), components))
+    rare = materialize(_labelled(rare.drop("count"), components))
 
     # Members of a shingle's largest class only get looked up, so they never meet each other.
     largest = (
@@ -164,11 +165,12 @@ def _pairs_across_classes(texts: DataFrame, components: DataFrame, likeness: Lik
         .agg(F.max_by("component", "count").alias("largest"))
     )
     seekers = materialize(rare.join(materialize(largest), "shingle").where("component <> largest"))
-    others = rare.selectExpr("shingle", "node AS other", "component AS other_component")
+    others = rare.toDF(*[name if name == "shingle" else f"other_{name}" for name in rare.columns])
     return (
         seekers.join(others, "shingle")
         .where("other_component = largest OR other_component < component")
-        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        .where("place >= other_needs AND other_place >= needs")
+        .selectExpr("greatest(node, other_node) AS node", "least(node, other_node) AS other")
     )
 
 

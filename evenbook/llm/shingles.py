@@ -11,6 +11,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from evenbook.llm.arrays import offsets_of, ranges, run_starts, scramble, split_words, window_hashes
 
+_FIRST_SLACK = 64
+
 
 class Shingles(NamedTuple):
     """The shingle hashes of some texts in a row. Every text has at least one."""
@@ -75,20 +77,29 @@ def allowed_edits(size: int, similarity: float) -> int:
     return math.floor((1 - similarity) * size + 1e-9)
 
 
-def banded_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int:
-    """The edit distance of two sequences if it is at most ``limit``, and otherwise more than that.
+def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
+    """Whether at most ``limit`` edits turn one sequence into the other.
 
-    Only the diagonals that such an alignment can touch are computed (Ukkonen, 1985).
+    Alignments are sought in a band of diagonals, which widens until it holds one that cheap, or
+    all that could be (Ukkonen, 1985). So long texts that are alike cost little.
     """
     short, long = sorted((first, second), key=len)
     for _ in ("prefix", "suffix"):
         common = np.append(short != long[: len(short)], True).argmax()
         short, long = short[common:][::-1], long[common:][::-1]
-    gap = len(long) - len(short)
-    if gap > limit or not len(short):
-        return gap
-    slack = (min(limit, len(long)) - gap) // 2
-    lanes = np.arange(gap + 2 * slack + 1, dtype=np.int32)
+    widest = (limit - len(long) + len(short)) // 2
+    if widest < 0 or len(long) <= limit:
+        return widest >= 0
+    slack = min(_FIRST_SLACK, widest)
+    while (cost := _banded_cost(short, long, slack)) > limit and slack < widest:
+        slack = min(8 * slack, widest)
+    return cost <= limit
+
+
+def _banded_cost(short: np.ndarray, long: np.ndarray, slack: int) -> int:
+    """The fewest edits of an alignment that strays at most ``slack`` diagonals from the direct."""
+    last = len(long) - len(short) + slack
+    lanes = np.arange(last + slack + 1, dtype=np.int32)
     # Costs are kept less their lane's number, which turns insertions into a running minimum.
     costs = np.abs(lanes - slack) - lanes
     for item, opposite in zip(short, sliding_window_view(np.pad(long, slack), len(lanes))):
@@ -96,4 +107,4 @@ def banded_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int:
         costs += opposite != item
         np.minimum(costs[:-1], deleting, out=costs[:-1])
         np.minimum.accumulate(costs, out=costs)
-    return int(costs[slack + gap]) + slack + gap
+    return int(costs[last]) + last

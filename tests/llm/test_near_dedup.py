@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from evenbook.llm import near_dedup, queries
 from evenbook.llm.near_dedup import Likeness, drop_near_copies, group_near_copies
-from evenbook.llm.shingles import Shingles, banded_distance, order_minhash
+from evenbook.llm.shingles import Shingles, order_minhash, within_edits
 from tests.llm.corpus import (
     doc,
     docs_of,
@@ -72,9 +72,11 @@ def tangled_texts() -> list[str]:
 
 
 @given(*[st.lists(st.integers(0, 2), max_size=14)] * 2, st.integers(0, 16))
-def test_the_band_gives_every_distance_up_to_its_limit(first, second, limit):
-    found = banded_distance(np.array(first, np.uint64), np.array(second, np.uint64), limit)
-    assert min(found, limit + 1) == min(edit_distance(first, second), limit + 1)
+def test_the_widening_band_finds_an_alignment_whenever_there_is_one(first, second, limit):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("evenbook.llm.shingles._FIRST_SLACK", 1)
+        found = within_edits(np.array(first, np.uint64), np.array(second, np.uint64), limit)
+    assert found == (edit_distance(first, second) <= limit)
 
 
 def test_sketches_feel_order_and_repetition_but_not_their_neighbours():
