@@ -8,6 +8,7 @@ from hashlib import blake2b
 from html.parser import HTMLParser
 from itertools import groupby
 from typing import NamedTuple
+from zlib import crc32
 
 # Elements by their meaning in the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -53,10 +54,16 @@ class Block(NamedTuple):
 
 
 class Subtree(NamedTuple):
-    """A block-level element: the hash of its tags and text, and the range of its blocks."""
+    """A block-level element with ``size`` characters, and the range of its blocks.
+
+    ``hash`` stands for its tags and text, and ``slot`` for its place in the page: the tags and
+    class names on the way to it. An element inside an article or around the headline has no slot.
+    """
 
     hash: int
+    slot: int | None
     in_article: bool
+    size: int
     first: int
     end: int
 
@@ -77,12 +84,14 @@ def parse_page(html: str) -> tuple[list[Block], list[Subtree]]:
         if text := _tidy("".join(run.text for run in main or runs)):
             blocks.append(Block(text, bool(main) and (closest > 0 or not _is_menu(main))))
             numbers.append(number)
-    subtrees = [
-        Subtree(e.hash, e.closeness > 0, bisect_left(numbers, e.first), bisect_left(numbers, e.end))
-        for e in page.elements
-        if e.tag not in _INLINE
-    ]
-    return blocks, [subtree for subtree in subtrees if subtree.first < subtree.end]
+    subtrees = []
+    for element in page.elements:
+        first, end = bisect_left(numbers, element.first), bisect_left(numbers, element.end)
+        if first < end and element.tag not in _INLINE:
+            in_article = element.closeness > 0
+            slot = None if in_article or element.has_headline else element.slot
+            subtrees.append(Subtree(element.hash, slot, in_article, element.size, first, end))
+    return blocks, subtrees
 
 
 @dataclass(slots=True)
@@ -101,6 +110,7 @@ class _Element:
     has_headline: bool = False
     size: int = 0
     hash: int = 0
+    slot: int = 0
     children: list[str] = field(default_factory=list)
 
 
@@ -200,6 +210,7 @@ def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Elemen
         is_furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
         is_suspect=tag == "form" or is_site_header or not names.isdisjoint(_FURNITURE_WORDS),
         has_headline=tag == "h1" or is_main,
+        slot=crc32(" ".join([tag, *sorted(filter(str.isalpha, names))]).encode(), parent.slot),
     )
 
 

@@ -2,8 +2,8 @@
 
 Each page is parsed once, into blocks of text and hashes of its element subtrees. The hashes are
 counted per host, and a subtree that recurs on many of a host's pages is its template and is deleted
-(Bar-Yossef and Rajagopalan, 2002). What changes from page to page, such as rotating adverts and
-reader comments, cannot recur; it goes if the markup names it or puts it outside the article.
+(Bar-Yossef and Rajagopalan, 2002). Reader comments never recur, and nothing does on a host with few
+pages; such things go if the markup names them or puts them outside the article.
 """
 
 from collections.abc import Iterator
@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 from evenbook.llm.arrays import portions
 from evenbook.llm.html_blocks import parse_page
 from evenbook.llm.text import text_or_empty
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import materialize, materialize_all
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _PORTION_BYTES = 2**21
-_PARSED = """page_id long, url string, blocks array<struct<text string, is_main boolean>>,
-    subtrees array<struct<hash long, in_article boolean, first int, end int>>"""
+_PARSED = """page_id long, url string, blocks array<struct<text string, is_main boolean>>, subtrees
+    array<struct<hash long, slot long, in_article boolean, size int, first int, end int>>"""
+_ROTATING_SHARE, _MAX_ROTATING_TEXT = 0.8, 0.25
 
 
 def extract_main_text(pages: DataFrame, **limits) -> DataFrame:
@@ -57,40 +58,51 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def find_templates(
     parsed: DataFrame, *, min_pages: int = 4, min_share: float = 0.3, article_share: float = 0.8
 ) -> DataFrame:
-    """Each ``host`` with its ``template``: the hashes of the subtrees that many of its pages have.
+    """Each ``host`` with its ``template``: the hashes and slots of the subtrees to delete.
 
-    That is at least ``min_pages`` and ``min_share`` of them. Inside a marked article it takes
-    ``article_share``, so that a much-quoted paragraph stays. Pages with the same content count as
-    one, or an article under several addresses would be its own template. The shares also bound a
-    template's size: it cannot have more subtrees than the average page has, divided by the share.
+    A subtree must be on at least ``min_pages`` and ``min_share`` of the host's pages. Inside a
+    marked article it takes ``article_share``, so that a much-quoted paragraph stays. Adverts and
+    menus that take turns may reach the share together: their slot is part of the template if it has
+    little of the host's text, and four in five of its subtrees are on ``min_pages`` each.
+
+    Pages with the same content count as one, or an article under several addresses would be its
+    own template. The shares bound a template to a few times the subtrees of an average page.
     """
     content = F.expr("xxhash64(filter(blocks, block -> block.is_main).text)")
-    marks = F.expr("array_distinct(transform(subtrees, s -> struct(s.hash, s.in_article)))")
+    mark = "struct(s.hash, s.slot, s.in_article, s.size)"
     distinct_pages = materialize(
         parsed.where("host IS NOT NULL AND size(blocks) > 0")
         .groupBy("host", content.alias("content"))
-        .agg(F.min(marks).alias("marks"))
+        .agg(F.expr(f"min(array_distinct(transform(subtrees, s -> {mark}))) AS marks"))
     )
-    recurring = (
-        distinct_pages.select("host", F.inline("marks").alias("hash", "in_article"))
-        .groupBy("host", "hash", "in_article")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_pages)
+    sites = distinct_pages.groupBy("host").agg(
+        F.count("*").alias("n_pages"), F.sum(F.array_max("marks.size")).alias("site_size")
     )
-    sites = distinct_pages.groupBy("host").agg(F.count("*").alias("n_pages"))
+    marks = distinct_pages.select("host", F.inline("marks"))
+    counted = marks.groupBy(*marks.columns).agg(F.count("*").alias("n"))
+    counted, sites = materialize_all(counted.where("n > 1 OR slot IS NOT NULL"), sites)
+
     share = F.when(F.col("in_article"), article_share).otherwise(min_share)
-    return (
-        recurring.join(materialize(sites), "host")
-        .where(F.col("n") >= share * F.col("n_pages"))
-        .transform(materialize)
-        .groupBy("host")
-        .agg(F.collect_list("hash").alias("template"))
+    subtrees = counted.groupBy("host", "hash", share.alias("share")).agg(F.sum("n").alias("n"))
+    slots = counted.dropna(subset="slot").groupBy("host", F.col("slot").alias("hash"))
+    slots = slots.agg(
+        F.lit(min_share).alias("share"),
+        F.sum("n").alias("n"),
+        F.sum(F.col("n") * F.col("size")).alias("size"),
+        F.sum(F.when(F.col("n") >= min_pages, F.col("n"))).alias("recurring"),
+    ).where(F.col("recurring") >= _ROTATING_SHARE * F.col("n"))
+    frequent = (
+        subtrees.unionByName(slots, allowMissingColumns=True)
+        .where(F.col("n") >= min_pages)
+        .join(sites, "host")
+        .where(f"n >= share * n_pages AND zeroifnull(size) <= {_MAX_ROTATING_TEXT} * site_size")
     )
+    return materialize(frequent).groupBy("host").agg(F.collect_list("hash").alias("template"))
 
 
 def remove_templates(parsed: DataFrame, templates: DataFrame) -> DataFrame:
     """Delete each page's template subtrees, and join the main blocks that are left."""
-    deleted = "filter(subtrees, subtree -> array_contains(template, subtree.hash))"
+    deleted = "filter(subtrees, s -> arrays_overlap(template, array(s.hash, s.slot)))"
     left = "filter(blocks, (block, at) -> NOT exists(deleted, d -> d.first <= at AND at < d.end))"
     return (
         parsed.join(templates, "host", "left")

@@ -88,6 +88,17 @@ def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark):
     }
 
 
+def test_unmarked_adverts_that_take_turns_go_but_much_copied_articles_stay(spark):
+    def page(story: int, advert: int) -> str:
+        body = f"<h1>Title {story}</h1><p>{f'Story {story}. ' * 9}</p>"
+        return f"<div class='box n{story}'>Buy {advert}</div><div class=body>{body}</div>"
+
+    rows = [(n, "http://a.example/", page(n, n % 8 if n else 99)) for n in range(41)]
+    rows += [(n // 5, "http://copies.example/", page(n // 5, n % 8)) for n in range(40)]
+    texts = extract_main_text(frame(spark, PAGES, rows)).collect()
+    assert all(row.text == f"Title {row.page_id}" + f" Story {row.page_id}." * 9 for row in texts)
+
+
 def test_odd_rows_each_get_their_row(spark):
     rows = [(None, None, None), (1, "", ""), *[(2, "http://a.example", "x")] * 5]
     pages = frame(spark, PAGES, rows).selectExpr("*", "1 AS text", "2 AS host", "3 AS blocks")
