@@ -14,7 +14,7 @@ from evenbook.llm.near_dedup import drop_near_copies
 from evenbook.llm.packing import pack_sequences
 from evenbook.llm.queries import documents, training_mix
 from evenbook.llm.text import ascii_lower
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import temporary_steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a data folder through all stages."""
     docs = documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_steps(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs

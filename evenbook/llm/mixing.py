@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from evenbook.llm.arrays import offsets_of, ranges, scramble
 from evenbook.llm.frames import numbered, with_start
-from evenbook.llm.text import SPACE, WORD, document_key, text_or_empty, whole_row, word_count
+from evenbook.llm.text import SPACE, WORD, document_key, let, text_or_empty, whole_row, word_count
 
 Weights = Mapping[str | None, float]
 
@@ -65,10 +65,8 @@ class Mixture:
             .select(key, F.expr("IF(taken < size, spans, NULL) AS cuts"))
         )
         originals = docs.select(whole_row(), document_key(), _source()).select(key, "row")
-        tokens = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
-        taken = F.array_join(F.filter(tokens, lambda _, at: _is_inside(at, F.col("cuts"))), "")
         mixed = takes.join(originals.dropDuplicates(["key"]), "key")
-        mixed = mixed.withColumn("cut", F.when(F.col("cuts").isNotNull(), taken))
+        mixed = mixed.withColumn("cut", _cut(F.col("row.text"), F.col("cuts")))
         columns = {name: F.col("row")[name] for name in docs.columns}
         for name, if_cut in (("text", F.col("cut")), ("n_chars", F.length("cut"))):
             if name in columns:
@@ -252,8 +250,14 @@ def _cut_blocks(laid_out: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _is_inside(at: Column, spans: Column) -> Column:
-    return F.exists(spans, lambda span: (at - span["first"]).between(0, span["length"] - 1))
+def _cut(text: Column, spans: Column) -> Column:
+    """The words of the spans, each with the white space after it; null if the spans are."""
+
+    def pieces(tokens: Column) -> Column:
+        return F.transform(spans, lambda span: F.slice(tokens, span["first"] + 1, span["length"]))
+
+    tokens = F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
+    return F.when(spans.isNotNull(), F.array_join(F.flatten(let(tokens, pieces)), ""))
 
 
 def _source() -> Column:

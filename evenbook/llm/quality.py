@@ -6,14 +6,14 @@ a document fails if it lies far outside the quartiles of its peers. Unlike cutti
 this costs a clean source nothing. Texts are measured where they are read and are never shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.llm import quantile_sketch
-from evenbook.llm.text import WORD, doc_id, text_or_empty, whole_row, words
+from evenbook.llm.text import WORD, doc_id, let, text_or_empty, whole_row, words
 from evenbook.session.scratch import materialize
 
 MIN_WORDS = 20
@@ -166,11 +166,11 @@ def _repeated_words(all_words: Column) -> Column:
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        starts = _let(F.sort_array(placed), _starts_of_repeats)
+        starts = let(F.sort_array(placed), _starts_of_repeats)
         has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeat, _let(starts, _covered_words)).otherwise(0)
+        return F.when(has_repeat, let(starts, _covered_words)).otherwise(0)
 
-    return F.when(F.size(all_words) > REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    return F.when(F.size(all_words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
 
 
 def _starts_of_repeats(ordered: Column) -> Column:
@@ -186,8 +186,3 @@ def _covered_words(starts: Column) -> Column:
         starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
     )
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]

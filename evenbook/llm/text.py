@@ -1,5 +1,6 @@
 """Column expressions over documents: their text, their words and their identity."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -46,3 +47,8 @@ def ascii_lower(text: Column) -> Column:
 def digest(text: Column) -> Column:
     """A 128-bit hash of the text's bytes."""
     return F.unhex(F.md5(text))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` and the functions inside it use it."""
+    return F.transform(F.array(value), body)[0]
