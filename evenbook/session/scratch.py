@@ -46,15 +46,16 @@ def hadoop_path(spark: SparkSession, folder: str):
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute a frame once and go on from its files, which are removed when Spark exits.
 
     Parquet is used instead of ``checkpoint()`` because later readers keep column pruning,
     filter pushdown and true size estimates. The result belongs to ``spark``, if that is given.
+    The ``options`` are those of the Parquet writer.
     """
     spark = spark or frame.sparkSession
     folder = new_folder(spark, "step")
-    frame.write.parquet(folder)
+    frame.write.options(**options).parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     _steps_of_block.get([]).append(folder)
