@@ -20,7 +20,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     actions = list(actions)
     if len(actions) < 2:
         return [action() for action in actions]
-    inheriting = inheritable_thread_target(spark)
+    # Spark notes the running query in a thread's properties, so each needs its own copy of them.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions)) as threads:
-        running = [threads.submit(copy_context().run, inheriting(action)) for action in actions]
+        running = [threads.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

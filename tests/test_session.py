@@ -1,5 +1,7 @@
 """Scratch space and parallel actions."""
 
+from functools import partial
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -47,3 +49,14 @@ def test_a_failure_is_raised_once_all_actions_have_ended(spark):
     with pytest.raises(Stopped):
         run_together(spark, [stop, lambda: counts.append(spark.range(5).count())])
     assert counts == [5]
+
+
+def test_actions_that_run_together_do_not_share_their_properties(spark):
+    all_have_set = Barrier(3)
+
+    def own_value(value: str) -> str:
+        spark.sparkContext.setLocalProperty("evenbook.test", value)
+        all_have_set.wait()
+        return spark.sparkContext.getLocalProperty("evenbook.test")
+
+    assert run_together(spark, [partial(own_value, value) for value in "abc"]) == list("abc")
