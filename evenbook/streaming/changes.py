@@ -64,8 +64,10 @@ class ChangeTable:
         return database.read(self.stored).drop(BATCH_COLUMN)
 
     def apply(self, database: Database, batch_no: int, changes: DataFrame) -> None:
-        """Add a batch's changes. Adding them again after a stop changes nothing."""
-        self._append(database, 0, batch_no, changes)
+        """Add a batch's changes, unless an attempt that then stopped has stored them already."""
+        stored = database.batches(self.stored) if database.exists(self.stored) else ()
+        if not any(name.endswith(f"-{batch_no}") for name in stored):
+            self._append(database, 0, batch_no, changes)
         if not database.exists(self.name):
             folded = f"""SELECT {", ".join([*self.key, *self._aggregates()])}
                 FROM {database.qualified(self.stored)} GROUP BY {", ".join(self.key)}"""

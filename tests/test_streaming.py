@@ -140,7 +140,7 @@ def test_an_alert_is_raised_when_its_wait_ends_and_withdrawn_by_a_late_row(datab
     job = overdue.start_overdue_watch
     deliver(job, left=[(1, "A", 0), (2, "B", 20)], right=[(11, "A", 25), (12, "C", 1)])
     assert alerts() == [1]
-    deliver(job, left=[(3, "C", 25)], right=[(13, "A", 24)], stop_after="append_batch")
+    deliver(job, left=[(3, "C", 25)], right=[(13, "A", 24)], stop_after="set_property")
     assert alerts() == []
     overdue.end_all_waits(database)
     assert alerts() == [2]
