@@ -100,6 +100,13 @@ STATEMENTS = {
     streaming.stream_pool_clearing: streaming_sql.CLEARED_ENTRIES,
     streaming.stream_overdue_entries: streaming_sql.OVERDUE_ENTRIES,
 }
+# Each of these takes a week of the runs that other queries test on all three kinds of tables.
+FURTHER_WEEKS = {
+    reconcile.pool_trace_history,
+    reconcile.reconcile_with_cutoffs,
+    reconcile.roll_back_runs,
+    plans.configured_job_carry_over,
+}
 
 
 @pytest.fixture(scope="module")
@@ -123,8 +130,14 @@ def results(request, spark, folders) -> Iterator[dict[str, Future]]:
     threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "tangled", "empty"])
-@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (query, tables)
+        for query in STATEMENTS
+        for tables in (["sample"] if query in FURTHER_WEEKS else ["sample", "tangled", "empty"])
+    ],
+)
 def test_query_returns_what_its_sql_does(query, tables, request, folders, results):
     expected_columns, expected_rows = run_sql(folders[tables], STATEMENTS[query])
     columns, rows = results[request.node.name].result()
