@@ -54,11 +54,16 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
 
 
 def ngram_counts(texts: pa.Array) -> SparseRows:
-    """How often each whole text, lower-cased and between spaces, has each n-gram."""
+    """How often each whole text, lower-cased and between spaces, has each n-gram.
+
+    ASCII digits and signs tell no language, so they count as spaces.
+    """
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
     lengths = np.array([len(text) for text in padded])
     ends = offsets_of(lengths)[1:]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").clip(min=ord(" "))
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    is_gap = (characters < ord("a")) | ((characters > ord("z")) & (characters < 128))
+    characters = np.where(is_gap, np.uint32(ord(" ")), characters)
 
     # A cell is its row and feature in one integer. N-grams that overrun their text go last.
     overrun = len(texts) << FEATURE_BITS

@@ -66,9 +66,9 @@ def test_the_l1_penalty_makes_the_weights_sparse(spark, model):
 
 
 def test_ngrams_are_counted_inside_each_text():
-    texts = ["Abab", "", "ß\U0001f600 x", "abab"]
+    texts = ["Abab", "", "ß\U0001f600 x", "ab!7ab"]
     row, _, count = ngram_counts(pa.array(texts))
-    for number, text in enumerate(f" {text.lower()} " for text in texts):
+    for number, text in enumerate([" abab ", "  ", " ß\U0001f600 x ", " ab  ab "]):
         grams = Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1))
         assert sorted(count[row == number]) == sorted(grams.values())
 
