@@ -10,10 +10,11 @@ import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.llm.arrays import portions
@@ -24,6 +25,7 @@ from evenbook.llm.char_ngrams import (
     inverse_document_frequencies,
     tf_idf,
 )
+from evenbook.llm.frames import with_start
 from evenbook.llm.text import doc_id, text_or_empty, whole_row
 from evenbook.session.scratch import materialize
 
@@ -108,13 +110,12 @@ def train_language_model(
     """
     labelled = docs.select(F.col("lang").cast("string"), _valid_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    languages, examples = _sample(labelled, examples_per_language)
     idf = inverse_document_frequencies(labelled)
-    state = np.zeros((2, FEATURES, len(sizes)), np.float32)
-    if not sizes:
+    state = np.zeros((2, FEATURES, len(languages)), np.float32)
+    if not languages:
         return LanguageModel((), idf, ftrl.weights(state))
 
-    examples = materialize(_sample(labelled, sizes, examples_per_language))
     set_aside = F.col("number") % _CALIBRATE_ON_EVERY == 0
     shards = math.ceil(examples.where(~set_aside).count() / _EXAMPLES_PER_SHARD)
     for epoch in range(epochs):
@@ -128,7 +129,7 @@ def train_language_model(
             .toArrow()
         )
         state.flat[changes["cell"].to_numpy()] += changes["change"].to_numpy()
-    model = LanguageModel(tuple(sizes), idf, ftrl.weights(state))
+    model = LanguageModel(tuple(languages), idf, ftrl.weights(state))
     return _calibrated(model, examples.where(set_aside))
 
 
@@ -165,15 +166,21 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """``text``, ``label`` and ``number`` of the texts with the least hashes in each language."""
-    label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-    drawn = labelled.select("text", label.alias("label"), F.xxhash64("text").alias("draw"))
-    # Thinning first keeps all but about twice the limit out of the shuffle.
-    share = F.lit([2 * limit / size for size in sizes.values()])[F.col("label")]
-    thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
-    number = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    return thinned.select("text", "label", number.alias("number")).where(F.col("number") <= limit)
+def _sample(labelled: DataFrame, limit: int) -> tuple[list[str], DataFrame]:
+    """The languages, and ``text``, ``label`` and ``number`` of each one's least-hashed texts.
+
+    They are chosen among the hashes alone. At most ``limit`` per language are broadcast.
+    """
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    draws = materialize(drawn.select("lang", "draw").distinct())
+    sizes = dict(sorted(draws.groupBy("lang").count().collect()))
+    label = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
+    language_starts = F.lit([0, *accumulate(sizes.values())])
+    number = F.col("start") + 1 - F.get(language_starts, label.cast("int"))
+    ranked = with_start(draws, ["lang", "draw"], F.lit(1))
+    chosen = ranked.withColumns({"label": label, "number": number}).where(F.col("number") <= limit)
+    examples = drawn.join(F.broadcast(chosen), ["lang", "draw"]).select("text", "label", "number")
+    return list(sizes), materialize(examples.distinct())
 
 
 def _train(ftrl: Ftrl, idf: np.ndarray, start: np.ndarray, shard: pa.Table) -> pa.Table:
