@@ -123,24 +123,32 @@ def _with_digest(docs: DataFrame) -> DataFrame:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``component`` of every ``node`` that resembles another."""
+    """The ``component`` of every ``node`` that shares a bucket."""
     entries = nodes.select("node", "rank.doc_id", F.explode("buckets").alias("bucket"))
     earliest = F.min_by("node", F.coalesce("doc_id", "node")).alias("other")
     buckets = entries.groupBy("bucket").agg(earliest, F.count("*").alias("size")).where("size > 1")
     members = materialize(entries.drop("doc_id").join(materialize(buckets), "bucket"))
-    wanted = members.select("node").distinct().join(nodes, "node").select("node", "digest")
-    touched, _ = sieve(texts.select("digest", "text"), "digest", wanted := materialize(wanted))
+    wanted = members.select("node").distinct().join(nodes.select("node", "digest"), "node")
+    touched, _ = sieve(texts.select("digest", "text"), "digest", wanted)
     texts = materialize(touched.dropDuplicates(["digest"]).join(wanted, "digest").drop("digest"))
 
     followers = members.where("node <> other")
-    links = _verified(followers, texts, likeness)
-    components = connected_components(links)
+    first = connected_components(_verified(followers, texts, likeness))
+    components = _labelled(texts.select("node"), first)
 
-    followers = materialize(_labelled(followers.where("size > 2"), components))
+    followers = _labelled(followers.where("size > 2"), first)
     unsettled = followers.join(materialize(_mixed(followers, "bucket")), "bucket", "semi")
     open_texts = texts.join(unsettled.select("node").distinct(), "node")
-    more = _verified(_pairs_across_classes(open_texts, components, likeness), texts, likeness)
-    return components if more.isEmpty() else connected_components(links.union(more))
+    more = _verified(_pairs_across_classes(open_texts, first, likeness), texts, likeness)
+    return components if more.isEmpty() else _united(components, more)
+
+
+def _united(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links. Only the graph between the linked ones is searched."""
+    others = components.selectExpr("node AS other", "component AS other_component")
+    between = links.join(components, "node").join(others, "other").drop("node", "other")
+    renamed = components.selectExpr("node AS member", "component AS node")
+    return _labelled(renamed, connected_components(between)).selectExpr("member node", "component")
 
 
 def _pairs_across_classes(texts: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
