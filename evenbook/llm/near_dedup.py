@@ -133,22 +133,25 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     texts = materialize(touched.dropDuplicates(["digest"]).join(wanted, "digest").drop("digest"))
 
     followers = members.where("node <> other")
-    first = connected_components(_verified(followers, texts, likeness))
-    components = _labelled(texts.select("node"), first)
+    links = _verified(followers, texts, likeness)
+    # Most classes are one text with its followers, and need no search of a graph.
+    leaders = links.groupBy("node").agg(F.min("other").alias("component"))
+    components = _united(materialize(_labelled(texts.select("node"), leaders)), links)
 
-    followers = _labelled(followers.where("size > 2"), first)
+    followers = followers.where("size > 2").join(components, "node")
     unsettled = followers.join(materialize(_mixed(followers, "bucket")), "bucket", "semi")
     open_texts = texts.join(unsettled.select("node").distinct(), "node")
-    more = _verified(_pairs_across_classes(open_texts, first, likeness), texts, likeness)
+    more = _verified(_pairs_across_classes(open_texts, components, likeness), texts, likeness)
     return components if more.isEmpty() else _united(components, more)
 
 
 def _united(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after more links. Only the graph between the linked ones is searched."""
+    """The components after more links, stored. Only the graph between components is searched."""
     others = components.selectExpr("node AS other", "component AS other_component")
     between = links.join(components, "node").join(others, "other").drop("node", "other")
+    merged = connected_components(between.where("component <> other_component").distinct())
     renamed = components.selectExpr("node AS member", "component AS node")
-    return _labelled(renamed, connected_components(between)).selectExpr("member node", "component")
+    return materialize(_labelled(renamed, merged).selectExpr("member AS node", "component"))
 
 
 def _pairs_across_classes(texts: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
@@ -163,7 +166,7 @@ def _pairs_across_classes(texts: DataFrame, components: DataFrame, likeness: Lik
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place >= needs")
     )
-    rare = materialize(_labelled(rare.drop("count"), components))
+    rare = materialize(rare.drop("count").join(components, "node"))
 
     # Members of a shingle's largest class only get looked up, so they never meet each other.
     largest = (
