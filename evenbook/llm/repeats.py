@@ -32,7 +32,7 @@ from evenbook.llm.arrays import (
 from evenbook.llm.frames import sieve
 from evenbook.llm.suffix_order import longest_previous_factors
 from evenbook.llm.text import DOCUMENT_KEY, document_key, text_or_empty
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import materialize, temporary_steps
 
 MAX_MIN_BYTES = 2**16
 
@@ -63,7 +63,8 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be from 1 to {MAX_MIN_BYTES}, not {min_bytes}")
     texts = docs.select(document_key(), text_or_empty().cast("binary").alias("bytes"))
     crowd = min(crowd, _CROWD_BYTES // (2 * min_bytes))
-    spans = materialize(_merge(_repeated_spans(texts, min_bytes, keep_first, crowd)))
+    with temporary_steps(docs.sparkSession) as keep:
+        spans = keep(_merge(_repeated_spans(texts, min_bytes, keep_first, crowd)))
 
     touched, untouched = sieve(texts, "doc", spans)
     gaps = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, n_bytes),
@@ -86,7 +87,8 @@ def _repeated_spans(texts: DataFrame, window: int, keep_first: bool, crowd: int)
     )
     sortable, spans = [], []
     for anchor_bytes in sorted({-(-window // 3), window - window // 6, window}):
-        stretches = _shared_stretches(passages, window, anchor_bytes, crowd)
+        with temporary_steps(texts.sparkSession) as keep:
+            stretches = keep(_shared_stretches(passages, window, anchor_bytes, crowd))
         sortable.append(stretches.where("NOT is_crowded").drop("is_crowded"))
         crowded = stretches.where("is_crowded")
         if crowded.isEmpty():
@@ -119,7 +121,7 @@ def _shared_stretches(passages: DataFrame, window: int, anchor_bytes: int, crowd
     cut = """inline(transform(sort_array(cuts), cut -> named_struct(
         'start', start + cut.first, 'bytes', substring(bytes, cut.first + 1, cut.length),
         'anchor', cut.anchor, 'is_crowded', cut.is_crowded)))"""
-    return materialize(touched.join(cuts, ["doc", "start"]).selectExpr("doc", cut))
+    return touched.join(cuts, ["doc", "start"]).selectExpr("doc", cut)
 
 
 def _merge_identical(stretches: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
@@ -141,7 +143,8 @@ def _merge(spans: DataFrame) -> DataFrame:
         filter(ends, (end, at) -> at = size(ends) - 1 OR end < get(starts, at + 1)))"""
     return (
         spans.groupBy("doc")
-        .agg(*[F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")])
+        .agg(F.collect_set(F.struct("start", "end")).alias("found"))
+        .selectExpr("doc", "sort_array(found.start) AS starts", "sort_array(found.end) AS ends")
         .select("doc", F.expr(merged).cast("array<struct<start long, end long>>").alias("spans"))
     )
 
