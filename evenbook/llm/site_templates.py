@@ -52,7 +52,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     html = F.make_valid_utf8(text_or_empty("html")).alias("html")
     given = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    return materialize(given.mapInArrow(parse, _PARSED)).withColumn("host", host)
+    parsed = materialize(given.mapInArrow(parse, _PARSED), compression="zstd")
+    return parsed.withColumn("host", host)
 
 
 def find_templates(
