@@ -119,7 +119,8 @@ def mix_sources(
         .withColumn("start", F.col("start") - F.col("source_start"))
     )
     plan = _Plan(sizes, np.rint(targets).astype(np.int64), block_tokens, blocks_per_shard, seed)
-    slots = spark.range(plan.shards).mapInArrow(plan.fill, _SLOTS)
+    # Spark takes the slots for as few as the shards, and would broadcast them.
+    slots = spark.range(plan.shards).mapInArrow(plan.fill, _SLOTS).hint("merge")
     spans = """transform(filter(pieces, piece -> piece.offset < n_tokens), piece -> named_struct(
         'row_no', piece.row_no, 'doc_id', piece.doc_id, 'first', piece.first,
         'length', least(piece.length, n_tokens - piece.offset))) AS spans"""
