@@ -17,7 +17,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbook.llm.arrays import (
@@ -31,7 +31,7 @@ from evenbook.llm.arrays import (
 )
 from evenbook.llm.frames import sieve
 from evenbook.llm.suffix_order import longest_previous_factors
-from evenbook.llm.text import DOCUMENT_KEY, document_key, text_or_empty
+from evenbook.llm.text import DOCUMENT_KEY, document_key, let, text_or_empty
 from evenbook.session.scratch import materialize, temporary_steps
 
 MAX_MIN_BYTES = 2**16
@@ -67,17 +67,24 @@ def remove_repeats(
         spans = keep(_merge(_repeated_spans(texts, min_bytes, keep_first, crowd)))
 
     touched, untouched = sieve(texts, "doc", spans)
-    gaps = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, n_bytes),
-        (first, end) -> string(substring(bytes, first + 1, end - first)))"""
     return (
         touched.join(spans, "doc", "left")
         .unionByName(untouched, allowMissingColumns=True)
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("n_bytes", F.length("bytes").cast("long"))
-        .selectExpr("doc.doc_id", "n_bytes", "spans", f"binary(array_join({gaps}, '')) AS kept")
+        .select("doc.doc_id", "n_bytes", "spans", let(F.col("bytes"), _between_spans).alias("kept"))
     )
 
 
+def _between_spans(data: Column) -> Column:
+    gaps = F.zip_with(
+        F.array_prepend("spans.end", 0),
+        F.array_append("spans.start", F.col("n_bytes")),
+        lambda first, end: F.substring(data, first + 1, end - first).cast("string"),
+    )
+    return F.array_join(gaps, "").cast("binary")
+
+
 def _repeated_spans(texts: DataFrame, window: int, keep_first: bool, crowd: int) -> DataFrame:
     """Spans that cover exactly the windows to remove. They may overlap."""
     # Long texts are cut into passages that overlap, so that each window lies in exactly one.
@@ -118,10 +125,21 @@ def _shared_stretches(passages: DataFrame, window: int, anchor_bytes: int, crowd
         .agg(F.collect_set(F.struct("first", "length", "anchor", "is_crowded")).alias("cuts"))
     )
     touched, _ = sieve(passages, "doc", cuts)
-    cut = """inline(transform(sort_array(cuts), cut -> named_struct(
-        'start', start + cut.first, 'bytes', substring(bytes, cut.first + 1, cut.length),
-        'anchor', cut.anchor, 'is_crowded', cut.is_crowded)))"""
-    return touched.join(cuts, ["doc", "start"]).selectExpr("doc", cut)
+    # Spark copies a binary column wherever it is mentioned, which would be once for each cut.
+    stretches = let(F.col("bytes"), _cut_out)
+    return touched.join(cuts, ["doc", "start"]).select("doc", F.inline(stretches))
+
+
+def _cut_out(passage: Column) -> Column:
+    def stretch(cut: Column) -> Column:
+        return F.struct(
+            (F.col("start") + cut["first"]).alias("start"),
+            F.substring(passage, cut["first"] + 1, cut["length"]).alias("bytes"),
+            cut["anchor"].alias("anchor"),
+            cut["is_crowded"].alias("is_crowded"),
+        )
+
+    return F.transform(F.sort_array("cuts"), stretch)
 
 
 def _merge_identical(stretches: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
