@@ -8,7 +8,7 @@ are shuffled, and a large source is spread over as many tasks as its size calls
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle
 
@@ -23,6 +23,8 @@ from evenbook.llm.text import SPACE, WORD, document_key, let, text_or_empty, who
 
 Weights = Mapping[str | None, float]
 
+MAX_SOURCES = 1_000_000
+
 _FEISTEL_STEPS = 4
 _SLOTS = "shard long, position long, source_no long, epoch long, block long, n_tokens long"
 
@@ -91,10 +93,11 @@ def mix_sources(
     null or empty one has no tokens and is never taken. A null source has the weight of ``None``,
     and a source without a weight gives nothing. Rows with null or repeated ids each count. The mix
     depends only on the rows and the seed, not on their partitioning, and no rows give no blocks.
+    Every task holds the weights, so more than :data:`MAX_SOURCES` raise ``ValueError``.
     """
     if min(max_epochs, block_tokens, blocks_per_shard) < 1 or min([scale, *weights.values()]) < 0:
         raise ValueError("Epochs, blocks and shards need a size, and no weight may be negative")
-    spark, names = docs.sparkSession, sorted(weights, key=_by_code_point)
+    spark, names = docs.sparkSession, _in_order(weights)
     size = word_count(text_or_empty()).alias("size")
     sized = numbered(docs.select(document_key(), _source(), size))
 
@@ -133,8 +136,8 @@ def mix_sources(
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
     """Deal a repeating pattern of weights to the sources, by code point and with null last."""
-    names = [row.source for row in docs.select(_source()).distinct().collect()]
-    return dict(zip(sorted(names, key=_by_code_point), cycle(pattern)))
+    found = docs.select(_source()).distinct().take(MAX_SOURCES + 1)
+    return dict(zip(_in_order([row.source for row in found]), cycle(pattern)))
 
 
 def capped_targets(weights: Sequence[float], caps: Sequence[float], total: float) -> np.ndarray:
@@ -265,5 +268,8 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _by_code_point(name: str | None) -> tuple[bool, str]:
-    return name is None, name or ""
+def _in_order(names: Collection[str | None]) -> list[str | None]:
+    """The sources by code point and with null last, unless they are too many to broadcast."""
+    if len(names) > MAX_SOURCES:
+        raise ValueError(f"A mix has at most {MAX_SOURCES:,} sources; group them more coarsely")
+    return sorted(names, key=lambda name: (name is None, name or ""))

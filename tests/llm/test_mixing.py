@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from evenbook.llm import queries
+from evenbook.llm import mixing, queries
 from evenbook.llm.mixing import capped_targets, cyclic_weights, mix_sources, permute
 from tests.llm.corpus import (
     doc,
@@ -126,6 +126,16 @@ def test_odd_rows_come_whole_and_other_columns_pass_through(spark):
     )
 
 
+def test_too_many_sources_are_refused_and_never_cut_off(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
+    docs = docs_of(spark, [doc(number, "word", source=str(number)) for number in range(4)])
+    assert len(cyclic_weights(docs.where("doc_id > 0"), [1])) == 3
+    with pytest.raises(ValueError, match="at most 3 sources"):
+        cyclic_weights(docs, [1])
+    with pytest.raises(ValueError, match="at most 3 sources"):
+        mix_sources(docs, WEIGHTS)
+
+
 def test_no_rows_give_no_blocks(spark):
     mixture = queries.training_mix(docs_of(spark, []))
     assert mixture.blocks.count() == mixture.usage().count() == 0
