@@ -30,6 +30,7 @@ from evenbook.llm.text import doc_id, text_or_empty, whole_row
 from evenbook.session.scratch import materialize
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
 _EXAMPLES_PER_SHARD = 2_000
@@ -106,7 +107,8 @@ def train_language_model(
     The IDF counts all of them. Weights and temperature are fitted on at most
     ``examples_per_language`` distinct texts of each language, chosen by their hash, so repeated
     rows weigh once. With too few examples to calibrate on, the temperature stays 1. With none at
-    all, the model knows no language.
+    all, the model knows no language. Every task holds the weights, a megabyte per language, so more
+    than :data:`MAX_LANGUAGES` labels raise ``ValueError``.
     """
     labelled = docs.select(F.col("lang").cast("string"), _valid_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -173,7 +175,9 @@ def _sample(labelled: DataFrame, limit: int) -> tuple[list[str], DataFrame]:
     """
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
     draws = materialize(drawn.select("lang", "draw").distinct())
-    sizes = dict(sorted(draws.groupBy("lang").count().collect()))
+    sizes = dict(sorted(draws.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"A model has at most {MAX_LANGUAGES} languages, but lang has more values")
     label = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
     language_starts = F.lit([0, *accumulate(sizes.values())])
     number = F.col("start") + 1 - F.get(language_starts, label.cast("int"))

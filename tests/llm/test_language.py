@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from evenbook.llm import queries
+from evenbook.llm import language, queries
 from evenbook.llm.char_ngrams import ngram_counts
 from evenbook.llm.language import Ftrl, identify_languages, keep_identified, train_language_model
 from tests.llm.corpus import (
@@ -98,6 +98,12 @@ def test_the_filter_keeps_wanted_languages_and_passes_other_columns_through(spar
     assert keep_identified(docs.limit(0), model).isEmpty()
 
 
+def test_too_many_labels_are_refused_and_never_cut_off(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="at most 2 languages"):
+        train_language_model(docs_of(spark, short_texts(1, 30)))
+
+
 def test_without_labels_nothing_is_known_and_only_letterless_texts_go(spark):
     docs = docs_of(spark, [doc(1, "some words", None), doc(2, "123", "en")])
     model = train_language_model(docs)
