@@ -4,10 +4,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbook.session.scratch import materialize
+from evenbook.session.scratch import hadoop_path, materialize, new_folder
 
 
 def fit_probability(examples: DataFrame) -> PipelineModel:
@@ -15,7 +15,8 @@ def fit_probability(examples: DataFrame) -> PipelineModel:
     examples = _training_set(examples.withColumn("label", F.col("label").cast("double")))
     if examples.isEmpty():
         return PipelineModel([])
-    return Pipeline(stages=[LogisticRegression(regParam=0.001, tol=1e-4)]).fit(examples)
+    fitted = Pipeline(stages=[LogisticRegression(regParam=0.001, tol=1e-4)]).fit(examples)
+    return _without_summary(fitted, examples.sparkSession)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -43,3 +44,15 @@ def fit_category(examples: DataFrame, name: str) -> PipelineModel:
 def _training_set(examples: DataFrame) -> DataFrame:
     """The examples in evenly sized files, since every step of the training runs a task on each."""
     return materialize(examples.select("features", "label").hint("rebalance"))
+
+
+def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model as it is saved, which leaves out its training summary.
+
+    The summary holds the session, and a session that has observed a query cannot be sent to the
+    tasks that score.
+    """
+    model.save(folder := new_folder(spark, "model"))
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return PipelineModel.load(folder)

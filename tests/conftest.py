@@ -4,7 +4,8 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from evenbook.session.settings import session_builder
 from evenbook.sources.database import Database
@@ -36,6 +37,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def observing_session(spark) -> SparkSession:
+    """A session that has observed a query, as every traced append does."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    return spark
+
+
 @pytest.fixture
 def database(spark) -> Database:
     return Database.scratch(spark)

@@ -60,6 +60,11 @@ def test_pair_scores_tell_later_verdicts_apart_and_a_saved_model_repeats_them(
     assert bag(queries.score_reviews(spark, medium_dir, model_dir)) == bag(scores)
 
 
+def test_pairs_are_scored_in_a_session_that_has_observed_a_query(observing_session, tangled_dir):
+    scores = queries.learn_pair_score(observing_session, tangled_dir).toPandas().score
+    assert scores.between(0, 1).all() and scores.nunique() > 1
+
+
 def test_reasons_of_later_pairs_are_mostly_right(spark, medium_dir):
     predicted = with_reviews(spark, medium_dir, queries.learn_break_reason(spark, medium_dir))
     explained = predicted.dropna(subset="reason")
