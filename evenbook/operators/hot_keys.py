@@ -3,11 +3,12 @@
 A small sample tells which keys are hot. It only chooses the route that a key's rows take: every
 route handles all of its rows exactly, so no result depends on the sample.
 
-A key is hot if it would fill half a shuffle partition on its own. So there are at most twice as
-many hot keys as shuffle partitions, whatever the size of the data. That is the bound on all that
-is collected here, and on the per-key summaries that other operators broadcast.
+A key is hot if it would fill half a shuffle partition on its own, or has more rows than one task
+should hold. So there are at most two hot keys for each partition that the data needs. That is the
+bound on all that is collected here, and on the per-key summaries that other operators broadcast.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,12 @@ Key = Sequence[str]
 
 MIN_HOT_ROWS_SETTING = "spark.evenbook.minHotRows"
 SMALL_INPUT_SETTING = "spark.evenbook.smallInputBytes"
-_DEFAULTS = {MIN_HOT_ROWS_SETTING: 10_000, SMALL_INPUT_SETTING: 16 * 2**20}
+TASK_ROWS_SETTING = "spark.evenbook.rowsPerTask"
+_DEFAULTS = {
+    MIN_HOT_ROWS_SETTING: 10_000,
+    SMALL_INPUT_SETTING: 16 * 2**20,
+    TASK_ROWS_SETTING: 200_000,
+}
 _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY = 100
 _BLOCKS_OF_SMALLEST_HOT_KEY = 10
 
@@ -33,13 +39,14 @@ class Limits:
 
     min_hot_rows: int
     small_input_bytes: int
+    task_rows: int
     partitions: int
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":
         """The limits in force in a session."""
-        rows, size = (int(spark.conf.get(name, str(value))) for name, value in _DEFAULTS.items())
-        return cls(rows, size, shuffle_partitions(spark))
+        chosen = [int(spark.conf.get(name, str(value))) for name, value in _DEFAULTS.items()]
+        return cls(*chosen, shuffle_partitions(spark))
 
     @property
     def fraction(self) -> float:
@@ -64,9 +71,13 @@ class Limits:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a key's hot values. False if there are none."""
+    """The hashes of a key's hot values. False if there are none.
+
+    ``other_rows`` estimates the rows under all other values; 0 if they are too few to matter.
+    """
 
     hashes: tuple[int, ...] = ()
+    other_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -76,6 +87,19 @@ class HotKeys:
         listed = ", ".join(map(str, self.hashes))
         return F.expr(f"{_hash(key)} IN ({listed})" if self else "false")
 
+    def partition_others(self, others: DataFrame, *columns: str) -> DataFrame:
+        """Partition the rows that are not hot, into more tasks the more rows there are.
+
+        Spark sizes tasks by their compressed input, though each sort and aggregation of a stage
+        holds all the task's rows in memory. A fixed number keeps it from merging the partitions.
+        """
+        spark = others.sparkSession
+        tasks = math.ceil(self.other_rows / Limits.of(spark).task_rows)
+        if tasks <= 1:
+            return others.repartition(*columns)
+        cores = spark.sparkContext.defaultParallelism
+        return others.repartition(cores * math.ceil(tasks / cores), *columns)
+
 
 def is_complete(key: Key) -> Column:
     """True where no part of the key is null."""
@@ -107,10 +131,12 @@ def sample_hot_keys(frame: DataFrame, *keys: Key) -> list[HotKeys]:
         .agg((F.count("*") / limits.fraction).alias("rows"))
     )
     hot = counted.where(F.col("rows") >= _threshold(counted, limits)).collect()
-    return [
-        HotKeys(tuple(sorted(found.hash for found in hot if found.key_no == key_no)))
+    all_rows = max((found.rows for found in hot), default=0)
+    by_key = [
+        {found.hash: found.rows for found in hot if found.key_no == key_no}
         for key_no in range(len(keys))
     ]
+    return [HotKeys(tuple(sorted(own)), round(all_rows - sum(own.values()))) for own in by_key]
 
 
 def find_hot_join_keys(keys: DataFrame, on: Sequence[str]) -> HotKeys:
@@ -146,7 +172,8 @@ def count_sides(keys: DataFrame, *group: str) -> DataFrame:
 def _threshold(counted: DataFrame, limits: Limits) -> Column:
     """The ``rows`` from which a key is hot, where the greatest count is that of all rows."""
     all_rows = counted.agg(F.max("rows")).scalar()
-    return F.greatest(F.lit(limits.min_hot_rows), all_rows / limits.max_hot_keys)
+    too_many = F.least(all_rows / limits.max_hot_keys, F.lit(limits.task_rows))
+    return F.greatest(F.lit(limits.min_hot_rows), too_many)
 
 
 def _hash(key: Key) -> str:

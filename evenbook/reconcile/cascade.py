@@ -76,7 +76,7 @@ def mark(
         f"CAST(NULL AS {_MARK_TYPE}) AS _mark",
     )
     (hot_amounts,) = find_hot_keys(rows, ["_cents"])
-    ordinary = rows.where(~hot_amounts.cover(["_cents"])).repartition("_cents")
+    ordinary = hot_amounts.partition_others(rows.where(~hot_amounts.cover(["_cents"])), "_cents")
     crowded = rows.where(hot_amounts.cover(["_cents"]))
     if distinct:
         ordinary, crowded = ordinary.distinct(), crowded.distinct()

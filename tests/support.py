@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenbook.operators.hot_keys import MIN_HOT_ROWS_SETTING, SMALL_INPUT_SETTING
+from evenbook.operators.hot_keys import MIN_HOT_ROWS_SETTING, SMALL_INPUT_SETTING, TASK_ROWS_SETTING
 from evenbook.period import FIRST_DATE
 from evenbook.sources.ledgers import CANONICAL_SCHEMA, table_path
 from tests.tables import SCHEMAS
@@ -25,6 +25,7 @@ SMALL_KEYS_ARE_HOT = {
     SMALL_INPUT_SETTING: "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+SMALL_TASKS = {MIN_HOT_ROWS_SETTING: "100", SMALL_INPUT_SETTING: "0", TASK_ROWS_SETTING: "1000"}
 COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
 
 

@@ -19,7 +19,7 @@ from evenbook.reconcile.passes import (
     with_enable_flags,
 )
 from evenbook.sources.ledgers import LEFT, RIGHT, THIRD, read_ledgers
-from tests.support import bag, executed_plan, largest_share, row, settings, stacked
+from tests.support import SMALL_TASKS, bag, executed_plan, largest_share, row, settings, stacked
 
 # A left and a right row as card, day, reissued and guarantor, and the pass that must pair them.
 CASES = {
@@ -78,6 +78,16 @@ def test_all_passes_share_one_shuffle_of_the_needed_columns(spark, small_dir):
     assert "description" not in plan
 
 
+@pytest.mark.parametrize(("size", "distinct"), [(8_000, False), (24_000, False), (24_000, True)])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, size, distinct):
+    both = stacked(spark, row(LEFT, 1, "A", 1), row(RIGHT, 1, "A", 1, day=1))
+    numbers = spark.range(size // 2).selectExpr("id", "CAST(id AS decimal(18,2)) AS amount")
+    with settings(spark, SMALL_TASKS):
+        marked = cascade.mark(numbers.crossJoin(both.drop("id", "amount")), distinct=distinct)
+        by_task = bag(marked.where("pass_no = 5").select(F.spark_partition_id()))
+    assert by_task.total() == size and max(by_task.values()) < 1_250
+
+
 def test_a_hot_key_is_marked_and_paired_in_many_tasks(spark, small_keys_are_hot):
     rows = [row(ledger, number, "A", 5) for ledger in (LEFT, RIGHT) for number in range(80)]
     marked = cascade.mark(stacked(spark, *rows), [EXACT_PASS])

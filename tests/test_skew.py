@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from evenbook.operators.hot_keys import MIN_HOT_ROWS_SETTING, Limits, find_hot_keys
 from evenbook.operators.ordered import with_neighbours, with_position, with_running_total, zip_sides
 from evenbook.operators.skew import look_up, place_in_grid, spread_join, with_group_totals
-from tests.support import COALESCING, bag, executed_plan, frame, largest_share, settings
+from tests.support import (
+    COALESCING,
+    SMALL_TASKS,
+    bag,
+    executed_plan,
+    frame,
+    largest_share,
+    settings,
+)
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_hot")
 
@@ -34,6 +42,14 @@ def test_the_number_of_hot_keys_is_bounded_by_the_partitions(spark):
     assert len(hot.hashes) <= Limits.of(spark).max_hot_keys
 
 
+def test_a_key_too_large_for_a_task_is_hot_however_few_the_partitions(spark):
+    rows = spark.range(30_000).selectExpr("IF(id < 1500, -1, id) AS key")
+    with settings(spark, SMALL_TASKS):
+        (hot,) = find_hot_keys(rows, ["key"])
+    assert bag(rows.where(hot.cover(["key"]))) == {(-1,): 1_500}
+    assert hot.other_rows == 28_500
+
+
 def test_a_sample_finds_the_key_that_holds_a_third(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
     with settings(spark, {MIN_HOT_ROWS_SETTING: "10000"}):
