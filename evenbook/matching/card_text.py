@@ -53,7 +53,8 @@ def mistyped(pools: DataFrame) -> DataFrame:
     listed = ", ".join(f"'{kind}', {position}" for kind, position in _KEYING_ERRORS)
     errors = f"stack({len(_KEYING_ERRORS)}, {listed}) AS (error_kind, error_position)"
     variants = _texts(rivals).selectExpr("*", errors).withColumn("remainder", _remainder())
-    links = _link(variants, ["error_kind", "error_position", "remainder"])
+    # Spark does not foresee that each text becomes 31 rows, and would broadcast them all.
+    links = _link(variants.hint("merge"), ["error_kind", "error_position", "remainder"])
     return _entry_pairs(rivals, links).select("left_id", "right_id", "error_kind", "error_position")
 
 
