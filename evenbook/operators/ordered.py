@@ -2,8 +2,8 @@
 
 Ordinary groups use a plain window. A hot group is cut into consecutive slices by range
 partitioning, the window runs per slice, and what a slice needs from the others comes from a
-summary of one row per slice. That summary has at most six rows for each shuffle partition,
-whatever the size of the data, so it is broadcast.
+summary of one row per slice. That summary has at most four rows for each shuffle partition
+and one more for each hot group, so it is broadcast.
 
 In every function, ``group`` has no nulls and ``order`` tells a group's rows apart. With
 ``distinct`` the frame may hold copies of a row; they count once, at the cost of no extra shuffle.
@@ -173,7 +173,7 @@ def _running_totals(
 
 def _route(frame: DataFrame, group: Sequence[str], order: Sequence[str], distinct: bool) -> _Routes:
     (hot,) = find_hot_keys(frame, group)
-    ordinary = frame.where(~hot.cover(group)).repartition(*group)
+    ordinary = hot.partition_others(frame.where(~hot.cover(group)), *group)
     crowded = frame.where(hot.cover(group))
     if distinct:
         ordinary, crowded = ordinary.distinct(), crowded.distinct()
