@@ -35,7 +35,8 @@ def within_days(ledgers: DataFrame, days_before: int = 1, days_after: int = 3) -
     marked = cascade.mark(complete_rows(ledgers), [EXACT_PASS], distinct=True)
     rest = materialize(cascade.unpaired(marked))
     lags = [lag for lag in range(-days_before, days_after + 1) if lag]
-    expected = _shifted(side(rest, LEFT, *EXACT_KEY), lags)
+    # Spark does not foresee the copy for each lag, and would broadcast them all.
+    expected = _shifted(side(rest, LEFT, *EXACT_KEY), lags).hint("merge")
     found = spread_join(expected, side(rest, RIGHT, *EXACT_KEY), EXACT_KEY)
     return found.select("left_id", "right_id", "card", "amount", "lag_days")
 
