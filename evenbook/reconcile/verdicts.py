@@ -11,7 +11,7 @@ from evenbook.reconcile import cascade
 from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import LEFT_RIGHT, LEFT_RIGHT_PASSES, Pass, enabled
 from evenbook.session.scratch import materialize, materialize_all
-from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, ENTRY_KEY, entries
+from evenbook.sources.ledgers import BOTH_SIDES, CANONICAL, ENTRY_KEY, members
 from evenbook.sources.reviews import final_verdicts, with_entries
 
 CONFIRMED_PASS, CONFIRMED_STAGE = 0, "CONFIRMED"
@@ -31,12 +31,15 @@ def reconcile_with_verdicts(
     """
     if not books.begin(run_id):
         return
-    taken, decided = materialize_all(entries(ledgers, *CANONICAL[1:]), final_verdicts(reviews))
-    verdicts = materialize(with_entries(decided, taken))
+    decided = materialize(final_verdicts(reviews))
+    taken = materialize(_flagged_entries(ledgers, decided))
+    verdicts = materialize(with_entries(decided, taken.where("reviewed")))
     confirmed, rejected = verdicts.where("is_match"), verdicts.where("NOT is_match")
     settled = confirmed.selectExpr("inline(array(left, right))").select(*ENTRY_KEY).distinct()
-    undecided = taken.dropna(subset="card").join(settled, list(ENTRY_KEY), "anti")
-    undecided, barred = materialize_all(undecided, _barred(rejected, passes))
+    usable = taken.dropna(subset="card")
+    unsettled = usable.where("reviewed").join(settled, list(ENTRY_KEY), "anti")
+    unsettled, barred = materialize_all(unsettled, _barred(rejected, passes))
+    undecided = usable.where("NOT reviewed").unionByName(unsettled)
 
     paired, still_open = _run_avoiding(undecided, barred, enabled(passes))
     made = cascade.pairs(paired, passes).join(barred, _PAIR, "anti")
@@ -46,20 +49,27 @@ def reconcile_with_verdicts(
         F.lit(CONFIRMED_PASS).alias("pass_no"),
         F.lit(CONFIRMED_STAGE).alias("stage"),
     )
-    grown = books.pools(BOTH_SIDES).unionByName(still_open)
+    grown = books.pools(BOTH_SIDES).unionByName(still_open.drop("reviewed"))
     books.close(run_id, grown, BOTH_SIDES, {LEFT_RIGHT: booked.union(made[booked.columns])})
 
 
+def _flagged_entries(ledgers: DataFrame, decided: DataFrame) -> DataFrame:
+    """Each entry once, ``reviewed`` if a verdict names it. Only those need to be joined again."""
+    named = members(decided).distinct().withColumn("reviewed", F.lit(True))
+    flagged = look_up(ledgers.select("ledger", *CANONICAL), named, ENTRY_KEY, "left")
+    return flagged.fillna(False, "reviewed").distinct()
+
+
 def _barred(rejected: DataFrame, passes: Sequence[Pass]) -> DataFrame:
     """Both entries of each rejected pair, once for every ``pass_no`` that could make it."""
     links = ", ".join(f"struct({rule.number} AS pass_no, {rule.link_sql} link)" for rule in passes)
-    members = (
+    linked = (
         rejected.where("left.amount = right.amount")
         .selectExpr(*_PAIR, "inline(array(left, right))")
         .selectExpr(*_PAIR, *ENTRY_KEY, f"inline(array({links}))")
         .where("link.card IS NOT NULL")
     )
-    return _whole_pairs(members, "pass_no", "link").drop("link")
+    return _whole_pairs(linked, "pass_no", "link").drop("link")
 
 
 def _run_avoiding(
@@ -85,12 +95,13 @@ def _run_avoiding(
 
 def _without_partners(marked: DataFrame, barred: DataFrame) -> DataFrame:
     """The entries that have as many rejected pairs under their mark as partners."""
-    refused = _whole_pairs(look_up(barred, cascade.paired(marked), [*ENTRY_KEY, "pass_no"]))
+    doubtful = cascade.paired(marked).where("reviewed")
+    refused = _whole_pairs(look_up(barred, doubtful, [*ENTRY_KEY, "pass_no"]))
     counted = refused.groupBy(*marked.columns).count()
     return counted.where("count = partners").drop("count", *cascade.MARKS)
 
 
-def _whole_pairs(members: DataFrame, *agreeing: str) -> DataFrame:
+def _whole_pairs(halves: DataFrame, *agreeing: str) -> DataFrame:
     """The members of the pairs whose two entries are both there and agree in these columns."""
     present = F.count("*").over(Window.partitionBy(*_PAIR, *agreeing))
-    return members.withColumn("present", present).where("present = 2").drop("present")
+    return halves.withColumn("present", present).where("present = 2").drop("present")

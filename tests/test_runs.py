@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from evenbook.matching.in_order import net_pools
@@ -12,6 +13,7 @@ from evenbook.reconcile.books import Books
 from evenbook.reconcile.passes import numbered
 from evenbook.reconcile.restate import restate
 from evenbook.reconcile.verdicts import reconcile_with_verdicts
+from evenbook.session.scratch import shared_folder
 from evenbook.sources.feed import FEED_SCHEMA
 from evenbook.sources.ledgers import ALL_LEDGERS, LEFT, RIGHT
 from tests.support import bag, files_under, frame, row, stacked
@@ -101,6 +103,21 @@ def test_entries_of_a_rejected_pair_find_other_partners_or_stay_open(spark, data
     assert pooled(books) == [11, 13]
 
 
+def test_entries_without_a_review_are_stored_only_before_and_after_the_passes(spark, database):
+    rows = [row(ledger, number, "A", number) for ledger in (LEFT, RIGHT) for number in range(500)]
+    reviews = frame(
+        spark,
+        "review_id long, left_id long, right_id long, is_match boolean, reviewed_at timestamp_ntz",
+        [(1, 7, 7, True, datetime(2024, 3, 1))],
+    )
+    books, earlier = Books(database), files_under(shared_folder(spark))
+    reconcile_with_verdicts(books, "reviewed", stacked(spark, *rows), reviews)
+    written = files_under(shared_folder(spark)) - earlier
+    steps = [path for path in written if path.match("evenbook-step-*/part-*")]
+    assert bag(books.pairs(), "pass_no") == {(0,): 1, (1,): 499}
+    assert len(rows) <= sum(pq.read_metadata(path).num_rows for path in steps) < 2.1 * len(rows)
+
+
 def test_netting_takes_every_copy_of_a_netted_entry_out_of_its_pool(spark, database):
     rows = [row(LEFT, 1, "A", 5)] * 2 + [row(LEFT, 2, "A", -5), row(LEFT, 3, "A", 5, day=1)]
     books = Books(database, stacked(spark, *rows, row(RIGHT, 2, "A", -5)))
