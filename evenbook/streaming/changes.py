@@ -68,6 +68,9 @@ class ChangeTable:
         stored = database.batches(self.stored) if database.exists(self.stored) else ()
         if not any(name.endswith(f"-{batch_no}") for name in stored):
             self._append(database, 0, batch_no, changes)
+        else:
+            # A stream commits its state only for a batch that has been computed in full.
+            changes.write.format("noop").mode("append").save()
         if not database.exists(self.name):
             folded = f"""SELECT {", ".join([*self.key, *self._aggregates()])}
                 FROM {database.qualified(self.stored)} GROUP BY {", ".join(self.key)}"""
