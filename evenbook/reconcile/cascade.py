@@ -15,14 +15,17 @@ A marked frame has these columns besides its input's, all null if no pass paired
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenbook.functions.names import literal
 from evenbook.operators.hot_keys import HotKeys, find_hot_keys, sample_hot_keys
 from evenbook.operators.skew import GRID_CELL, look_up, place_in_grid, with_group_totals
+from evenbook.reconcile.counting import mark_partition
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass, by_pass, enabled
 from evenbook.session.scratch import materialize
 from evenbook.session.settings import shuffle_partitions
@@ -62,8 +65,9 @@ def mark(
 
     ``carried`` rows sit out the first pass. With ``distinct``, copies of a row count once.
 
-    Every pass needs equal amounts, so a single shuffle by amount serves them all. Only the rows
-    with a hot amount take a longer route.
+    Every pass needs equal amounts, so a single shuffle by amount serves them all. A sample bounds
+    the tasks of a large input, which can therefore count their keys in memory; without that bound
+    each pass is a window. Only the rows with a hot amount take a longer route.
     """
     rows = rows.withColumn("_sits_out", F.lit(False))
     if carried is not None:
@@ -80,10 +84,26 @@ def mark(
     crowded = rows.where(hot_amounts.cover(["_cents"]))
     if distinct:
         ordinary, crowded = ordinary.distinct(), crowded.distinct()
-    marked = _run_passes(ordinary, passes, _within_partitions)
+    if hot_amounts.other_rows:
+        marked = _mark_in_memory(ordinary, passes)
+    else:
+        marked = _unpacked(_run_passes(ordinary, passes, _within_partitions))
     if hot_amounts:
-        marked = marked.unionByName(_mark_crowded(materialize(crowded), passes))
-    return marked.selectExpr("* EXCEPT (_sits_out, _cents, _weight, _mark)", "_mark.*")
+        marked = marked.unionByName(_unpacked(_mark_crowded(materialize(crowded), passes)))
+    return marked
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (_sits_out, _cents, _weight, _mark)", "_mark.*")
+
+
+def _mark_in_memory(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    """Mark rows that lie in tasks of a bounded size, each with all that it can pair with."""
+    rows = rows.drop("_weight", "_mark")
+    rules = [asdict(rule) | {"opens": rule == passes[0]} for rule in enabled(passes)]
+    kept = rows.drop("_sits_out", "_cents").schema
+    schema = StructType([*kept, *StructType.fromDDL(_MARK_TYPE)])
+    return rows.mapInArrow(partial(mark_partition, rules), schema)
 
 
 def _mark_crowded(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
