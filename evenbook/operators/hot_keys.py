@@ -87,7 +87,7 @@ class HotKeys:
         listed = ", ".join(map(str, self.hashes))
         return F.expr(f"{_hash(key)} IN ({listed})" if self else "false")
 
-    def partition_others(self, others: DataFrame, *columns: str) -> DataFrame:
+    def partition_others(self, others: DataFrame, *columns: str | Column) -> DataFrame:
         """Partition the rows that are not hot, into more tasks the more rows there are.
 
         Spark sizes tasks by their compressed input, though each sort and aggregation of a stage
@@ -143,16 +143,18 @@ def find_hot_join_keys(keys: DataFrame, on: Sequence[str]) -> HotKeys:
     """The keys of a join that are hot by the work they cause: their rows plus their pairs.
 
     ``keys`` holds both sides' keys and ``_is_left``. Small inputs are sampled too, since few rows
-    can make many pairs.
+    can make many pairs. A key with a null part makes none.
     """
     limits = Limits.of(keys.sparkSession)
     sample = keys.sample(limits.fraction, seed=0)
     left_rows = F.col("_left_rows") / limits.fraction
     right_rows = F.col("_right_rows") / limits.fraction
     # The null hash stands for the whole input, against which the keys are measured.
-    hashed = sample.selectExpr("_is_left", f"explode(array({_hash(on)}, NULL)) AS hash")
-    counted = count_sides(hashed, "hash").withColumn("rows", left_rows + right_rows)
-    work = F.col("rows") + left_rows * right_rows
+    hashed = sample.selectExpr("*", f"explode(array({_hash(on)}, NULL)) AS _hash")
+    pairable = F.col("_hash").isNotNull() & is_complete(on)
+    hashed = hashed.select("_is_left", F.col("_hash").alias("hash"), pairable.alias("pairable"))
+    counted = count_sides(hashed, "hash", "pairable").withColumn("rows", left_rows + right_rows)
+    work = F.col("rows") + F.when(F.col("pairable"), left_rows * right_rows).otherwise(0)
     largest = (
         counted.where(F.greatest(left_rows, right_rows) > limits.block_rows)
         .where(work >= _threshold(counted, limits))

@@ -71,6 +71,14 @@ def test_spread_join_splits_the_pairs_of_one_key(spark):
         assert largest_share(spread_join(left, right, ["key"], "full")) < 0.4
 
 
+def test_a_few_rows_with_null_keys_do_not_send_a_join_through_the_grid(spark):
+    counts = {None: 15, **dict.fromkeys(map(str, range(400)), 1)}
+    left, right = keyed(spark, "l", counts), keyed(spark, "r", counts)
+    joined = spread_join(left, right, ["key"], "full")
+    assert "Generate" not in executed_plan(joined)
+    assert bag(joined) == bag(left.join(right, ["key"], "full"))
+
+
 def test_a_task_that_runs_again_puts_each_row_in_the_same_cells(spark):
     rows = keyed(spark, "n", {"hot": 40}).selectExpr("*", "40 AS size")
     forwards, backwards = (rows.sortWithinPartitions("n", ascending=up) for up in (True, False))
