@@ -27,6 +27,8 @@ from evenbook.operators.hot_keys import HotKeys, find_hot_keys, sample_hot_keys
 from evenbook.operators.skew import GRID_CELL, look_up, place_in_grid, with_group_totals
 from evenbook.reconcile.counting import mark_partition
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass, by_pass, enabled
+from evenbook.reconcile.prospects import with_links
+from evenbook.session.concurrent import run_together
 from evenbook.session.scratch import materialize
 from evenbook.session.settings import shuffle_partitions
 
@@ -89,7 +91,7 @@ def mark(
     else:
         marked = _unpacked(_run_passes(ordinary, passes, _within_partitions))
     if hot_amounts:
-        marked = marked.unionByName(_unpacked(_mark_crowded(materialize(crowded), passes)))
+        marked = marked.unionByName(_mark_by_card(materialize(crowded), passes))
     return marked
 
 
@@ -106,6 +108,17 @@ def _mark_in_memory(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
     return rows.mapInArrow(partial(mark_partition, rules), schema)
 
 
+def _mark_by_card(stored: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    """Mark rows with hot amounts. One shuffle by card serves all cards that stand alone."""
+    key = ["_cents", "coalesce(card, string(id))"]
+    steps = [partial(with_links, stored, passes), partial(sample_hot_keys, stored, key)]
+    rows, (hot_cards,) = run_together(stored.sparkSession, steps)
+    entangled = F.col("_linked") | hot_cards.cover(key)
+    alone = hot_cards.partition_others(rows.where(~entangled).drop("_linked"), *map(F.expr, key))
+    others = _mark_crowded(materialize(rows.where(entangled).drop("_linked")), passes)
+    return _mark_in_memory(alone, passes).unionByName(_unpacked(others))
+
+
 def _mark_crowded(rows: DataFrame, passes: Sequence[Pass]) -> DataFrame:
     """Mark rows with hot amounts, shuffling them for each pass by its whole key.
 
