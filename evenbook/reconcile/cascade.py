@@ -14,6 +14,7 @@ A marked frame has these columns besides its input's, all null if no pass paired
     the id and date of its key's destination row, if there is only one.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenbook.functions.names import literal
-from evenbook.operators.hot_keys import HotKeys, find_hot_keys, sample_hot_keys
+from evenbook.operators.hot_keys import HotKeys, Limits, find_hot_keys, sample_hot_keys
 from evenbook.operators.skew import GRID_CELL, look_up, place_in_grid, with_group_totals
 from evenbook.reconcile.counting import mark_partition
 from evenbook.reconcile.passes import STANDARD_PASSES, Pass, by_pass, enabled
@@ -204,7 +205,7 @@ def unpaired(marked: DataFrame) -> DataFrame:
     return marked.where("pass_no IS NULL").drop(*MARKS)
 
 
-def pairs(marked: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+def pairs(marked: DataFrame, passes: Sequence[Pass], tasks: int | None = None) -> DataFrame:
     """One row per pair that these passes, all between the same two ledgers, have marked.
 
     The columns are ``pass_no``, ``stage``, ``business_date`` (the destination's), the linking
@@ -212,7 +213,7 @@ def pairs(marked: DataFrame, passes: Sequence[Pass]) -> DataFrame:
 
     Nearly all origin rows have their one destination in their mark and need no join. Keys with
     several destinations pair many to many; the marks hold their sizes, so that large ones are
-    split over many tasks.
+    split over many ``tasks``, by default one for each shuffle partition.
     """
     (ledgers,) = {rule.ledgers for rule in passes}
     members = marked.where(F.col("pass_no").isin([rule.number for rule in passes])).selectExpr(
@@ -230,7 +231,7 @@ def pairs(marked: DataFrame, passes: Sequence[Pass]) -> DataFrame:
     def in_cells(rows: DataFrame, grid_side: str) -> DataFrame:
         placed = place_in_grid(rows.drop("destination"), grid_side, "peers", "partners")
         # A fixed number keeps Spark from merging partitions that only grow in the join.
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell)
+        return placed.repartition(tasks or shuffle_partitions(rows.sparkSession), *cell)
 
     origins = in_cells(members.where("is_origin AND partners > 1"), "left")
     destinations = in_cells(members.where("NOT is_origin AND peers > 1"), "right")
@@ -255,8 +256,15 @@ def pairs(marked: DataFrame, passes: Sequence[Pass]) -> DataFrame:
 
 
 def pairs_by_ledgers(marked: DataFrame, passes: Sequence[Pass]) -> dict[tuple[str, ...], DataFrame]:
-    """The :func:`pairs` between each two ledgers that the passes compare."""
+    """The :func:`pairs` between each two ledgers that the passes compare.
+
+    The marks are summed up first, to size the joins by their pairs, so materialize them.
+    """
+    spark, limits = marked.sparkSession, Limits.of(marked.sparkSession)
+    (joined,) = marked.where("partners > 1").selectExpr("coalesce(sum(partners), 0)").first()
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(joined / limits.task_rows))
+    tasks = min(wanted, limits.partitions)
     return {
-        ledgers: pairs(marked, [rule for rule in passes if rule.ledgers == ledgers])
+        ledgers: pairs(marked, [rule for rule in passes if rule.ledgers == ledgers], tasks)
         for ledgers in dict.fromkeys(rule.ledgers for rule in passes)
     }
