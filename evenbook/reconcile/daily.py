@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ DROPPED_TABLE = "dropped_rows"
 EXITS_TABLE = "pool_exits"
 TALLY_TABLE = "run_tally"
 
+_DATES_PER_SCAN = 7
+
 logger = logging.getLogger(__name__)
 
 
@@ -71,13 +74,16 @@ class DailyJob:
         inherited = self._read(self.opening_pools) if self.opening_pools else None
         return Books(self.database, inherited, self.layout)
 
-    def run(self, process_date: date, cutoff: datetime | None = None) -> bool:
+    def run(
+        self, process_date: date, cutoff: datetime | None = None, rows: DataFrame | None = None
+    ) -> bool:
         """Reconcile one date. Returns False, and books nothing new, if it is finished already.
 
         With a ``cutoff``, rows recorded from then on are left to :meth:`top_up`. Raises
         ``ValueError`` if a later date is finished and this run would expire its open rows.
+        ``rows`` are the stacked ledgers, for this date at least, if they have been read already.
         """
-        if not self.commit(process_date, cutoff):
+        if not self.commit(process_date, cutoff, rows):
             logger.info("%s is finished already", process_date)
             return False
         self.books.log.publish()
@@ -87,23 +93,31 @@ class DailyJob:
     def run_range(self, first: date, last: date, cutoff: time | None = None) -> list[date]:
         """Reconcile the unfinished dates from ``first`` to ``last`` in order, and return them.
 
-        ``cutoff`` is the time of the next day at which each date is cut off.
+        ``cutoff`` is the time of the next day at which each date is cut off. The ledgers are
+        scanned once for a week of dates, and each run then reads only its own rows.
         """
         if last < first:
             raise ValueError(f"The last date {last} lies before the first, {first}")
         pools, done = [self.layout.pool(ledger).table for ledger in ledgers_of(self.passes)], []
-        for day in (first + timedelta(offset) for offset in range((last - first).days + 1)):
-            if self.run(day, cutoff and datetime.combine(day + timedelta(1), cutoff)):
-                done.append(day)
-                if not self.undoable:
-                    self.database.discard_superseded(*pools)
+        days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+        for stretch in batched(days, _DATES_PER_SCAN):
+            with temporary_steps(self.database.spark):
+                rows = self._arrivals_by_date(stretch, ["recorded_at"] if cutoff else [])
+                for day in stretch:
+                    if self.run(day, cutoff and datetime.combine(day + timedelta(1), cutoff), rows):
+                        done.append(day)
+                        if not self.undoable:
+                            self.database.discard_superseded(*pools)
         return done
 
-    def commit(self, process_date: date, cutoff: datetime | None = None) -> list[Staged]:
+    def commit(
+        self, process_date: date, cutoff: datetime | None = None, rows: DataFrame | None = None
+    ) -> list[Staged]:
         """All of :meth:`run` but its last step: the outputs are not yet in their tables."""
         run_id, due, accounts = process_date.isoformat(), F.col("business_date") == process_date, {}
         # A missing column fails here, before any write.
-        arrivals = self._arrivals(["recorded_at"] if cutoff else []).where(due)
+        rows = self._arrivals(["recorded_at"] if cutoff else []) if rows is None else rows
+        arrivals = rows.where(due)
         if cutoff:
             moment = F.lit(cutoff.isoformat()).cast("timestamp_ntz")
             arrivals = arrivals.where(F.col("recorded_at") < moment).drop("recorded_at")
@@ -218,6 +232,15 @@ class DailyJob:
     def _arrivals(self, extra: Sequence[str]) -> DataFrame:
         return self._read({name: self.ledgers[name] for name in ledgers_of(self.passes)}, extra)
 
+    def _arrivals_by_date(self, days: Sequence[date], extra: Sequence[str]) -> DataFrame:
+        """The arrivals, stored date by date if several of these dates are still to be run."""
+        rows, finished = self._arrivals(extra), self.books.log.recover()
+        due = [day for day in days if day.isoformat() not in finished]
+        if len(due) < 2:
+            return rows
+        stored = materialize(rows.where(F.col("business_date").isin(due)), by=["business_date"])
+        return stored.select(*rows.columns)
+
     def _read(self, specs: Mapping[str, LedgerSpec], extra: Sequence[str] = ()) -> DataFrame:
         read = self.database.read
         return stack({ledger: spec.load(read(spec.table), extra) for ledger, spec in specs.items()})

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
@@ -46,16 +46,19 @@ def hadoop_path(spark: SparkSession, folder: str):
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, *, by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Compute a frame once and go on from its files, which are removed when Spark exits.
 
     Parquet is used instead of ``checkpoint()`` because later readers keep column pruning,
     filter pushdown and true size estimates. The result belongs to ``spark``, if that is given.
-    The ``options`` are those of the Parquet writer.
+    Each value of the columns ``by``, which move to the end, gets files of its own. The ``options``
+    are those of the Parquet writer.
     """
     spark = spark or frame.sparkSession
     folder = new_folder(spark, "step")
-    frame.write.options(**options).parquet(folder)
+    frame.write.options(**options).parquet(folder, partitionBy=list(by) or None)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     _steps_of_block.get([]).append(folder)

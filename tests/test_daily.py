@@ -254,3 +254,16 @@ def test_existing_tables_keep_their_columns_format_and_old_files(
     assert bag(database.read("waiting"), "no") == {(2,): 1}
     with pytest.raises(ValueError, match="does not tell which run"):
         new_job(layout=layout).roll_back(FIRST_DATE)
+
+
+def test_the_runs_of_a_range_do_not_scan_the_ledgers_again(spark, new_job, specs, monkeypatch):
+    ledger_files = spark.table(specs["shop"].table).inputFiles()
+    read, outcome = [], DailyJob._outcome
+
+    def watched(job, arrivals, *rest):
+        read.append((set(arrivals.inputFiles()) & set(ledger_files), arrivals.count()))
+        return outcome(job, arrivals, *rest)
+
+    monkeypatch.setattr(DailyJob, "_outcome", watched)
+    new_job().run_range(FIRST_DATE, NEXT_DATE + timedelta(1))
+    assert read == [(set(), 7), (set(), 1), (set(), 0)]
