@@ -109,8 +109,7 @@ def reconcile_day_restart(spark: SparkSession, data_dir: str, day: date = FIRST_
         "trace_rows": members(books.pairs(), ALL_LEDGERS).dropna(),
         "pool_rows": books.pools(ALL_LEDGERS).select("ledger", "id"),
     }
-    counts = [F.count_if(F.col("place") == place).alias(place) for place in places]
-    return stack(places, "place").groupBy("ledger", "id").agg(*counts)
+    return _rows_by_place(stack(places, "place"), list(places))
 
 
 def reconcile_week(

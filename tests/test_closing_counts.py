@@ -41,3 +41,9 @@ def test_a_summary_by_key_is_exact_for_hot_and_null_keys(spark):
 def test_the_ids_of_an_undo_are_counted_in_many_tasks(spark, monkeypatch, small_dir):
     undone = counted_in_many_tasks(spark, monkeypatch, queries.roll_back_runs, small_dir)
     assert largest_share(undone) < 0.15
+
+
+def test_the_ids_of_a_restart_are_counted_in_many_tasks(spark, monkeypatch, small_dir):
+    counted = counted_in_many_tasks(spark, monkeypatch, queries.reconcile_day_restart, small_dir)
+    assert largest_share(counted) < 0.15
+    assert bag(counted) == bag(queries.reconcile_day_restart(spark, small_dir))
