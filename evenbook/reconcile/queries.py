@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, time, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenbook.functions.times import RUN_HOUR
@@ -197,11 +197,18 @@ def reconcile_into_existing_tables(
     run_together(spark, [partial(job.database.append, *table) for table in existing.items()])
     job.run(day)
 
-    pair = F.struct(*PAIR_COLUMNS[1:]).alias("pair")
-    traced = job.books.pairs().groupBy("stage", pair).agg(F.count("*").alias("trace_rows"))
-    booked = job.books.pairs(traced=False).groupBy(pair).agg(F.count("*").alias("match_rows"))
-    counted = traced.join(booked, "pair", "left").fillna({"match_rows": 0})
-    return counted.select("stage", "pair.*", "trace_rows", "match_rows")
+    pair = PAIR_COLUMNS[1:]
+    places = {
+        "trace_rows": job.books.pairs().select("stage", *pair),
+        "match_rows": job.books.pairs(traced=False).selectExpr("string(NULL) AS stage", *pair),
+    }
+    counts = [F.count_if(F.col("place") == place).alias(place) for place in places]
+    of_any_stage = F.sum("match_rows").over(Window.partitionBy(*pair))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("stage", *pair).agg(*counts).withColumn("match_rows", of_any_stage)
+
+    return summarize_by(stack(places, "place"), pair, counted).where("trace_rows > 0")
 
 
 def reconcile_all_dates(

@@ -47,3 +47,10 @@ def test_the_ids_of_a_restart_are_counted_in_many_tasks(spark, monkeypatch, smal
     counted = counted_in_many_tasks(spark, monkeypatch, queries.reconcile_day_restart, small_dir)
     assert largest_share(counted) < 0.15
     assert bag(counted) == bag(queries.reconcile_day_restart(spark, small_dir))
+
+
+def test_the_pairs_of_a_takeover_are_counted_in_many_tasks(spark, monkeypatch, small_dir):
+    takeover = queries.reconcile_into_existing_tables
+    counted = counted_in_many_tasks(spark, monkeypatch, takeover, small_dir)
+    assert largest_share(counted) < 0.15 and "Join" not in executed_plan(counted)
+    assert bag(counted) == bag(takeover(spark, small_dir))
