@@ -11,10 +11,13 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from evenbook.session.concurrent import run_together
-from evenbook.session.settings import is_single_machine
+from evenbook.session.settings import defaults, is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# With one open file, a task must sort all its rows by folder before it writes the first.
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 _steps_of_block: ContextVar[list[str]] = ContextVar("steps_of_block")
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -53,12 +56,14 @@ def materialize(
 
     Parquet is used instead of ``checkpoint()`` because later readers keep column pruning,
     filter pushdown and true size estimates. The result belongs to ``spark``, if that is given.
-    Each value of the columns ``by``, which move to the end, gets files of its own. The ``options``
-    are those of the Parquet writer.
+    Each value of the columns ``by``, which move to the end, gets files of its own; a task sorts
+    its rows for that only if they have many values. The ``options`` are those of the Parquet
+    writer.
     """
     spark = spark or frame.sparkSession
     folder = new_folder(spark, "step")
-    frame.write.options(**options).parquet(folder, partitionBy=list(by) or None)
+    with defaults(frame.sparkSession, _OPEN_FILES_PER_TASK if by else {}):
+        frame.write.options(**options).parquet(folder, partitionBy=list(by) or None)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     _steps_of_block.get([]).append(folder)

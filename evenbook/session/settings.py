@@ -1,5 +1,8 @@
 """Session settings. The command line applies its own; the library runs in any session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # A run is many short queries, so these take fixed costs off each: recording the Python call site
@@ -18,6 +21,19 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("evenbook").config(map=BATCH_SETTINGS)
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open. A query copies them when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on the machine that started the session."""
     return spark.sparkContext.master.startswith("local")

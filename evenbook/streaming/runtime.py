@@ -1,7 +1,6 @@
 """Landing folders as streams, and the way every streaming job is started."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenbook.operators.hot_keys import HotKeys
 from evenbook.session.scratch import hadoop_path, temporary_steps
-from evenbook.session.settings import is_single_machine
+from evenbook.session.settings import defaults, is_single_machine
 from evenbook.sources.database import Database
 from evenbook.sources.feed import FEED_SCHEMA, FEED_TABLE
 from evenbook.sources.ledgers import ENTRY_KEY, STANDARD_LEDGERS, LedgerSpec, stack
@@ -93,18 +92,5 @@ def start(
     if is_single_machine(spark):
         # Spark never merges the partitions of state, and each is a store of its own.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with defaults(spark, settings):
         return writer.start(checkpointLocation=checkpoint)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,9 +1,12 @@
 """Scratch space and parallel actions."""
 
+import time
 from functools import partial
+from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from evenbook.session.concurrent import run_together
@@ -14,7 +17,7 @@ from evenbook.session.scratch import (
     shared_folder,
     temporary_steps,
 )
-from tests.support import Stopped, files_under, stop
+from tests.support import Stopped, bag, files_under, stop
 
 
 def cluster_session(conf: dict) -> SimpleNamespace:
@@ -44,6 +47,25 @@ def test_a_block_removes_its_own_steps_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_task_writes_a_week_of_rows_by_day_without_holding_them_first(spark):
+    folder, before = Path(shared_folder(spark).removeprefix("file:")), spark.conf.getAll
+
+    def week_then_days_begun(_):
+        for _ in range(20):
+            yield pa.record_batch({"begun": [0] * 7_000, "weekday": list(range(7)) * 1_000})
+        for _ in range(100):
+            if (begun := len(list(folder.glob("*/_temporary/**/weekday=*")))) == 7:
+                break
+            time.sleep(0.1)
+        yield pa.record_batch({"begun": [begun], "weekday": [0]})
+
+    one_task = spark.range(1, numPartitions=1)
+    rows = one_task.mapInArrow(week_then_days_begun, "begun long, weekday long")
+    stored = materialize(rows, by=["weekday"])
+    assert bag(stored) == {(0, weekday): 20_000 for weekday in range(7)} | {(7, 0): 1}
+    assert spark.conf.getAll == before
+
+
 def test_a_failure_is_raised_once_all_actions_have_ended(spark):
     counts = []
     with pytest.raises(Stopped):
