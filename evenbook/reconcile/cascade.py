reconcile_with_cutoffs: let each output read only its rows

Symptom: Every daily run and the top-up read all their marked rows again for each pool, trace and side of a pair join, up to 15 times.
Evidence: At sf0.1 the query read 15,499,554 rows to reconcile 1,014,083; the two pair traces alone read 5,655,133.
Fix: Store the marked rows in six parts (one per pool, first-pass pairs, keys to join, the rest), without a sort, and filter each output by part so that Spark skips the other files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3274 -> 3314 s, shuffle 5.91 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 33.87 -> 17.71 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 11694 -> 12493 s, shuffle 36.17 -> 36.17 GB, spill 0.00 -> 0.00 GB, read 199.02 -> 106.32 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3900 -> 3828 s, shuffle 6.87 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 36.68 -> 19.67 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,10 +51,21 @@ _WithKeyTotals = Callable[[DataFrame, Pass], DataFrame]
 
 
 def run_cascade(
-    rows: DataFrame, passes: Sequence[Pass] = STANDARD_PASSES, carried: DataFrame | None = None
+    rows: DataFrame,
+    passes: Sequence[Pass] = STANDARD_PASSES,
+    carried: DataFrame | None = None,
+    *,
+    part: Column | None = None,
 ) -> DataFrame:
-    """The result of :func:`mark`, computed once so that it is cheap to read repeatedly."""
-    return materialize(mark(rows, passes, carried))
+    """The result of :func:`mark`, computed once so that it is cheap to read repeatedly.
+
+    ``part`` adds a column of that name, which may depend on the marks. Each of its values gets
+    files of its own, so a filter on it reads no others.
+    """
+    marked = mark(rows, passes, carried)
+    if part is None:
+        return materialize(marked)
+    return materialize(marked.withColumn("part", part), by=["part"])
 
 
 def mark(
@@ -205,7 +216,12 @@ def unpaired(marked: DataFrame) -> DataFrame:
     return marked.where("pass_no IS NULL").drop(*MARKS)
 
 
-def pairs(marked: DataFrame, passes: Sequence[Pass], tasks: int | None = None) -> DataFrame:
+def pairs(
+    marked: DataFrame,
+    passes: Sequence[Pass],
+    tasks: int | None = None,
+    to_join: DataFrame | None = None,
+) -> DataFrame:
     """One row per pair that these passes, all between the same two ledgers, have marked.
 
     The columns are ``pass_no``, ``stage``, ``business_date`` (the destination's), the linking
@@ -213,19 +229,12 @@ def pairs(marked: DataFrame, passes: Sequence[Pass], tasks: int | None = None) -
 
     Nearly all origin rows have their one destination in their mark and need no join. Keys with
     several destinations pair many to many; the marks hold their sizes, so that large ones are
-    split over many ``tasks``, by default one for each shuffle partition.
+    split over many ``tasks``, by default one for each shuffle partition. If their rows are stored
+    apart from the other marked ones, give them as ``to_join``, and the join reads no others.
     """
     (ledgers,) = {rule.ledgers for rule in passes}
-    members = marked.where(F.col("pass_no").isin([rule.number for rule in passes])).selectExpr(
-        "ledger",
-        "id",
-        "business_date",
-        "amount",
-        *MARKS,
-        f"{by_pass(passes, lambda rule: rule.link_sql)} AS link",
-        f"ledger = {by_pass(passes, lambda rule: literal(rule.origin))} AS is_origin",
-    )
-
+    members = _members(marked, passes)
+    joining = members if to_join is None else _members(to_join, passes)
     cell = ["amount", "pass_no", "link", *GRID_CELL]
 
     def in_cells(rows: DataFrame, grid_side: str) -> DataFrame:
@@ -233,8 +242,8 @@ def pairs(marked: DataFrame, passes: Sequence[Pass], tasks: int | None = None) -
         # A fixed number keeps Spark from merging partitions that only grow in the join.
         return placed.repartition(tasks or shuffle_partitions(rows.sparkSession), *cell)
 
-    origins = in_cells(members.where("is_origin AND partners > 1"), "left")
-    destinations = in_cells(members.where("NOT is_origin AND peers > 1"), "right")
+    origins = in_cells(joining.where("is_origin AND partners > 1"), "left")
+    destinations = in_cells(joining.where("NOT is_origin AND peers > 1"), "right")
     destinations = destinations.selectExpr(*cell, "struct(id, business_date) AS destination")
     by_ledger = [
         f"IF(ledger = '{ledger}', {source}, destination.{source}) AS {ledger}_{part}"
@@ -255,16 +264,32 @@ def pairs(marked: DataFrame, passes: Sequence[Pass], tasks: int | None = None) -
     )
 
 
-def pairs_by_ledgers(marked: DataFrame, passes: Sequence[Pass]) -> dict[tuple[str, ...], DataFrame]:
+def _members(marked: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    """The rows that these passes paired, each with its ``link`` and whether it ``is_origin``."""
+    return marked.where(F.col("pass_no").isin([rule.number for rule in passes])).selectExpr(
+        "ledger",
+        "id",
+        "business_date",
+        "amount",
+        *MARKS,
+        f"{by_pass(passes, lambda rule: rule.link_sql)} AS link",
+        f"ledger = {by_pass(passes, lambda rule: literal(rule.origin))} AS is_origin",
+    )
+
+
+def pairs_by_ledgers(
+    marked: DataFrame, passes: Sequence[Pass], to_join: DataFrame | None = None
+) -> dict[tuple[str, ...], DataFrame]:
     """The :func:`pairs` between each two ledgers that the passes compare.
 
     The marks are summed up first, to size the joins by their pairs, so materialize them.
     """
     spark, limits = marked.sparkSession, Limits.of(marked.sparkSession)
-    (joined,) = marked.where("partners > 1").selectExpr("coalesce(sum(partners), 0)").first()
+    joining = marked if to_join is None else to_join
+    (joined,) = joining.where("partners > 1").selectExpr("coalesce(sum(partners), 0)").first()
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(joined / limits.task_rows))
     tasks = min(wanted, limits.partitions)
     return {
-        ledgers: pairs(marked, [rule for rule in passes if rule.ledgers == ledgers], tasks)
+        ledgers: pairs(marked, [rule for rule in passes if rule.ledgers == ledgers], tasks, to_join)
         for ledgers in dict.fromkeys(rule.ledgers for rule in passes)
     }

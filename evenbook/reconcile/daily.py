@@ -35,6 +35,7 @@ EXITS_TABLE = "pool_exits"
 TALLY_TABLE = "run_tally"
 
 _DATES_PER_SCAN = 7
+_TO_JOIN, _PAIRED_AT_ONCE, _CLOSED = "to_join", "paired_at_once", "closed"
 
 logger = logging.getLogger(__name__)
 
@@ -203,28 +204,45 @@ class DailyJob:
     def _outcome(
         self, arrivals: DataFrame, pools: Sequence[str], expires: Column | None = None
     ) -> DataFrame:
-        """Every arrived and pooled row with its marks and its fate."""
+        """Every arrived and pooled row with its marks, its fate and its ``part``.
+
+        The parts are stored apart, so that each table of the run reads only those it draws on.
+        An open row's part is its ledger. The others are the rows under a key with several
+        destinations, the other rows that the first pass paired, and all the rest.
+        """
+        fate = outcomes.fate(expires)
+        part = (
+            F.when(fate == outcomes.OPEN, F.col("ledger"))
+            .when((fate == outcomes.MATCHED) & F.col("destination").isNull(), _TO_JOIN)
+            .when(F.col("pass_no") == self.passes[0].number, _PAIRED_AT_ONCE)
+            .otherwise(_CLOSED)
+        )
         marked = cascade.run_cascade(
             arrivals.withColumn("carried", F.lit(False)),
             self.passes,
             self.books.pools(pools).withColumn("carried", F.lit(True)),
+            part=part,
         )
-        return marked.withColumn("fate", outcomes.fate(expires))
+        return marked.withColumn("fate", fate)
 
     def _commit(
         self, run_id: str, outcome: DataFrame, accounts: Mapping[str, DataFrame]
     ) -> list[Staged]:
-        opening, stays = self.passes[0], F.col("fate") == outcomes.OPEN
+        opening, part = self.passes[0], F.col("part")
+        stays, leaves = part == F.col("ledger"), part.isin(_TO_JOIN, _CLOSED)
         rest = cascade.unpaired(outcome)
         pooled = outcome.where(f"carried OR card IS NOT NULL AND NOT pass_no <=> {opening.number}")
-        exits = pooled.where(~stays & ~in_ledger(THIRD))
+        added = pooled.where(stays | leaves).where("NOT carried")
+        exits = pooled.where(leaves & ~in_ledger(THIRD))
         accounts = {
             **accounts,
-            **self.books.pool_traces(pooled.where("NOT carried"), opening.stage),
+            **self.books.pool_traces(added, opening.stage),
             EXITS_TABLE: exits.select("ledger", *CANONICAL, "fate", "pass_no"),
-            DROPPED_TABLE: rest.where(~stays).select("ledger", *CANONICAL, "fate"),
+            DROPPED_TABLE: rest.where(part == _CLOSED).select("ledger", *CANONICAL, "fate"),
         }
-        ledgers, pairs = ledgers_of(self.passes), cascade.pairs_by_ledgers(outcome, self.passes)
+        direct = outcome.where(part.isin(_PAIRED_AT_ONCE, _CLOSED))
+        pairs = cascade.pairs_by_ledgers(direct, self.passes, outcome.where(part == _TO_JOIN))
+        ledgers = ledgers_of(self.passes)
         outputs = self.books.stage(run_id, rest.where(stays), ledgers, pairs, accounts)
         self.books.log.commit(run_id, outputs)
         return outputs

@@ -75,6 +75,17 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query and return how many rows it took from files."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        replanned = result.select("*")
+        replanned.collect()
+    leaves = replanned._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = [leaves.apply(place) for place in range(leaves.size())]
+    scans = [node for node in nodes if node.getClass().getSimpleName() == "FileSourceScanExec"]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def largest_share(result: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
     sizes = bag(result.selectExpr("spark_partition_id()"))
