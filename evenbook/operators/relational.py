@@ -20,6 +20,15 @@ def apply_filters(frame: DataFrame, conditions: Sequence[Condition]) -> DataFram
     return frame
 
 
+def passes_filters(conditions: Sequence[Condition]) -> Column:
+    """True for the rows that :func:`apply_filters` keeps, and false for all others."""
+    passed = F.lit(True)
+    for condition in reversed(conditions):
+        holds = F.expr(condition) if isinstance(condition, str) else condition
+        passed = F.when(holds, passed).otherwise(False)
+    return passed
+
+
 def audit_filters(frame: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
     """``filter_no``, ``rows_before`` and ``rows_after`` for each filter of a chain, in one scan."""
     if not conditions:

@@ -3,19 +3,38 @@
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from evenbook.functions.names import quote
-from evenbook.operators.relational import Condition, apply_filters, audit_filters, count_rows
+from evenbook.operators.relational import (
+    Condition,
+    apply_filters,
+    audit_filters,
+    count_rows,
+    passes_filters,
+)
 from evenbook.plans.job import Input, Method, Output
 from evenbook.session.concurrent import run_together
 from evenbook.session.scratch import materialize
 from evenbook.sources.database import Database, trace_of
 
+# Each doubles the files that a task may have open, as outputs can overlap.
+_OUTPUTS_STORED_APART = 3
+
 logger = logging.getLogger(__name__)
 
 
+class _Routed(NamedTuple):
+    """An output's rows, and their number if that is known."""
+
+    output: Output
+    rows: DataFrame
+    row_count: int | None = None
+
+
 class Workspace:
     """A database's stored tables plus in-memory ones, which last until the ``with`` block ends.
 
@@ -30,6 +49,7 @@ class Workspace:
         self.database = database
         self.stage = stage
         self._in_memory: dict[str, DataFrame] = {}
+        self._row_counts: dict[str, int | None] = {}
         self._waiting: dict[tuple[str, ...], Callable[[], None]] = {}
 
     def __enter__(self) -> "Workspace":
@@ -61,12 +81,16 @@ class Workspace:
         finally:
             spark.catalog.setCurrentDatabase(current)
 
-    def keep(self, name: str, frame: DataFrame) -> DataFrame:
-        """Make a frame readable by name. Raises ``ValueError`` if it would hide a table."""
+    def keep(self, name: str, frame: DataFrame, row_count: int | None = None) -> DataFrame:
+        """Make a frame readable by name. Raises ``ValueError`` if it would hide a table.
+
+        With its ``row_count`` given, it is not read again to be counted.
+        """
         if self._is_waiting(name) or self.database.exists(name):
             raise ValueError(f"In-memory table {name} would hide the stored table of that name")
         frame.createOrReplaceTempView(quote(name))
         self._in_memory[name.lower()] = frame
+        self._row_counts[name.lower()] = row_count
         return frame
 
     def load(self, source: Input) -> DataFrame:
@@ -78,31 +102,57 @@ class Workspace:
         """Send a frame's rows to every output whose filters they pass.
 
         The frame is computed once for several outputs. A ``costly`` one, such as a join, is also
-        computed once for all who will read it from memory.
+        computed once for all who will read it from memory, and is split among several outputs
+        as it is computed.
         """
-        if len(outputs) > 1 or (costly and any(out.method is Method.MEMORY for out in outputs)):
-            frame = materialize(frame)
-        filtered = [(out, self._filtered(out.table, frame, out.filters)) for out in outputs]
-        for output, rows in sorted(filtered, key=lambda one: one[0].method is not Method.MEMORY):
+        if costly and len(outputs) > 1:
+            routed = self._split(frame, outputs)
+        else:
+            if len(outputs) > 1 or (costly and any(out.method is Method.MEMORY for out in outputs)):
+                frame = materialize(frame)
+            routed = [
+                _Routed(out, self._filtered(out.table, frame, out.filters)) for out in outputs
+            ]
+        routed.sort(key=lambda one: one.output.method is not Method.MEMORY)
+        for output, rows, row_count in routed:
             if output.method is Method.MEMORY:
-                self.keep(output.table, rows)
+                self.keep(output.table, rows, row_count)
             else:
                 self._store(output, rows)
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each in-memory table, counted while the outputs are written."""
+        known = self._row_counts
+        uncounted = {name: rows for name, rows in self._in_memory.items() if known[name] is None}
 
         def count() -> dict[str, int]:
-            return dict(count_rows(self._in_memory).collect()) if self._in_memory else {}
-
-        return run_together(self.database.spark, [count, self._flush])[0]
+            return dict(count_rows(uncounted).collect()) if uncounted else {}
+
+        return known | run_together(self.database.spark, [count, self._flush])[0]
+
+    def _split(self, frame: DataFrame, outputs: Sequence[Output]) -> list[_Routed]:
+        """Store a frame by the outputs that take each row, and count their rows in that write."""
+        flags = {f"_to_output_{place}": output for place, output in enumerate(outputs)}
+        takes = {flag: passes_filters(output.filters) for flag, output in flags.items()}
+        seen, counts = Observation(), [F.count_if(flag).alias(flag) for flag in flags]
+        flagged = frame.withColumns(takes).observe(seen, *counts)
+        stored = materialize(flagged, by=list(flags)[:_OUTPUTS_STORED_APART])
+        for output in outputs:
+            self._audit(output.table, stored.drop(*flags), output.filters)
+        return [
+            _Routed(output, stored.where(flag).drop(*flags), seen.get[flag])
+            for flag, output in flags.items()
+        ]
 
     def _filtered(self, name: str, frame: DataFrame, filters: Sequence[Condition]) -> DataFrame:
-        """Apply filters. Their counts cost one more scan, so only debug logging asks for them."""
+        self._audit(name, frame, filters)
+        return apply_filters(frame, filters)
+
+    def _audit(self, name: str, frame: DataFrame, filters: Sequence[Condition]) -> None:
+        """Log each filter's counts. They cost one more scan, so only debug logging gets them."""
         if filters and logger.isEnabledFor(logging.DEBUG):
             for number, before, after in audit_filters(frame, filters).collect():
                 logger.debug("%s: %s keeps %d of %d rows", name, filters[number - 1], after, before)
-        return apply_filters(frame, filters)
 
     def _store(self, output: Output, rows: DataFrame) -> None:
         tables = [output.table]
