reconcile_week_roll_forward: stop re-reading the run log

Symptom: Every daily run read the whole log of runs twice, at its start and before its commit, so these reads grew with the square of the number of runs.
Evidence: A week at sf0.1 spent 12 scans, 12 stages and 42 tasks on log entries that the same job had just written.
Fix: List the log's files and read the table only if they are not the ones already known, so a run logged by another job is still noticed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2595 -> 2464 s, shuffle 5.25 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 29.29 -> 14.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 9936 -> 10257 s, shuffle 32.25 -> 32.26 GB, spill 0.00 -> 0.00 GB, read 171.38 -> 88.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3239 -> 3228 s, shuffle 6.00 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 31.52 -> 16.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -41,11 +41,14 @@ class RunLog:
 
     Runs beyond that count stopped while publishing. A catalog that has lost the count, as one
     without a metastore does with every session, gets all its tables back in the same way.
+
+    Its files never change, so the table is read only when a listing shows that others wrote to it.
     """
 
     def __init__(self, database: Database):
         self.database = database
         self.entries: list[Entry] = []
+        self._files_of_entries: set[str] = set()
 
     def finished(self) -> dict[str, int]:
         """The runs whose outputs stand, each with its place among the :attr:`entries`."""
@@ -59,7 +62,8 @@ class RunLog:
 
     def recover(self) -> set[str]:
         """Read the log, publish what is still due, and return the finished runs."""
-        self.entries = self._read()
+        files = self._files()
+        self.entries, self._files_of_entries = self._read(files), files
         if self.entries:
             for run_id in self.publish():
                 logger.info("Published the stored outputs of run %s", run_id)
@@ -71,7 +75,7 @@ class RunLog:
         Raises ``ValueError`` if another run has finished since :meth:`recover`, because this one
         has then worked from outdated pools.
         """
-        if overtaking := self._read()[len(self.entries) :]:
+        if overtaking := self._read(self._files())[len(self.entries) :]:
             other = overtaking[0].run_id
             raise ValueError(f"Run {other} has finished meanwhile; start {run_id} again")
         entry = self.database.spark.range(1, numPartitions=1).select(
@@ -83,7 +87,10 @@ class RunLog:
         )
         self.database.create_table(RUN_LOG, _COLUMNS)
         self.database.append(RUN_LOG, entry)
-        self.entries.append(Entry(run_id, outputs, undone))
+        self.entries.append(Entry(run_id, tuple(outputs), tuple(undone)))
+        # A second new file is another run's, which is still to be read.
+        if len(added := self._files() - self._files_of_entries) == 1:
+            self._files_of_entries |= added
 
     def publish(self) -> list[str]:
         """Point the tables at the outputs of the runs not yet published, and return those runs."""
@@ -102,12 +109,21 @@ class RunLog:
             database.set_property(RUN_LOG, _PUBLISHED, str(len(self.entries)))
         return [entry.run_id for entry in due]
 
-    def _read(self) -> list[Entry]:
+    def _files(self) -> set[str]:
+        """The files that the log has now."""
         database = self.database
         if not database.reopen(RUN_LOG, _COLUMNS):
-            return []
+            return set()
         database.spark.catalog.refreshTable(database.qualified(RUN_LOG))
+        return set(database.read(RUN_LOG).inputFiles())
+
+    def _read(self, files: set[str]) -> list[Entry]:
+        """The runs of a log that consists of these files."""
+        if not files:
+            return []
+        if files == self._files_of_entries:
+            return self.entries
         return [
             Entry(run.run_id, [Staged(*output) for output in run.outputs], run.undone or ())
-            for run in sorted(database.read(RUN_LOG).collect(), key=lambda run: run.run_no)
+            for run in sorted(self.database.read(RUN_LOG).collect(), key=lambda run: run.run_no)
         ]
